@@ -1,0 +1,11 @@
+"""Every query that SQL can state gives the same rows as that SQL on the sample data."""
+
+import pytest
+
+from tests.compare import QUERIES, WITH_SQL, assert_matches_sql
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(name, QUERIES[name](spark, str(data_dir)), data_dir)
