@@ -83,10 +83,9 @@ def parse_iso(text: str) -> str:
     offset = (
         f"(CAST(substr({text}, -5, 2) AS INT) * {HOUR} + CAST(right({text}, 2) AS INT) * {MINUTE})"
     )
-    return f"""CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN
-        CASE substr({text}, -6, 1)
-            WHEN '+' THEN {plus_seconds(local, f"-{offset}")}
-            WHEN '-' THEN {plus_seconds(local, offset)}
-            ELSE try_cast(concat(trim(TRAILING 'Z' FROM {text}), 'Z') AS TIMESTAMP)
-        END
-    END"""
+    return f"""CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN CASE
+        WHEN endswith({text}, '+00:00') THEN try_cast(replace({text}, '+00:00', 'Z') AS TIMESTAMP)
+        WHEN substr({text}, -6, 1) = '+' THEN {plus_seconds(local, f"-{offset}")}
+        WHEN substr({text}, -6, 1) = '-' THEN {plus_seconds(local, offset)}
+        ELSE try_cast(concat(trim(TRAILING 'Z' FROM {text}), 'Z') AS TIMESTAMP)
+    END END"""

@@ -92,9 +92,5 @@ def backfill(
 
     A date in the range that no longer has anomalies is emptied.
     """
-    replaced = {
-        partition
-        for partition in history.partitions
-        if (first or date.min) <= date.fromisoformat(partition[0]) <= (last or date.max)
-    }
-    history.replace(past_anomalies(bars, rules, first, last).drop("close_price"), replaced)
+    found = past_anomalies(bars, rules, first, last).drop("close_price")
+    history.replace(found, history.partitions_between(first, last))

@@ -29,23 +29,21 @@ def compact(
     many files; the others are not read. The new files replace the old in one step, so a stop
     changes nothing.
     """
-    keys = table.folder_columns
+    folder = f"concat_ws('/', {', '.join(['0', *table.folder_columns])}) AS folder"
     while table.exists and (partitions is None or partitions):
-        plan = checkpointed(
-            folder_sizes(table, partitions).selectExpr(
-                "*", f"least(files, ceil(bytes / {file_bytes})) AS wanted"
-            )
-        )
+        wanted = f"least(files, ceil(bytes / {file_bytes})) AS wanted"
+        plan = checkpointed(folder_sizes(table, partitions).selectExpr("*", folder, wanted))
         crowded = table.partitions_named_in(plan.where("files > wanted"))
         if not crowded:
             return
         rows = table.read(crowded)
-        needed_tasks = plan.where("files > wanted").selectExpr(f"sum(bytes) DIV {file_bytes}")
-        tasks = max(needed_tasks.first()[0], table.spark.sparkContext.defaultParallelism)
+        full_files = plan.where("files > wanted").selectExpr(f"sum(bytes) DIV {file_bytes}")
+        tasks = max(full_files.first()[0], table.spark.sparkContext.defaultParallelism)
         # A large folder is dealt out to several tasks, one for each file that it is to have.
+        planned = lookup(rows.selectExpr("*", folder), plan.select("folder", "wanted"), ["folder"])
         file_number = f"pmod(xxhash64({', '.join(rows.columns)}), wanted)"
-        arranged = lookup(rows, plan, keys).repartition(tasks, *exprs(*keys, file_number))
-        table.replace(arranged.select(*rows.columns), crowded, rebalance=False)
+        arranged = planned.repartition(tasks, *exprs("folder", file_number))
+        table.replace(arranged.drop("folder", "wanted"), crowded, rebalance=False)
         # Merged files compress better, so a folder that kept several may now fit in fewer.
         partitions = table.partitions_named_in(plan.where("files > wanted AND wanted > 1"))
 

@@ -25,18 +25,23 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Only rejected messages keep their payload, which halves what a cached batch holds.
     """
-    fields = with_json_object(messages, "payload", PAYLOAD, "quote").selectExpr(
+    # Readers filter on these three. Behind a generator each is worked out once, not per condition.
+    keys = f"""inline(array(struct(
+        {json_text("quote.symbol")} AS symbol,
+        {json_text("quote.sector")} AS sector,
+        {parse_iso("quote.fetched_at")} AS fetched_at)))"""
+    parsed = with_json_object(messages, "payload", PAYLOAD, "quote").selectExpr("*", keys)
+    fields = parsed.selectExpr(
         "message_id",
         "received_at",
-        f"{json_text('quote.symbol')} AS symbol",
-        f"{json_text('quote.sector')} AS sector",
+        "symbol",
+        "sector",
         *(f"{finite(f'quote.{p}')} AS {p}_price" for p in ("open", "high", "low", "close")),
         "quote.volume",
         f"{finite('quote.market_price')} AS market_price",
         "quote.market_volume",
         f"{parse_iso('quote.bar_time')} AS source_bar_time",
-        # Nearly every reader filters on this column; a generator has it parsed only once.
-        f"explode(array({parse_iso('quote.fetched_at')})) AS fetched_at",
+        "fetched_at",
         f"{json_text('quote.source')} AS quote_source",
         "message_key",
         "payload",

@@ -22,10 +22,12 @@ _TURN_TYPE = (
 )
 
 
-def hold_dialogues(
-    cases: DataFrame, inference: Inference, limits: StepLimits, now: datetime
-) -> DataFrame:
-    """Take open cases through their decisions and their verdict, and return the calls made."""
+def hold_dialogues(cases: DataFrame, inference: Inference, limits: StepLimits) -> DataFrame:
+    """Take open cases through their decisions and their verdict.
+
+    Returns:
+        The cases as ``recorded_cases`` would give them, and their calls in the array ``turns``.
+    """
     talks = cases.selectExpr("*", f"CAST(array() AS ARRAY<{_TURN_TYPE}>) AS turns")
     for step in range(step_count(limits)):
         talks = _take_turn(
@@ -42,13 +44,23 @@ def hold_dialogues(
         call_type="anomaly_type",
         prompt=synthesis_prompt(),
     )
+    return talks.selectExpr(
+        "*",
+        "element_at(turns, -1).reply AS synthesis",
+        "aggregate(turns.reply.latency_ms, 0L, (total, ms) -> total + ms) AS model_ms",
+    )
+
+
+def calls_made(talks: DataFrame, inference: Inference, now: datetime) -> DataFrame:
+    """The turns of finished dialogues as rows of the call log."""
     turns = talks.selectExpr("trace_id", "symbol", "inline_outer(turns)")
     return as_model_calls(turns, inference, now)
 
 
 def _with_steps_so_far(talks: DataFrame, limits: StepLimits, decisions: int) -> DataFrame:
     replies = "transform(turns, t -> struct(t.call_id AS call_id, t.reply.response AS response))"
-    return with_steps(talks.selectExpr("*", f"{replies} AS replies"), limits, decisions)
+    heard = talks.drop("steps").selectExpr("*", f"{replies} AS replies")
+    return with_steps(heard, limits, decisions)
 
 
 def _take_turn(
@@ -58,6 +70,6 @@ def _take_turn(
     turn = f"""struct(task_id * {CALLS_PER_TASK} + array_size(turns) AS call_id,
         {call_type} AS call_type, prompt, reply)"""
     return answered.selectExpr(
-        "* EXCEPT (turns, replies, steps, prompt, reply)",
+        "* EXCEPT (turns, replies, prompt, reply)",
         f"IF(reply.response IS NULL, turns, array_append(turns, {turn})) AS turns",
     )

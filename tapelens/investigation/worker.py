@@ -76,7 +76,13 @@ def work_tasks(
     now: datetime,
     limits: StepLimits,
 ) -> DataFrame:
-    """Report on every started task, save the reports and mark their anomalies in the stored feed.
+    """Report on every started task from its recorded calls; see ``close_cases``."""
+    cases = recorded_cases(tasks, lake.feed().read(), evidence, calls, limits)
+    return close_cases(lake, tasks, cases, now)
+
+
+def close_cases(lake: Lake, tasks: DataFrame, cases: DataFrame, now: datetime) -> DataFrame:
+    """Save the reports of finished cases and mark their anomalies in the stored feed.
 
     Tasks whose anomaly has left the feed are listed in the lake's ``lost_tasks``. Each write can
     be repeated, so a stopped run is simply run again.
@@ -84,9 +90,6 @@ def work_tasks(
     Returns:
         The reports, accepted or not.
     """
-    feed = lake.feed()
-    anomalies = feed.read()
-    cases = recorded_cases(tasks, anomalies, evidence, calls, limits)
     reports = checkpointed(assemble_reports(cases, now))
     saves = reports.selectExpr(
         "task_id AS save_id",
@@ -95,14 +98,14 @@ def work_tasks(
         "* EXCEPT (anomaly_score, steps_taken)",
     )
     lost = (
-        task_details(tasks, anomalies)
+        task_details(tasks, lake.feed().read())
         .where("NOT found")
         .selectExpr("task_id", "anomaly_id", "'anomaly_not_found' AS error")
     )
 
     def save_then_mark() -> None:
         save_reports(lake, saves)
-        mark_investigated(feed, saves)
+        mark_investigated(lake.feed(), saves)
 
     side_by_side(
         lake.spark, save_then_mark, lambda: insert_absent(lake.lost_tasks(), lost, ["task_id"])

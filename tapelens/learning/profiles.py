@@ -37,14 +37,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     """Each symbol's cluster, and its squared distance from the mean of the cluster's members."""
     profiles = checkpointed(profiles)
     if profiles.isEmpty():
-        assigned = profiles.selectExpr("*", "0 AS cluster_id")
-    else:
-        starts = [
-            KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, seed=seed)
-            for seed in range(STARTS)
-        ]
-        models = side_by_side(profiles.sparkSession, *(partial(s.fit, profiles) for s in starts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+        return profiles.selectExpr("symbol", "bar_count", "0 AS cluster_id", "0D AS squared_distance")
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    search = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, solver="row")
+    fits = (partial(search.copy().setSeed(seed).fit, profiles) for seed in range(STARTS))
+    models = side_by_side(profiles.sparkSession, *fits)
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     means = ", ".join(f"avg(profile[{i}])" for i in range(len(PROFILE_HOURS)))
     centres = assigned.groupBy("cluster_id").agg(*exprs(f"array({means}) AS centre"))
     squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"

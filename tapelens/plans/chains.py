@@ -6,14 +6,14 @@ from tapelens.config import Detection, StepLimits
 from tapelens.detection.volume import latest_volume_state
 from tapelens.evidence.findings import Evidence
 from tapelens.evidence.triage import gather_evidence
-from tapelens.functions.clock import instant
+from tapelens.functions import exprs
 from tapelens.ingest.consumer import consume
 from tapelens.ingest.silver import read_silver
 from tapelens.investigation.cases import open_cases
-from tapelens.investigation.dialogue import hold_dialogues
+from tapelens.investigation.dialogue import calls_made, hold_dialogues
 from tapelens.investigation.inference import Inference
 from tapelens.investigation.traces import append_traces
-from tapelens.investigation.worker import work_tasks
+from tapelens.investigation.worker import close_cases
 from tapelens.plans.refresh import refresh_gold
 from tapelens.sources.lake import LOADED_SLOT, Lake
 from tapelens.sources.topics import Topic
@@ -43,9 +43,11 @@ def stored_evidence(lake: Lake, data_dir: str, rules: Detection) -> list[Evidenc
     return gather_evidence(lake.spark, data_dir, states, rules)
 
 
-def queued_tasks(lake: Lake, rules: Detection) -> DataFrame:
-    """The tasks that the cycle of ``rules.now`` dispatched."""
-    return lake.queues().read().where(f"dispatched_at = {instant(rules.now)}")
+def waiting_tasks(lake: Lake, rules: Detection) -> DataFrame:
+    """The newest queued task of each anomaly that the stored feed still shows as open."""
+    queued = lake.queues().read().where(f"dispatch_date >= DATE '{rules.tested_from.date()}'")
+    newest = queued.groupBy("anomaly_id").agg(*exprs("max(task_id) AS task_id"))
+    return newest.join(lake.feed().read().where("NOT investigated"), "anomaly_id", "left_semi")
 
 
 def investigate_live(
@@ -60,7 +62,6 @@ def investigate_live(
     started = tasks.selectExpr(
         "task_id", "anomaly_id", "md5(concat(task_id, '|', anomaly_id)) AS trace_id"
     )
-    cases = open_cases(started, lake.feed().read(), evidence)
-    calls = hold_dialogues(cases, inference, limits, rules.now)
-    append_traces(lake.traces(), calls)
-    return work_tasks(lake, started, calls, evidence, rules.now, limits)
+    talks = hold_dialogues(open_cases(started, lake.feed().read(), evidence), inference, limits)
+    append_traces(lake.traces(), calls_made(talks, inference, rules.now))
+    return close_cases(lake, started, talks, rules.now)

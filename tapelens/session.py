@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,7 +29,8 @@ SESSION_SETTINGS = {
 
 Result = TypeVar("Result")
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def get_session(
@@ -42,16 +44,24 @@ def get_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Within the block, fill in those of ``settings`` that the session leaves unset."""
+    """Within the block, fill in those of ``settings`` that the session leaves unset.
+
+    Blocks may overlap in several threads; a setting is taken back when the last of them ends.
+    """
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
             spark.conf.set(key, str(settings[key]))
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _holders[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

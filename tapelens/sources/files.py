@@ -51,4 +51,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        if not self._system.exists(target) and self._system.rename(draft, target):
+            return True
+        if not self._system.exists(target):
+            raise OSError(f"could not create {self.path}/{name}")
+        return False

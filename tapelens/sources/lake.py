@@ -18,6 +18,33 @@ GOLD_TABLES = (
     "anomaly_feed",
 )
 
+TABLE_NAMES = (
+    *GOLD_TABLES,
+    "bronze",
+    "quarantine",
+    "bar_parts",
+    "silver",
+    "unstorable_bars",
+    "refresh_runs",
+    "anomaly_history",
+    "volume_moments",
+    "baselines",
+    "queues",
+    "dispatch_counts",
+    "lost_tasks",
+    "reports",
+    "refused_reports",
+    "traces",
+    "unique_quotes",
+    "latest_quotes",
+    "recent_closes",
+    "price_alerts",
+    "message_counts",
+    "dispatch_rates",
+    "answers",
+    "task_outcomes",
+)
+
 # Each date of the Silver table has one slot for the bars it started with, which is never
 # rewritten, and one per hour for bars built from quotes, which late quotes may revise.
 LOADED_SLOT = "loaded"
@@ -52,6 +79,10 @@ class Lake:
     def _table(self, name: str, partition_by: dict[str, str] | None = None, **layout) -> Table:
         return Table(self.spark, self.path(name), partition_by, **layout)
 
+    def named(self, name: str) -> Table:
+        """The table with one of the ``TABLE_NAMES``."""
+        return self.gold(name) if name in GOLD_TABLES else getattr(self, name)()
+
     def bronze(self, symbol_folders: bool = False) -> Table:
         """Every valid quote as it arrived, by hour and sorted by symbol.
 
@@ -63,11 +94,13 @@ class Lake:
             _BY_QUOTE_HOUR,
             subfolders=["symbol"] if symbol_folders else [],
             sort_by=["symbol"],
+            schema=schemas.BRONZE_QUOTES,
         )
 
     def quarantine(self) -> Table:
         """Messages that are not quotes, with their payload and the reason."""
-        return self._table("bronze/quarantine", {"received_date": utc_date("received_at")})
+        by_date = {"received_date": utc_date("received_at")}
+        return self._table("bronze/quarantine", by_date, schema=schemas.QUARANTINE)
 
     def bar_parts(self) -> Table:
         """The bars that each micro-batch built; a minute that spans batches has several."""
@@ -117,10 +150,10 @@ class Lake:
         return self._table(f"evidence/{name}")
 
     def queues(self) -> Table:
-        """Dispatched tasks, in one folder per priority queue."""
+        """Dispatched tasks, in one folder per date and priority queue."""
         return self._table(
             "tasks/queues",
-            {"queue_name": "queue_name", **_BY_DISPATCH_DATE},
+            {**_BY_DISPATCH_DATE, "queue_name": "queue_name"},
             schema=f"{schemas.INVESTIGATION_TASKS}, queue_name STRING",
         )
 
@@ -147,27 +180,27 @@ class Lake:
 
     def unique_quotes(self) -> Table:
         """The first quote of each poll."""
-        return self._table("live/unique_quotes", _BY_QUOTE_HOUR)
+        return self._table("live/unique_quotes", _BY_QUOTE_HOUR, schema=schemas.UNIQUE_QUOTES)
 
     def latest_quotes(self) -> Table:
         """The newest priced quote of each symbol."""
-        return self._table("live/latest_quotes")
+        return self._table("live/latest_quotes", schema=schemas.LATEST_QUOTES)
 
     def recent_closes(self) -> Table:
         """The last five closed bars of each symbol."""
-        return self._table("live/recent_closes")
+        return self._table("live/recent_closes", schema=schemas.RECENT_CLOSES)
 
     def price_alerts(self) -> Table:
         """Price moves found on the live stream."""
-        return self._table("live/price_alerts", _BY_TRADE_DATE)
+        return self._table("live/price_alerts", _BY_TRADE_DATE, schema=schemas.PRICE_ALERTS)
 
     def message_counts(self) -> Table:
         """Messages per micro-batch, minute and key."""
-        return self._table("live/message_counts", _BY_WINDOW_DATE)
+        return self._table("live/message_counts", _BY_WINDOW_DATE, schema=schemas.MESSAGE_COUNTS)
 
     def dispatch_rates(self) -> Table:
         """Tasks per sliding window and severity."""
-        return self._table("live/dispatch_rates", _BY_WINDOW_DATE)
+        return self._table("live/dispatch_rates", _BY_WINDOW_DATE, schema=schemas.DISPATCH_RATES)
 
     def answers(self) -> Table:
         """When each report was finished, for matching with tasks."""
@@ -175,4 +208,4 @@ class Lake:
 
     def task_outcomes(self) -> Table:
         """Every task, answered or still waiting."""
-        return self._table("live/task_outcomes", _BY_DISPATCH_DATE)
+        return self._table("live/task_outcomes", _BY_DISPATCH_DATE, schema=schemas.TASK_OUTCOMES)

@@ -1,4 +1,4 @@
-"""The fixed schemas of the input tables. Nothing is ever inferred from the files."""
+"""The fixed schemas of the inputs and of the tables that streams fill. Nothing is inferred."""
 
 WATCHLIST = "symbol STRING, sector STRING"
 
@@ -61,3 +61,34 @@ INPUT_TABLES = {
     "investigation_reports": INVESTIGATION_REPORTS,
     "report_saves": REPORT_SAVES,
 }
+
+BRONZE_QUOTES = """
+    message_id BIGINT, received_at TIMESTAMP, symbol STRING, sector STRING, open_price DOUBLE,
+    high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, volume BIGINT, market_price DOUBLE,
+    market_volume BIGINT, source_bar_time TIMESTAMP, fetched_at TIMESTAMP, quote_source STRING"""
+
+QUARANTINE = f"{QUOTE_MESSAGES}, reason STRING"
+
+UNIQUE_QUOTES = """
+    symbol STRING, fetched_at TIMESTAMP, message_id BIGINT, received_at TIMESTAMP, sector STRING,
+    close_price DOUBLE, volume BIGINT"""
+
+LATEST_QUOTES = """
+    symbol STRING, message_id BIGINT, fetched_at TIMESTAMP, sector STRING, close_price DOUBLE,
+    volume BIGINT, market_price DOUBLE, quote_count BIGINT"""
+
+RECENT_CLOSES = "symbol STRING, bar_time TIMESTAMP, close_price DOUBLE"
+
+PRICE_ALERTS = """
+    symbol STRING, bar_time TIMESTAMP, current_price DOUBLE, close_5min_ago DOUBLE,
+    price_change_5min_pct DOUBLE, move_direction STRING, severity_label STRING"""
+
+MESSAGE_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, message_key STRING, messages BIGINT"
+
+DISPATCH_RATES = """
+    window_start TIMESTAMP, window_end TIMESTAMP, severity_label STRING, task_count BIGINT,
+    tasks_per_minute DOUBLE"""
+
+TASK_OUTCOMES = """
+    task_id BIGINT, anomaly_id STRING, dispatched_at TIMESTAMP, answered BOOLEAN, save_id BIGINT,
+    severity STRING, answer_seconds DOUBLE"""

@@ -15,6 +15,7 @@ retention job what it may remove.
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -38,7 +39,7 @@ class Batch(NamedTuple):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table first. Nothing was changed, and the job can be repeated."""
+    """Another job changed the same partitions first. This write had no effect; repeat the job."""
 
 
 class Table:
@@ -46,12 +47,13 @@ class Table:
 
     Args:
         partition_by: Partition columns with the expressions that fill them. Partitions are the
-            unit of replacement and are listed in the manifest, so they must be coarse: dates,
-            hours or a few fixed words.
+            unit of replacement and are listed in the manifest, so they must be coarse: a date,
+            then perhaps an hour or one of a few fixed words.
         subfolders: Further columns that split each partition into folders; the first write
             settles them.
         sort_by: The order of rows within a file, which lets readers skip row groups.
-        schema: The columns to show while the table has never been written.
+        schema: The columns, which every write must have. Without it the first write settles
+            them, and the table cannot be read before.
     """
 
     def __init__(
@@ -69,9 +71,7 @@ class Table:
         self._sort_by = list(sort_by)
         self._declared_schema = schema
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        newest = max(self._manifests.glob("*.json"), default=None)
-        empty = {"version": 0, "folders": [], "batches": {}}
-        self._manifest = json.loads(self._manifests.read_text(newest)) if newest else empty
+        self._manifest = self._newest_manifest()
         self.folder_columns = self._manifest.get("layout", [*self.partition_by, *subfolders])
 
     @property
@@ -90,6 +90,13 @@ class Table:
     def has_batch(self, batch: Batch) -> bool:
         return batch.number <= self._manifest["batches"].get(batch.stream, -1)
 
+    def partitions_between(self, first: date | None, last: date | None) -> set[Partition]:
+        """The stored partitions in a range of dates, either end of which may be open."""
+        if first is None and last is None:
+            return self.partitions
+        low, high = str(first or date.min), str(last or date.max)
+        return {values for values in self.partitions if values and low <= values[0] <= high}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` would be written to."""
         return self.partitions_named_in(self._with_partition_columns(rows))
@@ -101,13 +108,7 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones, with their partition columns."""
-        if self.exists:
-            schema = self._schema()
-            return self._load(self.spark.read.format("parquet"), schema, partitions)
-        if self._declared_schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        nothing = self.spark.read.schema(self._declared_schema).parquet().limit(0)
-        return self._with_partition_columns(nothing)
+        return self._load(self.spark.read.format("parquet"), self._schema(), partitions)
 
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per data file, with its folder columns and ``length``; no file is opened."""
@@ -137,21 +138,10 @@ class Table:
         if batch and self.has_batch(batch):
             return
         rows = self._with_partition_columns(rows)
-        kept = []
-        if partitions is not None and self.exists:
-            rows = self._in_stored_schema(rows)
-            kept = [f for f in self._manifest["folders"] if _partition(f) not in partitions]
+        if self._declared_schema or (self.exists and partitions is not None):
+            rows = self._in_table_schema(rows)
         written = self._write(rows.hint("rebalance", *self.folder_columns) if rebalance else rows)
-        manifest = {
-            "version": self._manifest["version"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "layout": self.folder_columns,
-            "folders": kept + written,
-            "batches": self._manifest["batches"] | ({batch.stream: batch.number} if batch else {}),
-        }
-        if not self._manifests.create_text(_manifest_name(manifest), json.dumps(manifest)):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job")
-        self._manifest = manifest
+        self._commit(written, rows.schema, partitions, batch)
 
     def stale_paths(self) -> list[str]:
         """Replaced or abandoned folders and old manifests; also those of a write under way."""
@@ -161,15 +151,56 @@ class Table:
         older = [f"_manifests/{name}" for name in self._manifests.glob("*.json") if name < current]
         return [f"{self.path}/{name}" for name in folders + older]
 
+    def _newest_manifest(self) -> dict:
+        newest = max(self._manifests.glob("*.json"), default=None)
+        empty = {"version": 0, "folders": [], "batches": {}}
+        return json.loads(self._manifests.read_text(newest)) if newest else empty
+
+    def _commit(
+        self,
+        written: list[str],
+        schema: StructType,
+        partitions: Collection[Partition] | None,
+        batch: Batch | None,
+    ) -> None:
+        """Write the next manifest. Other jobs may have written meanwhile, to other partitions."""
+        replaced = set(self._folders_in(partitions))
+        while True:
+            batches = self._manifest["batches"] | ({batch.stream: batch.number} if batch else {})
+            manifest = {
+                "version": self._manifest["version"] + 1,
+                "schema": schema.jsonValue(),
+                "layout": self.folder_columns,
+                "folders": [f for f in self._manifest["folders"] if f not in replaced] + written,
+                "batches": batches,
+            }
+            if self._manifests.create_text(_manifest_name(manifest), json.dumps(manifest)):
+                self._manifest = manifest
+                return
+            self._manifest = self._newest_manifest()
+            if set(self._folders_in(partitions)) != replaced or (batch and self.has_batch(batch)):
+                raise ConcurrentWriteError(f"{self.path} was changed by another job")
+
+    def _folders_in(self, partitions: Collection[Partition] | None) -> list[str]:
+        folders = self._manifest["folders"]
+        return [f for f in folders if partitions is None or _partition(f) in partitions]
+
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._manifest["schema"])
+        if self.exists:
+            return StructType.fromJson(self._manifest["schema"])
+        if self._declared_schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self._with_partition_columns(self._no_rows(self._declared_schema)).schema
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet().limit(0)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:
             return rows
         return rows.withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
 
-    def _in_stored_schema(self, rows: DataFrame) -> DataFrame:
+    def _in_table_schema(self, rows: DataFrame) -> DataFrame:
         stored = {field.name: field.dataType.simpleString() for field in self._schema()}
         if dict(rows.dtypes) != stored:
             different = sorted(set(rows.dtypes) ^ set(stored.items()))
@@ -190,13 +221,9 @@ class Table:
     def _load(
         self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None
     ) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in self._manifest["folders"]
-            if partitions is None or _partition(folder) in partitions
-        ]
+        paths = [f"{self.path}/{folder}" for folder in self._folders_in(partitions)]
         if not paths:
-            return self.spark.read.schema(schema).parquet().limit(0)
+            return self._no_rows(schema)
         # Left to itself, Spark starts one task for every folder that it has to list.
         cores = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}

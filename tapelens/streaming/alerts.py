@@ -50,9 +50,9 @@ def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detectio
     def store(closed: DataFrame, batch: Batch) -> None:
         recent = lake.recent_closes()
         with cached(closed):
-            if closed.count() == 0 and recent.exists:
+            if closed.count() == 0:
                 return
-            closes = closed.unionByName(recent.read()) if recent.exists else closed
+            closes = closed.unionByName(recent.read())
             lake.price_alerts().append(price_alerts(closes, rules.price_threshold), batch)
             last = top_per_group(closes, ["symbol"], [F.desc("bar_time")], MOVE_BARS)
             recent.replace(last.drop("list_rank"), batch=batch)

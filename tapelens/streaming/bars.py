@@ -18,40 +18,38 @@ from tapelens.streaming.runner import FileSink, StreamRun, run_streams, watermar
 
 GRACE_SECONDS = MINUTE
 
-IS_LATE = f"received_at >= {plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)}"
+CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
 
 
 def late_quotes(messages: DataFrame) -> DataFrame:
     """The quotes that came after their bar had closed."""
-    return quotes_in(messages).where(f"sector IS NOT NULL AND {IS_LATE}")
+    return quotes_in(messages).where(f"sector IS NOT NULL AND received_at >= {CLOSING_TIME}")
 
 
 def closed_bars(messages: DataFrame, run: StreamRun) -> DataFrame:
     """A stream of each symbol's bars, in order of time, with resent quotes counted once.
 
-    Spark goes by the slower of two watermarks. One is on the quotes' own time, which windows
-    need. The other follows arrivals a minute behind, so that a sender with a wrong clock cannot
-    close everyone's bars early. State is held for the open minutes only.
+    Bars close by the time of arrivals, not by the quotes' own times, so a sender with a wrong
+    clock cannot close everyone's bars early. Each poll therefore waits in a window that runs from
+    its arrival to its bar's closing time. State is held for open bars only.
     """
-    on_time = quotes_in(messages).where(f"sector IS NOT NULL AND NOT {IS_LATE}")
-    arrivals = messages.selectExpr("received_at AS fetched_at")
-    clock = watermarked(arrivals, "fetched_at", GRACE_SECONDS + run.disorder_seconds, run)
-    quotes = watermarked(on_time, "fetched_at", 0, run).unionByName(
-        clock.where("fetched_at IS NULL"), allowMissingColumns=True
-    )
+    quotes = watermarked(quotes_in(messages).where("sector IS NOT NULL"), "received_at", run)
+    seconds_left = f"(unix_micros({CLOSING_TIME}) - unix_micros(received_at)) * 0.000001"
+    waiting = F.session_window("received_at", F.make_interval(secs=F.expr(seconds_left)))
     first_copy = "min_by(struct(message_id, sector, close_price, volume), message_id)"
     polls = (
-        quotes.groupBy(F.window("fetched_at", "1 minute"), "symbol", F.unix_micros("fetched_at"))
+        quotes.where(f"received_at < {CLOSING_TIME}")
+        .groupBy("symbol", "fetched_at", waiting)
         .agg(*exprs(f"{first_copy} AS quote"))
-        .select("window", "symbol", "quote.*")
+        .selectExpr("session_window", "symbol", f"{BAR_TIME} AS bar_time", "quote.*")
     )
     return (
-        polls.groupBy("window", "symbol")
+        polls.groupBy("symbol", "bar_time", F.window("session_window", "1 minute"))
         .agg(*exprs("min(sector) AS sector"), *bar_figures())
         .where("tick_count > 0")
         .selectExpr(
             "symbol",
-            "window.start AS bar_time",
+            "bar_time",
             "sector",
             *ROUNDED_PRICES,
             "volume",

@@ -69,9 +69,8 @@ def keep_task_outcomes(tasks: DataFrame, saves: DataFrame, lake: Lake, run: Stre
             reached = f"explode(array_compact(array(dispatched_at, investigated_at, {earliest})))"
             days = outcomes.partitions_of(arrivals.selectExpr(f"{reached} AS dispatched_at"))
             next_days = {(str(date.fromisoformat(day) + timedelta(1)),) for (day,) in days}
-            if outcomes.exists:
-                new_tasks = new_tasks.union(outcomes.read(days).select(*_TASK))
-            outcomes.replace(match_answers(new_tasks, answers.read(days | next_days)), days, batch)
+            waiting = new_tasks.union(outcomes.read(days).select(*_TASK))
+            outcomes.replace(match_answers(waiting, answers.read(days | next_days)), days, batch)
 
     both = tasks.select(*_TASK).unionByName(saves.select(*_SAVE), allowMissingColumns=True)
     run_streams(lake.spark, run, task_outcomes=each_batch(both, store))

@@ -65,7 +65,7 @@ def with_staleness(latest: DataFrame, seconds: int = STALE_AFTER_SECONDS) -> Dat
 
 def quote_sessions(messages: DataFrame, run: StreamRun) -> DataFrame:
     """A stream of each symbol's unbroken spells of quotes, each emitted when it has ended."""
-    quotes = watermarked(quotes_in(messages), "received_at", run.disorder_seconds, run)
+    quotes = watermarked(quotes_in(messages), "received_at", run)
     sessions = quotes.groupBy(
         "symbol", F.session_window("received_at", f"{SESSION_GAP_SECONDS} seconds")
     )

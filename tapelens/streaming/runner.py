@@ -47,16 +47,18 @@ class StreamRun:
         return Folder(spark, f"{self.checkpoint}/end_of_input")
 
 
-def watermarked(rows: DataFrame, column: str, delay_seconds: int, run: StreamRun) -> DataFrame:
-    """Set a watermark on ``column`` that jumps to the end of time when the run is drained."""
+def watermarked(rows: DataFrame, arrival_time: str, run: StreamRun) -> DataFrame:
+    """Set a watermark that follows arrivals, and jumps to the end of time if the run is drained.
+
+    Spark moves a watermark only with a row, so the end of the input is signalled by one. It lies
+    in a window that never closes and thus never shows in a result. None of its columns is null,
+    or a null check that Spark pushes down would remove it before it reached the watermark.
+    """
     marker = run.end_marker(rows.sparkSession)
     marker.create()
-    end = rows.sparkSession.readStream.text(marker.path).selectExpr(f"{END_OF_TIME} AS {column}")
-    return (
-        rows.unionByName(end, allowMissingColumns=True)
-        .withWatermark(column, f"{delay_seconds} seconds")
-        .where(f"{column} < {END_OF_TIME}")
-    )
+    values = (END_OF_TIME if kind == "timestamp" else f"CAST(0 AS {kind})" for _, kind in rows.dtypes)
+    end = rows.sparkSession.readStream.text(marker.path).selectExpr(*values)
+    return rows.union(end).withWatermark(arrival_time, f"{run.disorder_seconds} seconds")
 
 
 @dataclass(frozen=True)
