@@ -5,6 +5,9 @@ import pytest
 
 from tapelens.session import get_session
 from tapelens.sources.lake import Lake
+from tapelens.sources.table import Table
+from tests import odd_data
+from tests.rows import write_data
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,31 @@ def data_root() -> Path:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    return write_data(tmp_path_factory.mktemp("odd"), **odd_data.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next write to a table fail after its files are written, as a lost job would."""
+
+    def arm(path_ending: str) -> None:
+        commit = Table._commit
+
+        def failing(table, *args):
+            if not table.path.endswith(path_ending):
+                return commit(table, *args)
+            monkeypatch.setattr(Table, "_commit", commit)
+            raise RuntimeError("stopped on purpose")
+
+        monkeypatch.setattr(Table, "_commit", failing)
+
+    return arm

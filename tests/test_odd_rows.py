@@ -1,0 +1,24 @@
+"""Every query on hand-made edge cases, and on tables without any row."""
+
+import pytest
+
+from tests.compare import QUERIES, WITH_SQL, assert_matches_sql, rows_of
+
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_odd_rows_match_sql(spark, odd_dir, name):
+    assert_matches_sql(name, QUERIES[name](spark, str(odd_dir)), odd_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_empty_tables_match_sql(spark, empty_dir, name):
+    assert_matches_sql(name, QUERIES[name](spark, str(empty_dir)), empty_dir)
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_other_queries_survive_odd_and_empty_tables(spark, odd_dir, empty_dir, name):
+    odd, empty = QUERIES[name](spark, str(odd_dir)), QUERIES[name](spark, str(empty_dir))
+    assert odd.dtypes == empty.dtypes
+    assert len(rows_of(odd)) >= len(rows_of(empty)) == int(name == "ask_answer")
