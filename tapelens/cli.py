@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,8 @@ OPTIONS = {
     "calls": _needed("Parquet calls to the language model"),
     "model-path": _needed("folder of the severity model"),
     "question": _needed("what to ask"),
+    "statement": _needed("a query such as 'SELECT count(*) FROM anomaly_feed'"),
+    "of": {"choices": ("data", "model", "loop", "reports"), "default": "data"},
     "name": _needed("the query; see list-queries", choices=QUERIES, metavar="NAME"),
     "table": _needed(", ".join(TABLE_NAMES), choices=TABLE_NAMES, metavar="TABLE"),
     "job": _needed("the live table to keep", choices=TOPIC_JOBS),
@@ -119,7 +122,7 @@ def _rules(args: Namespace) -> Detection:
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(**_given(args, "checkpoint", "every", "batch_size", "disorder_seconds", "drain"))
+    return StreamRun(**_given(args, *(field.name for field in fields(StreamRun))))
 
 
 def _inference(args: Namespace) -> Inference:
@@ -320,12 +323,26 @@ def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return ask.answer(context, args.question, _inference(args))
 
 
-@command("status", "lake", "now", *RESULT)
+@command("status", "lake", "of", "now", *RESULT)
 def _status(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the last quote, fresh bars, today's investigations and pending anomalies."""
-    lake = Lake(spark, args.lake)
-    tables = silver.read_silver(lake), lake.reports().read(), lake.feed().read()
-    return tiles.data_health(*tables, _rules(args).now)
+    """Show the health figures of the data, the model, the loop or the daily reports."""
+    lake, now = Lake(spark, args.lake), _rules(args).now
+    stored = lake.reports().read()
+    match args.of:
+        case "model":
+            return tiles.model_health(lake.traces().read(), now)
+        case "loop":
+            return tiles.loop_health(stored, now)
+        case "reports":
+            return tiles.daily_report_stats(stored, now).orderBy("report_date", ascending=False)
+    return tiles.data_health(silver.read_silver(lake), stored, lake.feed().read(), now)
+
+
+@command("sql", "lake", "statement", *RESULT)
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the stored tables, under the names that show takes."""
+    Lake(spark, args.lake).create_views()
+    return spark.sql(args.statement)
 
 
 @command("show", "lake", "table", *RESULT)

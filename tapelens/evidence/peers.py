@@ -51,7 +51,9 @@ def sector_peers(members: DataFrame) -> Evidence:
         "int(is_anomaly IS TRUE) AS anomalous",
     )
     totals = flags.groupBy("sector").agg(
-        *exprs("count(*) AS members", "sum(scored) AS all_scored", "sum(anomalous) AS all_anomalous")
+        *exprs(
+            "count(*) AS members", "sum(scored) AS all_scored", "sum(anomalous) AS all_anomalous"
+        )
     )
     facts = lookup(flags, totals, ["sector"]).selectExpr(
         "symbol",

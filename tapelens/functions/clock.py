@@ -80,12 +80,11 @@ def parse_iso(text: str) -> str:
     names and padding, so the shape is checked first; the cast then rejects impossible times.
     """
     local = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
-    offset = (
-        f"(CAST(substr({text}, -5, 2) AS INT) * {HOUR} + CAST(right({text}, 2) AS INT) * {MINUTE})"
-    )
-    return f"""CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN CASE
-        WHEN endswith({text}, '+00:00') THEN try_cast(replace({text}, '+00:00', 'Z') AS TIMESTAMP)
-        WHEN substr({text}, -6, 1) = '+' THEN {plus_seconds(local, f"-{offset}")}
-        WHEN substr({text}, -6, 1) = '-' THEN {plus_seconds(local, offset)}
-        ELSE try_cast(concat(trim(TRAILING 'Z' FROM {text}), 'Z') AS TIMESTAMP)
-    END END"""
+    offset = f"int(substr({text}, -5, 2)) * {HOUR} + int(substr({text}, -2)) * {MINUTE}"
+    to_utc = f"IF(substr({text}, -6, 1) = '+', -1, 1) * ({offset})"
+    in_utc = f"concat(trim(TRAILING 'Z' FROM replace({text}, '+00:00')), 'Z')"
+    return f"""CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN IF(
+        endswith({text}, '+00:00') OR substr({text}, -6, 1) NOT IN ('+', '-'),
+        try_cast({in_utc} AS TIMESTAMP),
+        {plus_seconds(local, to_utc)})
+    END"""

@@ -1,7 +1,7 @@
 """Text literals and templates."""
 
 from collections.abc import Iterable
-from string import Formatter
+from string import Formatter, ascii_lowercase, ascii_uppercase
 
 # Every Unicode white space character; the last of them is the ideographic space.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
@@ -23,6 +23,11 @@ def stripped(text: str) -> str:
     return f"btrim({text}, {quoted(WHITE_SPACE)})"
 
 
+def ascii_lower(text: str) -> str:
+    """Lower-case A to Z only, which spares each JVM loading the Unicode case tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def render(template: str, missing: str = "None", **fields: str) -> str:
     """Fill a template such as ``"Symbol: {symbol}"`` from each row.
 

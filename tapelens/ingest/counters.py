@@ -84,7 +84,7 @@ def messages_by_minute(messages: DataFrame) -> DataFrame:
     """
     arrived = messages.groupBy(*exprs(_BATCH_AT)).agg(*exprs("count(*) AS message_count"))
     touched = (
-        quotes_in(messages)
+        quotes_in(messages, ["sector"])
         .groupBy(*exprs(_BATCH_AT, "symbol", "sector", BAR_TIME))
         .agg(*exprs("count(*) AS quotes"))
         .groupBy("batch_at", "symbol")

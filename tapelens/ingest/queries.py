@@ -21,11 +21,6 @@ __all__ = [
 ]
 
 
-def input_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid quotes of the topic, read as a batch."""
-    return quotes.quotes_in(input_topic(data_dir).read(spark))
-
-
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each poll's last completed bar as a JSON quote, keyed by symbol."""
     return producer.publish_polls(
@@ -52,12 +47,12 @@ def consume_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute open, high, low, close and volume bars of all quotes."""
-    return bars.minute_bars(input_quotes(spark, data_dir))
+    return bars.minute_bars(quotes.quotes_in(input_topic(data_dir).read(spark), quotes.TICK))
 
 
 def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are not usable quotes, with the reason, for repair and replay."""
-    return quotes.rejected_messages(quotes.decode(input_topic(data_dir).read(spark)))
+    return quotes.rejected_messages(quotes.decode(input_topic(data_dir).read(spark), wanted=()))
 
 
 def publish_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A message is a quote if its payload is one JSON object with a symbol of 1 to 10
 valid ``fetched_at``. Any other field that is missing or of the wrong type is merely null.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tapelens.functions.clock import parse_iso
@@ -13,36 +15,46 @@ from tapelens.operators.parsing import with_json_object
 
 MAX_SYMBOL_LENGTH = 10
 
-PAYLOAD = (
-    "symbol VARIANT, sector VARIANT, source VARIANT, "
-    "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, market_price DOUBLE, "
-    "volume BIGINT, market_volume BIGINT, bar_time STRING, fetched_at STRING"
-)
+# For each column of a quote: the payload's member, the type it is read as, and its conversion.
+COLUMNS = {
+    "symbol": ("symbol", "VARIANT", json_text),
+    "sector": ("sector", "VARIANT", json_text),
+    "open_price": ("open", "DOUBLE", finite),
+    "high_price": ("high", "DOUBLE", finite),
+    "low_price": ("low", "DOUBLE", finite),
+    "close_price": ("close", "DOUBLE", finite),
+    "volume": ("volume", "BIGINT", str),
+    "market_price": ("market_price", "DOUBLE", finite),
+    "market_volume": ("market_volume", "BIGINT", str),
+    "source_bar_time": ("bar_time", "STRING", parse_iso),
+    "fetched_at": ("fetched_at", "STRING", parse_iso),
+    "quote_source": ("source", "VARIANT", json_text),
+}
+REQUIRED = ("symbol", "fetched_at")
+
+# What bars are built from, besides the required columns.
+TICK = ("sector", "close_price", "volume")
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Every message with its typed fields and a ``reason`` if it is not a quote.
+def decode(messages: DataFrame, wanted: Collection[str] = tuple(COLUMNS)) -> DataFrame:
+    """Every message with its typed columns, and a ``reason`` if it is not a quote.
 
     Only rejected messages keep their payload, which halves what a cached batch holds.
+
+    Args:
+        wanted: The columns to decode besides the required ones. Spark cannot prune the others by
+            itself, and decoding is most of the work of every job on the topic.
     """
-    # Readers filter on these three. Behind a generator each is worked out once, not per condition.
-    keys = f"""inline(array(struct(
-        {json_text("quote.symbol")} AS symbol,
-        {json_text("quote.sector")} AS sector,
-        {parse_iso("quote.fetched_at")} AS fetched_at)))"""
-    parsed = with_json_object(messages, "payload", PAYLOAD, "quote").selectExpr("*", keys)
-    fields = parsed.selectExpr(
+    columns = {name: how for name, how in COLUMNS.items() if name in (*REQUIRED, *wanted)}
+    members = ", ".join(f"{member} {kind}" for member, kind, _ in columns.values())
+    values = ", ".join(
+        f"{convert(f'quote.{member}')} AS {name}" for name, (member, _, convert) in columns.items()
+    )
+    fields = with_json_object(messages, "payload", members, "quote").selectExpr(
         "message_id",
         "received_at",
-        "symbol",
-        "sector",
-        *(f"{finite(f'quote.{p}')} AS {p}_price" for p in ("open", "high", "low", "close")),
-        "quote.volume",
-        f"{finite('quote.market_price')} AS market_price",
-        "quote.market_volume",
-        f"{parse_iso('quote.bar_time')} AS source_bar_time",
-        "fetched_at",
-        f"{json_text('quote.source')} AS quote_source",
+        # Behind a generator each value is converted once, however many filters refer to it.
+        f"inline(array(struct({values})))",
         "message_key",
         "payload",
         "quote IS NOT NULL AS is_object",
@@ -71,5 +83,6 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def quotes_in(messages: DataFrame) -> DataFrame:
-    return valid_quotes(decode(messages))
+def quotes_in(messages: DataFrame, wanted: Collection[str] = tuple(COLUMNS)) -> DataFrame:
+    """The quotes among raw messages; see ``decode``."""
+    return valid_quotes(decode(messages, wanted))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from tapelens.config import StepLimits
 from tapelens.evidence.findings import FINDINGS, Evidence, with_findings
-from tapelens.investigation.decisions import TOOL_PREFIX, rationale, recorded_runs, with_steps
+from tapelens.investigation.decisions import (
+    TOOL_PREFIX,
+    each_step,
+    rationale,
+    recorded_runs,
+    with_steps,
+)
 from tapelens.investigation.traces import IN_A_RUN
 from tapelens.operators.joins import lookup
 
@@ -60,12 +66,6 @@ def recorded_cases(
     return with_steps(lookup(cases, recorded_runs(calls, limits), ["trace_id"]), limits)
 
 
-def each_step(cases: DataFrame) -> DataFrame:
-    """One row per case and step."""
-    # A plain inline makes Spark add a filter for empty arrays, which computes the steps again.
-    return cases.selectExpr("*", "inline_outer(steps)").where("step IS NOT NULL")
-
-
 def tool_calls(cases: DataFrame) -> DataFrame:
     """Each case's chain of tools with their one-line results."""
     return each_step(cases).selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tapelens.config import StepLimits
 from tapelens.evidence.findings import FINDINGS
 from tapelens.functions import exprs
-from tapelens.functions.text import quoted_list, stripped
+from tapelens.functions.text import ascii_lower, quoted_list, stripped
 from tapelens.investigation.traces import DECISION_STEP, IN_A_RUN, IS_SYNTHESIS
 
 CONCLUDE = "CONCLUDE"
@@ -37,14 +37,17 @@ def step_count(limits: StepLimits) -> int:
     return min(limits.max_steps, len(TOOLS))
 
 
-def judge(reply: str, step: str, offered: str, limits: StepLimits) -> str:
-    """The ``action`` and ``reason`` for a stripped reply, given a non-empty array of tools."""
+def judge(reply: str, lowered: str, step: str, offered: str, limits: StepLimits) -> str:
+    """The ``action`` and ``reason`` for a stripped reply, which is also given in lower case.
+
+    ``offered`` is a non-empty array of tools. The first rule that applies decides.
+    """
     first = f"{offered}[0]"
     mentioned = f"""get(filter({offered}, offer ->
-        contains(lower({reply}), {finding_of("offer")}) OR contains(offer, lower({reply}))), 0)"""
+        contains({lowered}, {finding_of("offer")}) OR contains(offer, {lowered})), 0)"""
     number = f"CAST(nullif(regexp_extract({reply}, r'{_LEADING_NUMBER}'), '') AS INT)"
     numbered = f"get({offered}, {number} - 1)"
-    concludes = f"contains(lower({reply}), '{CONCLUDE.lower()}')"
+    concludes = f"contains({lowered}, '{CONCLUDE.lower()}')"
     rules = [
         (f"coalesce({reply}, '') = ''", first, "'empty_response'"),
         (f"array_contains({offered}, {reply})", reply, "''"),
@@ -66,7 +69,8 @@ def normalise(calls: DataFrame, limits: StepLimits) -> DataFrame:
     return (
         calls.selectExpr("*", f"{DECISION_STEP} AS step", f"{stripped('response')} AS reply")
         .where("step IS NOT NULL")
-        .selectExpr("*", f"{judge('reply', 'step', ALL_TOOLS, limits)} AS judged")
+        .selectExpr("*", f"{ascii_lower('reply')} AS lowered")
+        .selectExpr("*", f"{judge('reply', 'lowered', 'step', ALL_TOOLS, limits)} AS judged")
         .selectExpr("call_id", "trace_id", "step", "judged.*")
     )
 
@@ -105,10 +109,12 @@ def with_steps(runs: DataFrame, limits: StepLimits, upto: int | None = None) ->
     count = step_count(limits) if upto is None else upto
     if count == 0:
         return steps
+    reply = stripped("get(replies, n).response")
     turns = f"""transform(sequence(0, {count - 1}), n -> struct(
         n AS step, get(replies, n).call_id AS call_id, get(replies, n).response AS said,
-        {stripped("get(replies, n).response")} AS reply))"""
-    judged = judge("turn.reply", "turn.step", f"array_except({ALL_TOOLS}, taken.tool)", limits)
+        {reply} AS reply, {ascii_lower(reply)} AS lowered))"""
+    unused = f"array_except({ALL_TOOLS}, taken.tool)"
+    judged = judge("turn.reply", "turn.lowered", "turn.step", unused, limits)
     chain = f"""aggregate(
         {turns},
         steps,
@@ -120,11 +126,14 @@ def with_steps(runs: DataFrame, limits: StepLimits, upto: int | None = None) ->
     return steps.selectExpr("* EXCEPT (steps)", f"{chain} AS steps")
 
 
+def each_step(runs: DataFrame) -> DataFrame:
+    """One row per element of ``steps``."""
+    # A plain inline makes Spark add a filter for empty arrays, which computes the steps again.
+    return runs.selectExpr("*", "inline_outer(steps)").where("step IS NOT NULL")
+
+
 def replay(calls: DataFrame, limits: StepLimits) -> DataFrame:
     """One row per step of every recorded run."""
-    return (
-        with_steps(recorded_runs(calls, limits), limits)
-        .selectExpr("trace_id", "inline_outer(steps)")
-        .where("step IS NOT NULL")
-        .selectExpr("* EXCEPT (decision)", f"{rationale('reason')} AS rationale")
+    return each_step(with_steps(recorded_runs(calls, limits), limits)).selectExpr(
+        "trace_id", "step", "call_id", "tool", "reason", f"{rationale('reason')} AS rationale"
     )

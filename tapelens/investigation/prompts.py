@@ -7,13 +7,15 @@ from tapelens.evidence.findings import FINDINGS
 from tapelens.functions.clock import iso_text
 from tapelens.functions.json import json_member, json_text
 from tapelens.functions.text import render
-from tapelens.investigation.cases import each_step, tool_result
-from tapelens.investigation.decisions import ALL_TOOLS, CONCLUDE, TOOL_PREFIX, finding_of
+from tapelens.investigation.cases import tool_result
+from tapelens.investigation.decisions import ALL_TOOLS, CONCLUDE, TOOL_PREFIX, each_step, finding_of
 from tapelens.investigation.reports import with_stored_findings
 
+# What stands in for the evidence lines before any tool has run, and if none gave a line.
 NO_EVIDENCE = "No evidence collected yet."
 NO_FINDINGS = "No meaningful findings yet."
 
+# The wording of the prompt for each decision, and of the one for the closing verdict.
 DECISION_PROMPT = """\
 SITUATION:
 Symbol: {symbol} | Anomaly: {anomaly_type} | Severity: {severity_score}/3

@@ -11,7 +11,8 @@ WITH parts AS (
 SELECT task_id, step,
        concat_ws(chr(10),
            'SITUATION:',
-           format('Symbol: {} | Anomaly: {} | Severity: {}/3', symbol, anomaly_type, severity_score),
+           format('Symbol: {} | Anomaly: {} | Severity: {}/3',
+                  symbol, anomaly_type, severity_score),
            '',
            'EVIDENCE SO FAR:',
            coalesce(evidence, 'No evidence collected yet.'),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from tapelens.config import StepLimits
 from tapelens.evidence.findings import FINDINGS, Evidence
 from tapelens.functions.clock import instant
-from tapelens.functions.json import as_json
 from tapelens.investigation.cases import recorded_cases, result_summary, task_details
 from tapelens.investigation.decisions import TOOL_PREFIX, rationale
 from tapelens.investigation.reports import REFUSAL, mark_investigated, save_reports
@@ -37,7 +36,7 @@ REPORT_OVERVIEW = (
 def assemble_reports(cases: DataFrame, now: datetime) -> DataFrame:
     """One report per recorded case; ``accepted`` tells whether the report table will take it."""
     members = " ".join(
-        f"""WHEN '{TOOL_PREFIX}{name}' THEN concat('"{name}":', {as_json(name)})"""
+        f"""WHEN '{TOOL_PREFIX}{name}' THEN concat('"{name}":', to_json({name}))"""
         for name in FINDINGS
     )
     findings = f"array_join(transform(steps.tool, used -> CASE used {members} END), ',')"

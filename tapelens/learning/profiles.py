@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
 from tapelens.functions.clock import utc_hour
-from tapelens.operators.joins import lookup
 from tapelens.session import checkpointed, side_by_side
 
 # The UTC hours in which the exchange is open, in summer or in winter.
@@ -37,7 +37,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     """Each symbol's cluster, and its squared distance from the mean of the cluster's members."""
     profiles = checkpointed(profiles)
     if profiles.isEmpty():
-        return profiles.selectExpr("symbol", "bar_count", "0 AS cluster_id", "0D AS squared_distance")
+        return profiles.selectExpr(
+            "symbol", "bar_count", "0 AS cluster_id", "0D AS squared_distance"
+        )
     # The default solver fails if there are fewer distinct profiles than clusters.
     search = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, solver="row")
     fits = (partial(search.copy().setSeed(seed).fit, profiles) for seed in range(STARTS))
@@ -46,7 +48,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     means = ", ".join(f"avg(profile[{i}])" for i in range(len(PROFILE_HOURS)))
     centres = assigned.groupBy("cluster_id").agg(*exprs(f"array({means}) AS centre"))
     squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return lookup(assigned, centres, ["cluster_id"]).selectExpr(
+    # There is one centre per cluster, so that table is small whatever the data.
+    return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
         "symbol",
         "bar_count",
         "cluster_id",

@@ -22,8 +22,9 @@ MISSING = -1000
 _LABELS = f"array({quoted_list(LABELS)})"
 
 
-def _figure(finding: str, name: str) -> str:
-    return json_number(json_member(f"findings.{finding}", name))
+def _figure(finding: str, *spellings: str) -> str:
+    members = (json_member(f"findings.{finding}", name) for name in spellings)
+    return json_number(f"coalesce({', '.join(members)})")
 
 
 _SECTOR_WIDE = json_flag(json_member("findings.sector_peers", "is_sector_wide_event"))
@@ -32,7 +33,7 @@ FEATURES = {
     "type": f"CASE anomaly_type WHEN '{VOLUME_SPIKE}' THEN 0 WHEN '{PRICE_MOVE}' THEN 1 END",
     "score": "anomaly_score",
     "steps": "steps_taken",
-    "trend": _figure("price_history", "5d_trend_pct"),
+    "trend": _figure("price_history", "trend_pct", "5d_trend_pct"),
     "anomalous_peers": _figure("sector_peers", "anomalous_peers_count"),
     "sector_wide": _SECTOR_WIDE,
     "filings": _figure("sec_filings", "total_filings"),

@@ -8,6 +8,7 @@ aggregation of the bars; all else works on at most 24 rows per symbol.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
 from tapelens.functions.clock import utc_hour
@@ -59,7 +60,9 @@ class VolumeModel:
         """
         typical = self.symbols.selectExpr("coalesce(avg(level), 0)").scalar()
         timed = bars.selectExpr("symbol", "bar_time", "volume", _EXCHANGE_HOUR)
-        known = lookup(lookup(timed, self.symbols, ["symbol"]), self.hours, ["local_hour"])
+        # A day has 24 hours, so that table is small whatever the data.
+        hourly = timed.join(F.broadcast(self.hours), "local_hour", "left")
+        known = lookup(hourly, self.symbols, ["symbol"])
         effect = f"""(coalesce(cell.bars * (cell.mean - level), 0)
             + {MARKET_WEIGHT} * coalesce(market_effect, 0))
             / (coalesce(cell.bars, 0) + {MARKET_WEIGHT})"""

@@ -17,7 +17,8 @@ def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         table.append(rows)
         return
     with cached(rows):
-        stored = table.read(table.partitions_of(rows))
+        # Picking out the matches first spares shuffling the stored rows when the batch is small.
+        stored = table.read(table.partitions_of(rows)).join(rows, list(keys), "left_semi")
         table.append(rows.join(stored, list(keys), "left_anti"))
 
 

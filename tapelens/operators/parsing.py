@@ -1,29 +1,37 @@
-"""Parse a column of untrusted JSON once."""
+"""Parse a column of untrusted JSON strictly, and only once."""
 
 from pyspark.sql import DataFrame
 
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'troubled')"
+
 
 def with_json_object(rows: DataFrame, text: str, members: str, name: str) -> DataFrame:
     """Add the struct ``name``: the members of ``text``, or null unless it is one JSON object.
 
-    A member of the wrong type is null and spoils no other. Bare NaN is accepted.
+    A member of the wrong type is null and spoils no other. Bare NaN and Infinity, the latter
+    with either sign, are accepted. ``from_json`` alone is more lenient than that in two ways:
 
-    ``from_json`` stops reading after the first value, so it would accept ``{} and so on``. The
-    text is therefore parsed as the first element of an array, followed by an object that holds
-    the text's hash: that object comes second only if the text was exactly one value.
+    * It stops after the first value, so it accepts ``{} and so on``. The text is therefore put
+      into an array, before an object that holds its hash. That object comes second only if the
+      text was exactly one value.
+    * It recovers from broken syntax inside a member just as it does from a wrong type. The few
+      texts in which it had to recover are read again without members, where it cannot.
 
     Args:
-        text: An expression for the JSON text.
+        text: The column of JSON text.
         members: The members to read, in DDL such as ``"symbol VARIANT, close DOUBLE"``.
     """
-    pair = f"""from_json(
-        concat('[', {text}, ',{{"_end":', hash({text}), '}}]'),
-        'ARRAY<STRUCT<{members}, _end INT>>',
-        map('allowSingleQuotes', 'false'))"""
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{"_end":', hash({text}), '}}]}}')"""
+
+    def parsed(fields: str) -> str:
+        return f"from_json({wrapped}, 'pair ARRAY<STRUCT<{fields}>>, troubled STRING', {_OPTIONS})"
+
+    def complete(result: str) -> str:
+        return f"get({result}.pair, 1)._end = hash({text})"
+
+    valid = f"{complete('found')} AND (found.troubled IS NULL OR {complete(parsed('_end INT'))})"
+    checked = f"""transform(array({parsed(f"{members}, _end INT")}),
+        found -> IF({valid}, get(found.pair, 0), NULL))"""
     # Filters are not pushed through a generator. Through a plain projection they would be, and
     # each of their conditions would parse the text again.
-    parsed = rows.selectExpr("*", f"explode(array({pair})) AS _pair")
-    return parsed.selectExpr(
-        "* EXCEPT (_pair)",
-        f"CASE WHEN get(_pair, 1)._end = hash({text}) THEN get(_pair, 0) END AS {name}",
-    )
+    return rows.selectExpr("*", f"explode({checked}) AS {name}")

@@ -14,6 +14,7 @@ from tapelens.functions.clock import (
     utc_date,
 )
 from tapelens.functions.numbers import percent_change
+from tapelens.session import checkpointed
 
 GAP_MINUTES = 5
 
@@ -27,13 +28,15 @@ _WEEK_START = plus_seconds(floor_time(plus_seconds("hour_start", 3 * DAY), 7 * D
 def reconcile(rebuilt: DataFrame, silver: DataFrame) -> DataFrame:
     """Compare bars rebuilt from the topic with the stored ones, up to the newest stored minute."""
     figures = "struct(close_price, volume, tick_count)"
-    expected = (
+    expected = checkpointed(
         rebuilt.where("close_price IS NOT NULL")
         .where(F.col("bar_time") <= silver.selectExpr("max(bar_time)").scalar())
         .groupBy("symbol", "bar_time")
         .agg(*exprs(f"min_by({figures}, sector) AS rebuilt"))
     )
-    stored = silver.selectExpr(
+    # The topic overlaps only the end of the history; a literal bound lets the scan skip the rest.
+    first = expected.selectExpr("coalesce(unix_micros(min(bar_time)), 0)").first()[0]
+    stored = silver.where(f"bar_time >= timestamp_micros({first})").selectExpr(
         "symbol",
         "bar_time",
         "struct(double(close_price) AS close_price, volume, tick_count) AS held",

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapelens.ingest.queries import input_quotes, minute_bars
+from tapelens.ingest.queries import minute_bars
+from tapelens.ingest.quotes import quotes_in
 from tapelens.quality import completeness, constraints
 from tapelens.sources.inputs import read_input
+from tapelens.sources.topics import input_topic
 
 __all__ = [
     "bar_gaps",
@@ -55,7 +57,8 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_poll_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each symbol's daily volume is inflated by repeated polls of one source bar."""
-    return completeness.repeated_volume(input_quotes(spark, data_dir))
+    quotes = quotes_in(input_topic(data_dir).read(spark), ["source_bar_time", "volume"])
+    return completeness.repeated_volume(quotes)
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tapelens.serving.listings import newest_first
 
 CONTEXT_REPORTS = 10
 
+# How one report is laid out in the context.
 REPORT_BLOCK = """\
 [{time}] {symbol} — {severity}
 Type: {anomaly_type}

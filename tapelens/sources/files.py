@@ -36,6 +36,11 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among the files that match, however many there are."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -83,6 +83,12 @@ class Lake:
         """The table with one of the ``TABLE_NAMES``."""
         return self.gold(name) if name in GOLD_TABLES else getattr(self, name)()
 
+    def create_views(self) -> None:
+        """Make every table that has been written a temporary view, for ``spark.sql``."""
+        for name in TABLE_NAMES:
+            if (table := self.named(name)).exists:
+                table.read().createOrReplaceTempView(name)
+
     def bronze(self, symbol_folders: bool = False) -> Table:
         """Every valid quote as it arrived, by hour and sorted by symbol.
 

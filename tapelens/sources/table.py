@@ -152,7 +152,7 @@ class Table:
         return [f"{self.path}/{name}" for name in folders + older]
 
     def _newest_manifest(self) -> dict:
-        newest = max(self._manifests.glob("*.json"), default=None)
+        newest = self._manifests.last("*.json")
         empty = {"version": 0, "folders": [], "batches": {}}
         return json.loads(self._manifests.read_text(newest)) if newest else empty
 
@@ -193,7 +193,8 @@ class Table:
         return self._with_partition_columns(self._no_rows(self._declared_schema)).schema
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet().limit(0)
+        row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return self.spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:

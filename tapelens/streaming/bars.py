@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapelens.functions import exprs
 from tapelens.functions.clock import MINUTE, plus_seconds, utc_date
 from tapelens.ingest.bars import BAR_TIME, ROUNDED_PRICES, bar_figures
-from tapelens.ingest.quotes import quotes_in
+from tapelens.ingest.quotes import TICK, quotes_in
 from tapelens.sources.lake import Lake
 from tapelens.sources.topics import Topic
 from tapelens.streaming.runner import FileSink, StreamRun, run_streams, watermarked
@@ -21,9 +21,13 @@ GRACE_SECONDS = MINUTE
 CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
 
 
+def _ticks(messages: DataFrame) -> DataFrame:
+    return quotes_in(messages, TICK).where("sector IS NOT NULL")
+
+
 def late_quotes(messages: DataFrame) -> DataFrame:
     """The quotes that came after their bar had closed."""
-    return quotes_in(messages).where(f"sector IS NOT NULL AND received_at >= {CLOSING_TIME}")
+    return _ticks(messages).where(f"received_at >= {CLOSING_TIME}")
 
 
 def closed_bars(messages: DataFrame, run: StreamRun) -> DataFrame:
@@ -33,7 +37,7 @@ def closed_bars(messages: DataFrame, run: StreamRun) -> DataFrame:
     clock cannot close everyone's bars early. Each poll therefore waits in a window that runs from
     its arrival to its bar's closing time. State is held for open bars only.
     """
-    quotes = watermarked(quotes_in(messages).where("sector IS NOT NULL"), "received_at", run)
+    quotes = watermarked(_ticks(messages), "received_at", run)
     seconds_left = f"(unix_micros({CLOSING_TIME}) - unix_micros(received_at)) * 0.000001"
     waiting = F.session_window("received_at", F.make_interval(secs=F.expr(seconds_left)))
     first_copy = "min_by(struct(message_id, sector, close_price, volume), message_id)"

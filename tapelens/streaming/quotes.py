@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
 from tapelens.functions.clock import MINUTE, seconds_between, utc_date
-from tapelens.ingest.quotes import quotes_in
+from tapelens.ingest.quotes import TICK, quotes_in
 from tapelens.operators.merge import insert_absent, upsert
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
@@ -35,7 +35,7 @@ def keep_unique_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     def store(quotes: DataFrame, _: Batch) -> None:
         insert_absent(lake.unique_quotes(), first_copies(quotes), POLL_KEY)
 
-    quotes = quotes_in(topic.stream(lake.spark, run.batch_size))
+    quotes = quotes_in(topic.stream(lake.spark, run.batch_size), TICK)
     run_streams(lake.spark, run, unique_quotes=each_batch(quotes, store))
     return lake.unique_quotes().read().drop("quote_date", "quote_hour")
 
@@ -45,7 +45,7 @@ def keep_latest_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     quote = "struct(message_id, fetched_at, sector, close_price, volume, market_price)"
     newest = f"max_by({quote}, struct(fetched_at, message_id))"
     latest = (
-        quotes_in(topic.stream(lake.spark, run.batch_size))
+        quotes_in(topic.stream(lake.spark, run.batch_size), [*TICK, "market_price"])
         .where("close_price IS NOT NULL")
         .groupBy("symbol")
         .agg(*exprs(f"{newest} AS quote", "count(*) AS quote_count"))
@@ -65,7 +65,7 @@ def with_staleness(latest: DataFrame, seconds: int = STALE_AFTER_SECONDS) -> Dat
 
 def quote_sessions(messages: DataFrame, run: StreamRun) -> DataFrame:
     """A stream of each symbol's unbroken spells of quotes, each emitted when it has ended."""
-    quotes = watermarked(quotes_in(messages), "received_at", run)
+    quotes = watermarked(quotes_in(messages, wanted=()), "received_at", run)
     sessions = quotes.groupBy(
         "symbol", F.session_window("received_at", f"{SESSION_GAP_SECONDS} seconds")
     )

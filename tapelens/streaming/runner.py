@@ -56,7 +56,8 @@ def watermarked(rows: DataFrame, arrival_time: str, run: StreamRun) -> DataFrame
     """
     marker = run.end_marker(rows.sparkSession)
     marker.create()
-    values = (END_OF_TIME if kind == "timestamp" else f"CAST(0 AS {kind})" for _, kind in rows.dtypes)
+    kinds = (kind for _, kind in rows.dtypes)
+    values = (END_OF_TIME if kind == "timestamp" else f"CAST(0 AS {kind})" for kind in kinds)
     end = rows.sparkSession.readStream.text(marker.path).selectExpr(*values)
     return rows.union(end).withWatermark(arrival_time, f"{run.disorder_seconds} seconds")
 

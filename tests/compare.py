@@ -61,10 +61,10 @@ def _keep_what_is_fixed(name: str, row: dict) -> None:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
-        assert list(got) == list(wanted)
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
+        wrong = {key: (got[key], wanted[key]) for key in got if not _same(got[key], wanted[key])}
         assert not wrong, f"{wrong} in {got}"
 
 

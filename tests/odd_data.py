@@ -63,7 +63,10 @@ def quote_messages() -> list[dict]:
         *(message(0, payload, at("16:59"), None) for payload in broken),
         *(quote(0, at("16:59"), fetched_at=text) for text in times),
         *(quote(0, at("16:59"), symbol=s) for s in ("", "ELEVENCHARS", 7, None, "aaa", "É/X", " ")),
-        *(quote(0, at("17:00:11"), 5 + i, fetched_at=f"2025-03-13T{z}") for i, z in enumerate(zones)),
+        *(
+            quote(0, at("17:00:11"), 5 + i, fetched_at=f"2025-03-13T{time}")
+            for i, time in enumerate(zones)
+        ),
         *(quote(0, at("17:01:05"), bad, volume=bad) for bad in (NAN, None, "n/a", True, [1])),
         quote(0, at("17:02:01"), 1e9, sector="Alpha", volume=1.5),
         quote(0, at("17:02:02"), 3.03125, sector="Zulu", bar_time="2025-03-13T12:00:00-04:00"),
@@ -74,7 +77,10 @@ def quote_messages() -> list[dict]:
         quote(0, at("17:02:31"), 8, received=at("17:04:00")),
         quote(0, at("2030-01-01 00:00"), 9, received=at("17:04:01"), symbol="FAST"),
         quote(0, at("1969-12-31 23:59:30"), 9, received=at("17:04:02"), symbol="SLOW"),
-        *(quote(0, at("17:10") + minutes(5 * i), 100 + i * i / 12.5, symbol="007") for i in range(9)),
+        *(
+            quote(0, at("17:10") + minutes(5 * i), 100 + i * i / 12.5, symbol="007")
+            for i in range(9)
+        ),
         quote(0, at("17:55:00.000001"), 1, symbol="007"),
         quote(0, at("2025-03-14 13:30"), 500, symbol="007"),
         quote(0, at("2025-03-14 16:00"), volume=10**7, symbol="BBB"),
@@ -133,7 +139,10 @@ def filings() -> list[dict]:
 
     relevances = [NAN, None, 2.0, 2.0, -1.0] + [0.5] * 8
     return [
-        *(filing(i, "AAA", ["4", "8-K", "4/A"][i % 3], 6 + i % 8, r) for i, r in enumerate(relevances)),
+        *(
+            filing(i, "AAA", ["4", "8-K", "4/A"][i % 3], 6 + i % 8, relevance)
+            for i, relevance in enumerate(relevances)
+        ),
         *[filing(3, "JUMP", "8-K/A", 13)] * 3,
         *(filing(20 + i, "BBB", form, 10) for i, form in enumerate(["8-k", "4 ", None, "10-Q"])),
         *(filing(30 + i, "OWL", "4", day) for i, day in enumerate([4, 5, 5, 14, None])),

@@ -89,11 +89,16 @@ def bar_series(symbol: str, start: datetime, closes=None, volumes=None, **fields
     closes = closes or [100] * len(volumes)
     volumes = volumes or [1000] * len(closes)
     pairs = enumerate(zip(closes, volumes, strict=True))
-    return [bar(symbol, start + minutes(i), close, volume, **fields) for i, (close, volume) in pairs]
+    return [bar(symbol, start + minutes(i), *pair, **fields) for i, pair in pairs]
 
 
 def message(message_id: int, payload: str | None, received: datetime = NOW, key="AAA") -> dict:
-    return {"message_id": message_id, "received_at": received, "message_key": key, "payload": payload}
+    return {
+        "message_id": message_id,
+        "received_at": received,
+        "message_key": key,
+        "payload": payload,
+    }
 
 
 def quote(message_id: int, fetched: datetime, close=100.0, received=None, **fields) -> dict:

@@ -12,7 +12,7 @@ from tests.rows import NOW, column
 
 @pytest.fixture
 def run(spark, odd_dir, lake, tmp_path, capsys):
-    """Run a command with the usual locations for those options that it has, and return its output."""
+    """Run a command with the usual values for its options, and return its output."""
 
     def run_command(name: str, *arguments: str, now: str = NOW.isoformat()) -> str:
         usual = {
@@ -61,13 +61,16 @@ def test_from_bars_to_reports_and_answers(run, lake):
     run("investigate")
     queued = column(lake.queues().read(), "anomaly_id")
     assert column(lake.feed().read().where("marked"), "anomaly_id") == queued
-    assert column(lake.traces().read().where("call_type NOT LIKE 'decide%'"), "success") == [True] * 3
+    verdict_calls = lake.traces().read().where("call_type NOT LIKE 'decide%'")
+    assert column(verdict_calls, "success") == [True] * 3
 
     run("refresh")
     assert all(anomaly in run("anomalies", "--investigated") for anomaly in queued)
     assert "by rule" in run("reports", "--symbol=007")
     assert "007" in run("ask", "--question=What explains the move?")
-    assert "pending_anomalies" in run("status")
+    figures = {"data": "pending", "model": "latency", "loop": "override", "reports": "unrated"}
+    assert all(figure in run("status", f"--of={kind}") for kind, figure in figures.items())
+    assert "|3 " in run("sql", "--statement=SELECT count(*) FROM queues")
     assert "success" in run("show", "--table=refresh_runs")
     run("compact", "--table=refresh_runs")
     assert len(lake.refresh_runs().read().inputFiles()) == 1

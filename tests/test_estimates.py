@@ -46,7 +46,8 @@ def test_volume_quantiles_are_close_in_rank(spark, data_dir):
 
 
 def test_latency_quantiles_are_close_in_rank(spark, data_dir):
-    estimates = by_key(QUERIES["latency_quantiles"](spark, str(data_dir)), "model_name", "call_kind")
+    result = QUERIES["latency_quantiles"](spark, str(data_dir))
+    estimates = by_key(result, "model_name", "call_kind")
     exact = run_sql(
         """SELECT model_name, if(call_type LIKE 'decide-step%', 'decision', 'synthesis') AS kind,
             list_sort(list(latency_ms)) AS latencies
@@ -108,7 +109,8 @@ def test_a_severity_model_copes_with_one_label_or_none(spark, odd_dir, tmp_path,
 def test_expected_volume_beats_each_symbols_plain_mean(spark, data_dir):
     scored = rows_of(QUERIES["expected_volume_model"](spark, str(data_dir)))
     [plain] = run_sql(
-        """WITH bars AS (SELECT *, bar_time >= '2025-03-13' AS today FROM silver_bars WHERE volume > 0)
+        """WITH bars AS (SELECT *, bar_time >= '2025-03-13' AS today
+                      FROM silver_bars WHERE volume > 0)
         SELECT avg(abs(ln(volume) - level)) AS error, count(level) AS known, count(*) AS bars
         FROM bars LEFT JOIN (SELECT symbol, avg(ln(volume)) AS level FROM bars WHERE NOT today
                              GROUP BY ALL) USING (symbol)
@@ -143,7 +145,8 @@ def test_clusters_at_least_halve_the_spread_of_profiles(spark, data_dir):
     centres = np.array([profiles[labels == label].mean(axis=0) for label in labels])
     distances = ((profiles - centres) ** 2).sum(axis=1)
     assert set(labels) <= {0, 1, 2, 3}
-    assert [clustered[row["symbol"]]["squared_distance"] for row in exact] == pytest.approx(distances)
+    reported = [clustered[row["symbol"]]["squared_distance"] for row in exact]
+    assert reported == pytest.approx(distances)
     assert distances.sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
 
 

@@ -67,13 +67,14 @@ def test_clipping_equals_the_plain_loop_however_few_volumes_a_pass_sees(spark, v
     clipped = by_key(clipped_baseline(bars, DEFAULT_RULES, volumes_per_pass), "symbol")
     for symbol, volumes in groups.items():
         (cuts, kept), row = clip(volumes), clipped[symbol]
-        assert (row["rounds"], row["kept_bars"], row["max_kept_volume"]) == (cuts, len(kept), max(kept))
+        assert row["rounds"] == cuts
+        assert (row["kept_bars"], row["max_kept_volume"]) == (len(kept), max(kept))
         assert row["clipped_stddev"] == pytest.approx(statistics.stdev(kept))
     assert clipped["LADDER"]["rounds"] == 13
 
 
 def test_incidents_follow_long_chains_and_keep_interleaved_ones_apart(spark):
-    """Each symbol hands over to the next two minutes later: one chain on even minutes, one on odd."""
+    """Symbols hand over every two minutes, in one chain on even minutes and one on odd."""
     anomalies = spark.range(1200).selectExpr(
         "concat('S', id) AS symbol", "explode(array(id, id + 2)) AS minute"
     )

@@ -118,7 +118,7 @@ def test_bars_cover_all_their_quotes_across_batches_and_stops(
 
 def test_consuming_again_changes_nothing_even_without_the_checkpoint(topic, lake, tmp_path):
     def contents() -> list[list[dict]]:
-        return [rows_of(table.read()) for table in (lake.silver(), lake.bronze(), lake.quarantine())]
+        return [rows_of(lake.named(name).read()) for name in ("silver", "bronze", "quarantine")]
 
     consume(topic, lake, StreamRun(str(tmp_path / "first")))
     before = contents()

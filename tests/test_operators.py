@@ -27,7 +27,9 @@ def assert_same(actual, expected):
 
 def test_lags_reach_back_over_any_number_of_days(series):
     whole = "OVER (PARTITION BY key ORDER BY time)"
-    expected = series.selectExpr("*", f"lag(value, 5) {whole} AS far", f"lag(value) {whole} AS near")
+    expected = series.selectExpr(
+        "*", f"lag(value, 5) {whole} AS far", f"lag(value) {whole} AS near"
+    )
     assert_same(with_lags(series, "key", "time", "value", {"far": 5, "near": 1}), expected)
 
 
@@ -38,7 +40,8 @@ def test_spells_run_over_midnight_and_over_whole_days(series, gap):
         F.max("time").alias("spell_end"),
         F.sum("value").alias("value"),
     )
-    assert_same(spells(series, "key", "time", gap, {"value": "sum"}), expected.drop("session_window"))
+    actual = spells(series, "key", "time", gap, {"value": "sum"})
+    assert_same(actual, expected.drop("session_window"))
 
 
 def test_running_total_carries_over_days(series):
@@ -80,8 +83,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     }
 
     def most_hot_rows_in_one_task(joined) -> int:
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(count > 1)"), F.max("id"))
-        return max(hot_rows for _, hot_rows, _ in tasks.collect())
+        tasks = joined.groupBy(F.spark_partition_id())
+        counts = tasks.agg(F.expr("count_if(count > 1)"), F.max("id"))
+        return max(hot_rows for _, hot_rows, _ in counts.collect())
 
     with default_settings(spark, small_cluster):
         assert most_hot_rows_in_one_task(rows.join(totals, "key", "left")) == 100_000

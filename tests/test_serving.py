@@ -16,7 +16,8 @@ def test_reports_of_one_severity_in_any_letter_case(spark, odd_dir, severity, ex
 
 
 def test_reports_of_one_symbol(spark, odd_dir):
-    assert column(queries.reports_by_symbol(spark, str(odd_dir), "aaa", 3), "list_rank") == [1, 2, 3]
+    listed = queries.reports_by_symbol(spark, str(odd_dir), "aaa", limit=3)
+    assert column(listed, "list_rank") == [1, 2, 3]
     assert queries.reports_by_symbol(spark, str(odd_dir), "bbb").isEmpty()
 
 
