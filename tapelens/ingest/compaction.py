@@ -29,16 +29,16 @@ def compact(
     many files; the others are not read. The new files replace the old in one step, so a stop
     changes nothing.
     """
-    folder = f"concat_ws('/', {', '.join(['0', *table.folder_columns])}) AS folder"
+    names = ", ".join(f"CAST({name} AS STRING)" for name in table.folder_columns)
+    folder = f"array_join(array({names}), '/') AS folder"
+    wanted = f"least(files, ceil(bytes / {file_bytes})) AS wanted"
     while table.exists and (partitions is None or partitions):
-        wanted = f"least(files, ceil(bytes / {file_bytes})) AS wanted"
         plan = checkpointed(folder_sizes(table, partitions).selectExpr("*", folder, wanted))
         crowded = table.partitions_named_in(plan.where("files > wanted"))
         if not crowded:
             return
         rows = table.read(crowded)
-        full_files = plan.where("files > wanted").selectExpr(f"sum(bytes) DIV {file_bytes}")
-        tasks = max(full_files.first()[0], table.spark.sparkContext.defaultParallelism)
+        tasks = _tasks_for(table, plan)
         # A large folder is dealt out to several tasks, one for each file that it is to have.
         planned = lookup(rows.selectExpr("*", folder), plan.select("folder", "wanted"), ["folder"])
         file_number = f"pmod(xxhash64({', '.join(rows.columns)}), wanted)"
@@ -48,6 +48,15 @@ def compact(
         partitions = table.partitions_named_in(plan.where("files > wanted AND wanted > 1"))
 
 
+def _tasks_for(table: Table, plan: DataFrame) -> int:
+    """A task per full file to be written, and at least one per core if there are files enough."""
+    partitions = plan.groupBy(*table.partition_by).agg(
+        *exprs("sum(bytes) AS bytes", "sum(files) AS files", "sum(wanted) AS wanted")
+    )
+    size, files = partitions.where("files > wanted").selectExpr("sum(bytes)", "sum(wanted)").first()
+    return min(files, max(size // TARGET_FILE_BYTES, table.spark.sparkContext.defaultParallelism))
+
+
 def compact_bronze(bronze: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a Bronze table and describe each folder as it reads afterwards."""
     keys = bronze.folder_columns

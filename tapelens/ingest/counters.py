@@ -76,6 +76,24 @@ def polls_by_cycle(
     )
 
 
+def writes_by_symbol(messages: DataFrame) -> DataFrame:
+    """For each symbol: its quotes, and how many one-minute batches wrote it to each layer."""
+    return (
+        quotes_in(messages, ["sector"])
+        .groupBy(*exprs("symbol", _BATCH_AT))
+        .agg(*exprs("count(*) AS quotes", "count(sector) AS ticks"))
+        .groupBy("symbol")
+        .agg(
+            *exprs(
+                "sum(quotes) AS quote_count",
+                "count(*) AS bronze_writes",
+                "count_if(ticks > 0) AS silver_writes",
+                "max(batch_at) AS last_batch_at",
+            )
+        )
+    )
+
+
 def messages_by_minute(messages: DataFrame) -> DataFrame:
     """For each minute of arrival: messages, rejects, and the symbols and bars that they touch.
 

@@ -18,6 +18,7 @@ __all__ = [
     "publish_counters",
     "publish_quotes",
     "quote_rejects",
+    "symbol_write_counters",
 ]
 
 
@@ -72,3 +73,8 @@ def poll_cycle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, rejects, symbols and bars per minute of arrival."""
     return counters.messages_by_minute(input_topic(data_dir).read(spark))
+
+
+def symbol_write_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many one-minute batches wrote each symbol to Bronze and to Silver."""
+    return counters.writes_by_symbol(input_topic(data_dir).read(spark))

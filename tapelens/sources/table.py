@@ -146,7 +146,9 @@ class Table:
     def stale_paths(self) -> list[str]:
         """Replaced or abandoned folders and old manifests; also those of a write under way."""
         live = set(self._manifest["folders"])
-        folders = [folder for folder in self._folders_of("write=*") if folder not in live]
+        in_use = {folder.split("/")[0] for folder in live}
+        folders = sorted(set(Folder(self.spark, self.path).glob("write=*")) - in_use)
+        folders += [f for write in sorted(in_use) for f in self._folders_of(write) if f not in live]
         current = _manifest_name(self._manifest)
         older = [f"_manifests/{name}" for name in self._manifests.glob("*.json") if name < current]
         return [f"{self.path}/{name}" for name in folders + older]

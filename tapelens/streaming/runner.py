@@ -13,6 +13,7 @@ from tapelens.sources.table import Batch
 
 log = logging.getLogger(__name__)
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Later than any time with a four-digit year.
@@ -84,11 +85,22 @@ class FileSink:
 
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
-    """Hand every micro-batch to ``handle``, with a name that is the same if it is replayed."""
+    """Hand every micro-batch to ``handle``, with a name that is the same if it is replayed.
+
+    Spark turns adaptive execution off for a stream with state. What ``handle`` runs are ordinary
+    batch jobs, which need it to split hot keys and to size their files, so they get it back.
+    """
+    adaptive = rows.sparkSession.conf.get(ADAPTIVE)
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, Batch(stream, number))
+        session = batch_rows.sparkSession
+        stream = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        adaptive_in_stream = session.conf.get(ADAPTIVE)
+        session.conf.set(ADAPTIVE, adaptive)
+        try:
+            handle(batch_rows, Batch(stream, number))
+        finally:
+            session.conf.set(ADAPTIVE, adaptive_in_stream)
 
     return rows.writeStream.foreachBatch(on_batch)
 

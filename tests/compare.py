@@ -43,6 +43,10 @@ def expected_rows(name: str, data_dir: Path) -> list[dict]:
     return run_sql(crosscheck.statement(name), data_dir)
 
 
+def check_query(name: str, spark, data_dir: Path) -> None:
+    assert_matches_sql(name, QUERIES[name](spark, str(data_dir)), data_dir)
+
+
 def assert_matches_sql(name: str, frame, data_dir: Path) -> None:
     actual, expected = rows_of(frame), expected_rows(name, data_dir)
     for row in actual + expected:

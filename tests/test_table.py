@@ -40,6 +40,8 @@ def test_replacing_a_partition_leaves_the_others_and_may_empty_it(open_table, ro
     open_table().replace(rows(2), FIRST | SECOND)
     assert ids(open_table()) == [2, 21]
     assert open_table().partitions_between(None, date(2025, 3, 2)) == FIRST
+    stale = [Path(path).name for path in open_table().stale_paths()]
+    assert stale == ["day=2025-03-01", "day=2025-03-02", "0000000001.json"]
 
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_view(open_table, rows):
@@ -62,7 +64,8 @@ def test_a_stopped_write_changes_nothing(open_table, rows, stop_before_commit):
     with pytest.raises(RuntimeError):
         open_table().replace(rows(11))
     assert ids(open_table()) == [1]
-    assert [Path(path).name for path in open_table().stale_paths()] == ["day=2025-03-02"]
+    [abandoned] = open_table().stale_paths()
+    assert (Path(abandoned) / "day=2025-03-02").is_dir()
 
 
 def test_jobs_may_write_at_once_unless_they_meet_in_a_partition(open_table, rows):
