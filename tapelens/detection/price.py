@@ -1,5 +1,7 @@
 """Flag bars whose close has moved far within five bars."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tapelens.config import Detection
@@ -10,6 +12,8 @@ from tapelens.functions.numbers import exact, percent_change, rounded
 MOVE_BARS = 5
 EARLIER_CLOSES = {"close_5min_ago": MOVE_BARS, "close_1min_ago": 1}
 
+LONGEST_PLAIN_WINDOW = timedelta(hours=48)
+
 EXTREME_MOVE_PCT = 5
 HIGH_MOVE_PCT = 3
 
@@ -59,11 +63,15 @@ def price_anomalies(bars: DataFrame, rules: Detection) -> DataFrame:
     """Every recent bar, flagged or not, compared with the recent bars before it.
 
     A symbol has at most one bar a minute, so however busy it is, its window holds 2,880 rows for
-    a lookback of 48 hours. Whole histories go through ``history.backfill``, which splits by day.
+    a lookback of 48 hours. A longer lookback is split by day, at the price of a second shuffle.
     """
-    earlier = [
-        f"lag(close_price, {back}) OVER (PARTITION BY symbol ORDER BY bar_time) AS {name}"
-        for name, back in EARLIER_CLOSES.items()
-    ]
     recent = bars.where(f"bar_time >= {instant(rules.tested_from)}")
-    return score_moves(recent.selectExpr("*", *earlier), rules.price_threshold)
+    if rules.lookback > LONGEST_PLAIN_WINDOW:
+        lagged = with_lags(recent, "symbol", "bar_time", "close_price", EARLIER_CLOSES)
+    else:
+        earlier = (
+            f"lag(close_price, {back}) OVER (PARTITION BY symbol ORDER BY bar_time) AS {name}"
+            for name, back in EARLIER_CLOSES.items()
+        )
+        lagged = recent.selectExpr("*", *earlier)
+    return score_moves(lagged, rules.price_threshold)

@@ -102,19 +102,16 @@ def peers_at_anomaly_time(
             f"sum(newly_anomalous) {so_far} AS all_anomalous",
         )
     )
-    return (
-        anomalies.selectExpr("anomaly_id", "symbol", "bar_time", "anomaly_type")
-        .join(changes, ["symbol", "bar_time"])
-        .join(timeline, ["sector", "bar_time"])
-        .selectExpr(
-            "anomaly_id",
-            "symbol",
-            "sector",
-            "bar_time",
-            "anomaly_type",
-            "sector_symbols - 1 AS peers_checked",
-            "all_scored - 1 AS peers_with_data",
-            "all_anomalous - anomalous AS anomalous_peers_count",
-            f"all_anomalous - anomalous >= {SECTOR_WIDE_PEERS} AS is_sector_wide_event",
-        )
+    flagged = anomalies.selectExpr("anomaly_id", "symbol", "bar_time", "anomaly_type")
+    own = flagged.join(changes, ["symbol", "bar_time"])
+    return lookup(own, timeline, ["sector", "bar_time"]).selectExpr(
+        "anomaly_id",
+        "symbol",
+        "sector",
+        "bar_time",
+        "anomaly_type",
+        "sector_symbols - 1 AS peers_checked",
+        "all_scored - 1 AS peers_with_data",
+        "all_anomalous - anomalous AS anomalous_peers_count",
+        f"all_anomalous - anomalous >= {SECTOR_WIDE_PEERS} AS is_sector_wide_event",
     )

@@ -26,7 +26,7 @@ SESSION_SETTINGS = {
     # Streams and caches run in copies of the session; these let them share its compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs several JVM round trips each.
+    # Recording the Python call site of every column costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -39,6 +39,13 @@ def test_price_is_flagged_by_its_exact_change(spark):
     assert column(stricter, "is_anomaly", "bar_time") == [False, True, True, True, False]
 
 
+def test_a_long_lookback_finds_moves_across_days(spark, odd_dir):
+    bars = gold_bars(read_input(spark, odd_dir, "silver_bars")).where("symbol = 'É/X'")
+    assert price_anomalies(bars, DEFAULT_RULES).isEmpty()
+    moves = price_anomalies(bars, Detection(lookback=timedelta(days=20)))
+    assert column(moves, "close_5min_ago", "bar_time") == [68, 65]
+
+
 def test_the_feed_has_stable_ids_and_keeps_investigated_anomalies(spark, odd_dir):
     feed = by_key(anomaly_feed(spark, str(odd_dir)), "anomaly_id")
     assert feed[odd_data.SPIKE]["investigated_at"] == at("2025-03-12 17:00")
