@@ -1,5 +1,6 @@
 """Keep the Silver table at one bar per symbol and minute."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,17 @@ from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import LOADED_SLOT, Lake
 from tapelens.sources.table import Partition
 
+log = logging.getLogger(__name__)
+
 PRICE_TYPE = "DECIMAL(12, 4)"
 
 
 def start_silver(lake: Lake, stored_bars: DataFrame) -> None:
     """Begin the Silver table as a copy of ``stored_bars``, unless it has been begun before."""
     silver = lake.silver()
-    if not silver.exists:
+    if silver.exists:
+        log.warning("%s exists already, so no bars were loaded", silver.path)
+    else:
         silver.append(stored_bars.selectExpr("*", "false AS is_new"))
 
 

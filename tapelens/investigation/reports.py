@@ -1,5 +1,7 @@
 """Keep one current report per anomaly, and mark reported anomalies in the stored feed."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tapelens.evidence.findings import FINDINGS
@@ -12,6 +14,8 @@ from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # The first report of an anomaly settles its identity; each later one replaces the outcome.
 IDENTITY = ("report_id", "symbol", "sector", "anomaly_type", "anomaly_score", "detected_at")
 OUTCOME = (
@@ -46,7 +50,9 @@ def with_stored_findings(reports: DataFrame) -> DataFrame:
 def start_reports(lake: Lake, stored_reports: DataFrame) -> None:
     """Begin the report table as a copy of ``stored_reports``, unless it has been begun before."""
     table = lake.reports()
-    if not table.exists:
+    if table.exists:
+        log.warning("%s exists already, so no reports were loaded", table.path)
+    else:
         table.append(stored_reports)
 
 
