@@ -48,14 +48,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with all its text at once. False if the name is taken."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._system.create(draft, False)
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Write a file whose name is not taken yet."""
+        stream = self._system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear with all its text at once. False if the name is taken."""
+        self.write_bytes(draft_name := f"_draft-{uuid.uuid4().hex}", text.encode())
+        draft, target = self._child(draft_name), self._child(name)
         if not self._system.exists(target) and self._system.rename(draft, target):
             return True
         if not self._system.exists(target):
