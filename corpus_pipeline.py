@@ -15,9 +15,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.llm import exact_dedup, packing, pii, quality, simhash
-from tapelens.llm.corpus import read_documents, stored
+from tapelens.llm.corpus import read_documents
 from tapelens.llm.queries import checksummed_pieces, quality_model
-from tapelens.session import get_session
+from tapelens.session import get_session, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
