@@ -67,6 +67,7 @@ class _Search:
         self.capacity = len(counts) - 1
         self.total = sum(length * count for length, count in enumerate(counts))
         self.lengths = sum(1 << length for length, count in enumerate(counts) if count)
+        self.mirrored = sum(1 << room for room, count in enumerate(reversed(counts)) if count)
         self.steps_left = max_steps
         self.incumbent = best_fit(counts)
 
@@ -80,6 +81,7 @@ class _Search:
         path = [self.open_bin(0, self.reachable_sums())]
         while path and self.steps_left > 0 and least_waste <= self.allowed_waste():
             node = path[-1]
+            self.steps_left -= 1
             self.adjust(node.chosen, 1)
             node.chosen = next(node.fillings, ())
             if not node.chosen:
@@ -105,6 +107,7 @@ class _Search:
             self.counts[length] += change
             if self.counts[length] == max(change, 0):
                 self.lengths ^= 1 << length
+                self.mirrored ^= 1 << self.capacity - length
 
     def reachable_sums(self) -> list[int]:
         """For each length, the sums that the pieces up to that length can make.
@@ -140,7 +143,24 @@ class _Search:
                 return
 
     def completions(self, longest: int, target: int, sums: list[int]) -> Iterator[Filling]:
-        """All ways to add pieces of ``target`` in total to the longest one, long pieces first."""
+        """All ways to add pieces of ``target`` in total to the longest one.
+
+        One piece and then two of similar length come first, which saves the short pieces for the
+        bins that nothing else can fill.
+        """
+        if not target or self.counts[target] > (target == longest):
+            yield (longest, target) if target else (longest,)
+        shorter = self.lengths & self.mirrored >> self.capacity - target & (2 << target // 2) - 1
+        while shorter and self.steps_left > 0:
+            self.steps_left -= 1
+            length = shorter.bit_length() - 1
+            shorter ^= 1 << length
+            filling = (longest, target - length, length)
+            if all(self.counts[piece] >= filling.count(piece) for piece in filling):
+                yield filling
+        yield from (found for found in self.subsets(longest, target, sums) if len(found) > 3)
+
+    def subsets(self, longest: int, target: int, sums: list[int]) -> Iterator[Filling]:
         waiting = [((longest,), target, self.lengths)]
         while waiting and self.steps_left > 0:
             self.steps_left -= 1

@@ -18,8 +18,9 @@ from pyspark.sql.types import LongType, StructType
 
 from tapelens.llm import batches
 from tapelens.llm.bin_completion import fewest_bins
-from tapelens.llm.corpus import id_and_text, stored, whole_row
+from tapelens.llm.corpus import id_and_text, whole_row
 from tapelens.llm.tokens import DocumentEncoder, shared_encoder
+from tapelens.session import stored
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _LEAST_STEPS = 100_000
@@ -36,7 +37,7 @@ class Packing:
 
     capacity: int = 1024
     group_size: int = 24_576
-    steps_per_piece: int = 60
+    steps_per_piece: int = 30
 
     def __post_init__(self) -> None:
         if min(self.capacity, self.group_size) < 1:
