@@ -1,9 +1,8 @@
-"""The corpus tables, the identity of a document, and working tables in the shared folder."""
+"""The corpus tables, and the identity of a document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapelens.session import default_settings, new_workspace
 from tapelens.sources.inputs import input_path
 
 LAST_ID = 2**63 - 1
@@ -11,8 +10,6 @@ LAST_ID = 2**63 - 1
 # Tells documents apart, and orders them, even where ids are null or shared.
 KEY = ("id_key", "text_key")
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text and whatever else it has."""
@@ -56,16 +53,3 @@ def first_of_each(rows: DataFrame, group: list[str], order: list[str]) -> DataFr
     contents = F.xxhash64(F.col("row").cast("string"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order, contents))
     return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor.
-
-    Unlike a checkpoint, the table is compressed, is read by column and has a size that the
-    planner knows. The shuffle files that led to it are released as soon as it is written.
-    """
-    spark = rows.sparkSession
-    path = new_workspace(spark, name)
-    with default_settings(spark, _DROP_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelens.llm.corpus import first_of_each, key_columns, stored, text_or_empty, whole_row
+from tapelens.llm.corpus import first_of_each, key_columns, text_or_empty, whole_row
 from tapelens.operators.joins import lookup
+from tapelens.session import stored
 
 COUNTERS = 4096
 

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tapelens.llm import batches, bwt
 from tapelens.llm.anchors import Runs, find_runs
-from tapelens.llm.corpus import KEY, id_and_text, key_columns, stored
+from tapelens.llm.corpus import KEY, id_and_text, key_columns
+from tapelens.session import stored
 
 _PLACE = (*KEY, "start")
 _STRINGS = "id_key long, text_key int, start long, anchor long, string binary"

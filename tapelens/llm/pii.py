@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.llm import batches
-from tapelens.llm.corpus import KEY, id_and_text, key_columns, stored, whole_row
+from tapelens.llm.corpus import KEY, id_and_text, key_columns, whole_row
 from tapelens.llm.mentions import RULES, find_mentions
 from tapelens.operators.joins import lookup
+from tapelens.session import stored
 
 PROVEN_KINDS = tuple(RULES)
 DISCOVERED = "identifier"

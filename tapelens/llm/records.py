@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapelens.llm import batches
-from tapelens.llm.corpus import KEY, id_and_text, key_columns, stored
+from tapelens.llm.corpus import KEY, id_and_text, key_columns
 from tapelens.llm.tokens import ID_TYPE, DocumentEncoder, shared_encoder
 from tapelens.operators.joins import lookup
+from tapelens.session import stored
 from tapelens.sources.files import Folder
 
 _HEADER = "<q?B"

@@ -14,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelens.llm.corpus import key_columns, stored, text_or_empty, whole_row
+from tapelens.llm.corpus import key_columns, text_or_empty, whole_row
+from tapelens.session import stored
 
 _LEAST = -(2**63)
 _KEY_TYPE = "struct<text_hash: bigint, id_key: bigint>"

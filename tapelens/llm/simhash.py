@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tapelens.llm import batches
 from tapelens.llm.components import component_roots, spanning_stars
-from tapelens.llm.corpus import KEY, first_of_each, id_and_text, key_columns, stored, whole_row
+from tapelens.llm.corpus import KEY, first_of_each, id_and_text, key_columns, whole_row
 from tapelens.operators.joins import lookup
+from tapelens.session import stored
 
 BITS = 64
 SHINGLE_SEED = 42
