@@ -25,35 +25,39 @@ def compact(
 ) -> None:
     """Leave each folder with one file per ``file_bytes`` of data, and never more than it had.
 
-    A partition, which is an hour of the Bronze table, is rewritten if any of its folders has too
-    many files; the others are not read. The new files replace the old in one step, so a stop
-    changes nothing.
+    Only folders with too many files are rewritten; all others keep the files that they have. The
+    new files replace the old in one step, so a stop changes nothing.
     """
     names = ", ".join(f"CAST({name} AS STRING)" for name in table.folder_columns)
     folder = f"array_join(array({names}), '/') AS folder"
     wanted = f"least(files, ceil(bytes / {file_bytes})) AS wanted"
     while table.exists and (partitions is None or partitions):
-        plan = checkpointed(folder_sizes(table, partitions).selectExpr("*", folder, wanted))
-        crowded = table.partitions_named_in(plan.where("files > wanted"))
+        sizes = folder_sizes(table, partitions).selectExpr("*", folder, wanted)
+        plan = checkpointed(sizes.where("files > wanted"))
+        crowded = table.partitions_named_in(plan)
         if not crowded:
             return
         rows = table.read(crowded)
         tasks = _tasks_for(table, plan)
         # A large folder is dealt out to several tasks, one for each file that it is to have.
-        planned = lookup(rows.selectExpr("*", folder), plan.select("folder", "wanted"), ["folder"])
+        wishes = plan.select("folder", "wanted")
+        planned = lookup(rows.selectExpr("*", folder), wishes, ["folder"], "inner")
         file_number = f"pmod(xxhash64({', '.join(rows.columns)}), wanted)"
         arranged = planned.repartition(tasks, *exprs("folder", file_number))
-        table.replace(arranged.drop("folder", "wanted"), crowded, rebalance=False)
+        table.replace_folders(arranged.drop("folder", "wanted"), crowded)
         # Merged files compress better, so a folder that kept several may now fit in fewer.
-        partitions = table.partitions_named_in(plan.where("files > wanted AND wanted > 1"))
+        partitions = table.partitions_named_in(plan.where("wanted > 1"))
+
+
+def compact_appended(*tables: Table) -> None:
+    """Compact the partitions that were added to since they were last merged, listing no others."""
+    for table in tables:
+        compact(table, table.appended_partitions)
 
 
 def _tasks_for(table: Table, plan: DataFrame) -> int:
     """A task per full file to be written, and at least one per core if there are files enough."""
-    partitions = plan.groupBy(*table.partition_by).agg(
-        *exprs("sum(bytes) AS bytes", "sum(files) AS files", "sum(wanted) AS wanted")
-    )
-    size, files = partitions.where("files > wanted").selectExpr("sum(bytes)", "sum(wanted)").first()
+    size, files = plan.selectExpr("sum(bytes)", "sum(wanted)").first()
     return min(files, max(size // TARGET_FILE_BYTES, table.spark.sparkContext.defaultParallelism))
 
 

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,13 +22,12 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
-    def size(self) -> int:
-        """The bytes in all files at or below this location."""
-        return self._system.getContentSummary(self._root).getLength()
-
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
@@ -36,10 +37,14 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def last(self, pattern: str) -> str | None:
-        """The name that sorts last among the files that match, however many there are."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def set_time(self, name: str, millis: int) -> bool:
+        """Set when a file was modified. False if the file system does not keep such a time."""
+        self._system.setTimes(file := self._child(name), millis, -1)
+        return self._system.getFileStatus(file).getModificationTime() == millis
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -48,20 +53,35 @@ class Folder:
         finally:
             stream.close()
 
-    def write_bytes(self, name: str, data: bytes) -> None:
-        """Write a file whose name is not taken yet."""
-        stream = self._system.create(self._child(name), False)
+    def write_bytes(self, name: str, data: bytes, overwrite: bool = False) -> None:
+        stream = self._system.create(self._child(name), overwrite)
         try:
             stream.write(data)
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with all its text at once. False if the name is taken."""
+        """Make a file appear with all its text at once. Of racing callers only one gets True.
+
+        That holds on local and network disks and on HDFS. Object stores have no such operation.
+        """
         self.write_bytes(draft_name := f"_draft-{uuid.uuid4().hex}", text.encode())
-        draft, target = self._child(draft_name), self._child(name)
-        if not self._system.exists(target) and self._system.rename(draft, target):
-            return True
-        if not self._system.exists(target):
+        draft = self._child(draft_name)
+        try:
+            created = self._claim(draft, name)
+        finally:
+            self._system.delete(draft, False)
+        if not (created or self.has(name)):
             raise OSError(f"could not create {self.path}/{name}")
-        return False
+        return created
+
+    def _claim(self, draft, name: str) -> bool:
+        location = self._system.resolvePath(draft).toUri()
+        if location.getScheme() != "file":
+            return not self.has(name) and self._system.rename(draft, self._child(name))
+        # On a disk a rename replaces its target, whereas a hard link refuses to.
+        try:
+            os.link(location.getPath(), os.path.join(os.path.dirname(location.getPath()), name))
+        except FileExistsError:
+            return False
+        return True

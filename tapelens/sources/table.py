@@ -7,17 +7,22 @@ ordinary Spark write into a new folder, and counts only once a small manifest na
         write=5f1c.../report_date=2025-03-12/part-....parquet
         write=9ab0.../report_date=2025-03-13/part-....parquet
         _manifests/0000000002.json
+        _manifests/latest
 
-Nothing is ever deleted, so running readers are not disturbed. ``Table.stale_paths`` tells a
+No data is ever deleted, so running readers are not disturbed. ``Table.stale_paths`` tells a
 retention job what it may remove.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,12 +81,29 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return self._manifest["version"] > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """How many writes the table has taken."""
+        return self._manifest["version"]
+
+    @property
+    def sources(self) -> dict[str, str]:
+        """What the contents were derived from, as the last write that said so gave it."""
+        return self._manifest.get("sources", {})
 
     @property
     def partitions(self) -> set[Partition]:
         return {_partition(folder) for folder in self._manifest["folders"]}
 
+    @property
+    def appended_partitions(self) -> set[Partition]:
+        """The partitions that several writes have added to since they were last merged."""
+        overrides = self._manifest.get("overrides", {})
+        writes = Counter(_partition(f) for f in self._manifest["folders"] if f not in overrides)
+        return {partition for partition, count in writes.items() if count > 1}
+
     @property
     def streams(self) -> set[str]:
         """The streams that have written to the table."""
@@ -128,20 +150,49 @@ class Table:
         partitions: Collection[Partition] | None = None,
         batch: Batch | None = None,
         rebalance: bool = True,
+        sources: Mapping[str, str] | None = None,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given partitions.
 
         ``rows`` may be computed from the table itself. With ``rebalance``, each folder's rows are
         brought together in few files, and a hot folder is split over several tasks; turn it off
-        for rows that are arranged already.
+        for rows that are arranged already. ``sources`` are committed in the same step.
         """
         if batch and self.has_batch(batch):
             return
         rows = self._with_partition_columns(rows)
         if self._declared_schema or (self.exists and partitions is not None):
             rows = self._in_table_schema(rows)
+        if partitions is None:
+            sources = sources or {}
         written = self._write(rows.hint("rebalance", *self.folder_columns) if rebalance else rows)
-        self._commit(written, rows.schema, partitions, batch)
+        self._commit(written, rows.schema, partitions, batch, sources, {})
+
+    def replace_folders(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Put arranged ``rows`` in place of just those folders of ``partitions`` that they are in.
+
+        The manifest does not list subfolders, which may be very many. It notes that the new write
+        overrides the earlier ones wherever both have the same subfolder.
+        """
+        written = self._write(self._in_table_schema(rows))
+        overrides = {}
+        if len(self.folder_columns) > len(self.partition_by):
+            newer = {_partition(folder): [folder] for folder in written}
+            earlier = self._manifest.get("overrides", {})
+            for folder in self.folders(partitions):
+                above = earlier.get(folder, []) + newer.get(_partition(folder), [])
+                if self._subfolders([folder]) - self._subfolders(above):
+                    overrides[folder] = above
+        self._commit(written, self._schema(), partitions, None, None, overrides)
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The folders that writes have put into the partitions. They change when the rows do."""
+        folders = self._manifest["folders"]
+        return [f for f in folders if partitions is None or _partition(f) in partitions]
+
+    def folders_by_partition(self) -> dict[Partition, list[str]]:
+        ordered = sorted(self.folders(), key=_partition)
+        return {partition: list(folders) for partition, folders in groupby(ordered, _partition)}
 
     def stale_paths(self) -> list[str]:
         """Replaced or abandoned folders and old manifests; also those of a write under way."""
@@ -149,14 +200,30 @@ class Table:
         in_use = {folder.split("/")[0] for folder in live}
         folders = sorted(set(Folder(self.spark, self.path).glob("write=*")) - in_use)
         folders += [f for write in sorted(in_use) for f in self._folders_of(write) if f not in live]
-        current = _manifest_name(self._manifest)
+        for folder, above in self._manifest.get("overrides", {}).items():
+            overridden = self._subfolders([folder]) & self._subfolders(above)
+            folders += [f"{folder}/{name}" for name in sorted(overridden)]
+        current = _manifest_name(self.version)
         older = [f"_manifests/{name}" for name in self._manifests.glob("*.json") if name < current]
         return [f"{self.path}/{name}" for name in folders + older]
 
     def _newest_manifest(self) -> dict:
-        newest = self._manifests.last("*.json")
-        empty = {"version": 0, "folders": [], "batches": {}}
-        return json.loads(self._manifests.read_text(newest)) if newest else empty
+        version = self._recent_version()
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        if not version:
+            return {"version": 0, "folders": [], "batches": {}}
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
+
+    def _recent_version(self) -> int:
+        """``latest`` is only a hint. The history is listed if it is missing or half written."""
+        with suppress(Py4JJavaError, ValueError):
+            if self._manifests.has("latest"):
+                version = int(self._manifests.read_text("latest"))
+                if self._manifests.has(_manifest_name(version)):
+                    return version
+        names = self._manifests.glob("*.json")
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     def _commit(
         self,
@@ -164,28 +231,47 @@ class Table:
         schema: StructType,
         partitions: Collection[Partition] | None,
         batch: Batch | None,
+        sources: Mapping[str, str] | None,
+        overrides: Mapping[str, list[str]],
     ) -> None:
         """Write the next manifest. Other jobs may have written meanwhile, to other partitions."""
-        replaced = set(self._folders_in(partitions))
+        seen = set(self.folders(partitions))
         while True:
-            batches = self._manifest["batches"] | ({batch.stream: batch.number} if batch else {})
+            folders = [f for f in self.folders() if f not in seen or f in overrides] + written
+            live, old = set(folders), self._manifest
             manifest = {
-                "version": self._manifest["version"] + 1,
+                "version": self.version + 1,
                 "schema": schema.jsonValue(),
                 "layout": self.folder_columns,
-                "folders": [f for f in self._manifest["folders"] if f not in replaced] + written,
-                "batches": batches,
+                "folders": folders,
+                "overrides": {
+                    folder: [newer for newer in above if newer in live]
+                    for folder, above in (old.get("overrides", {}) | overrides).items()
+                    if folder in live
+                },
+                "batches": old["batches"] | ({batch.stream: batch.number} if batch else {}),
+                "sources": self.sources if sources is None else sources,
             }
-            if self._manifests.create_text(_manifest_name(manifest), json.dumps(manifest)):
+            if self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(manifest)):
                 self._manifest = manifest
+                with suppress(Py4JJavaError):
+                    self._manifests.write_bytes("latest", b"%d" % self.version, overwrite=True)
                 return
             self._manifest = self._newest_manifest()
-            if set(self._folders_in(partitions)) != replaced or (batch and self.has_batch(batch)):
+            if set(self.folders(partitions)) != seen or (batch and self.has_batch(batch)):
                 raise ConcurrentWriteError(f"{self.path} was changed by another job")
 
-    def _folders_in(self, partitions: Collection[Partition] | None) -> list[str]:
-        folders = self._manifest["folders"]
-        return [f for f in folders if partitions is None or _partition(f) in partitions]
+    def _subfolders(self, folders: list[str]) -> set[str]:
+        pattern = "/".join(f"{name}=*" for name in self.folder_columns[len(self.partition_by) :])
+        listings = (Folder(self.spark, f"{self.path}/{folder}").glob(pattern) for folder in folders)
+        return {name for listing in listings for name in listing}
+
+    def _live_paths(self, folder: str) -> list[str]:
+        if not (above := self._manifest.get("overrides", {}).get(folder)):
+            return [f"{self.path}/{folder}"]
+        names = sorted(self._subfolders([folder]) - self._subfolders(above))
+        # Spark reads a path as a pattern, and has encoded every special character but this one.
+        return [f"{self.path}/{folder}/" + name.replace("}", r"\}") for name in names]
 
     def _schema(self) -> StructType:
         if self.exists:
@@ -224,7 +310,7 @@ class Table:
     def _load(
         self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None
     ) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in self._folders_in(partitions)]
+        paths = [path for folder in self.folders(partitions) for path in self._live_paths(folder)]
         if not paths:
             return self._no_rows(schema)
         # Left to itself, Spark starts one task for every folder that it has to list.
@@ -239,5 +325,5 @@ def _partition(folder: str) -> Partition:
     return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
-def _manifest_name(manifest: dict) -> str:
-    return f"{manifest['version']:010d}.json"
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,9 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from tapelens.operators.merge import insert_absent, upsert
+from tapelens.session import side_by_side
+from tapelens.sources.files import Folder
 from tapelens.sources.table import Batch, ConcurrentWriteError, Table
 from tests.rows import column
 
@@ -89,3 +93,35 @@ def test_insert_absent_keeps_and_upsert_replaces_stored_rows(open_table, rows):
     insert_absent(open_table(), rows(1, 2, label="new"), ["id"])
     upsert(open_table(), rows(2, 3, label="newer"), ["id"])
     assert column(open_table().read(), "label", "id") == ["old", "newer", "newer", "old"]
+
+
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    folder, start = Folder(spark, str(tmp_path)), Barrier(4)
+
+    def race(writer: int) -> list[bool]:
+        return [
+            start.wait() >= 0 and folder.create_text(f"{n}.txt", str(writer)) for n in range(60)
+        ]
+
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = list(zip(*pool.map(race, range(4)), strict=True))
+    for n, won in enumerate(outcomes):
+        assert sum(won) == 1 and folder.read_text(f"{n}.txt") == str(won.index(True))
+
+
+def test_racing_appends_all_take_effect(spark, open_table, rows):
+    side_by_side(spark, *(lambda n=n: open_table().append(rows(n)) for n in range(6)))
+    assert ids(open_table()) == list(range(6))
+
+
+def test_opening_a_table_lists_its_history_only_if_the_hint_is_useless(
+    open_table, rows, monkeypatch
+):
+    for n in range(3):
+        open_table().append(rows(n))
+    manifests = Folder(open_table().spark, f"{open_table().path}/_manifests")
+    manifests.write_bytes("latest", b"", overwrite=True)
+    assert open_table().version == 3
+    manifests.write_bytes("latest", b"1", overwrite=True)
+    monkeypatch.delattr(Folder, "glob")
+    assert open_table().version == 3
