@@ -15,7 +15,8 @@ VOLUME_MOMENTS = (*moments("volume"), "min(volume) AS lowest", "max(volume) AS h
 MERGED_VOLUME_MOMENTS = {
     "n": "sum(n)",
     "total": "sum(total)",
-    "squares": "sum(squares)",
+    "upper_squares": "sum(upper_squares)",
+    "lower_squares": "sum(lower_squares)",
     "lowest": "min(lowest)",
     "highest": "max(highest)",
 }
@@ -45,3 +46,17 @@ def volume_baseline(bars: DataFrame, rules: Detection) -> DataFrame:
     figures = exprs(*VOLUME_MOMENTS, "max(bar_date) AS baseline_through")
     groups = baseline_bars(bars, rules).groupBy(*keys).agg(*figures)
     return baseline_from_moments(groups, keys, "baseline_through")
+
+
+def daily_moments(bars: DataFrame) -> DataFrame:
+    """``VOLUME_MOMENTS`` of each stored date of Gold bars, by symbol, stated date and hour."""
+    return bars.groupBy("trade_date", "symbol", "bar_date", "bar_hour").agg(*exprs(*VOLUME_MOMENTS))
+
+
+def baseline_from_days(days: DataFrame, rules: Detection) -> DataFrame:
+    """What ``volume_baseline`` gives, summed from ``daily_moments`` instead of from the bars."""
+    keys = ["symbol", "bar_hour"]
+    totals = (f"{total} AS {name}" for name, total in MERGED_VOLUME_MOMENTS.items())
+    figures = exprs(*totals, "max(bar_date) AS baseline_through")
+    groups = baseline_bars(days, rules).groupBy(*keys).agg(*figures)
+    return baseline_from_moments(groups, keys, "baseline_through")

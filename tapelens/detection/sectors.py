@@ -42,8 +42,10 @@ def sector_summary(bars: DataFrame, now: datetime) -> DataFrame:
         f"{rounded(mean(f'(n * {_UNITS})'), 3)} AS avg_price_change_pct",
         f"{rounded(f'{sample_stddev()} / {_UNITS}', 3)} AS stddev_price_change",
         "total_dollar_volume",
-        """CAST(CAST(total_dollar_volume AS DECIMAL(30, 2)) / symbol_count AS DECIMAL(30, 2))
-            AS avg_dollar_volume""",
+        # A narrower dividend leaves the quotient more decimals, so it is used where it fits.
+        """coalesce(
+            CAST(try_cast(total_dollar_volume AS DECIMAL(30, 2)) / symbol_count AS DECIMAL(30, 2)),
+            CAST(total_dollar_volume / symbol_count AS DECIMAL(30, 2))) AS avg_dollar_volume""",
         "symbols_up",
         "symbols_down",
         "symbols_flat",

@@ -32,13 +32,25 @@ def percent_change(before: str, after: str) -> str:
     return f"try_divide(({after} - {before}) * 100, {before})"
 
 
+def halves(value: str) -> tuple[str, str]:
+    """The upper and lower 32 bits of a BIGINT as decimals: it is ``upper * 2**32 + lower``."""
+    parts = f"shiftright({value}, 32)", f"({value}) & {2**32 - 1}"
+    return tuple(f"CAST({part} AS DECIMAL(10, 0))" for part in parts)
+
+
 def moments(value: str) -> list[str]:
-    """Aggregates ``n``, ``total`` and ``squares`` of a whole number.
+    """Aggregates ``n``, ``total``, ``upper_squares`` and ``lower_squares`` of any BIGINT.
 
-    They are exact, so partial results can be added up, stored and subtracted in any order.
+    They are exact, so partial results can be added up, stored and subtracted in any order. Two
+    large squares would overflow a decimal, so the value is multiplied by its ``halves`` apart.
     """
-    whole = f"CAST({value} AS DECIMAL(19, 0))"
-    return [f"count({value}) AS n", f"sum({whole}) AS total", f"sum({whole} * {whole}) AS squares"]
+    whole, (upper, lower) = f"CAST({value} AS DECIMAL(19, 0))", halves(value)
+    return [
+        f"count({value}) AS n",
+        f"sum({whole}) AS total",
+        f"sum({whole} * {upper}) AS upper_squares",
+        f"sum({whole} * {lower}) AS lower_squares",
+    ]
 
 
 def mean(n: str = "n", total: str = "total") -> str:
@@ -46,13 +58,20 @@ def mean(n: str = "n", total: str = "total") -> str:
     return f"try_divide(CAST({total} AS DECIMAL(24, 0)), {n})"
 
 
-def sample_stddev(n: str = "n", total: str = "total", squares: str = "squares") -> str:
+def sample_stddev(prefix: str = "") -> str:
     """The sample standard deviation from ``moments``, or null with fewer than two values.
 
     The squares are centred on the whole part of the mean while still exact, which avoids both
-    the cancellation and the overflow of the textbook formula.
+    the cancellation and the overflow of the textbook formula. ``prefix`` leads to the moments if
+    they are in a struct.
     """
+    n, total = f"{prefix}n", f"{prefix}total"
     remainder = f"({total} % {n})"
-    centred = f"{squares} - ({total} DIV {n}) * ({total} + {remainder})"
-    variance = f"({n} * double({centred}) - pow({remainder}, 2)) / (double({n}) * ({n} - 1))"
+    upper, lower = (
+        f"({prefix}{name}_squares - {half} * ({total} + {remainder}))"
+        for name, half in zip(("upper", "lower"), halves(f"{total} DIV {n}"), strict=True)
+    )
+    centred = f"""IF(abs({upper}) < 1e27, double({upper} * {2**32}BD + {lower}),
+        double({upper}) * {2**32} + double({lower}))"""
+    variance = f"({n} * {centred} - pow({remainder}, 2)) / (double({n}) * ({n} - 1))"
     return f"CASE WHEN {n} > 1 THEN sqrt({variance}) END"

@@ -1,5 +1,6 @@
 """Volume baselines that a few spikes cannot distort."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tapelens.config import Detection
 from tapelens.detection.baseline import MIN_SAMPLE_BARS, baseline_bars
 from tapelens.functions import exprs
-from tapelens.functions.numbers import moments, sample_stddev
+from tapelens.functions.numbers import halves, moments, sample_stddev
 from tapelens.operators.joins import lookup
 from tapelens.operators.ranking import MAP_SIDE_LIMIT, top_per_group
 from tapelens.session import checkpointed
@@ -16,6 +17,8 @@ from tapelens.session import checkpointed
 # Quantiles are right to within the number of values divided by this.
 QUANTILE_ACCURACY = 1000
 
+_SUMS = ("total", "upper_squares", "lower_squares")
+
 
 def volume_quantiles(bars: DataFrame, rules: Detection) -> DataFrame:
     """The median and upper percentiles of volume per symbol and hour, from mergeable sketches."""
@@ -42,7 +45,7 @@ def clipped_baseline(
     goes on from where it stopped in a further pass, so the limit never changes the result.
     """
     volumes = baseline_bars(bars, rules).selectExpr("struct(symbol, bar_hour) AS cell", "volume")
-    unclipped = _state("n", "total", "squares", "double('Infinity')", "0", "NULL", "NULL")
+    unclipped = _state("n", _SUMS, "double('Infinity')", "0", "NULL", "NULL")
     groups = (
         volumes.groupBy("cell")
         .agg(*exprs(*moments("volume")))
@@ -65,15 +68,15 @@ def clipped_baseline(
         "state.n AS kept_bars",
         "all_bars - state.n AS dropped_bars",
         "double(state.total) / state.n AS clipped_avg",
-        f"{sample_stddev('state.n', 'state.total', 'state.squares')} AS clipped_stddev",
+        f"{sample_stddev('state.')} AS clipped_stddev",
         "state.highest_kept AS max_kept_volume",
     )
 
 
-def _state(n: str, total: str, squares: str, cut: str, cuts: str, dropped: str, kept: str) -> str:
+def _state(n: str, sums: Sequence[str], cut: str, cuts: str, dropped: str, kept: str) -> str:
+    totals = (f"CAST({value} AS DECIMAL(38, 0)) AS {name}" for name, value in zip(_SUMS, sums))
     return f"""struct(
-        {n} AS n, CAST({total} AS DECIMAL(29, 0)) AS total,
-        CAST({squares} AS DECIMAL(38, 0)) AS squares, {cut} AS cut, {cuts} AS cuts,
+        {n} AS n, {", ".join(totals)}, {cut} AS cut, {cuts} AS cuts,
         bigint({dropped}) AS last_dropped, bigint({kept}) AS highest_kept)"""
 
 
@@ -89,19 +92,19 @@ def _walk(groups: DataFrame, volumes: DataFrame, deviations: float, limit: int)
         .groupBy("cell")
         .agg(*exprs("sort_array(collect_list(struct(volume, bars)), false) AS highest"))
     )
-    spread = sample_stddev("s.n", "s.total", "s.squares")
+    spread = sample_stddev("s.")
     new_cut = f"(s.total DIV s.n + double(s.total % s.n) / s.n + {deviations} * {spread})"
-    volume = "CAST(v.volume AS DECIMAL(19, 0))"
+    volume, factors = "CAST(v.volume AS DECIMAL(19, 0))", ("1", *halves("v.volume"))
     drop = _state(
         "s.n - v.bars",
-        f"s.total - {volume} * v.bars",
-        f"s.squares - {volume} * {volume} * v.bars",
+        [f"s.{name} - {volume} * {factor} * v.bars" for name, factor in zip(_SUMS, factors)],
         f"IF(v.volume > s.cut, s.cut, {new_cut})",
         "IF(v.volume > s.cut, s.cuts, s.cuts + 1)",
         "v.volume",
         "NULL",
     )
-    settle = _state("s.n", "s.total", "s.squares", "s.cut", "s.cuts", "s.last_dropped", "v.volume")
+    sums = [f"s.{name}" for name in _SUMS]
+    settle = _state("s.n", sums, "s.cut", "s.cuts", "s.last_dropped", "v.volume")
     walk = f"""aggregate(highest, state, (s, v) -> CASE
         WHEN s.highest_kept IS NOT NULL THEN s
         WHEN v.volume > s.cut OR v.volume > {new_cut} THEN {drop}

@@ -36,11 +36,14 @@ def with_verdict(rows: DataFrame, response: str, error: str) -> DataFrame:
     replies = with_json_object(rows.selectExpr("*", f"{body} AS _body"), "_body", members, "_said")
     failure = f"""coalesce(
         nullif({error}, '{UNPARSABLE}'), IF(_said IS NULL, 'JSON parse failed', NULL))"""
+    # A member that no variant can hold is null like an absent one, so the names are asked too.
+    named = "json_object_keys(regexp_replace(_body, '[+-]?(NaN|Infinity)', '0'))"
     fields = [
         f"""CASE
             WHEN _failure IS NOT NULL
                 THEN {render(fallback, reason=f"left(_failure, {REASON_LENGTH})")}
-            WHEN _said.{field} IS NULL THEN {quoted(default)}
+            WHEN _said.{field} IS NULL AND array_contains({named}, '{field}') IS NOT TRUE
+                THEN {quoted(default)}
             ELSE {json_text(f"_said.{field}")}
         END AS {field}"""
         for field, (default, fallback) in VERDICT_FIELDS.items()

@@ -12,8 +12,9 @@ def with_json_object(rows: DataFrame, text: str, members: str, name: str) -> Dat
     with either sign, are accepted. ``from_json`` alone is more lenient than that in two ways:
 
     * It stops after the first value, so it accepts ``{} and so on``. The text is therefore put
-      into an array, before an object that holds its hash. That object comes second only if the
-      text was exactly one value.
+      into an array, between two objects that hold its digest. They come first and third only if
+      the text was exactly one value. A text that closes the array and opens another loses one of
+      them, and cannot supply it, since no text holds its own digest.
     * It recovers from broken syntax inside a member just as it does from a wrong type. The few
       texts in which it had to recover are read again without members, where it cannot.
 
@@ -21,17 +22,20 @@ def with_json_object(rows: DataFrame, text: str, members: str, name: str) -> Dat
         text: The column of JSON text.
         members: The members to read, in DDL such as ``"symbol VARIANT, close DOUBLE"``.
     """
-    wrapped = f"""concat('{{"pair":[', {text}, ',{{"_end":', hash({text}), '}}]}}')"""
+    sentinel = """concat('{"_mark":"', mark, '"}')"""
+    wrapped = f"""concat('{{"row":[', {sentinel}, ',', {text}, ',', {sentinel}, ']}}')"""
 
     def parsed(fields: str) -> str:
-        return f"from_json({wrapped}, 'pair ARRAY<STRUCT<{fields}>>, troubled STRING', {_OPTIONS})"
+        return f"from_json({wrapped}, 'row ARRAY<STRUCT<{fields}>>, troubled STRING', {_OPTIONS})"
 
     def complete(result: str) -> str:
-        return f"get({result}.pair, 1)._end = hash({text})"
+        return f"get({result}.row, 0)._mark = mark AND get({result}.row, 2)._mark = mark"
 
-    valid = f"{complete('found')} AND (found.troubled IS NULL OR {complete(parsed('_end INT'))})"
-    checked = f"""transform(array({parsed(f"{members}, _end INT")}),
-        found -> IF({valid}, get(found.pair, 0), NULL))"""
+    sound = f"exists(array({parsed('_mark STRING')}), plain -> {complete('plain')})"
+    valid = f"{complete('found')} AND (found.troubled IS NULL OR {sound})"
+    checked = f"""transform(array(md5({text})), mark -> transform(
+        array({parsed(f"{members}, _mark STRING")}),
+        found -> IF({valid}, get(found.row, 1), NULL))[0])"""
     # Filters are not pushed through a generator. Through a plain projection they would be, and
     # each of their conditions would parse the text again.
     return rows.selectExpr("*", f"explode({checked}) AS {name}")

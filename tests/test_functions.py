@@ -67,6 +67,9 @@ def test_calendar_parts_are_in_utc(spark, text):
         [10**15, 10**15 + 1, 10**15 + 2],
         [2**63 - 1, 1, 1, 1, 1],
         [0] * 63 + [1],
+        [9 * 10**18 + n for n in range(50)],
+        [2**63 - 1, -(2**63)] * 20,
+        [2**62 - 1, 2**62] * 20,
     ],
 )
 def test_deviation_from_moments_is_exact(spark, values):
@@ -92,8 +95,11 @@ def test_templates_print_nulls_and_strip_removes_all_white_space(spark):
 
 
 def test_only_a_single_json_object_is_accepted(spark):
-    objects = {'{"a": 1}': 1, ' {"a": "x", "b": NaN}\n': None, '{"a": 1, "a": 2, "_end": 0}': 2}
+    objects = {'{"a": 1}': 1, ' {"a": "x", "b": NaN}\n': None, '{"a": 1, "a": 2, "_mark": 0}': 2}
     others = ['{"a": 1} x', '{"a": 1}]', '{},{"_end": 0}', "{'a': 1}", '{"a": 1,}', "null", "[{}]"]
+    # Made up for the test: attempts to close the wrapper and to open another.
+    reopened = ['],"row":[{"a": 1}', '{}],"row":[{},{"a": 1}', '{},{"_mark":""}]}', "{},{}", ""]
+    others += [*reopened, *(text.replace("row", "pair") for text in reopened[:2])]
     texts = ", ".join(map(quoted, [*objects, *others]))
     rows = spark.range(1).selectExpr(f"explode(array({texts})) AS text")
     parsed = by_key(with_json_object(rows, "text", "a BIGINT", "found"), "text")
