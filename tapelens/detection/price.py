@@ -1,7 +1,5 @@
 """Flag bars whose close has moved far within five bars."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from tapelens.config import Detection
@@ -13,8 +11,6 @@ from tapelens.operators.sequences import with_lags
 MOVE_BARS = 5
 EARLIER_CLOSES = {"close_5min_ago": MOVE_BARS, "close_1min_ago": 1}
 
-LONGEST_PLAIN_WINDOW = timedelta(hours=48)
-
 EXTREME_MOVE_PCT = 5
 HIGH_MOVE_PCT = 3
 
@@ -63,16 +59,8 @@ def score_moves(bars: DataFrame, threshold: float) -> DataFrame:
 def price_anomalies(bars: DataFrame, rules: Detection) -> DataFrame:
     """Every recent bar, flagged or not, compared with the recent bars before it.
 
-    A symbol has at most one bar a minute, so however busy it is, its window holds 2,880 rows for
-    a lookback of 48 hours. A longer lookback is split by day, at the price of a second shuffle.
+    Windows go by symbol and day, so none holds more than 1,440 bars however long the lookback is.
     """
     recent = bars.where(f"bar_time >= {instant(rules.tested_from)}")
-    if rules.lookback > LONGEST_PLAIN_WINDOW:
-        lagged = with_lags(recent, "symbol", "bar_time", "close_price", EARLIER_CLOSES)
-    else:
-        earlier = (
-            f"lag(close_price, {back}) OVER (PARTITION BY symbol ORDER BY bar_time) AS {name}"
-            for name, back in EARLIER_CLOSES.items()
-        )
-        lagged = recent.selectExpr("*", *earlier)
+    lagged = with_lags(recent, "symbol", "bar_time", "close_price", EARLIER_CLOSES)
     return score_moves(lagged, rules.price_threshold)

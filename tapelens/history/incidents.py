@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from tapelens.functions import exprs
 from tapelens.history.patterns import EPISODE_GAP_SECONDS
 from tapelens.operators.joins import lookup
+from tapelens.operators.sequences import with_lags
 from tapelens.session import checkpointed
 
 
 def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every anomaly with the id, size, symbol count and time span of its incident."""
-    previous = "lag(unix_micros(bar_time)) OVER (PARTITION BY symbol ORDER BY bar_time)"
     placed = checkpointed(
         anomalies.select("anomaly_id", "symbol", "bar_time")
         .join(watchlist, "symbol", "left")
@@ -28,12 +28,13 @@ def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
             "* EXCEPT (sector)",
             "coalesce(concat('sector ', sector), concat('unlisted ', symbol)) AS circle",
             "unix_micros(bar_time) AS node",
-            f"{previous} AS previous",
         )
     )
+    flagged_bars = placed.drop("anomaly_id").distinct()
     near = f"node - previous <= {EPISODE_GAP_SECONDS * 1_000_000}"
     components = checkpointed(
-        placed.selectExpr("circle", "node", f"IF({near}, previous, node) AS neighbour")
+        with_lags(flagged_bars, "symbol", "bar_time", "node", {"previous": 1})
+        .selectExpr("circle", "node", f"IF({near}, previous, node) AS neighbour")
         .distinct()
         .groupBy("circle")
         .applyInArrow(_label_components, "circle STRING, node BIGINT, component BIGINT")
@@ -50,7 +51,7 @@ def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     described = lookup(labelled, extents, ["circle", "component"])
     return described.selectExpr(
-        "anomaly_id", "* EXCEPT (anomaly_id, circle, node, previous, component)"
+        "anomaly_id", "* EXCEPT (anomaly_id, circle, node, component)"
     )
 
 

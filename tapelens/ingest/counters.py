@@ -10,7 +10,7 @@ from tapelens.ingest.bars import BAR_TIME
 from tapelens.ingest.producer import COMPLETED_BARS
 from tapelens.ingest.quotes import quotes_in
 from tapelens.operators.joins import lookup
-from tapelens.operators.sequences import with_running_total
+from tapelens.operators.sequences import with_running_totals
 
 POLL_INTERVAL_SECONDS = 60
 
@@ -117,7 +117,7 @@ def messages_by_minute(messages: DataFrame) -> DataFrame:
             )
         )
     )
-    totals = with_running_total(arrived, "batch_at", "message_count", "messages_total")
+    totals = with_running_totals(arrived, "batch_at", {"messages_total": "message_count"})
     return totals.join(touched, "batch_at", "left").selectExpr(
         "batch_at",
         "message_count",

@@ -1,6 +1,6 @@
 """Ordered operations over a long history, cut into days so that no task gets a whole key."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,18 +72,21 @@ def spells(
     )
 
 
-def with_running_total(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over this and all earlier rows.
+def with_running_totals(
+    rows: DataFrame, time: str, totals: Mapping[str, str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of its value over a key's rows up to this one.
 
-    Each day is summed on its own. Only one total per day is accumulated in a single task.
+    Each day is summed on its own. Only one row per key and day meets the key's other days.
     """
+    day = [*keys, "_day"]
+    all_days = f"({'PARTITION BY ' + ', '.join(keys) if keys else ''} ORDER BY _day)"
+    one_day = f"(PARTITION BY {', '.join(day)} ORDER BY {time})"
     dated = rows.selectExpr("*", f"{utc_date(time)} AS _day")
     carried = (
-        dated.groupBy("_day")
-        .agg(*exprs(f"sum({value}) AS _total"))
-        .selectExpr("_day", "sum(_total) OVER (ORDER BY _day) - _total AS _carried")
-    )
-    within = f"sum({value}) OVER (PARTITION BY _day ORDER BY {time})"
-    return dated.join(carried, "_day").selectExpr(
-        "* EXCEPT (_day, _carried)", f"_carried + {within} AS {name}"
+        dated.groupBy(*day)
+        .agg(*exprs(*(f"sum({value}) AS {name}" for name, value in totals.items())))
+        .selectExpr(*day, *(f"sum({name}) OVER {all_days} - {name} AS _{name}" for name in totals))
     )
+    running = (f"_{name} + sum({value}) OVER {one_day} AS {name}" for name, value in totals.items())
+    return dated.join(carried, day).selectExpr(*rows.columns, *running)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapelens.operators.joins import lookup, with_next_event
 from tapelens.operators.ranking import MAP_SIDE_LIMIT, top_per_group
-from tapelens.operators.sequences import spells, with_lags, with_running_total
+from tapelens.operators.sequences import spells, with_lags, with_running_totals
 from tapelens.session import default_settings
 from tests.compare import assert_same_rows, rows_of
 
@@ -47,7 +47,7 @@ def test_spells_run_over_midnight_and_over_whole_days(series, gap):
 def test_running_total_carries_over_days(series):
     one = series.where("key = 100")
     expected = one.selectExpr("*", "sum(value) OVER (ORDER BY time) AS total")
-    assert_same(with_running_total(one, "time", "value", "total"), expected)
+    assert_same(with_running_totals(one, "time", {"total": "value"}), expected)
 
 
 def test_next_event_is_the_first_at_or_after_the_probe(series):
