@@ -2,7 +2,7 @@
 
 A quote belongs to the minute in which it was fetched, and only its close counts as a tick. Every
 figure is a plain aggregate that combines on the map side, so a busy symbol costs no more to
-shuffle than a quiet one, and parts of a bar can be merged later.
+shuffle than a quiet one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,47 +30,13 @@ def bar_figures() -> list[Column]:
     )
 
 
-def bar_parts(quotes: DataFrame) -> DataFrame:
-    """Unrounded bars that remember their first and last tick, so that they can be merged."""
-    return (
+def minute_bars(quotes: DataFrame) -> DataFrame:
+    """One bar per symbol, sector and minute. Quotes without a sector are left out."""
+    bars = (
         quotes.where("sector IS NOT NULL")
         .groupBy(*exprs("symbol", "sector", f"{BAR_TIME} AS bar_time"))
-        .agg(
-            *bar_figures(),
-            *exprs(
-                "min(fetched_at) AS bar_start",
-                "max(fetched_at) AS bar_end",
-                f"min({_TICK_ID}) AS first_tick",
-                f"max({_TICK_ID}) AS last_tick",
-            ),
-        )
-    )
-
-
-def merge_parts(parts: DataFrame) -> DataFrame:
-    """Whole bars from stored parts; a bar was processed when its newest part was."""
-    merged = parts.groupBy(*BAR_KEY).agg(
-        *exprs(
-            "min_by(open_price, first_tick) AS open_price",
-            "max(high_price) AS high_price",
-            "min(low_price) AS low_price",
-            "max_by(close_price, last_tick) AS close_price",
-            "IF(count(volume) = count(*), try_sum(volume), NULL) AS volume",
-            "sum(tick_count) AS tick_count",
-            "min(bar_start) AS bar_start",
-            "max(bar_end) AS bar_end",
-            "max(processed_at) AS processed_at",
-        )
+        .agg(*bar_figures(), *exprs("min(fetched_at) AS bar_start", "max(fetched_at) AS bar_end"))
     )
-    return _finished(merged, "processed_at")
-
-
-def minute_bars(quotes: DataFrame) -> DataFrame:
-    """One bar per symbol, sector and minute. Quotes without a sector are left out."""
-    return _finished(bar_parts(quotes))
-
-
-def _finished(bars: DataFrame, *extra: str) -> DataFrame:
     return bars.selectExpr(
         *BAR_KEY,
         f"{utc_date('bar_time')} AS bar_date",
@@ -81,5 +47,4 @@ def _finished(bars: DataFrame, *extra: str) -> DataFrame:
         "CAST(tick_count AS INT) AS tick_count",
         "bar_start",
         "bar_end",
-        *extra,
     )

@@ -1,20 +1,30 @@
 """Consume the quote topic into the Bronze and Silver tables, exactly once.
 
-Every table records which micro-batches it has taken. After a stop Spark replays the unfinished
-batch, and only the tables that lack it are written.
+Bronze takes every message once: it records the batches that it has, and compares ids once a second
+checkpoint feeds it. Bars are built only from what Bronze has committed. So after a stop at any
+point, a run on the old checkpoint or on a new one leads to the same tables.
 """
 
+import time
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame
 
-from tapelens.ingest.bars import bar_parts
+from tapelens.functions import exprs
+from tapelens.functions.clock import HOUR, floor_time, utc_minute
+from tapelens.ingest import silver
+from tapelens.ingest.batch_log import Arrivals, BatchLog
+from tapelens.ingest.compaction import compact_appended
 from tapelens.ingest.quotes import decode, rejected_messages, valid_quotes
-from tapelens.ingest.silver import rebuild_hours
 from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
 from tapelens.streaming.runner import StreamRun, each_batch, run_streams
 
+# Room in a batch's number for the parts into which it may be cut by time.
+_PARTS = 1 << 32
+
 
 def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool = True) -> None:
     """Append the topic's quotes to the Bronze table and its other messages to the quarantine."""
@@ -26,48 +36,114 @@ def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool
                 lambda: _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch),
                 lambda: _append_once(lake.quarantine(), rejected_messages(decoded), batch),
             )
+        if run.upkeep_after(batch.number):
+            compact_appended(lake.bronze(), lake.quarantine())
 
     run_streams(lake.spark, run, bronze=each_batch(topic.stream(lake.spark, run.batch_size), store))
 
 
-def consume(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool = False) -> None:
-    """Do what ``ingest_bronze`` does, and add the quotes' one-minute bars to the Silver table.
+def consume(
+    topic: Topic,
+    lake: Lake,
+    run: StreamRun,
+    symbol_folders: bool = False,
+    batch_seconds: int | None = None,
+) -> None:
+    """Do what ``ingest_bronze`` does, add the quotes' bars to Silver, and log every batch.
 
-    An added bar covers all its quotes, however late they come: each batch stores its own part of
-    the bar, and the hours that it touched are merged again from their parts.
+    An added bar covers all its quotes, however late they come. With ``batch_seconds``, what has
+    arrived is worked off in order, in one batch for each span of that length that has a message.
     """
-
-    def store(messages: DataFrame, batch: Batch) -> None:
-        bronze, parts = lake.bronze(symbol_folders), lake.bar_parts()
+    if batch_seconds is not None and batch_seconds < 1:
+        raise ValueError("a batch must be at least one second long")
+    log = BatchLog(lake)
+
+    def store(decoded: DataFrame, arrivals: Arrivals, batch: Batch) -> None:
+        def quotes_then_bars() -> None:
+            if arrivals.rejects == arrivals.messages:
+                log.expect(arrivals, added=0, changed=0, removed=0)
+                return
+            _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch)
+            _update_silver(lake, valid_quotes(decoded), arrivals, log)
+
+        def rejects() -> None:
+            if arrivals.rejects:
+                _append_once(lake.quarantine(), rejected_messages(decoded), batch)
+
+        side_by_side(lake.spark, quotes_then_bars, rejects)
+
+    def work_off(messages: DataFrame, batch: Batch) -> None:
+        span = f"unix_micros({floor_time('received_at', batch_seconds)})" if batch_seconds else None
+        started = time.monotonic()
         with cached(decode(messages)) as decoded:
-            quotes = valid_quotes(decoded)
-            # The parts go first: whether a quote is new to them is read from the Bronze table.
-            built = bar_parts(_unseen(bronze, quotes, batch) if _shared(parts, batch) else quotes)
-            parts.append(built.selectExpr("*", "current_timestamp() AS processed_at"), batch)
-            hours = parts.partitions_of(quotes.selectExpr("fetched_at AS bar_time"))
-            side_by_side(
-                lake.spark,
-                lambda: rebuild_hours(lake, hours),
-                lambda: _append_once(bronze, quotes, batch),
-                lambda: _append_once(lake.quarantine(), rejected_messages(decoded), batch),
+            for place, arrivals in enumerate(_arrivals(decoded, span)):
+                part = Batch(f"{batch.stream}/{batch_seconds}", batch.number * _PARTS + place)
+                within = f"{span} = {arrivals.start_micros}" if span else "true"
+                store(decoded.where(within), arrivals, part)
+                log.finish(arrivals, time.monotonic() - started)
+                if run.upkeep_after(batch.number + place):
+                    tidy_up(lake)
+                started = time.monotonic()
+
+    messages = topic.stream(lake.spark, run.batch_size)
+    run_streams(lake.spark, run, silver=each_batch(messages, work_off))
+
+
+def tidy_up(lake: Lake) -> None:
+    """Fold in the revised bars, and merge the small files that the batches have left."""
+    silver.settle(lake)
+    compact_appended(lake.bronze(), lake.quarantine(), lake.silver(), lake.batch_log())
+
+
+def _arrivals(decoded: DataFrame, span: str | None) -> list[Arrivals]:
+    """Sum up each span of arrivals. Only one row per span and hour of quotes is collected."""
+    hours = decoded.groupBy(
+        *exprs(
+            f"{span or 'bigint(NULL)'} AS span",
+            f"IF(reason IS NULL, floor(unix_seconds(fetched_at) / {HOUR}), NULL) AS hour",
+        )
+    ).agg(
+        *exprs(
+            "count(*) AS messages",
+            "min(message_id) AS first_id",
+            "min(unix_micros(received_at)) AS first_arrival",
+            f"bit_or(shiftleft(1L, {utc_minute('fetched_at')})) AS minutes",
+        )
+    )
+    spans, found = defaultdict(list), []
+    for row in hours.collect():
+        spans[row.span].append(row)
+    for start, rows in sorted(spans.items()):
+        quoted = [row for row in rows if row.hour is not None]
+        minutes = [60 * row.hour + n for row in quoted for n in range(60) if row.minutes >> n & 1]
+        found.append(
+            Arrivals(
+                start_micros=start if span else min(row.first_arrival for row in rows),
+                first_message_id=min(row.first_id for row in rows),
+                messages=sum(row.messages for row in rows),
+                rejects=sum(row.messages for row in rows if row.hour is None),
+                minutes=silver.Minutes(minutes),
             )
-
-    run_streams(lake.spark, run, silver=each_batch(topic.stream(lake.spark, run.batch_size), store))
-
-
-def _shared(table: Table, batch: Batch) -> bool:
-    """Whether another stream has fed the table, as it has once a checkpoint is given up.
-
-    Batch numbers then no longer show which messages are stored, and their ids must be compared.
-    """
-    return bool(table.streams - {batch.stream})
+        )
+    return found
 
 
-def _unseen(table: Table, messages: DataFrame, batch: Batch) -> DataFrame:
-    if not _shared(table, batch):
-        return messages
-    return messages.join(table.read(table.partitions_of(messages)), "message_id", "left_anti")
+def _update_silver(lake: Lake, quotes: DataFrame, arrivals: Arrivals, log: BatchLog) -> None:
+    with cached(silver.judge_bars(lake, quotes, arrivals.minutes)) as judged:
+        tally = judged.groupBy("effect", "revises").count().dropna().collect()
+        effects = sum((Counter({effect: count}) for effect, _, count in tally), Counter())
+        log.expect(arrivals, effects["added"], effects["changed"], effects["removed"])
+        writes = [lambda: silver.set_bars_aside(lake, judged, arrivals.minutes.hours)]
+        if not all(row.revises for row in tally):
+            writes.append(lambda: silver.add_bars(lake, judged))
+        if any(row.revises for row in tally):
+            writes.append(lambda: silver.revise_bars(lake, judged))
+        side_by_side(lake.spark, *writes)
 
 
 def _append_once(table: Table, messages: DataFrame, batch: Batch) -> None:
-    table.append(_unseen(table, messages, batch), batch)
+    """Once another stream has fed the table, batch numbers no longer show what is stored."""
+    if table.streams - {batch.stream}:
+        stored = table.read(table.partitions_of(messages))
+        messages = messages.join(stored, "message_id", "left_anti")
+    table.append(messages, batch)

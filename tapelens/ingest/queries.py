@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapelens.functions.clock import HOUR
 from tapelens.ingest import bars, consumer, counters, producer, quotes, silver
 from tapelens.session import new_workspace
 from tapelens.sources.inputs import read_input
@@ -12,6 +13,7 @@ from tapelens.streaming.runner import StreamRun
 __all__ = [
     "bronze_ingest",
     "consume_quotes",
+    "consumer_batch_log",
     "ingest_counters",
     "minute_bars",
     "poll_cycle_stats",
@@ -19,6 +21,7 @@ __all__ = [
     "publish_quotes",
     "quote_rejects",
     "symbol_write_counters",
+    "unstorable_bars",
 ]
 
 
@@ -38,12 +41,28 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze().read().drop("quote_date", "quote_hour")
 
 
+def _consumed(spark: SparkSession, data_dir: str, batch_seconds: int | None = None) -> Lake:
+    lake = Lake.scratch(spark, "consume_quotes")
+    silver.load_bars(lake, read_input(spark, data_dir, "silver_bars"))
+    run = StreamRun(lake.path("checkpoints"))
+    consumer.consume(input_topic(data_dir), lake, run, batch_seconds=batch_seconds)
+    return lake
+
+
 def consume_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the Silver bars, and return the table."""
-    lake = Lake.scratch(spark, "consume_quotes")
-    silver.start_silver(lake, read_input(spark, data_dir, "silver_bars"))
-    consumer.consume(input_topic(data_dir), lake, StreamRun(lake.path("checkpoints")))
-    return silver.read_silver(lake)
+    return _consumed(spark, data_dir).silver_bars()
+
+
+def unstorable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the consumer sets aside, each with the reason why Silver cannot take it."""
+    return _consumed(spark, data_dir).unstorable_bars().read().drop("trade_date", "slot")
+
+
+def consumer_batch_log(spark: SparkSession, data_dir: str, batch_seconds: int = HOUR) -> DataFrame:
+    """Catch up on the topic hour by hour, and return each batch's size, effect and duration."""
+    log = _consumed(spark, data_dir, batch_seconds).batch_log()
+    return log.read().drop("batch_date", "first_message_id")
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

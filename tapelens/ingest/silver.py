@@ -1,74 +1,155 @@
-"""Keep the Silver table at one bar per symbol and minute."""
+"""Keep the Silver table at one bar per symbol and minute.
 
-import logging
-from collections.abc import Collection
+A bar is built from all its quotes in Bronze and compared with the stored one, so the work can be
+repeated at any point. New bars are appended. A bar that a later quote changes is appended to the
+lake's revisions instead of having its hour rewritten; readers see it at once, and ``settle`` folds
+the revisions in from time to time.
+"""
+
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tapelens.ingest.bars import BAR_KEY, PRICES, merge_parts
-from tapelens.session import cached, side_by_side
-from tapelens.sources.lake import LOADED_SLOT, Lake
+from tapelens.functions.clock import MINUTE
+from tapelens.ingest.bars import BAR_TIME, PRICES, minute_bars
+from tapelens.sources.lake import LOADED_SLOT, SILVER_KEY, Lake
 from tapelens.sources.table import Partition
 
-log = logging.getLogger(__name__)
-
 PRICE_TYPE = "DECIMAL(12, 4)"
 
+_FIGURES = ("sector", *PRICES, "volume", "tick_count", "bar_start", "bar_end")
+_MOST_RANGES = 48
+
+
+@dataclass(frozen=True)
+class Minutes:
+    """The minutes in which a batch's quotes were fetched, counted from 1970."""
+
+    numbers: Collection[int]
+
+    @property
+    def hours(self) -> set[Partition]:
+        """Their partitions, which Bronze and Silver name alike."""
+        hours = {divmod(minute // 60, 24) for minute in self.numbers}
+        return {(_date_text(day), str(hour)) for day, hour in hours}
 
-def start_silver(lake: Lake, stored_bars: DataFrame) -> None:
-    """Begin the Silver table as a copy of ``stored_bars``, unless it has been begun before."""
-    silver = lake.silver()
+    def around(self, timestamp: str) -> str:
+        """Literal ranges that cover the minutes, with which a scan skips most of their hours."""
+        ordered = sorted(self.numbers)
+        gaps = [(low + 1, high) for low, high in pairwise(ordered) if high > low + 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+        edges = [ordered[0], *(edge for gap in widest for edge in gap), ordered[-1] + 1]
+        times = [f"timestamp_seconds({edge * MINUTE})" for edge in edges]
+        ranges = zip(times[::2], times[1::2], strict=True)
+        return " OR ".join(f"{timestamp} >= {low} AND {timestamp} < {high}" for low, high in ranges)
+
+
+def load_bars(lake: Lake, stored_bars: DataFrame) -> None:
+    """Copy in those of ``stored_bars`` whose symbol and minute the Silver table lacks."""
+    silver, rows = lake.silver(), stored_bars.selectExpr("*", "false AS is_new")
     if silver.exists:
-        log.warning("%s exists already, so no bars were loaded", silver.path)
-    else:
-        silver.append(stored_bars.selectExpr("*", "false AS is_new"))
+        present = lake.silver_bars(slots_of(lake, (day for day, _ in silver.partitions_of(rows))))
+        rows = rows.join(present, [*SILVER_KEY], "left_anti")
+    silver.append(rows)
+
 
+def slots_of(lake: Lake, days: Iterable[str]) -> set[Partition]:
+    """The partitions that hold bars of the given dates."""
+    days = set(days)
+    slots = lake.silver().partitions | lake.bar_revisions().partitions
+    return {slot for slot in slots if slot[0] in days}
 
-def read_silver(lake: Lake) -> DataFrame:
-    """The Silver bars; ``is_new`` marks those built from quotes."""
-    return lake.silver().read().drop("trade_date", "slot")
+
+def judge_bars(lake: Lake, quotes: DataFrame, minutes: Minutes) -> DataFrame:
+    """The bars that ``quotes``, which are in Bronze already, belong to; see ``admit``."""
+    touched = quotes.selectExpr("symbol", f"{BAR_TIME} AS bar_time").distinct()
+    archived = lake.bronze().read(minutes.hours).where(minutes.around("fetched_at"))
+    built = minute_bars(archived).join(touched, [*SILVER_KEY], "left_semi")
+    slots = minutes.hours | {(day, LOADED_SLOT) for day, _ in minutes.hours}
+    return admit(built, lake.silver_bars(slots, withdrawn=True).where(minutes.around("bar_time")))
 
 
 def admit(built: DataFrame, stored: DataFrame) -> DataFrame:
-    """The built bars of minutes that ``stored`` lacks, with a ``reason`` if they cannot be added.
+    """Add to each built bar the ``reason`` why Silver cannot take it, and its ``effect`` there.
 
-    A symbol quoted under two sectors has two bars in a minute; the smaller sector's is added.
+    A symbol quoted under two sectors has two bars in a minute; the smaller sector's is taken. The
+    effect is added, changed, removed or null, and a loaded bar is never affected. ``revises`` says
+    that the minute has had a bar before.
     """
     fault = f"""CASE
         WHEN close_price IS NULL THEN 'no_close'
         WHEN try_cast(high_price AS {PRICE_TYPE}) IS NULL
           OR try_cast(low_price AS {PRICE_TYPE}) IS NULL THEN 'price_too_large'
     END"""
-    choice = f"row_number() OVER (PARTITION BY symbol, bar_time ORDER BY {fault}, sector)"
-    return built.join(stored, ["symbol", "bar_time"], "left_anti").selectExpr(
-        "*", f"coalesce({fault}, IF({choice} > 1, 'other_sector', NULL)) AS reason"
+    was = f"struct({', '.join(_FIGURES)}) AS was"
+    known = stored.selectExpr(*SILVER_KEY, "NOT is_new AS loaded", was)
+    ranked = built.join(known, [*SILVER_KEY], "left").selectExpr(
+        "*",
+        f"{fault} AS fault",
+        f"row_number() OVER (PARTITION BY symbol, bar_time ORDER BY {fault}, sector) AS choice",
+    )
+    return ranked.selectExpr(
+        *built.columns,
+        "coalesce(fault, IF(choice > 1 AND loaded IS NOT TRUE, 'sector_conflict', NULL)) AS reason",
+        f"""CASE
+            WHEN choice > 1 OR loaded THEN NULL
+            WHEN was.close_price IS NULL THEN IF(fault IS NULL, 'added', NULL)
+            WHEN fault IS NOT NULL THEN 'removed'
+            WHEN was != struct({", ".join(map(_as_stored, _FIGURES))}) THEN 'changed'
+        END AS effect""",
+        "was IS NOT NULL AS revises",
     )
 
 
-def rebuild_hours(lake: Lake, hours: Collection[Partition]) -> None:
-    """Bring the added bars of the given hours up to date with all their stored parts.
+def add_bars(lake: Lake, judged: DataFrame) -> None:
+    lake.silver().append(_silver_rows(judged.where("effect IS NOT NULL AND NOT revises")))
 
-    The result depends only on the parts, so a repeat is harmless. Other hours, and the bars that
-    the table started with, are not rewritten.
-    """
-    silver = lake.silver()
-    loaded = silver.read({(day, LOADED_SLOT) for day, _ in hours})
-    with cached(admit(merge_parts(lake.bar_parts().read(hours)), loaded)) as bars:
-        added = bars.where("reason IS NULL").selectExpr(
-            *BAR_KEY,
-            "bar_date",
-            "bar_hour",
-            "bar_minute",
-            *(f"CAST({price} AS {PRICE_TYPE}) AS {price}" for price in PRICES),
-            "volume",
-            "tick_count",
-            "bar_start",
-            "bar_end",
-            "processed_at",
-            "true AS is_new",
-        )
-        side_by_side(
-            lake.spark,
-            lambda: silver.replace(added, hours),
-            lambda: lake.unstorable_bars().replace(bars.where("reason IS NOT NULL"), hours),
-        )
+
+def revise_bars(lake: Lake, judged: DataFrame) -> None:
+    revisions = lake.bar_revisions()
+    rows = _silver_rows(judged.where("effect IS NOT NULL AND revises"))
+    revisions.append(rows.selectExpr("*", f"{revisions.version}L AS revision"))
+
+
+def set_bars_aside(lake: Lake, judged: DataFrame, hours: Collection[Partition]) -> None:
+    """List the bars that have a reason, and take those off the list that no longer have one."""
+    table = lake.unstorable_bars()
+    others = table.read(hours).drop(*table.partition_by).join(judged, [*SILVER_KEY], "left_anti")
+    table.replace(others.union(judged.where("reason IS NOT NULL").select(others.columns)), hours)
+
+
+def settle(lake: Lake) -> None:
+    """Rewrite the revised hours with their newest bars. Readers see the same bars throughout."""
+    silver, revisions = lake.silver(), lake.bar_revisions()
+    if hours := revisions.partitions:
+        silver.replace(lake.silver_bars(hours), hours)
+        revisions.replace(revisions.read(()), hours)
+
+
+def _as_stored(figure: str) -> str:
+    return f"try_cast({figure} AS {PRICE_TYPE}) AS {figure}" if figure in PRICES else figure
+
+
+def _silver_rows(judged: DataFrame) -> DataFrame:
+    """A bar that is removed is written without a close."""
+    close = "IF(reason IS NULL, close_price, NULL) AS close_price"
+    return judged.selectExpr("* EXCEPT (close_price)", close).selectExpr(
+        *SILVER_KEY,
+        "bar_date",
+        "bar_hour",
+        "bar_minute",
+        *map(_as_stored, _FIGURES),
+        "current_timestamp() AS processed_at",
+        "true AS is_new",
+    )
+
+
+def _date_text(day: int) -> str:
+    """A day counted from 1970 as Spark writes it. An offset can move a quote past the calendar."""
+    epoch = date(1970, 1, 1)
+    if day < (date.min - epoch).days:
+        return "0000-12-31"
+    return "+10000-01-01" if day > (date.max - epoch).days else str(epoch + timedelta(day))

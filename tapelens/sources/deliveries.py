@@ -1,0 +1,27 @@
+"""Add rows to a streamed folder so that a reader may cut its batches between any two files."""
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tapelens.sources.files import Folder
+
+
+def deliver(rows: DataFrame, folder: Folder, name: str, order: str, strict: bool = False) -> None:
+    """Make ``rows`` appear all at once as the subfolder ``name``, in files that do not overlap.
+
+    Each file holds one range of the column ``order``. Spark streams files by their age, so they
+    are dated a millisecond apart in the order of their ranges. Where files cannot be dated, a
+    reader has to take a delivery in one batch; with ``strict`` that is an error.
+    """
+    draft = f"_draft-{uuid.uuid4().hex}"
+    rows.repartitionByRange(order).write.parquet(f"{folder.path}/{draft}")
+    files = folder.glob(f"{draft}/part-*")
+    first = time.time_ns() // 1_000_000
+    dated = [folder.set_time(file, millis) for millis, file in enumerate(files, first)]
+    if strict and not all(dated):
+        raise OSError(f"files in {folder.path} cannot be dated, so run without a batch size")
+    # The next delivery has to be dated later than all of this one.
+    time.sleep(max(0, (first + len(files)) / 1000 - time.time()))
+    folder.rename(draft, name)

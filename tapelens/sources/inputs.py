@@ -1,6 +1,7 @@
 """Read the input tables, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapelens.sources.files import Folder
 from tapelens.sources.schemas import INPUT_TABLES
@@ -16,14 +17,14 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files as a stream, from the oldest file on."""
+    """The Parquet files in and below a folder as a stream, from the oldest file on."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

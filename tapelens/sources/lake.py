@@ -1,13 +1,15 @@
 """The tables that the jobs keep, and how each is laid out."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tapelens.functions import exprs
 from tapelens.functions.clock import utc_date, utc_hour
 from tapelens.session import new_workspace
 from tapelens.sources import schemas
-from tapelens.sources.table import Table
+from tapelens.sources.table import Partition, Table
 
 GOLD_TABLES = (
     "gold_bars",
@@ -22,9 +24,11 @@ TABLE_NAMES = (
     *GOLD_TABLES,
     "bronze",
     "quarantine",
-    "bar_parts",
     "silver",
+    "bar_revisions",
     "unstorable_bars",
+    "batch_log",
+    "daily_moments",
     "refresh_runs",
     "anomaly_history",
     "volume_moments",
@@ -34,7 +38,15 @@ TABLE_NAMES = (
     "lost_tasks",
     "reports",
     "refused_reports",
+    "report_tasks",
+    "peer_sets",
+    "cycle_picks",
     "traces",
+    "closed_bars",
+    "late_quotes",
+    "stragglers",
+    "quote_sessions",
+    "volume_alerts",
     "unique_quotes",
     "latest_quotes",
     "recent_closes",
@@ -45,9 +57,10 @@ TABLE_NAMES = (
     "task_outcomes",
 )
 
-# Each date of the Silver table has one slot for the bars it started with, which is never
-# rewritten, and one per hour for bars built from quotes, which late quotes may revise.
+# Each date of the Silver table has one slot for the bars that were loaded, which never
+# change, and one per hour for bars built from quotes, which late quotes may revise.
 LOADED_SLOT = "loaded"
+SILVER_KEY = ("symbol", "bar_time")
 
 _BY_TRADE_DATE = {"trade_date": utc_date("bar_time")}
 _HOUR_SLOT = f"CAST({utc_hour('bar_time')} AS STRING)"
@@ -58,7 +71,8 @@ _BY_QUOTE_HOUR = {
 _BY_REPORT_DATE = {"report_date": utc_date("investigated_at")}
 _BY_DISPATCH_DATE = {"dispatch_date": utc_date("dispatched_at")}
 _BY_WINDOW_DATE = {"window_date": utc_date("window_start")}
-_BAR_ORDER = ("symbol", "bar_time")
+_BY_RECEIVED_DATE = {"received_date": utc_date("received_at")}
+_BY_BAR_HOUR = {**_BY_TRADE_DATE, "slot": _HOUR_SLOT}
 
 
 @dataclass(frozen=True)
@@ -83,11 +97,15 @@ class Lake:
         """The table with one of the ``TABLE_NAMES``."""
         return self.gold(name) if name in GOLD_TABLES else getattr(self, name)()
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the table with one of the ``TABLE_NAMES``."""
+        return self.silver_bars() if name == "silver" else self.named(name).read()
+
     def create_views(self) -> None:
         """Make every table that has been written a temporary view, for ``spark.sql``."""
         for name in TABLE_NAMES:
-            if (table := self.named(name)).exists:
-                table.read().createOrReplaceTempView(name)
+            if self.named(name).exists:
+                self.read(name).createOrReplaceTempView(name)
 
     def bronze(self, symbol_folders: bool = False) -> Table:
         """Every valid quote as it arrived, by hour and sorted by symbol.
@@ -105,25 +123,48 @@ class Lake:
 
     def quarantine(self) -> Table:
         """Messages that are not quotes, with their payload and the reason."""
-        by_date = {"received_date": utc_date("received_at")}
-        return self._table("bronze/quarantine", by_date, schema=schemas.QUARANTINE)
-
-    def bar_parts(self) -> Table:
-        """The bars that each micro-batch built; a minute that spans batches has several."""
-        return self._table("silver/bar_parts", {**_BY_TRADE_DATE, "slot": _HOUR_SLOT})
+        return self._table("bronze/quarantine", _BY_RECEIVED_DATE, schema=schemas.QUARANTINE)
 
     def silver(self) -> Table:
-        """One bar per symbol and minute."""
+        """One bar per symbol and minute. ``silver_bars`` reads it with its pending revisions."""
         return self._table(
             "silver/bars",
             {**_BY_TRADE_DATE, "slot": f"IF(is_new, {_HOUR_SLOT}, '{LOADED_SLOT}')"},
-            sort_by=_BAR_ORDER,
+            sort_by=SILVER_KEY,
             schema=f"{schemas.SILVER_BARS}, is_new BOOLEAN",
         )
 
+    def bar_revisions(self) -> Table:
+        """Newer versions of Silver bars, not yet folded in. One without a close withdraws it."""
+        schema = f"{schemas.SILVER_BARS}, is_new BOOLEAN, revision BIGINT"
+        return self._table("silver/bar_revisions", _BY_BAR_HOUR, schema=schema)
+
+    def silver_bars(
+        self, slots: Collection[Partition] | None = None, withdrawn: bool = False
+    ) -> DataFrame:
+        """The newest version of every Silver bar; ``is_new`` marks those built from quotes."""
+        revisions, silver = self.bar_revisions(), self.silver()
+        slots = silver.partitions | revisions.partitions if slots is None else set(slots)
+        revised = revisions.partitions & slots
+        bars = silver.read(slots - revised)
+        if revised:
+            versions = revisions.read(revised)
+            newest = versions.groupBy(*SILVER_KEY).agg(
+                *exprs(f"max_by(struct({', '.join(bars.columns)}), revision) AS bar")
+            )
+            standing = newest if withdrawn else newest.where("bar.close_price IS NOT NULL")
+            unchanged = silver.read(revised).join(versions, [*SILVER_KEY], "left_anti")
+            bars = bars.unionByName(unchanged).unionByName(standing.select("bar.*"))
+        return bars.drop(*silver.partition_by)
+
     def unstorable_bars(self) -> Table:
         """Built bars that do not fit the Silver table, with the reason."""
-        return self._table("silver/unstorable_bars", {**_BY_TRADE_DATE, "slot": _HOUR_SLOT})
+        return self._table("silver/unstorable_bars", _BY_BAR_HOUR, schema=schemas.UNSTORABLE_BARS)
+
+    def batch_log(self) -> Table:
+        """The size, effect and duration of each of the consumer's batches."""
+        by_date = {"batch_date": utc_date("batch_at")}
+        return self._table("silver/batch_log", by_date, schema=schemas.BATCH_LOG)
 
     def gold(self, name: str) -> Table:
         """One of ``GOLD_TABLES``. Only the bars reach back far enough to be stored by date."""
@@ -135,6 +176,10 @@ class Lake:
         """The current anomalies."""
         return self.gold("anomaly_feed")
 
+    def daily_moments(self) -> Table:
+        """The volume totals of each date of the Gold bars, from which the baseline is summed."""
+        return self._table("gold/daily_moments", {"trade_date": "trade_date"})
+
     def refresh_runs(self) -> Table:
         """The outcome and duration of every Gold refresh."""
         return self._table("gold/refresh_runs")
@@ -179,11 +224,45 @@ class Lake:
         """Reports that broke the rules of the report table, with the reason."""
         return self._table("reports/refused", _BY_REPORT_DATE)
 
+    def report_tasks(self) -> Table:
+        """The task that each saved report came from."""
+        return self._table("reports/tasks", _BY_REPORT_DATE, schema=schemas.REPORT_TASKS)
+
+    def peer_sets(self) -> Table:
+        """Each set of a sector's anomalous symbols that the reports of a date refer to."""
+        return self._table("reports/peer_sets", _BY_REPORT_DATE, schema=schemas.PEER_SETS)
+
+    def cycle_picks(self) -> Table:
+        """The anomalies that each cycle of the monitor took on, and how it rated them."""
+        by_date = {"cycle_date": utc_date("cycle_at")}
+        return self._table("tasks/cycle_picks", by_date, schema=schemas.CYCLE_PICKS)
+
     def traces(self) -> Table:
         """Every call to the language model."""
         by_date = {"call_date": utc_date("called_at")}
         return self._table("reports/traces", by_date, schema=schemas.MODEL_CALLS)
 
+    def closed_bars(self) -> Table:
+        """The bars of the live stream, each as it was when it closed."""
+        return self._table("live/closed_bars", _BY_TRADE_DATE, schema=schemas.CLOSED_BARS)
+
+    def late_quotes(self) -> Table:
+        """The quotes that arrived after their bar had closed."""
+        return self._table("live/late_quotes", _BY_RECEIVED_DATE, schema=schemas.LATE_QUOTES)
+
+    def stragglers(self) -> Table:
+        """Quotes that were in time by their own account, but that a job saw only too late."""
+        return self._table("live/stragglers", _BY_RECEIVED_DATE, schema=schemas.STRAGGLERS)
+
+    def quote_sessions(self) -> Table:
+        """Each symbol's ended spells of quotes."""
+        by_date = {"received_date": utc_date("first_received_at")}
+        return self._table("live/quote_sessions", by_date, schema=schemas.QUOTE_SESSIONS)
+
+    def volume_alerts(self) -> Table:
+        """Volume spikes found on the live stream."""
+        return self._table("live/volume_alerts", _BY_TRADE_DATE, schema=schemas.VOLUME_ALERTS)
+
     def unique_quotes(self) -> Table:
         """The first quote of each poll."""
         return self._table("live/unique_quotes", _BY_QUOTE_HOUR, schema=schemas.UNIQUE_QUOTES)

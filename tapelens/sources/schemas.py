@@ -92,3 +92,38 @@ DISPATCH_RATES = """
 TASK_OUTCOMES = """
     task_id BIGINT, anomaly_id STRING, dispatched_at TIMESTAMP, answered BOOLEAN, save_id BIGINT,
     severity STRING, answer_seconds DOUBLE"""
+
+_BAR_FIGURES = """open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE,
+    volume BIGINT, tick_count INT"""
+
+UNSTORABLE_BARS = f"symbol STRING, sector STRING, bar_time TIMESTAMP, {_BAR_FIGURES}, reason STRING"
+
+CLOSED_BARS = f"symbol STRING, bar_time TIMESTAMP, sector STRING, {_BAR_FIGURES}"
+
+BATCH_LOG = """
+    batch_at TIMESTAMP, message_count BIGINT, bars_added BIGINT, bars_changed BIGINT,
+    silver_rows BIGINT, duration_seconds DOUBLE, first_message_id BIGINT"""
+
+LATE_QUOTES = """
+    message_id BIGINT, received_at TIMESTAMP, symbol STRING, sector STRING, bar_time TIMESTAMP,
+    fetched_at TIMESTAMP, close_price DOUBLE, volume BIGINT, delay_seconds DOUBLE"""
+
+STRAGGLERS = """
+    job STRING, message_id BIGINT, received_at TIMESTAMP, symbol STRING, fetched_at TIMESTAMP"""
+
+QUOTE_SESSIONS = """
+    symbol STRING, first_received_at TIMESTAMP, last_received_at TIMESTAMP, quote_count BIGINT,
+    max_delay_seconds DOUBLE"""
+
+VOLUME_ALERTS = """
+    symbol STRING, bar_time TIMESTAMP, volume BIGINT, avg_volume_20d DOUBLE, volume_zscore DOUBLE,
+    volume_ratio DOUBLE, anomaly_severity STRING"""
+
+PEER_SETS = "sector STRING, peer_set STRING, symbol STRING, investigated_at TIMESTAMP"
+
+REPORT_TASKS = "anomaly_id STRING, investigated_at TIMESTAMP, task_id BIGINT"
+
+CYCLE_PICKS = """
+    cycle_at TIMESTAMP, dispatch_rank INT, anomaly_id STRING, symbol STRING, anomaly_type STRING,
+    anomaly_score DOUBLE, severity_score INT, queue_name STRING, pending_count BIGINT,
+    severity STRING, anomalous_peers_count BIGINT"""

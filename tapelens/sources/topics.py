@@ -4,52 +4,49 @@ Either way a message has a ``message_id`` that rises in order of arrival, a ``re
 ``message_key`` and a JSON ``payload``.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapelens.session import cached
+from tapelens.sources.deliveries import deliver
 from tapelens.sources.files import Folder
-from tapelens.sources.inputs import input_path, read_parquet, stream_parquet
+from tapelens.sources.inputs import input_path, stream_parquet
 from tapelens.sources.schemas import QUOTE_MESSAGES
 
-# Spark does not cut files into pieces smaller than about this.
-SMALLEST_SPLIT_BYTES = 4 << 20
-
 # Room for the partition number in the id of a Kafka message.
 KAFKA_PARTITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, which are consumed in the order they were written."""
+    """A topic kept as Parquet files, which are consumed in the order they were written.
+
+    Decoding is most of the work of any job on it. ``spark.sql.files.maxPartitionBytes`` sets how
+    much of that falls to one task.
+    """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(read_parquet(spark, self.path, QUOTE_MESSAGES))
+        return spark.read.schema(QUOTE_MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The messages from the earliest on, at most ``batch_size`` files at a time."""
-        return self._spread(stream_parquet(spark, self.path, QUOTE_MESSAGES, batch_size))
+        return stream_parquet(spark, self.path, QUOTE_MESSAGES, batch_size)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages whose ids the topic lacks, so that a repeated run adds nothing."""
-        spark = messages.sparkSession
-        if Folder(spark, self.path).exists():
-            first_id = messages.agg(F.min("message_id")).first()[0]
-            sent = read_parquet(spark, self.path, QUOTE_MESSAGES)
-            recent = sent.where(F.col("message_id") >= F.lit(first_id))
-            messages = messages.join(recent, "message_id", "left_anti")
-        messages.write.mode("append").parquet(self.path)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a topic that is too small to be split, since decoding it is what takes time."""
-        spark = messages.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, self.path).size() >= cores * SMALLEST_SPLIT_BYTES:
-            return messages
-        return messages.repartition(cores, "message_id")
+        """Add the messages whose ids the topic lacks, all at once and in order of arrival."""
+        folder = Folder(messages.sparkSession, self.path)
+        with cached(messages):
+            unsent = messages
+            if folder.exists():
+                first_id = messages.agg(F.min("message_id")).first()[0]
+                recent = self.read(messages.sparkSession).where(F.col("message_id") >= first_id)
+                unsent = messages.join(recent, "message_id", "left_anti")
+            deliver(unsent, folder, f"publish={uuid.uuid4()}", "received_at")
 
 
 @dataclass(frozen=True)

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapelens.config import Detection
 from tapelens.detection.price import MOVE_BARS, MOVE_DIRECTION, MOVE_SEVERITY, is_move, move_pct
 from tapelens.detection.volume import score_volume
-from tapelens.functions.clock import utc_date, utc_hour
+from tapelens.functions.clock import utc_hour
+from tapelens.ingest.compaction import compact_appended
 from tapelens.operators.ranking import top_per_group
 from tapelens.operators.sequences import with_lags
 from tapelens.session import cached
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
-from tapelens.streaming.bars import closed_bars
-from tapelens.streaming.runner import FileSink, StreamRun, each_batch, run_streams
+from tapelens.streaming.bars import CLOSING_TIME, closed_bars, live_ticks
+from tapelens.streaming.runner import StreamRun, appending, each_batch
+from tapelens.streaming.windows import WindowJob, run_windows
 
 
 def price_alerts(closes: DataFrame, threshold: float) -> DataFrame:
@@ -48,6 +51,8 @@ def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detectio
     """
 
     def store(closed: DataFrame, batch: Batch) -> None:
+        if run.upkeep_after(batch.number):
+            compact_appended(lake.price_alerts())
         recent = lake.recent_closes()
         with cached(closed):
             if closed.count() == 0:
@@ -57,9 +62,11 @@ def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detectio
             last = top_per_group(closes, ["symbol"], [F.desc("bar_time")], MOVE_BARS)
             recent.replace(last.drop("list_rank"), batch=batch)
 
-    bars = closed_bars(topic.stream(lake.spark, run.batch_size), run)
-    traded = bars.where("volume > 0").select("symbol", "bar_time", "close_price")
-    run_streams(lake.spark, run, price_alerts=each_batch(traded, store))
+    def writer(quotes: DataFrame) -> DataStreamWriter:
+        traded = closed_bars(quotes).where("volume > 0")
+        return each_batch(traded.select("symbol", "bar_time", "close_price"), store)
+
+    run_windows(WindowJob("price_alerts", CLOSING_TIME, writer), live_ticks(topic, lake), lake, run)
     return lake.price_alerts().read().drop("trade_date")
 
 
@@ -75,12 +82,17 @@ def raise_volume_alerts(
 ) -> DataFrame:
     """Append volume alerts to the lake, and return those stored so far.
 
-    The baseline is computed and stored once when the job starts, not for every micro-batch.
+    The baseline is stored with the checkpoint when the job first starts. A restart goes on with
+    that copy, whatever baseline it is given; a new baseline needs a new checkpoint.
     """
     frozen = Table(lake.spark, f"{run.checkpoint}/baseline")
-    frozen.replace(baseline)
-    bars = closed_bars(topic.stream(lake.spark, run.batch_size), run)
-    alerts = volume_alerts(bars, frozen.read(), rules.volume_threshold)
-    sink = FileSink(alerts, lake.path("live/volume_alerts"), utc_date("bar_time"))
-    run_streams(lake.spark, run, volume_alerts=sink.writer())
-    return sink.stored()
+    if not frozen.exists:
+        frozen.replace(baseline)
+
+    def writer(quotes: DataFrame) -> DataStreamWriter:
+        alerts = volume_alerts(closed_bars(quotes), frozen.read(), rules.volume_threshold)
+        return appending(alerts, lake.volume_alerts, run)
+
+    job = WindowJob("volume_alerts", CLOSING_TIME, writer)
+    run_windows(job, live_ticks(topic, lake), lake, run)
+    return lake.volume_alerts().read().drop("trade_date")

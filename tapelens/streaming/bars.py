@@ -9,41 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import MINUTE, plus_seconds, utc_date
+from tapelens.functions.clock import MINUTE, plus_seconds, seconds_between
 from tapelens.ingest.bars import BAR_TIME, ROUNDED_PRICES, bar_figures
+from tapelens.ingest.compaction import compact_appended
 from tapelens.ingest.quotes import TICK, quotes_in
 from tapelens.sources.lake import Lake
+from tapelens.sources.table import Batch
 from tapelens.sources.topics import Topic
-from tapelens.streaming.runner import FileSink, StreamRun, run_streams, watermarked
+from tapelens.streaming.runner import StreamRun, appending
+from tapelens.streaming.windows import WindowJob, run_windows
 
 GRACE_SECONDS = MINUTE
 
 CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
 
 
-def _ticks(messages: DataFrame) -> DataFrame:
-    return quotes_in(messages, TICK).where("sector IS NOT NULL")
+def live_ticks(topic: Topic, lake: Lake) -> DataFrame:
+    """The stream of the quotes that bars are made of."""
+    return quotes_in(topic.stream(lake.spark), TICK).where("sector IS NOT NULL")
 
 
-def late_quotes(messages: DataFrame) -> DataFrame:
-    """The quotes that came after their bar had closed."""
-    return _ticks(messages).where(f"received_at >= {CLOSING_TIME}")
-
-
-def closed_bars(messages: DataFrame, run: StreamRun) -> DataFrame:
+def closed_bars(quotes: DataFrame) -> DataFrame:
     """A stream of each symbol's bars, in order of time, with resent quotes counted once.
 
     Bars close by the time of arrivals, not by the quotes' own times, so a sender with a wrong
     clock cannot close everyone's bars early. Each poll therefore waits in a window that runs from
     its arrival to its bar's closing time. State is held for open bars only.
     """
-    quotes = watermarked(_ticks(messages), "received_at", run)
     seconds_left = f"(unix_micros({CLOSING_TIME}) - unix_micros(received_at)) * 0.000001"
     waiting = F.session_window("received_at", F.make_interval(secs=F.expr(seconds_left)))
     first_copy = "min_by(struct(message_id, sector, close_price, volume), message_id)"
     polls = (
-        quotes.where(f"received_at < {CLOSING_TIME}")
-        .groupBy("symbol", "fetched_at", waiting)
+        quotes.groupBy("symbol", "fetched_at", waiting)
         .agg(*exprs(f"{first_copy} AS quote"))
         .selectExpr("session_window", "symbol", f"{BAR_TIME} AS bar_time", "quote.*")
     )
@@ -64,8 +61,19 @@ def closed_bars(messages: DataFrame, run: StreamRun) -> DataFrame:
 
 def keep_closed_bars(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     """Append closed bars and late quotes to the lake, and return the bars stored so far."""
-    messages = topic.stream(lake.spark, run.batch_size)
-    bars = FileSink(closed_bars(messages, run), lake.path("live/closed_bars"), utc_date("bar_time"))
-    late = FileSink(late_quotes(messages), lake.path("live/late_quotes"), utc_date("received_at"))
-    run_streams(lake.spark, run, bars=bars.writer(), late=late.writer())
-    return bars.stored()
+
+    def keep_late(late: DataFrame, batch: Batch) -> None:
+        delay = seconds_between("fetched_at", "received_at")
+        described = late.selectExpr("*", f"{BAR_TIME} AS bar_time", f"{delay} AS delay_seconds")
+        lake.late_quotes().append(described, batch)
+        if run.upkeep_after(batch.number):
+            compact_appended(lake.late_quotes())
+
+    job = WindowJob(
+        "closed_bars",
+        CLOSING_TIME,
+        lambda quotes: appending(closed_bars(quotes), lake.closed_bars, run),
+        keep_late,
+    )
+    run_windows(job, live_ticks(topic, lake), lake, run)
+    return lake.closed_bars().read().drop("trade_date")

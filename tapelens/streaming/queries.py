@@ -13,6 +13,7 @@ from tapelens.streaming.runner import StreamRun
 __all__ = [
     "stream_closed_bars",
     "stream_dispatch_rate",
+    "stream_late_quotes",
     "stream_latest_quote",
     "stream_price_moves",
     "stream_publish_rate",
@@ -52,6 +53,13 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.keep_closed_bars(input_topic(data_dir), lake, run)
 
 
+def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that ``stream_closed_bars`` sets aside, with how long each was under way."""
+    lake, run = _whole_run(spark, "stream_late_quotes")
+    bars.keep_closed_bars(input_topic(data_dir), lake, run)
+    return lake.late_quotes().read().drop("received_date")
+
+
 def stream_price_moves(
     spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import MINUTE, seconds_between, utc_date
+from tapelens.functions.clock import MINUTE, plus_seconds, seconds_between
+from tapelens.ingest.compaction import compact_appended
 from tapelens.ingest.quotes import TICK, quotes_in
 from tapelens.operators.merge import insert_absent, upsert
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
 from tapelens.sources.topics import Topic
-from tapelens.streaming.runner import FileSink, StreamRun, each_batch, run_streams, watermarked
+from tapelens.streaming.runner import StreamRun, appending, each_batch, run_streams
+from tapelens.streaming.windows import WindowJob, run_windows
 
 STALE_AFTER_SECONDS = 5 * MINUTE
 SESSION_GAP_SECONDS = 5 * MINUTE
@@ -32,8 +34,10 @@ def keep_unique_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     would grow for ever, so each batch is checked against the stored hours that it touches.
     """
 
-    def store(quotes: DataFrame, _: Batch) -> None:
+    def store(quotes: DataFrame, batch: Batch) -> None:
         insert_absent(lake.unique_quotes(), first_copies(quotes), POLL_KEY)
+        if run.upkeep_after(batch.number):
+            compact_appended(lake.unique_quotes())
 
     quotes = quotes_in(topic.stream(lake.spark, run.batch_size), TICK)
     run_streams(lake.spark, run, unique_quotes=each_batch(quotes, store))
@@ -63,9 +67,8 @@ def with_staleness(latest: DataFrame, seconds: int = STALE_AFTER_SECONDS) -> Dat
     return compared.selectExpr("* EXCEPT (newest)", f"{behind} >= {seconds} AS is_stale")
 
 
-def quote_sessions(messages: DataFrame, run: StreamRun) -> DataFrame:
+def quote_sessions(quotes: DataFrame) -> DataFrame:
     """A stream of each symbol's unbroken spells of quotes, each emitted when it has ended."""
-    quotes = watermarked(quotes_in(messages, wanted=()), "received_at", run)
     sessions = quotes.groupBy(
         "symbol", F.session_window("received_at", f"{SESSION_GAP_SECONDS} seconds")
     )
@@ -80,7 +83,10 @@ def quote_sessions(messages: DataFrame, run: StreamRun) -> DataFrame:
 
 def keep_quote_sessions(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     """Append ended sessions to the lake, and return those stored so far."""
-    sessions = quote_sessions(topic.stream(lake.spark, run.batch_size), run)
-    sink = FileSink(sessions, lake.path("live/quote_sessions"), utc_date("first_received_at"))
-    run_streams(lake.spark, run, quote_sessions=sink.writer())
-    return sink.stored()
+    job = WindowJob(
+        "quote_sessions",
+        plus_seconds("received_at", SESSION_GAP_SECONDS),
+        lambda quotes: appending(quote_sessions(quotes), lake.quote_sessions, run),
+    )
+    run_windows(job, quotes_in(topic.stream(lake.spark), wanted=()), lake, run)
+    return lake.quote_sessions().read().drop("received_date")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapelens.detection.feed import SEVERITY_LABEL
 from tapelens.functions import exprs
+from tapelens.ingest.compaction import compact_appended
 from tapelens.operators.merge import upsert
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
@@ -26,6 +27,8 @@ def count_messages(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
         counts = messages.groupBy(F.window("received_at", "1 minute"), "message_key").count()
         named = counts.selectExpr(*_WINDOW, "message_key", "count AS messages")
         lake.message_counts().append(named, batch)
+        if run.upkeep_after(batch.number):
+            compact_appended(lake.message_counts())
 
     arrivals = topic.stream(lake.spark, run.batch_size).select("received_at", "message_key")
     run_streams(lake.spark, run, message_counts=each_batch(arrivals, store))

@@ -1,23 +1,21 @@
-"""Start streaming queries, wait for them, and bring a finite stream to its end."""
+"""Start streaming queries and wait for them."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapelens.ingest.compaction import compact_appended
 from tapelens.session import default_settings
-from tapelens.sources.files import Folder
-from tapelens.sources.table import Batch
-
-log = logging.getLogger(__name__)
+from tapelens.sources.table import Batch, Table
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
+PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Later than any time with a four-digit year.
-END_OF_TIME = "timestamp_seconds(1000000000000)"
+STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -29,9 +27,15 @@ class StreamRun:
         every: A trigger interval such as ``"60 seconds"``. Without one, the job works through
             what has arrived and stops.
         batch_size: The most files, or Kafka messages, in one micro-batch.
-        disorder_seconds: How far arrival times may run backwards between topic partitions.
+        disorder_seconds: How long windows stay open beyond the newest arrival, for producers
+            whose messages reach the topic later than others'.
         drain: The input is complete, so close every window that is still open. A drained
             checkpoint takes no further input.
+        state_partitions: Into how many parts the state and the shuffles are split. A checkpoint
+            keeps the number that it began with, so choose it for the busiest day to come: about
+            one for each million open windows. By default it is the session's
+            ``spark.sql.shuffle.partitions`` if that is set, and else ``STATE_PARTITIONS``.
+        upkeep_every: After so many batches, a job merges the small files that it has appended.
     """
 
     checkpoint: str
@@ -39,49 +43,17 @@ class StreamRun:
     batch_size: int | None = None
     disorder_seconds: int = 1
     drain: bool = False
+    state_partitions: int | None = None
+    upkeep_every: int = 60
 
     def __post_init__(self) -> None:
         if self.drain and self.every:
             raise ValueError("a job that runs for ever cannot be drained")
+        if self.upkeep_every < 1:
+            raise ValueError("upkeep_every must be at least 1")
 
-    def end_marker(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{self.checkpoint}/end_of_input")
-
-
-def watermarked(rows: DataFrame, arrival_time: str, run: StreamRun) -> DataFrame:
-    """Set a watermark that follows arrivals, and jumps to the end of time if the run is drained.
-
-    Spark moves a watermark only with a row, so the end of the input is signalled by one. It lies
-    in a window that never closes and thus never shows in a result. None of its columns is null,
-    or a null check that Spark pushes down would remove it before it reached the watermark.
-    """
-    marker = run.end_marker(rows.sparkSession)
-    marker.create()
-    kinds = (kind for _, kind in rows.dtypes)
-    values = (END_OF_TIME if kind == "timestamp" else f"CAST(0 AS {kind})" for kind in kinds)
-    end = rows.sparkSession.readStream.text(marker.path).selectExpr(*values)
-    return rows.union(end).withWatermark(arrival_time, f"{run.disorder_seconds} seconds")
-
-
-@dataclass(frozen=True)
-class FileSink:
-    """Append a stream to Parquet folders by date; Spark's log of the files makes it exactly once.
-
-    Attributes:
-        day: An expression for the date under which a row is stored.
-    """
-
-    rows: DataFrame
-    path: str
-    day: str
-
-    def writer(self) -> DataStreamWriter:
-        dated = self.rows.selectExpr("*", f"{self.day} AS day")
-        return dated.writeStream.format("parquet").option("path", self.path).partitionBy("day")
-
-    def stored(self) -> DataFrame:
-        files = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.path)
-        return files.selectExpr(*self.rows.columns)
+    def upkeep_after(self, batch_number: int) -> bool:
+        return (batch_number + 1) % self.upkeep_every == 0
 
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
@@ -105,26 +77,29 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> D
     return rows.writeStream.foreachBatch(on_batch)
 
 
+def appending(rows: DataFrame, open_table: Callable[[], Table], run: StreamRun) -> DataStreamWriter:
+    """Append every micro-batch to a table, exactly once."""
+
+    def store(batch_rows: DataFrame, batch: Batch) -> None:
+        table = open_table()
+        if table.has_batch(batch):
+            # The state moves on only if the batch is computed.
+            batch_rows.write.format("noop").mode("append").save()
+        table.append(batch_rows, batch)
+        if run.upkeep_after(batch.number):
+            compact_appended(table)
+
+    return each_batch(rows, store)
+
+
 def run_streams(spark: SparkSession, run: StreamRun, **writers: DataStreamWriter) -> None:
     """Run the writers side by side, each with a checkpoint folder of its name."""
-    marker = run.end_marker(spark)
-    if not run.drain and marker.glob("*.txt"):
-        raise ValueError(f"the stream at {run.checkpoint} was drained and cannot be resumed")
-    if run.drain:
-        if run.batch_size:
-            # The end must not be announced before the last of several batches.
-            _run_once(spark, run, writers)
-        marker.create_text("end.txt", "end\n")
-    _run_once(spark, run, writers)
-
-
-def _run_once(spark: SparkSession, run: StreamRun, writers: dict[str, DataStreamWriter]) -> None:
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     settings = {
-        # State is kept off the heap, in as many stores as there are cores.
+        # State is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        PARTITIONS: STATE_PARTITIONS,
         # Sessions are merged within each task first, so a busy key is not shuffled row by row.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # A micro-batch has few bytes but may write many files, which should not queue in one task.
@@ -132,25 +107,29 @@ def _run_once(spark: SparkSession, run: StreamRun, writers: dict[str, DataStream
     }
     queries: list[StreamingQuery] = []
     try:
+        # The settings stay while the streams run: stored tables are read in the caller's session.
         with default_settings(spark, settings):
-            for name, writer in writers.items():
-                located = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
-                queries.append(located.trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            with _partitions(spark, run.state_partitions):
+                for name, writer in writers.items():
+                    located = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
+                    queries.append(located.trigger(**trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
-    for name, query in zip(writers, queries, strict=True):
-        _warn_of_dropped_rows(name, query)
-
-
-def _warn_of_dropped_rows(name: str, query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        log.warning("%s: %d rows arrived out of order, after their window closed", name, dropped)
+
+
+@contextmanager
+def _partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Streams that start within the block get ``count`` partitions, if it is given."""
+    if not count:
+        yield
+        return
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS, before)

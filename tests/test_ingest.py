@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from decimal import Decimal
 from itertools import batched
 from pathlib import Path
@@ -12,7 +13,7 @@ from tapelens.ingest.compaction import compact, compact_bronze, folder_sizes
 from tapelens.ingest.consumer import consume, ingest_bronze
 from tapelens.ingest.producer import completed_quotes, publish_polls
 from tapelens.ingest.quotes import quotes_in
-from tapelens.ingest.silver import read_silver, start_silver
+from tapelens.ingest.silver import Minutes, load_bars, settle
 from tapelens.sources.inputs import read_input
 from tapelens.sources.topics import (
     FolderTopic,
@@ -23,8 +24,8 @@ from tapelens.sources.topics import (
 )
 from tapelens.streaming.runner import StreamRun
 from tests import odd_data
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import NOW, at, by_key, column, deliver, frame, minutes, quote
+from tests.compare import assert_matches_sql, assert_same_rows, expected_rows, rows_of
+from tests.rows import NOW, at, by_key, column, deliver, frame, minutes, quote, write_data
 
 
 @pytest.fixture
@@ -102,18 +103,126 @@ def test_bronze_takes_every_message_once_across_a_stop(
     assert len({tuple(pq.read_schema(file).types) for file in files}) == 1
 
 
-@pytest.mark.parametrize("table", ["silver/bar_parts", "bronze/quotes", "silver/bars"])
+@pytest.mark.parametrize(
+    ("table", "checkpoint"),
+    [
+        ("bronze/quotes", "checkpoint"),
+        ("bronze/quotes", "new"),
+        ("silver/bars", "checkpoint"),
+        ("silver/bars", "new"),
+        ("silver/unstorable_bars", "new"),
+    ],
+)
 def test_bars_cover_all_their_quotes_across_batches_and_stops(
-    spark, topic, lake, run, odd_dir, stop_before_commit, table
+    spark, topic, lake, run, odd_dir, tmp_path, stop_before_commit, table, checkpoint
 ):
-    start_silver(lake, read_input(spark, odd_dir, "silver_bars"))
+    load_bars(lake, read_input(spark, odd_dir, "silver_bars"))
     stop_before_commit(table)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         consume(topic, lake, run)
-    consume(topic, lake, run)
-    assert_matches_sql("consume_quotes", read_silver(lake), odd_dir)
-    reasons = column(lake.unstorable_bars().read(), "reason")
-    assert reasons == ["no_close", "other_sector", "other_sector", "price_too_large"]
+    consume(topic, lake, replace(run, checkpoint=str(tmp_path / checkpoint), batch_size=3))
+    assert_matches_sql("consume_quotes", lake.silver_bars(), odd_dir)
+    aside = lake.unstorable_bars().read().drop("trade_date", "slot")
+    assert_matches_sql("unstorable_bars", aside, odd_dir)
+    assert column(aside, "reason") == ["no_close", "price_too_large", *["sector_conflict"] * 2]
+
+
+def test_loading_again_adds_the_absent_bars(spark, odd_dir, lake):
+    bars = read_input(spark, odd_dir, "silver_bars")
+    load_bars(lake, bars.where("bar_minute % 2 = 0"))
+    load_bars(lake, bars)
+    assert_same_rows(rows_of(lake.silver_bars().drop("is_new")), rows_of(bars))
+
+
+def test_late_quotes_rewrite_only_their_own_bars(lake, run, tmp_path, stop_before_commit):
+    messages = [
+        quote(10 * m + s, NOW + minutes(m), symbol=f"S{s}") for m in range(3) for s in range(8)
+    ]
+    for m in (1, 2):
+        messages.append(quote(10 * m + 8, NOW, m, NOW + minutes(m), symbol="S0"))
+    messages.append(quote(29, NOW, 1e9, NOW + minutes(2), symbol="S1"))
+    data = write_data(tmp_path / "data", quote_messages=messages)
+    topic = FolderTopic(str(data / "quote_messages.parquet"))
+    stop_before_commit("silver/bar_revisions")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        consume(topic, lake, run, batch_seconds=60)
+    consume(topic, lake, run, batch_seconds=60)
+
+    assert_matches_sql("consume_quotes", lake.silver_bars(), data)
+    files = Path(lake.path("silver")).glob("bar*/**/*.parquet")
+    # Every bar once, three revisions, and the revision that the stop left unfinished.
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 24 + 3 + 1
+    log = rows_of(lake.batch_log().read().orderBy("batch_at"))
+    assert [tuple(row.values())[1:5] for row in log] == [
+        (8, 8, 0, 8), (9, 8, 1, 16), (10, 8, 1, 23)
+    ]
+
+    stop_before_commit("silver/bar_revisions")
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        settle(lake)
+    assert_matches_sql("consume_quotes", lake.silver_bars(), data)
+    settle(lake)
+    assert not lake.bar_revisions().partitions
+    assert_matches_sql("consume_quotes", lake.silver().read().drop("trade_date", "slot"), data)
+
+
+def test_the_log_shows_what_each_hour_did_to_silver(spark, data_root, lake, run, tmp_path):
+    data_dir = data_root / "sf0.001"
+    stored, messages = (
+        rows_of(read_input(spark, data_dir, n)) for n in ("silver_bars", "quote_messages")
+    )
+    load_bars(lake, read_input(spark, data_dir, "silver_bars"))
+    topic = FolderTopic(str(data_dir / "quote_messages.parquet"))
+    consume(topic, lake, replace(run, upkeep_every=4), batch_seconds=3600)
+    log = by_key(lake.batch_log().read(), "batch_at")
+    assert sum(row["message_count"] for row in log.values()) == len(messages)
+
+    before = {(bar["symbol"], bar["bar_time"]): bar | {"is_new": False} for bar in stored}
+    for hour, row in sorted(log.items()):
+        so_far = [message for message in messages if message["received_at"] < hour + minutes(60)]
+        data = write_data(tmp_path / "so far", silver_bars=stored, quote_messages=so_far)
+        after = {
+            (bar["symbol"], bar["bar_time"]): bar for bar in expected_rows("consume_quotes", data)
+        }
+        changed = sum(after[key] != before[key] for key in after.keys() & before.keys())
+        assert tuple(row.values())[2:5] == (len(after.keys() - before.keys()), changed, len(after))
+        assert row["duration_seconds"] > 0
+        before = after
+
+
+def test_ranges_cover_any_number_of_scattered_minutes(spark):
+    scattered = [n * n for n in range(200)]
+    times = spark.range(40_000).selectExpr("id", "timestamp_seconds(60 * id + 59) AS time")
+    covered = column(times.where(Minutes(scattered).around("time")), "id")
+    assert set(scattered) <= set(covered) and len(covered) < 25_000
+
+
+def test_a_long_ingest_merges_its_own_files(topic, lake, run, odd_dir):
+    batches = len(list(Path(topic.path).glob("*.parquet")))
+    ingest_bronze(topic, lake, replace(run, upkeep_every=batches))
+    assert set(column(folder_sizes(lake.bronze()), "files")) == {1}
+    assert_matches_sql(
+        "bronze_ingest", lake.read("bronze").drop("quote_date", "quote_hour"), odd_dir
+    )
+
+
+def test_compaction_leaves_folders_with_one_file_untouched(spark, lake):
+    def files(symbol: str) -> set[str]:
+        rows = lake.bronze().read().where(f"symbol = '{symbol}'")
+        return set(column(rows.selectExpr("input_file_name() AS file"), "file"))
+
+    appends = [["A", "B", "{C} *%"], ["A", "D"], ["A", "B"]]
+    for number, symbols in enumerate(appends):
+        messages = [quote(10 * number + n, NOW, symbol=symbol) for n, symbol in enumerate(symbols)]
+        lake.bronze(symbol_folders=True).append(quotes_in(frame(spark, "quote_messages", messages)))
+        alone = files("{C} *%") | files("D")
+        compact(lake.bronze())
+        assert files("{C} *%") | files("D") == alone
+        assert len(files("A")) == len(files("B")) == 1
+    assert column(lake.bronze().read(), "message_id") == [0, 1, 2, 10, 11, 20, 21]
+    stale = lake.bronze().stale_paths()
+    on_disk = map(str, Path(lake.bronze().path).rglob("*.parquet"))
+    assert sum(not file.startswith(tuple(stale)) for file in on_disk) == 4
 
 
 def test_consuming_again_changes_nothing_even_without_the_checkpoint(topic, lake, tmp_path):
@@ -135,7 +244,7 @@ def test_a_late_quote_revises_its_bar_and_an_overflow_stops_nothing(lake, run, t
     assert column(lake.unstorable_bars().read(), "reason") == ["no_close"]
     deliver(tmp_path / "late", "quote_messages", [quote(10, NOW, 7, NOW + minutes(600))])
     consume(FolderTopic(str(tmp_path / "late")), lake, run)
-    bars = by_key(read_silver(lake), "symbol")
+    bars = by_key(lake.silver_bars(), "symbol")
     assert (bars["AAA"]["close_price"], bars["AAA"]["volume"]) == (Decimal(7), 20)
     assert bars["BIG"]["volume"] is None
     assert lake.unstorable_bars().read().isEmpty()

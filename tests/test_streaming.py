@@ -2,12 +2,16 @@
 
 from dataclasses import replace
 from itertools import batched
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapelens.config import DEFAULT_RULES
 from tapelens.detection.queries import volume_baseline
+from tapelens.ingest.producer import publish_polls
+from tapelens.session import default_settings
 from tapelens.sources import schemas
 from tapelens.sources.inputs import read_input, stream_parquet
 from tapelens.sources.topics import FolderTopic
@@ -15,7 +19,7 @@ from tapelens.streaming import alerts, bars, outcomes, quotes, rates
 from tapelens.streaming.runner import StreamRun
 from tests import odd_data
 from tests.compare import assert_matches_sql, rows_of
-from tests.rows import at, by_key, column, deliver, quote
+from tests.rows import at, by_key, column, deliver, quote, write_data
 
 TOPIC_JOBS = {
     "stream_quote_dedup": quotes.keep_unique_quotes,
@@ -56,12 +60,13 @@ def test_batch_cuts_and_restarts_do_not_matter(odd_dir, folder, lake, run, name)
     assert_matches_sql(name, result, odd_dir)
 
 
-def test_volume_alerts_are_raised_once_across_a_restart(spark, data_root, folder, lake, run):
+def test_a_restart_keeps_its_baseline_and_repeats_no_alert(spark, data_root, folder, lake, run):
     data_dir = data_root / "sf0.001"
     baseline = volume_baseline(spark, str(data_dir))
+    offered = [baseline, baseline.limit(0)]
 
     def job(topic, *rest):
-        return alerts.raise_volume_alerts(topic, baseline, *rest, DEFAULT_RULES)
+        return alerts.raise_volume_alerts(topic, offered.pop(0), *rest, DEFAULT_RULES)
 
     messages = rows_of(read_input(spark, data_dir, "quote_messages"))
     result = run_in_two_sittings(job, messages, folder, lake, run)
@@ -75,6 +80,7 @@ def test_volume_alerts_are_raised_once_across_a_restart(spark, data_root, folder
         ("stream_price_moves", "price_alerts"),
         ("stream_price_moves", "recent_closes"),
         ("stream_latest_quote", "latest_quotes"),
+        ("stream_closed_bars", "late_quotes"),
     ],
 )
 def test_a_batch_that_failed_half_way_is_replayed_without_doubles(
@@ -88,9 +94,7 @@ def test_a_batch_that_failed_half_way_is_replayed_without_doubles(
     assert_matches_sql(name, result, odd_dir)
 
 
-def test_a_bar_closes_by_the_time_of_arrivals_and_late_quotes_are_set_aside(
-    spark, folder, lake, run
-):
+def test_a_bar_closes_by_the_time_of_arrivals_and_late_quotes_are_set_aside(folder, lake, run):
     def closed_after(*messages: dict) -> dict:
         deliver(folder, "quote_messages", list(messages))
         return by_key(bars.keep_closed_bars(FolderTopic(str(folder)), lake, run), "bar_time")
@@ -102,7 +106,52 @@ def test_a_bar_closes_by_the_time_of_arrivals_and_late_quotes_are_set_aside(
     closed = closed_after(in_time, resent, quote(5, at("17:00:30"), 3, at("17:02:05")))
     assert list(closed) == [at("17:00")]
     assert (closed[at("17:00")]["high_price"], closed[at("17:00")]["tick_count"]) == (2, 2)
-    assert column(spark.read.parquet(lake.path("live/late_quotes")), "message_id") == [5]
+    assert column(lake.read("late_quotes"), "message_id") == [5]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_closed_bars", "stream_price_moves", "stream_quote_sessions"]
+)
+def test_files_that_overlap_in_time_lose_no_quote(odd_dir, folder, lake, run, name):
+    for part in range(3):
+        deliver(folder, "quote_messages", odd_data.quote_messages()[part::3])
+    result = TOPIC_JOBS[name](
+        FolderTopic(str(folder)), lake, replace(run, drain=True, state_partitions=3)
+    )
+    assert_matches_sql(name, result, odd_dir)
+    assert not lake.stragglers().exists
+    assert {path.name for path in Path(run.checkpoint).glob("*/state/0/[0-9]*")} == {"0", "1", "2"}
+
+
+def test_a_publish_from_many_tasks_is_streamed_in_order(
+    spark, data_root, folder, lake, run, tmp_path
+):
+    polls, watchlist = (
+        read_input(spark, data_root / "sf0.01", n) for n in ("quote_polls", "watchlist")
+    )
+    topic = FolderTopic(str(folder))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish_polls(polls.repartition(3), watchlist, topic)
+    files = sorted(folder.glob("*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    times = [
+        time for file in files for time in sorted(pq.read_table(file)["received_at"].to_pylist())
+    ]
+    assert len(files) > 1 and times == sorted(times)
+    data = write_data(tmp_path / "data", quote_messages=rows_of(topic.read(spark)))
+    closed = bars.keep_closed_bars(topic, lake, replace(run, drain=True))
+    assert_matches_sql("stream_closed_bars", closed, data)
+
+
+def test_a_quote_behind_the_watermark_is_kept_among_the_stragglers(folder, lake, run):
+    topic = FolderTopic(str(folder))
+    deliver(folder, "quote_messages", [quote(1, at("16:00")), quote(2, at("17:00"))])
+    quotes.keep_quote_sessions(topic, lake, run)
+    deliver(folder, "quote_messages", [quote(3, at("16:01")), quote(4, at("16:58"))])
+    sessions = quotes.keep_quote_sessions(topic, lake, replace(run, drain=True))
+    assert column(sessions, "quote_count", "first_received_at") == [1, 2]
+    deliver(folder, "quote_messages", [quote(5, at("18:00"))])
+    quotes.keep_quote_sessions(topic, lake, replace(run, drain=True))
+    assert column(lake.read("stragglers"), "message_id") == [3, 5]
 
 
 def test_a_drained_stream_cannot_be_resumed(folder, lake, run):
