@@ -6,7 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,11 @@ from tapelens.history.backfill import backfill
 from tapelens.history.incremental import apply_loads
 from tapelens.ingest import consumer, producer, silver
 from tapelens.ingest.compaction import compact
-from tapelens.investigation import dispatch, reports, traces, worker
-from tapelens.investigation.inference import Inference
+from tapelens.investigation import dispatch, grounds, reports, traces, worker
+from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference
 from tapelens.investigation.models import ChatEndpoint, RuleModel
 from tapelens.learning import severity
-from tapelens.plans import chains, refresh
+from tapelens.plans import chains, monitor, refresh
 from tapelens.serving import ask, listings, tiles
 from tapelens.session import get_session
 from tapelens.sources import schemas
@@ -79,10 +79,17 @@ OPTIONS = {
     "max-steps": _optional("tools to use at most", int, DEFAULT_LIMITS.max_steps),
     "model-url": _optional("chat URL of a language model, instead of the offline rules"),
     "model-name": _optional("the model to ask for at that URL"),
-    "model-tasks": _optional("tasks that call the model, instead of one per core", int),
+    "calls-per-task": _optional("model calls in one task", int, DEFAULT_INFERENCE.calls_per_task),
+    "replay": {"action": "store_true", "help": "see only the bars and reports from before --now"},
+    "first-cycle": _needed("ISO time of the first cycle", type=datetime.fromisoformat),
+    "last-cycle": _needed("ISO time after which no cycle runs", type=datetime.fromisoformat),
+    "cycle-seconds": _optional("time between two cycles", int, 300),
+    "batch-seconds": _optional("cut batches by this span of arrival times", int),
+    "state-partitions": _optional("parts of the state, fixed by a checkpoint's first run", int),
+    "upkeep-every": _optional("batches after which small files are merged", int, 60),
     "every": _optional("keep running, with a batch per interval such as '60 seconds'"),
     "batch-size": _optional("most files or Kafka messages per batch", int),
-    "disorder-seconds": _optional("how far arrival times may run backwards", int, 1),
+    "disorder-seconds": _optional("how long windows wait for slower producers", int, 1),
     "drain": {"action": "store_true", "help": "the input is complete: close all open windows"},
     "first": _optional("first date", date.fromisoformat),
     "last": _optional("last date", date.fromisoformat),
@@ -96,9 +103,10 @@ OPTIONS = {
 
 RULES = ("now", "volume-threshold", "price-threshold")
 STEPS = ("min-steps", "max-steps")
-MODEL = ("model-url", "model-name", "model-tasks")
-STREAM = ("lake", "checkpoint", "every", "batch-size")
+MODEL = ("model-url", "model-name", "calls-per-task")
+STREAM = ("lake", "checkpoint", "every", "batch-size", "state-partitions", "upkeep-every")
 WINDOWS = ("disorder-seconds", "drain")
+CYCLES = ("first-cycle", "last-cycle", "cycle-seconds", "limit")
 RESULT = ("out", "rows")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -129,7 +137,7 @@ def _inference(args: Namespace) -> Inference:
     if bool(args.model_url) != bool(args.model_name):
         raise SystemExit("--model-url and --model-name go together")
     model = ChatEndpoint(args.model_url, args.model_name) if args.model_url else RuleModel()
-    return Inference(model, args.model_tasks)
+    return Inference(model, args.calls_per_task)
 
 
 @command("query", "name", "data", *RESULT)
@@ -140,15 +148,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("load-bars", "lake", "bars")
 def _load_bars(spark: SparkSession, args: Namespace) -> None:
-    """Begin a lake's Silver table with existing bars."""
-    silver.start_silver(Lake(spark, args.lake), read_parquet(spark, args.bars, schemas.SILVER_BARS))
+    """Add existing bars to the Silver table, unless it has their minutes."""
+    silver.load_bars(Lake(spark, args.lake), read_parquet(spark, args.bars, schemas.SILVER_BARS))
 
 
 @command("load-reports", "lake", "reports")
 def _load_reports(spark: SparkSession, args: Namespace) -> None:
-    """Begin a lake's report table with existing reports."""
+    """Add existing reports to the report table, unless it has their anomalies."""
     stored = read_parquet(spark, args.reports, schemas.INVESTIGATION_REPORTS)
-    reports.start_reports(Lake(spark, args.lake), stored)
+    reports.load_reports(Lake(spark, args.lake), stored)
 
 
 @command("publish", "polls", "watchlist", "topic")
@@ -167,17 +175,18 @@ def _bronze(spark: SparkSession, args: Namespace) -> None:
     consumer.ingest_bronze(open_topic(args.topic), Lake(spark, args.lake), _run(args))
 
 
-@command("consume", "topic", *STREAM)
+@command("consume", "topic", *STREAM, "batch-seconds")
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topic into Bronze quotes and Silver bars."""
-    consumer.consume(open_topic(args.topic), Lake(spark, args.lake), _run(args))
+    topic, lake = open_topic(args.topic), Lake(spark, args.lake)
+    consumer.consume(topic, lake, _run(args), batch_seconds=args.batch_seconds)
 
 
-@command("refresh", "lake", *RULES, *RESULT)
+@command("refresh", "lake", *RULES, "replay", *RESULT)
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the six Gold tables from the lake's Silver bars and reports."""
     lake = Lake(spark, args.lake)
-    refresh.refresh_gold(lake, silver.read_silver(lake), lake.reports().read(), _rules(args))
+    refresh.refresh_lake(lake, _rules(args), args.replay)
     return refresh.describe_gold(lake)
 
 
@@ -189,6 +198,14 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.describe_gold(lake)
 
 
+@command("monitor", "lake", "data", *CYCLES, "volume-threshold", "price-threshold", *RESULT)
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh, dispatch and report by rule, cycle after cycle."""
+    interval = timedelta(seconds=args.cycle_seconds)
+    cycles = monitor.Cycles(args.first_cycle, args.last_cycle, interval, args.limit)
+    return monitor.run_cycles(Lake(spark, args.lake), args.data, cycles, _rules(args))
+
+
 @command("dispatch", "lake", "now", "limit", *RESULT)
 def _dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue the most urgent open anomalies of the stored feed."""
@@ -196,7 +213,7 @@ def _dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
     return dispatch.dispatch(lake, lake.feed().read(), _rules(args).now, args.limit)
 
 
-@command("investigate", "lake", "data", "now", "volume-threshold", *STEPS, *MODEL, *RESULT)
+@command("investigate", "lake", "data", "now", *STEPS, *MODEL, *RESULT)
 def _investigate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Have a model investigate the queued tasks of anomalies that are still open."""
     lake, rules = Lake(spark, args.lake), _rules(args)
@@ -206,7 +223,7 @@ def _investigate(spark: SparkSession, args: Namespace) -> DataFrame:
     return chains.investigate_live(lake, tasks, evidence, _inference(args), rules, limits)
 
 
-@command("replay", "lake", "data", "tasks", "calls", "now", "volume-threshold", *STEPS, *RESULT)
+@command("replay", "lake", "data", "tasks", "calls", "now", *STEPS, *RESULT)
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Investigate tasks with recorded calls standing in for the model."""
     lake, rules = Lake(spark, args.lake), _rules(args)
@@ -276,7 +293,7 @@ def _task_outcomes(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Detect and store the anomalies of past dates."""
     lake = Lake(spark, args.lake)
-    traded = gold_bars(silver.read_silver(lake))
+    traded = gold_bars(lake.silver_bars())
     backfill(lake.anomaly_history(), traded, _rules(args), args.first, args.last)
 
 
@@ -309,6 +326,18 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return listings.reports_by_severity(stored, args.severity, args.limit)
 
 
+@command("report-filings", "lake", *RESULT)
+def _report_filings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the filings that the saved reports rest on."""
+    return grounds.report_filings(Lake(spark, args.lake))
+
+
+@command("report-peers", "lake", *RESULT)
+def _report_peers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Name the peers that were anomalous when each saved report was made."""
+    return grounds.report_peers(Lake(spark, args.lake))
+
+
 @command("anomalies", "lake", "investigated", "limit", *RESULT)
 def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the most severe anomalies of the stored feed."""
@@ -335,7 +364,7 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
             return tiles.loop_health(stored, now)
         case "reports":
             return tiles.daily_report_stats(stored, now).orderBy("report_date", ascending=False)
-    return tiles.data_health(silver.read_silver(lake), stored, lake.feed().read(), now)
+    return tiles.data_health(lake.silver_bars(), stored, lake.feed().read(), now)
 
 
 @command("sql", "lake", "statement", *RESULT)
@@ -348,13 +377,16 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("show", "lake", "table", *RESULT)
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print a stored table, or export it as plain Parquet."""
-    return Lake(spark, args.lake).named(args.table).read()
+    return Lake(spark, args.lake).read(args.table)
 
 
 @command("compact", "lake", "table", "last")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files, in all dates or in those up to --last."""
-    table = Lake(spark, args.lake).named(args.table)
+    lake = Lake(spark, args.lake)
+    if args.table == "silver":
+        silver.settle(lake)
+    table = lake.named(args.table)
     compact(table, table.partitions_between(None, args.last))
 
 

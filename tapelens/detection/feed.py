@@ -69,6 +69,12 @@ def detect(bars: DataFrame, rules: Detection) -> DataFrame:
     return flagged(volume, price_anomalies(bars, rules))
 
 
+def detect_in_scored(scored: DataFrame, rules: Detection) -> DataFrame:
+    """What ``detect`` gives, from ``volume_anomalies`` that are at hand and hold every close."""
+    bars = scored.withColumnRenamed("current_volume", "volume")
+    return flagged(scored, price_anomalies(bars, rules))
+
+
 def anomaly_feed(anomalies: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
     """The anomalies with their state of investigation. Investigated ones stay in the feed."""
     reported = reports.selectExpr("anomaly_id", "investigated_at")

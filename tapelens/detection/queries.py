@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapelens.config import DEFAULT_RULES, Detection
 from tapelens.detection import bars, baseline, feed, price, sectors, tuning, volume
 from tapelens.functions.clock import instant
+from tapelens.session import stored
 from tapelens.sources.inputs import read_input
 
 __all__ = [
@@ -45,6 +46,11 @@ def volume_anomalies(
     return volume.volume_anomalies(traded, baseline.volume_baseline(traded, rules), rules)
 
 
+def scored_bars(spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES) -> DataFrame:
+    """``volume_anomalies``, computed once for queries that would read Silver again and again."""
+    return stored(volume_anomalies(spark, data_dir, rules), "scored-bars")
+
+
 def latest_volume_state(
     spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
 ) -> DataFrame:

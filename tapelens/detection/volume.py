@@ -86,3 +86,8 @@ def latest_volume_state(bars: DataFrame, baseline: DataFrame, rules: Detection)
         "close_price",
         "price_change_pct",
     )
+
+
+def latest_flags(scored: DataFrame) -> DataFrame:
+    """From ``volume_anomalies`` that are at hand: whether each symbol's latest bar is flagged."""
+    return scored.groupBy("symbol").agg(*exprs("max_by(is_anomaly, bar_time) AS is_anomaly"))

@@ -33,6 +33,14 @@ _FINDING = (
     "CAST(NULL AS STRING) AS error",
 )
 
+FILING_TYPE = """STRUCT<
+    filing_id BIGINT, form_type STRING, filed_at DATE, entity_name STRING, description STRING>"""
+
+_FILING = """struct(
+    filing_id, form_type, first(period_of_report) AS filed_at,
+    coalesce(first(entity_name), '') AS entity_name,
+    coalesce(first(file_description), '') AS description)"""
+
 
 def recent_filings(
     filings: DataFrame, now: datetime, days: int = SEARCH_DAYS, hits: int = SEARCH_HITS
@@ -42,14 +50,17 @@ def recent_filings(
     matches = (
         filings.where(f"filed_on BETWEEN DATE '{today - timedelta(days)}' AND DATE '{today}'")
         .where(f"form_type IN ({quoted_list(SEARCHED_FORMS)})")
-        .selectExpr("symbol", "filing_id", "form_type", "nanvl(relevance, NULL) AS relevance")
-        .distinct()
+        .groupBy(*exprs("symbol", "filing_id", "form_type", "nanvl(relevance, NULL) AS relevance"))
+        .agg(*exprs(f"{_FILING} AS filing"))
     )
     order = [F.desc_nulls_last("relevance"), "filing_id"]
 
+    def listed(column: str, form: str) -> str:
+        ranked = f"collect_list(struct(hit, {column})) FILTER (WHERE form_type = '{form}')"
+        return f"sort_array({ranked}).{column}"
+
     def ids(form: str) -> str:
-        ranked = f"collect_list(struct(hit, filing_id)) FILTER (WHERE form_type = '{form}')"
-        return f"array_join(CAST(sort_array({ranked}).filing_id AS ARRAY<STRING>), ',')"
+        return f"array_join(CAST({listed('filing_id', form)} AS ARRAY<STRING>), ',')"
 
     facts = (
         top_per_group(matches, ["symbol"], order, hits, "hit")
@@ -61,10 +72,12 @@ def recent_filings(
                 f"count_if(form_type = '{MATERIAL_EVENT}') AS events",
                 f"{ids(INSIDER_TRADE)} AS trade_ids",
                 f"{ids(MATERIAL_EVENT)} AS event_ids",
+                f"{listed('filing', INSIDER_TRADE)} AS form4",
+                f"{listed('filing', MATERIAL_EVENT)} AS form8k",
             )
         )
     )
-    return Evidence("sec_filings", facts, _FINDING)
+    return Evidence("sec_filings", facts, _FINDING, details=("form4", "form8k"))
 
 
 def filings_before(anomalies: DataFrame, filings: DataFrame, days: int = SEARCH_DAYS) -> DataFrame:

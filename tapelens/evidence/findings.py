@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tapelens.functions import exprs
 from tapelens.operators.joins import lookup
 
 # The four kinds of evidence, in the order in which an investigation is offered them.
@@ -22,11 +21,15 @@ class Evidence:
         facts: One row for each symbol that has data, with column names of its own.
         finding: Named expressions that word the facts, among them ``assessment`` and ``error``.
             For a symbol without data they see every fact as null.
+        details: Further such expressions, which a report keeps to show what it rests on.
+        peer_sets: The members of the sets of symbols that the details refer to by name.
     """
 
     name: str
     facts: DataFrame
     finding: Sequence[str]
+    details: Sequence[str] = ()
+    peer_sets: DataFrame | None = None
 
     def for_symbols(self, *tables: DataFrame) -> DataFrame:
         """The finding for every symbol that occurs in one of the tables."""
@@ -39,12 +42,8 @@ def with_findings(rows: DataFrame, evidence: Sequence[Evidence]) -> DataFrame:
 
     The facts are first merged into one row per symbol, so ``rows`` is joined only once.
     """
-    stacked = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (kind.facts for kind in evidence),
-    )
-    merged = [f"max({fact}) AS {fact}" for fact in stacked.columns if fact != "symbol"]
-    facts = stacked.groupBy("symbol").agg(*exprs(*merged))
-    return lookup(rows, facts, ["symbol"]).selectExpr(
-        *rows.columns, *(f"struct({', '.join(kind.finding)}) AS {kind.name}" for kind in evidence)
+    facts = reduce(
+        lambda known, more: known.join(more, "symbol", "full"), (kind.facts for kind in evidence)
     )
+    findings = (f"struct({', '.join([*e.finding, *e.details])}) AS {e.name}" for e in evidence)
+    return lookup(rows, facts, ["symbol"]).selectExpr(*rows.columns, *findings)

@@ -10,6 +10,8 @@ from tapelens.config import UNKNOWN_SECTOR
 from tapelens.evidence.findings import Evidence
 from tapelens.functions import exprs
 from tapelens.operators.joins import lookup
+from tapelens.operators.sequences import with_lags, with_running_totals
+from tapelens.session import stored
 
 # So many anomalous peers make an event sector-wide.
 SECTOR_WIDE_PEERS = 2
@@ -43,7 +45,10 @@ def anomalous_symbols(members: DataFrame) -> DataFrame:
 
 
 def sector_peers(members: DataFrame) -> Evidence:
-    """Evidence from the latest state of the other ``sector_members`` of each symbol's sector."""
+    """Evidence from the latest state of the other ``sector_members`` of each symbol's sector.
+
+    The finding names the set of the sector's anomalous symbols by a hash of its members.
+    """
     flags = members.selectExpr(
         "symbol",
         "sector",
@@ -52,17 +57,23 @@ def sector_peers(members: DataFrame) -> Evidence:
     )
     totals = flags.groupBy("sector").agg(
         *exprs(
-            "count(*) AS members", "sum(scored) AS all_scored", "sum(anomalous) AS all_anomalous"
+            "count(*) AS members",
+            "sum(scored) AS all_scored",
+            "sum(anomalous) AS all_anomalous",
+            "hex(bit_xor(xxhash64(symbol)) FILTER (WHERE anomalous = 1)) AS peer_set",
         )
     )
-    facts = lookup(flags, totals, ["sector"]).selectExpr(
+    placed = lookup(flags, totals, ["sector"])
+    facts = placed.selectExpr(
         "symbol",
         "sector AS listed_sector",
         "members - 1 AS peers",
         "all_scored - scored AS scored_peers",
         "all_anomalous - anomalous AS anomalous_peers",
+        "peer_set",
     )
-    return Evidence("sector_peers", facts, _FINDING)
+    peer_sets = placed.where("anomalous = 1").select("sector", "peer_set", "symbol")
+    return Evidence("sector_peers", facts, _FINDING, ("peer_set",), peer_sets)
 
 
 def sector_sizes(watchlist: DataFrame) -> DataFrame:
@@ -80,28 +91,18 @@ def peers_at_anomaly_time(
     Args:
         scored: The rows of ``volume_anomalies``; they include the bar of every anomaly.
     """
-    before = "lag(int(is_anomaly)) OVER (PARTITION BY symbol ORDER BY bar_time)"
-    changes = scored.selectExpr(
-        "symbol", "bar_time", "int(is_anomaly) AS anomalous", f"{before} AS was_anomalous"
-    ).join(watchlist, "symbol")
-    so_far = "OVER (PARTITION BY sector ORDER BY bar_time)"
-    timeline = (
-        changes.groupBy("sector", "bar_time")
-        .agg(
-            *exprs(
-                "count_if(was_anomalous IS NULL) AS newly_scored",
-                "sum(anomalous - coalesce(was_anomalous, 0)) AS newly_anomalous",
-            )
-        )
-        .join(sector_sizes(watchlist), "sector")
-        .selectExpr(
-            "sector",
-            "bar_time",
-            "sector_symbols",
-            f"sum(newly_scored) {so_far} AS all_scored",
-            f"sum(newly_anomalous) {so_far} AS all_anomalous",
+    flags = scored.selectExpr("symbol", "bar_time", "int(is_anomaly) AS anomalous")
+    lagged = with_lags(flags, "symbol", "bar_time", "anomalous", {"was_anomalous": 1})
+    changes = stored(lookup(lagged, watchlist, ["symbol"], "inner"), "state-changes")
+    minutes = changes.groupBy("sector", "bar_time").agg(
+        *exprs(
+            "count_if(was_anomalous IS NULL) AS newly_scored",
+            "sum(anomalous - coalesce(was_anomalous, 0)) AS newly_anomalous",
         )
     )
+    tallies = {"all_scored": "newly_scored", "all_anomalous": "newly_anomalous"}
+    timeline = with_running_totals(minutes, "bar_time", tallies, ["sector"])
+    timeline = lookup(timeline, sector_sizes(watchlist), ["sector"])
     flagged = anomalies.selectExpr("anomaly_id", "symbol", "bar_time", "anomaly_type")
     own = flagged.join(changes, ["symbol", "bar_time"])
     return lookup(own, timeline, ["sector", "bar_time"]).selectExpr(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.config import DEFAULT_RULES, Detection
 from tapelens.detection import queries as gold
+from tapelens.detection.feed import detect_in_scored
+from tapelens.detection.volume import latest_flags
 from tapelens.evidence import filings, options, peers, prices, triage
 from tapelens.evidence.findings import Evidence
 from tapelens.history.backfill import past_anomalies
@@ -24,10 +26,13 @@ __all__ = [
 ]
 
 
-def input_evidence(spark: SparkSession, data_dir: str, rules: Detection) -> list[Evidence]:
-    """All four kinds of evidence, with the peers' states taken from the folder's Silver bars."""
-    states = gold.latest_volume_state(spark, data_dir, rules)
-    return triage.gather_evidence(spark, data_dir, states, rules)
+def anomalies_and_evidence(
+    spark: SparkSession, data_dir: str, rules: Detection
+) -> tuple[DataFrame, list[Evidence]]:
+    """The current anomalies and all four kinds of evidence, for two scans of the Silver bars."""
+    scored = gold.scored_bars(spark, data_dir, rules)
+    evidence = triage.gather_evidence(spark, data_dir, latest_flags(scored), rules)
+    return detect_in_scored(scored, rules), evidence
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +92,16 @@ def evidence_triage(
     spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
 ) -> DataFrame:
     """Every current anomaly with all its evidence and a severity given by rule."""
-    anomalies = gold.current_anomalies(spark, data_dir, rules)
-    return triage.triage(anomalies, input_evidence(spark, data_dir, rules))
+    return triage.triage(*anomalies_and_evidence(spark, data_dir, rules))
 
 
 def peers_at_anomaly_time(
     spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
 ) -> DataFrame:
     """Whether each anomaly was isolated or sector-wide at the moment it happened."""
-    return peers.peers_at_anomaly_time(
-        gold.current_anomalies(spark, data_dir, rules),
-        gold.volume_anomalies(spark, data_dir, rules),
-        read_input(spark, data_dir, "watchlist"),
-    )
+    scored = gold.scored_bars(spark, data_dir, rules)
+    watchlist = read_input(spark, data_dir, "watchlist")
+    return peers.peers_at_anomaly_time(detect_in_scored(scored, rules), scored, watchlist)
 
 
 def filings_before_anomaly(

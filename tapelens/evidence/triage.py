@@ -10,6 +10,7 @@ from tapelens.evidence.findings import FINDINGS, Evidence, with_findings
 from tapelens.evidence.options import option_sentiment
 from tapelens.evidence.peers import sector_members, sector_peers
 from tapelens.evidence.prices import price_history
+from tapelens.session import stored
 from tapelens.sources.inputs import read_input
 
 
@@ -17,9 +18,10 @@ def gather_evidence(
     spark: SparkSession, data_dir: str, volume_states: DataFrame, rules: Detection
 ) -> list[Evidence]:
     """All four kinds of evidence, from a data folder and the symbols' latest volume states."""
+    members = sector_members(read_input(spark, data_dir, "watchlist"), volume_states)
     return [
         price_history(read_input(spark, data_dir, "daily_bars")),
-        sector_peers(sector_members(read_input(spark, data_dir, "watchlist"), volume_states)),
+        sector_peers(stored(members.select("symbol", "sector", "is_anomaly"), "sector-members")),
         recent_filings(read_input(spark, data_dir, "filings"), rules.now),
         option_sentiment(read_input(spark, data_dir, "option_contracts")),
     ]
@@ -34,18 +36,25 @@ def severity_rule(total_filings: str, sector_wide: str) -> str:
     END"""
 
 
+TRIAGE_SEVERITY = severity_rule("sec_filings.total_filings", "sector_peers.is_sector_wide_event")
+
+
+def finding_line(name: str) -> str:
+    """A finding in one line: its error, or else its assessment."""
+    return f"coalesce('ERROR: ' || {name}.error, {name}.assessment)"
+
+
 def triage(anomalies: DataFrame, evidence: Sequence[Evidence]) -> DataFrame:
     """Every anomaly with one line and one figure per kind of evidence, and its rule severity."""
-    severity = severity_rule("sec_filings.total_filings", "sector_peers.is_sector_wide_event")
     return with_findings(anomalies, evidence).selectExpr(
         "anomaly_id",
         "symbol",
         "anomaly_type",
         "severity_score",
-        *(f"coalesce('ERROR: ' || {name}.error, {name}.assessment) AS {name}" for name in FINDINGS),
+        *(f"{finding_line(name)} AS {name}" for name in FINDINGS),
         "price_history.trend_pct",
         "sector_peers.anomalous_peers_count",
         "sec_filings.total_filings",
         "options_data.put_call_ratio",
-        f"{severity} AS triage_severity",
+        f"{TRIAGE_SEVERITY} AS triage_severity",
     )

@@ -4,17 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tapelens.detection.feed import by_urgency
+from tapelens.config import as_utc
+from tapelens.detection.feed import SEVERITY_LABEL, by_urgency
 from tapelens.functions import exprs
 from tapelens.functions.clock import instant
 from tapelens.operators.merge import upsert
 from tapelens.operators.ranking import top
-from tapelens.session import checkpointed, side_by_side
+from tapelens.session import checkpointed
 from tapelens.sources.lake import Lake
 
 DISPATCH_LIMIT = 20
 
-# A task's id is its cycle's second followed by its rank, so ids rise in order of dispatch.
+# A task's id is its cycle's second followed by a counter, so ids rise in order of dispatch.
 TASKS_PER_CYCLE = 1_000_000
 
 QUEUE_NAME = "CASE severity_score WHEN 3 THEN 'high' WHEN 2 THEN 'medium' ELSE 'low' END"
@@ -38,25 +39,34 @@ def dispatch(lake: Lake, feed: DataFrame, now: datetime, limit: int = DISPATCH_L
     """Queue one task for each of the most urgent anomalies, count them, and return them.
 
     An anomaly is sent again in every cycle until it has a report. A cycle is known by its
-    ``now``, so repeating it doubles no task.
+    ``now``. If it is repeated, its tasks stay as they are and only other anomalies are added.
     """
     if not 0 <= limit < TASKS_PER_CYCLE:
         raise ValueError(f"the limit must be from 0 to {TASKS_PER_CYCLE - 1}")
     chosen = checkpointed(most_urgent(feed, limit))
-    sent = chosen.selectExpr("*", f"{instant(now)} AS dispatched_at")
-    tasks = sent.selectExpr(
-        f"unix_seconds(dispatched_at) * {TASKS_PER_CYCLE} + dispatch_rank AS task_id",
+    queued = queued_tasks(lake, now)
+    last_id = queued.selectExpr("max(task_id)").first()[0]
+    last_id = last_id or int(as_utc(now).timestamp()) * TASKS_PER_CYCLE
+    tasks = chosen.join(queued, "anomaly_id", "left_anti").selectExpr(
+        f"{last_id}L + dispatch_rank AS task_id",
         "anomaly_id",
         "severity_score",
-        "dispatched_at",
+        f"{instant(now)} AS dispatched_at",
         "CAST(NULL AS STRING) AS trace_id",
         "queue_name",
     )
-    counted = ["dispatched_at", "severity_label"]
-    counts = sent.groupBy(*counted).agg(*exprs("count(*) AS dispatch_count"))
-    side_by_side(
-        lake.spark,
-        lambda: upsert(lake.queues(), tasks, ["task_id"]),
-        lambda: upsert(lake.dispatch_counts(), counts, counted),
+    lake.queues().append(tasks)
+    counts = (
+        queued_tasks(lake, now)
+        .groupBy(*exprs("dispatched_at", f"{SEVERITY_LABEL} AS severity_label"))
+        .agg(*exprs("count(*) AS dispatch_count"))
     )
+    upsert(lake.dispatch_counts(), counts, ["dispatched_at", "severity_label"])
     return chosen
+
+
+def queued_tasks(lake: Lake, now: datetime) -> DataFrame:
+    """The tasks of the cycle at ``now``."""
+    queues, day = lake.queues(), as_utc(now).date()
+    of_day = queues.read(queues.partitions_between(day, day))
+    return of_day.where(f"unix_seconds(dispatched_at) = unix_seconds({instant(now)})")

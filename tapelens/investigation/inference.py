@@ -15,7 +15,7 @@ from tapelens.functions.text import quoted
 from tapelens.investigation.models import LanguageModel, Request, RuleModel
 from tapelens.investigation.traces import IS_DECISION, IS_SYNTHESIS
 from tapelens.investigation.verdicts import ACTIONS, SEVERITIES, UNPARSABLE, with_verdict
-from tapelens.session import checkpointed
+from tapelens.session import cached, checkpointed
 
 # For each kind of call: the standing instruction, the temperature and the longest reply.
 CALL_KINDS = {
@@ -62,15 +62,15 @@ class Inference:
     """A model and how hard to drive it.
 
     Attributes:
-        tasks: How many tasks call the model; by default one per core.
-        calls_per_task: How many calls each task keeps in flight.
+        calls_per_task: About how many calls one task makes, and so repeats if it is lost.
+        calls_in_flight: How many of them it keeps going at once.
         retries: How often a failing call is tried again before its failure is recorded.
         retry_seconds: The pause before the first retry; it doubles each time.
     """
 
     model: LanguageModel = RuleModel()
-    tasks: int | None = None
-    calls_per_task: int = 2
+    calls_per_task: int = 100
+    calls_in_flight: int = 2
     retries: int = 3
     retry_seconds: float = 1.0
 
@@ -106,15 +106,15 @@ def with_reply(rows: DataFrame, key: str, kind: str, inference: Inference) -> Da
     """
 
     def replies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with ThreadPoolExecutor(inference.calls_per_task) as pool:
+        with ThreadPoolExecutor(inference.calls_in_flight) as pool:
             for kinds, prompts in batches:
                 answers = pool.map(inference.ask, kinds.to_pylist(), prompts.to_pylist())
                 yield pa.array(list(answers), _REPLY_TYPE)
 
     call = F.arrow_udf(replies, REPLY_SCHEMA).asNondeterministic()
-    tasks = inference.tasks or rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.repartition(tasks, key)
-    return checkpointed(dealt.withColumn("reply", call(F.expr(kind), "prompt")))
+    with cached(rows):
+        dealt = rows.repartition(rows.count() // inference.calls_per_task + 1, key)
+        return checkpointed(dealt.withColumn("reply", call(F.expr(kind), "prompt")))
 
 
 def as_model_calls(answered: DataFrame, inference: Inference, now: datetime) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES, SNAPSHOT_TIME, Detection, StepLimits
 from tapelens.detection import queries as gold
-from tapelens.evidence.queries import input_evidence
+from tapelens.detection.feed import anomaly_feed
+from tapelens.evidence.findings import Evidence
+from tapelens.evidence.queries import anomalies_and_evidence
 from tapelens.functions.json import as_json
 from tapelens.investigation import (
     analytics,
     cases,
     decisions,
     dispatch,
+    grounds,
     prompts,
     reports,
     traces,
@@ -39,7 +42,9 @@ __all__ = [
     "mark_investigated",
     "model_comparison",
     "model_inference",
+    "report_filings",
     "report_parse",
+    "report_peers",
     "report_upsert",
     "run_costs",
     "severity_rule_agreement",
@@ -54,13 +59,24 @@ def _recorded_cases(
 ) -> DataFrame:
     return cases.recorded_cases(
         read_input(spark, data_dir, "investigation_tasks"),
-        gold.current_anomalies(spark, data_dir, rules),
-        input_evidence(spark, data_dir, rules),
+        *anomalies_and_evidence(spark, data_dir, rules),
         read_input(spark, data_dir, "model_calls"),
         limits,
     )
 
 
+def stock_lake(lake: Lake, data_dir: str, rules: Detection) -> list[Evidence]:
+    """Give a lake the folder's reports and current feed, and return the evidence for a worker."""
+    earlier = read_input(lake.spark, data_dir, "investigation_reports")
+
+    def store_feed() -> list[Evidence]:
+        anomalies, evidence = anomalies_and_evidence(lake.spark, data_dir, rules)
+        lake.feed().replace(anomaly_feed(anomalies, earlier, rules.now))
+        return evidence
+
+    return side_by_side(lake.spark, store_feed, lambda: reports.load_reports(lake, earlier))[0]
+
+
 def dispatch_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -144,26 +160,35 @@ def investigate_anomalies(
 ) -> DataFrame:
     """Assemble and save a report for every started task, from its recorded calls."""
     lake = lake or Lake.scratch(spark, "investigate_anomalies")
-    side_by_side(
-        spark,
-        lambda: reports.start_reports(lake, read_input(spark, data_dir, "investigation_reports")),
-        lambda: lake.feed().replace(gold.anomaly_feed(spark, data_dir, rules)),
-    )
     finished = worker.work_tasks(
         lake,
         read_input(spark, data_dir, "investigation_tasks"),
         read_input(spark, data_dir, "model_calls"),
-        input_evidence(spark, data_dir, rules),
+        stock_lake(lake, data_dir, rules),
         rules.now,
         limits,
     )
     return finished.selectExpr(*worker.REPORT_OVERVIEW)
 
 
+def report_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the worker, and list the filings that each report it saved rests on."""
+    lake = Lake.scratch(spark, "report_filings")
+    investigate_anomalies(spark, data_dir, lake=lake)
+    return grounds.report_filings(lake)
+
+
+def report_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the worker, and name the peers that were anomalous when each report was made."""
+    lake = Lake.scratch(spark, "report_peers")
+    investigate_anomalies(spark, data_dir, lake=lake)
+    return grounds.report_peers(lake)
+
+
 def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting saves into a copy of the reports, and return the table."""
     lake = Lake.scratch(spark, "report_upsert")
-    reports.start_reports(lake, read_input(spark, data_dir, "investigation_reports"))
+    reports.load_reports(lake, read_input(spark, data_dir, "investigation_reports"))
     reports.save_reports(lake, read_input(spark, data_dir, "report_saves"))
     merged = lake.reports().read().selectExpr(*reports.REPORT_COLUMNS)
     return merged.withColumn("react_steps", F.expr(as_json("react_steps")))

@@ -1,7 +1,5 @@
 """Keep one current report per anomaly, and mark reported anomalies in the stored feed."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tapelens.evidence.findings import FINDINGS
@@ -14,8 +12,6 @@ from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Table
 
-log = logging.getLogger(__name__)
-
 # The first report of an anomaly settles its identity; each later one replaces the outcome.
 IDENTITY = ("report_id", "symbol", "sector", "anomaly_type", "anomaly_score", "detected_at")
 OUTCOME = (
@@ -47,13 +43,12 @@ def with_stored_findings(reports: DataFrame) -> DataFrame:
     return with_json_object(reports, "findings_json", members, "findings")
 
 
-def start_reports(lake: Lake, stored_reports: DataFrame) -> None:
-    """Begin the report table as a copy of ``stored_reports``, unless it has been begun before."""
+def load_reports(lake: Lake, stored_reports: DataFrame) -> None:
+    """Copy in those of ``stored_reports`` whose anomaly has no report in the lake."""
     table = lake.reports()
     if table.exists:
-        log.warning("%s exists already, so no reports were loaded", table.path)
-    else:
-        table.append(stored_reports)
+        stored_reports = stored_reports.join(table.read(), "anomaly_id", "left_anti")
+    table.append(stored_reports)
 
 
 def save_reports(lake: Lake, saves: DataFrame) -> None:

@@ -39,5 +39,5 @@ def trace_rows(calls: DataFrame) -> DataFrame:
 
 
 def append_traces(traces: Table, calls: DataFrame) -> None:
-    """Add the calls that the trace table lacks."""
-    insert_absent(traces, trace_rows(calls), ["call_id"])
+    """Add the calls that the trace table lacks. Two runs may number their calls alike."""
+    insert_absent(traces, trace_rows(calls), ["trace_id", "call_id"])

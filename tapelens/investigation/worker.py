@@ -10,6 +10,7 @@ from tapelens.evidence.findings import FINDINGS, Evidence
 from tapelens.functions.clock import instant
 from tapelens.investigation.cases import recorded_cases, result_summary, task_details
 from tapelens.investigation.decisions import TOOL_PREFIX, rationale
+from tapelens.investigation.grounds import keep_peer_sets, keep_report_tasks
 from tapelens.investigation.reports import REFUSAL, mark_investigated, save_reports
 from tapelens.investigation.verdicts import VERDICT_FIELDS, with_verdict
 from tapelens.operators.merge import insert_absent
@@ -77,10 +78,12 @@ def work_tasks(
 ) -> DataFrame:
     """Report on every started task from its recorded calls; see ``close_cases``."""
     cases = recorded_cases(tasks, lake.feed().read(), evidence, calls, limits)
-    return close_cases(lake, tasks, cases, now)
+    return close_cases(lake, tasks, cases, evidence, now)
 
 
-def close_cases(lake: Lake, tasks: DataFrame, cases: DataFrame, now: datetime) -> DataFrame:
+def close_cases(
+    lake: Lake, tasks: DataFrame, cases: DataFrame, evidence: Sequence[Evidence], now: datetime
+) -> DataFrame:
     """Save the reports of finished cases and mark their anomalies in the stored feed.
 
     Tasks whose anomaly has left the feed are listed in the lake's ``lost_tasks``. Each write can
@@ -90,23 +93,33 @@ def close_cases(lake: Lake, tasks: DataFrame, cases: DataFrame, now: datetime) -
         The reports, accepted or not.
     """
     reports = checkpointed(assemble_reports(cases, now))
-    saves = reports.selectExpr(
-        "task_id AS save_id",
-        "try_cast(anomaly_score AS DECIMAL(10, 3)) AS anomaly_score",
-        "CAST(steps_taken AS SMALLINT) AS steps_taken",
-        "* EXCEPT (anomaly_score, steps_taken)",
-    )
     lost = (
         task_details(tasks, lake.feed().read())
         .where("NOT found")
         .selectExpr("task_id", "anomaly_id", "'anomaly_not_found' AS error")
     )
+    side_by_side(
+        lake.spark,
+        lambda: store_reports(lake, reports, evidence, now),
+        lambda: insert_absent(lake.lost_tasks(), lost, ["task_id"]),
+    )
+    return reports
 
-    def save_then_mark() -> None:
-        save_reports(lake, saves)
-        mark_investigated(lake.feed(), saves)
 
+def store_reports(
+    lake: Lake, reports: DataFrame, evidence: Sequence[Evidence], now: datetime
+) -> None:
+    """Store what the reports rest on, then the reports, and last the marks in the feed."""
+    saves = reports.selectExpr(
+        "task_id AS save_id",
+        "try_cast(anomaly_score AS DECIMAL(10, 3)) AS anomaly_score",
+        "CAST(steps_taken AS SMALLINT) AS steps_taken",
+        "* EXCEPT (anomaly_score, steps_taken)",
+    )
     side_by_side(
-        lake.spark, save_then_mark, lambda: insert_absent(lake.lost_tasks(), lost, ["task_id"])
+        lake.spark,
+        lambda: keep_peer_sets(lake, evidence, now),
+        lambda: keep_report_tasks(lake, reports),
     )
-    return reports
+    save_reports(lake, saves)
+    mark_investigated(lake.feed(), saves)

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 
 from tapelens.config import Detection, StepLimits
-from tapelens.detection.volume import latest_volume_state
+from tapelens.detection.volume import latest_flags
 from tapelens.evidence.findings import Evidence
 from tapelens.evidence.triage import gather_evidence
 from tapelens.functions import exprs
 from tapelens.ingest.consumer import consume
-from tapelens.ingest.silver import read_silver
 from tapelens.investigation.cases import open_cases
 from tapelens.investigation.dialogue import calls_made, hold_dialogues
 from tapelens.investigation.inference import Inference
 from tapelens.investigation.traces import append_traces
 from tapelens.investigation.worker import close_cases
-from tapelens.plans.refresh import refresh_gold
-from tapelens.sources.lake import LOADED_SLOT, Lake
+from tapelens.plans.refresh import refresh_lake
+from tapelens.sources.lake import Lake
 from tapelens.sources.topics import Topic
 from tapelens.streaming.runner import StreamRun
 
@@ -23,13 +22,12 @@ from tapelens.streaming.runner import StreamRun
 def catch_up(topic: Topic, lake: Lake, checkpoint: str, rules: Detection) -> None:
     """Consume what the topic holds into Bronze and Silver, then rebuild the Gold tables."""
     consume(topic, lake, StreamRun(checkpoint))
-    refresh_gold(lake, read_silver(lake), lake.reports().read(), rules)
+    refresh_lake(lake, rules)
 
 
 def feed_with_origin(lake: Lake) -> DataFrame:
     """The stored feed with ``from_new_bar``: whether the flagged bar was built from quotes."""
-    built = lake.silver().read().where(f"slot != '{LOADED_SLOT}'")
-    origin = built.selectExpr("symbol", "bar_time", "is_new")
+    origin = lake.silver_bars().where("is_new").selectExpr("symbol", "bar_time", "is_new")
     feed = lake.feed().read()
     return feed.join(origin, ["symbol", "bar_time"], "left").selectExpr(
         *feed.columns, "is_new IS TRUE AS from_new_bar"
@@ -38,8 +36,7 @@ def feed_with_origin(lake: Lake) -> DataFrame:
 
 def stored_evidence(lake: Lake, data_dir: str, rules: Detection) -> list[Evidence]:
     """The evidence of a data folder, with the peers' states taken from the lake's Gold tables."""
-    bars = lake.gold("gold_bars").read().where(f"trade_date >= DATE '{rules.tested_from.date()}'")
-    states = latest_volume_state(bars, lake.gold("volume_baseline").read(), rules)
+    states = latest_flags(lake.gold("volume_anomalies").read())
     return gather_evidence(lake.spark, data_dir, states, rules)
 
 
@@ -64,4 +61,4 @@ def investigate_live(
     )
     talks = hold_dialogues(open_cases(started, lake.feed().read(), evidence), inference, limits)
     append_traces(lake.traces(), calls_made(talks, inference, rules.now))
-    return close_cases(lake, started, talks, rules.now)
+    return close_cases(lake, started, talks, evidence, rules.now)

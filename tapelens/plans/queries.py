@@ -2,22 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES, TOPIC_END_TIME, Detection, StepLimits
-from tapelens.detection.queries import anomaly_feed
-from tapelens.evidence.queries import input_evidence
-from tapelens.ingest.silver import start_silver
+from tapelens.config import (
+    DEFAULT_LIMITS,
+    DEFAULT_RULES,
+    SNAPSHOT_TIME,
+    TOPIC_END_TIME,
+    Detection,
+    StepLimits,
+)
+from tapelens.detection.queries import REFRESH_INTERVAL
+from tapelens.functions.clock import instant
+from tapelens.ingest.silver import load_bars
 from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference
-from tapelens.investigation.reports import start_reports
+from tapelens.investigation.queries import stock_lake
+from tapelens.investigation.reports import load_reports
 from tapelens.investigation.worker import REPORT_OVERVIEW
-from tapelens.plans import chains, refresh
+from tapelens.plans import chains, monitor, refresh
 from tapelens.session import side_by_side
 from tapelens.sources.inputs import read_input
 from tapelens.sources.lake import Lake
 from tapelens.sources.topics import input_topic
 
-__all__ = ["gold_refresh", "investigate_live", "quotes_to_feed"]
+__all__ = ["gold_refresh", "investigate_live", "monitor_cycles", "quotes_to_feed"]
 
 AT_TOPIC_END = Detection(now=TOPIC_END_TIME)
+LAST_FOUR_CYCLES = monitor.Cycles(SNAPSHOT_TIME - 3 * REFRESH_INTERVAL, SNAPSHOT_TIME)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES) -> DataFrame:
@@ -35,13 +44,30 @@ def quotes_to_feed(
     lake = Lake.scratch(spark, "quotes_to_feed")
     side_by_side(
         spark,
-        lambda: start_silver(lake, read_input(spark, data_dir, "silver_bars")),
-        lambda: start_reports(lake, read_input(spark, data_dir, "investigation_reports")),
+        lambda: load_bars(lake, read_input(spark, data_dir, "silver_bars")),
+        lambda: load_reports(lake, read_input(spark, data_dir, "investigation_reports")),
     )
     chains.catch_up(input_topic(data_dir), lake, lake.path("checkpoints"), rules)
     return chains.feed_with_origin(lake).drop("context", "investigated_at", "detected_at")
 
 
+def monitor_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    cycles: monitor.Cycles = LAST_FOUR_CYCLES,
+    rules: Detection = DEFAULT_RULES,
+) -> DataFrame:
+    """Refresh, dispatch and report cycle after cycle, and return what each cycle took on."""
+    lake = Lake.scratch(spark, "monitor_cycles")
+    reports = read_input(spark, data_dir, "investigation_reports")
+    side_by_side(
+        spark,
+        lambda: load_bars(lake, read_input(spark, data_dir, "silver_bars")),
+        lambda: load_reports(lake, reports.where(f"investigated_at < {instant(cycles.first)}")),
+    )
+    return monitor.run_cycles(lake, data_dir, cycles, rules)
+
+
 def investigate_live(
     spark: SparkSession,
     data_dir: str,
@@ -51,12 +77,7 @@ def investigate_live(
 ) -> DataFrame:
     """Have a live model, not recorded calls, steer every task whose anomaly is in the feed."""
     lake = Lake.scratch(spark, "investigate_live")
-    side_by_side(
-        spark,
-        lambda: start_reports(lake, read_input(spark, data_dir, "investigation_reports")),
-        lambda: lake.feed().replace(anomaly_feed(spark, data_dir, rules)),
-    )
     tasks = read_input(spark, data_dir, "investigation_tasks")
-    evidence = input_evidence(spark, data_dir, rules)
+    evidence = stock_lake(lake, data_dir, rules)
     reports = chains.investigate_live(lake, tasks, evidence, inference, rules, limits)
     return reports.selectExpr(*REPORT_OVERVIEW)

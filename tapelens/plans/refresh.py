@@ -2,20 +2,27 @@
 
 import logging
 import time
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from tapelens.config import Detection
+from tapelens.config import Detection, as_utc
 from tapelens.detection.bars import gold_bars
-from tapelens.detection.baseline import volume_baseline
+from tapelens.detection.baseline import baseline_from_days, daily_moments, volume_baseline
 from tapelens.detection.feed import anomaly_feed, flagged
 from tapelens.detection.price import price_anomalies
 from tapelens.detection.sectors import FRESH_FOR, sector_summary
 from tapelens.detection.volume import volume_anomalies
 from tapelens.functions.clock import instant
+from tapelens.ingest.compaction import compact_appended
+from tapelens.ingest.silver import slots_of
 from tapelens.session import side_by_side
 from tapelens.sources.lake import GOLD_TABLES, Lake
+from tapelens.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,42 +33,109 @@ FLAGGED_ROWS = {
     "anomaly_feed": "NOT investigated",
 }
 
+# The log of runs gains a file with each, and is merged when it has so many.
+_RUNS_APART = 100
+
 
 def refresh_gold(lake: Lake, silver: DataFrame, reports: DataFrame, rules: Detection) -> None:
     """Replace all Gold tables as of ``rules.now``, and record the run in ``lake.refresh_runs``.
 
     Each table is replaced in one step, so a failed run leaves every table whole.
     """
-    started = time.monotonic()
-    try:
-        _rebuild(lake, silver, reports, rules)
-    except Exception as failure:
-        _record_run(lake, rules, time.monotonic() - started, failure)
-        raise
-    _record_run(lake, rules, time.monotonic() - started, None)
+    with _recorded(lake, rules):
+        bars = _store(lake, "gold_bars", gold_bars(silver))
+        _detect(lake, bars, lambda: volume_baseline(bars, rules), reports, rules)
 
 
-def _rebuild(lake: Lake, silver: DataFrame, reports: DataFrame, rules: Detection) -> None:
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        # Silver is stored by date already, and the other tables come out of a shuffle.
-        table = lake.gold(name)
-        table.replace(rows, rebalance=False)
-        return table.read()
+def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
+    """Do what ``refresh_gold`` would with the lake's own Silver bars and reports.
 
-    bars = store("gold_bars", gold_bars(silver))
+    Only the dates whose Silver folders have changed are read and written again. The baseline is
+    summed from totals that are kept per date in the same way. A ``replay`` sees only the bars and
+    reports from before ``rules.now``.
+    """
+    now = instant(rules.now)
+    with _recorded(lake, rules):
+        sources, table = _silver_sources(lake, rules, replay), lake.gold("gold_bars")
+
+        def bars_of(days: set[Partition]) -> DataFrame:
+            silver = lake.silver_bars(slots_of(lake, (day for (day,) in days)))
+            return gold_bars(silver.where(f"bar_time < {now}") if replay else silver)
+
+        def baseline() -> DataFrame:
+            totals = lake.daily_moments()
+            _renew_dates(totals, sources, lambda days: daily_moments(table.read(days)))
+            return baseline_from_days(totals.read(), rules)
+
+        _renew_dates(table, sources, bars_of)
+        reports = lake.reports().read().where(f"investigated_at < {now}" if replay else "true")
+        _detect(lake, table.read(), baseline, reports, rules)
+
+
+def _silver_sources(lake: Lake, rules: Detection, replay: bool) -> dict[str, str]:
+    """For each date to be seen, a digest that changes whenever its bars do."""
+    folders = defaultdict(list)
+    for table in (lake.bar_revisions(), lake.silver()):
+        for (day, _), names in table.folders_by_partition().items():
+            folders[day] += names
+    if replay:
+        today = str(as_utc(rules.now).date())
+        folders[today].append(instant(rules.now))
+        folders = {day: names for day, names in folders.items() if day <= today}
+    return {day: sha256(repr(sorted(folders[day])).encode()).hexdigest() for day in folders}
+
+
+def _renew_dates(
+    table: Table, sources: dict[str, str], rows_of: Callable[[set[Partition]], DataFrame]
+) -> None:
+    """Replace the dates of a table that were not derived from exactly these sources."""
+    current = {(day,) for day, source in sources.items() if table.sources.get(day) == source}
+    stale = (table.partitions | {(day,) for day in sources}) - current
+    if stale or not table.exists:
+        table.replace(rows_of(stale), stale, sources=sources)
+
+
+def _store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    # Silver is stored by date already, and the other tables come out of a shuffle.
+    table = lake.gold(name)
+    table.replace(rows, rebalance=False)
+    return table.read()
+
+
+def _detect(
+    lake: Lake,
+    bars: DataFrame,
+    baseline: Callable[[], DataFrame],
+    reports: DataFrame,
+    rules: Detection,
+) -> None:
+    """Replace the five tables that follow from the stored Gold bars."""
     recent = bars.where(f"trade_date >= DATE '{(rules.tested_from - FRESH_FOR).date()}'")
 
     def score_volumes() -> DataFrame:
-        baseline = store("volume_baseline", volume_baseline(bars, rules))
-        return store("volume_anomalies", volume_anomalies(recent, baseline, rules))
+        usual = _store(lake, "volume_baseline", baseline())
+        return _store(lake, "volume_anomalies", volume_anomalies(recent, usual, rules))
 
     volume, price, _ = side_by_side(
         lake.spark,
         score_volumes,
-        lambda: store("price_anomalies", price_anomalies(recent, rules)),
-        lambda: store("sector_summary", sector_summary(recent, rules.now)),
+        lambda: _store(lake, "price_anomalies", price_anomalies(recent, rules)),
+        lambda: _store(lake, "sector_summary", sector_summary(recent, rules.now)),
     )
-    store("anomaly_feed", anomaly_feed(flagged(volume, price), reports, rules.now))
+    _store(lake, "anomaly_feed", anomaly_feed(flagged(volume, price), reports, rules.now))
+
+
+@contextmanager
+def _recorded(lake: Lake, rules: Detection) -> Iterator[None]:
+    started = time.monotonic()
+    try:
+        yield
+    except Exception as failure:
+        _record_run(lake, rules, time.monotonic() - started, failure)
+        raise
+    _record_run(lake, rules, time.monotonic() - started, None)
+    if len((runs := lake.refresh_runs()).folders()) >= _RUNS_APART:
+        compact_appended(runs)
 
 
 def _record_run(lake: Lake, rules: Detection, seconds: float, failure: Exception | None) -> None:

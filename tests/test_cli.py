@@ -67,6 +67,7 @@ def test_from_bars_to_reports_and_answers(run, lake):
     run("refresh")
     assert all(anomaly in run("anomalies", "--investigated") for anomaly in queued)
     assert "by rule" in run("reports", "--symbol=007")
+    assert "list_position" in run("report-filings") and "anomalous_peers" in run("report-peers")
     assert "007" in run("ask", "--question=What explains the move?")
     figures = {"data": "pending", "model": "latency", "loop": "override", "reports": "unrated"}
     assert all(figure in run("status", f"--of={kind}") for kind, figure in figures.items())
@@ -89,7 +90,7 @@ def test_catching_up_twice_gives_the_same_feed(run, lake, odd_dir, stop_before_c
         assert_matches_sql("quotes_to_feed", feed, odd_dir)
 
 
-def test_the_other_jobs_fill_their_tables(run, lake, spark, tmp_path):
+def test_the_other_jobs_fill_their_tables(run, lake, tmp_path):
     run("load-bars")
     run("refresh")
     jobs = {
@@ -108,8 +109,17 @@ def test_the_other_jobs_fill_their_tables(run, lake, spark, tmp_path):
         run(*command)
         assert not lake.named(table).read().isEmpty()
     run("volume-alerts", "--drain")
-    assert column(spark.read.parquet(lake.path("live/volume_alerts")), "symbol") == ["BBB"]
+    assert column(lake.read("volume_alerts"), "symbol") == ["BBB"]
     run("publish", f"--topic={tmp_path / 'topic'}")
     assert pq.read_table(tmp_path / "topic").num_rows == 3
     run("train-severity")
     assert "predicted_severity" in run("score-severity")
+
+
+def test_a_replay_finds_nothing_after_its_time_and_a_later_refresh_catches_up(run, lake, odd_dir):
+    run("load-bars")
+    run("refresh", "--replay", now="2025-03-13T16:30")
+    feed = lake.feed().read()
+    assert not feed.isEmpty() and feed.where("bar_time >= detected_at").isEmpty()
+    run("refresh")
+    assert_matches_sql("gold_bars", lake.read("gold_bars").drop("trade_date"), odd_dir)

@@ -5,17 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tapelens.config import DEFAULT_LIMITS, StepLimits
+from tapelens.config import DEFAULT_LIMITS, Detection, StepLimits
 from tapelens.detection.queries import anomaly_feed
-from tapelens.evidence.queries import sector_peers_evidence
-from tapelens.investigation import decisions, queries
+from tapelens.evidence.queries import anomalies_and_evidence, sector_peers_evidence
+from tapelens.investigation import decisions, grounds, queries
 from tapelens.investigation.dispatch import dispatch
-from tapelens.investigation.reports import mark_investigated, save_reports, start_reports
+from tapelens.investigation.reports import load_reports, mark_investigated, save_reports
 from tapelens.investigation.traces import append_traces
+from tapelens.investigation.verdicts import parse_syntheses
 from tapelens.sources.inputs import read_input
 from tapelens.sources.lake import Lake
 from tests import odd_data
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, expected_rows, rows_of
 from tests.rows import NOW, at, by_key, call, column, frame, minutes
 
 HISTORY, PEERS, FILINGS, OPTIONS = decisions.TOOLS
@@ -90,7 +91,7 @@ def test_saves_give_the_same_table_at_once_in_batches_twice_or_after_a_stop(
     stored = read_input(spark, odd_dir, "investigation_reports")
     saves = read_input(spark, odd_dir, "report_saves")
     at_once = Lake(spark, str(tmp_path / "at_once"))
-    start_reports(at_once, stored)
+    load_reports(at_once, stored)
     save_reports(at_once, saves)
     reports = by_key(at_once.reports().read(), "anomaly_id")
     spike, move = reports[odd_data.SPIKE], reports[odd_data.MOVE]
@@ -98,7 +99,7 @@ def test_saves_give_the_same_table_at_once_in_batches_twice_or_after_a_stop(
     assert spike["investigated_at"] == at("2025-03-01 10:00")
     assert (move["symbol"], move["investigated_at"]) == ("AAA", at("00:09"))
 
-    start_reports(lake, stored)
+    load_reports(lake, stored)
     save_reports(lake, saves.where("save_id < 0"))
     stop_before_commit("reports/current")
     with pytest.raises(RuntimeError):
@@ -112,7 +113,7 @@ def test_saves_give_the_same_table_at_once_in_batches_twice_or_after_a_stop(
 
 
 def test_a_merge_rewrites_only_the_dates_it_touches(spark, odd_dir, lake):
-    start_reports(lake, read_input(spark, odd_dir, "investigation_reports"))
+    load_reports(lake, read_input(spark, odd_dir, "investigation_reports"))
     untouched = lake.reports().read({("2025-03-12",)}).inputFiles()
     saves = read_input(spark, odd_dir, "report_saves").where(f"anomaly_id = '{odd_data.MOVE}'")
     save_reports(lake, saves)
@@ -153,3 +154,45 @@ def test_the_worker_can_be_rerun_after_a_stop(spark, odd_dir, lake, stop_before_
     ]
     marked = column(lake.feed().read().where("marked AND investigated"), "anomaly_id")
     assert set(marked) == {report["anomaly_id"] for report in done.values()}
+
+
+def test_a_member_that_is_no_text_is_null_and_only_an_absent_one_gets_its_default(spark):
+    replies = ['{"severity": {"a": 1, "a": 2}, "x": NaN}', '{"x": {"severity": 1}}']
+    calls = frame(
+        spark, "model_calls", [call(i, "run", None, text) for i, text in enumerate(replies)]
+    )
+    assert column(parse_syntheses(calls), "severity", "call_id") == [None, "MEDIUM"]
+
+
+def test_loading_again_adds_the_absent_reports(spark, odd_dir, lake):
+    stored = read_input(spark, odd_dir, "investigation_reports")
+    load_reports(lake, stored.where(f"anomaly_id = '{odd_data.SPIKE}'"))
+    load_reports(lake, stored)
+    assert_same_rows(rows_of(lake.reports().read().drop("report_date")), rows_of(stored))
+
+
+def test_saved_findings_hold_the_evidence_and_outlast_later_evidence(spark, data_root, lake):
+    data_dir = data_root / "sf0.01"
+    reports = rows_of(queries.investigate_anomalies(spark, str(data_dir), lake=lake))
+    sources = {
+        "price_history": "price_history_evidence",
+        "sector_peers": "sector_peers_evidence",
+        "sec_filings": "filings_evidence",
+        "options_data": "options_evidence",
+    }
+    for name, query in sources.items():
+        evidence = {row.pop("symbol"): row for row in expected_rows(query, data_dir)}
+        findings = [(r["symbol"], json.loads(r["findings_json"]).get(name)) for r in reports]
+        used = [
+            (evidence[symbol], found) for symbol, found in findings if found and symbol in evidence
+        ]
+        assert used
+        for expected, found in used:
+            assert {
+                key: found.get(key) for key in expected
+            } == json.loads(json.dumps(expected, default=str))
+
+    _, other = anomalies_and_evidence(spark, str(data_dir), Detection(volume_threshold=0))
+    grounds.keep_peer_sets(lake, other, NOW)
+    assert any(column(grounds.report_peers(lake), "anomalous_peers"))
+    assert_matches_sql("report_peers", grounds.report_peers(lake), data_dir)

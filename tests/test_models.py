@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES
 from tapelens.detection.queries import anomaly_feed
-from tapelens.evidence.queries import evidence_triage, input_evidence
+from tapelens.evidence.queries import anomalies_and_evidence, evidence_triage
 from tapelens.investigation.cases import recorded_cases
 from tapelens.investigation.inference import Inference, ask_again
 from tapelens.investigation.models import ChatEndpoint, Reply
@@ -46,6 +46,13 @@ def test_bulk_calls_record_replies_and_failures(spark):
     assert column(logged, "success", "call_id") == [error is None for error in errors]
 
 
+def test_the_calls_of_one_task_are_bounded(spark):
+    calls = frame(spark, "model_calls", [call(i, "run", 0, "old") for i in range(400)])
+    logged = ask_again(calls, Inference(Echo(), calls_per_task=20), NOW)
+    by_task = logged.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(column(by_task, "count")) <= 2 * 20
+
+
 def test_a_failing_call_is_tried_again():
     outcomes = [ConnectionError(), ConnectionError(), Reply("at last")]
 
@@ -88,7 +95,7 @@ def test_a_question_reaches_the_model_with_its_reports(spark, odd_dir, empty_dir
 
 def test_replaying_a_live_investigation_gives_the_same_prompts_and_reports(spark, odd_dir, lake):
     lake.feed().replace(anomaly_feed(spark, str(odd_dir)))
-    evidence = input_evidence(spark, str(odd_dir), DEFAULT_RULES)
+    _, evidence = anomalies_and_evidence(spark, str(odd_dir), DEFAULT_RULES)
     tasks = read_input(spark, odd_dir, "investigation_tasks")
     live = investigate_live(lake, tasks, evidence, Inference(), DEFAULT_RULES, DEFAULT_LIMITS)
 

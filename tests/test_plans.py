@@ -7,27 +7,40 @@ import pytest
 from tapelens.session import default_settings
 from tests.compare import QUERIES
 
-# These queries write tables or fit models as they run; the plan they return is only a read.
-JOBS = re.compile(r"stream_|bronze_|consume_|gold_refresh|quotes_to|investigate_")
+# These chain the jobs of other queries, or run them as streams.
+CHAINS = re.compile(
+    r"stream_|bronze_|consumer_|unstorable|quotes_to|monitor|report_(filings|peers)"
+)
 
 # These broadcast one row per hour of the day, and one per cluster.
 FIXED_SIZE_BROADCASTS = {"expected_volume_model", "volume_profile_clusters"}
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
-    """A query's plan as it is when no table is small enough to be broadcast."""
+def plan_of(spark, odd_dir, monkeypatch):
+    """The plans of all that a query writes, checkpoints and returns, with no table broadcast."""
+    plans = []
+
+    def note(rows) -> None:
+        plans.append(
+            spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        )
+
+    frame_type = type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: note(rows) or write(rows)))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: note(rows) or checkpoint(rows))
 
     def explain(name: str) -> str:
+        plans.clear()
         with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            result = QUERIES[name](spark, str(odd_dir))
-            result.explain("formatted")
-        return capsys.readouterr().out
+            note(QUERIES[name](spark, str(odd_dir)))
+        return "\n".join(plans)
 
     return explain
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not JOBS.match(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not CHAINS.match(name)])
 def test_no_pairs_no_unbounded_broadcast_and_no_python_per_row(plan_of, name):
     plan = plan_of(name)
     assert not re.findall(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
@@ -73,3 +86,14 @@ def test_no_needless_shuffle(plan_of, name, shuffles):
 @pytest.mark.parametrize("name", ["reports_by_symbol", "reports_by_severity", "anomaly_listing"])
 def test_lists_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["evidence_triage", "investigation_steps", "peers_at_anomaly_time"]
+)
+def test_silver_is_scanned_once_for_the_baseline_and_once_for_the_recent_bars(plan_of, name):
+    assert len(re.findall(r"^Location: .*silver_bars", plan_of(name), re.MULTILINE)) == 2
+
+
+def test_raw_payloads_are_not_shuffled_however_small_the_topic(plan_of):
+    assert "Exchange" not in plan_of("quote_rejects")
