@@ -40,7 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with placeholders for its personal data and ``n_chars`` to match."""
-    return pii.redact_personal_data(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
+    length_col = "n_chars" if "n_chars" in docs.columns else None
+    return pii.redact_personal_data(docs, length_col=length_col)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
