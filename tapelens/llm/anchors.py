@@ -45,8 +45,9 @@ def find_runs(texts: pa.Array, width: int, anchor_width: int) -> Runs:
     ]
     at, place, anchor = np.hstack([np.empty((3, 0), np.int64), *blocks])
     text = np.searchsorted(offsets, at, "right") - 1
-    moved = np.flatnonzero((at <= last_windows[text]) & (batches.changes(place) | (at == offsets[text])))
-    text, anchor, start = text[moved], anchor[moved], (at - offsets[text])[moved]
+    start = at - offsets[text]
+    moved = np.flatnonzero((at <= last_windows[text]) & (batches.changes(place) | (start == 0)))
+    text, anchor, start = text[moved], anchor[moved], start[moved]
 
     # In periodic text the anchor moves on to an equal substring again and again.
     new_anchor = batches.changes(anchor) | batches.changes(text)
@@ -54,7 +55,8 @@ def find_runs(texts: pa.Array, width: int, anchor_width: int) -> Runs:
     occurrences = np.where((new_anchor & np.append(new_anchor[1:], True))[begins], 1, 2)
     text, anchor, start = text[begins], anchor[begins], start[begins]
 
-    end = np.where(np.roll(batches.changes(text), -1), np.diff(offsets)[text] - width + 1, np.roll(start, -1))
+    is_last = np.roll(batches.changes(text), -1)
+    end = np.where(is_last, np.diff(offsets)[text] - width + 1, np.roll(start, -1))
     number = batches.expand(np.bincount(text, minlength=len(texts)))[1]
     return Runs(text, number, start, end - start, anchor, occurrences)
 

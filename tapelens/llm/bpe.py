@@ -36,7 +36,7 @@ LEXICON_WORDS = 200_000
 
 _WORDS_COUNTED_AT_ONCE = 1_500_000
 _WORDS_MERGED_AT_ONCE = 8_192
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def _merge_rules(tokenizer_path: str) -> tuple[str, dict[str, int], np.ndarray,
 
 
 class _Merger:
-    """Encodes words from scratch. ``alphabet`` has each character's id inside and ending a piece."""
+    """Encodes words from scratch. ``alphabet`` has each character's inner and final id."""
 
     def __init__(
         self, bare: str, special: dict[str, int], alphabet: np.ndarray, merges: np.ndarray
@@ -180,7 +180,8 @@ class _Merger:
 
     def packed_ids(self, words: pa.Array) -> pa.Array:
         firsts = range(0, max(1, len(words)), _WORDS_MERGED_AT_ONCE)
-        return pa.concat_arrays([self._merge(words.slice(n, _WORDS_MERGED_AT_ONCE)) for n in firsts])
+        portions = (words.slice(first, _WORDS_MERGED_AT_ONCE) for first in firsts)
+        return pa.concat_arrays(list(map(self._merge, portions)))
 
     def _merge(self, words: pa.Array) -> pa.Array:
         pieces, first_piece, special_ids = [], [0], {}
@@ -199,8 +200,8 @@ class _Merger:
         is_last = (place == lengths[piece] - 1).astype(np.intp)
         ids = self._alphabet[is_last, np.minimum(characters, self._alphabet.shape[1] - 1)]
         ids[batches.offsets_of(lengths)[list(special_ids)]] = list(special_ids.values())
-        known = ids >= 0
-        ids, lengths = self._table.merge(ids[known], np.bincount(piece[known], minlength=len(pieces)))
+        known_lengths = np.bincount(piece[ids >= 0], minlength=len(pieces))
+        ids, lengths = self._table.merge(ids[ids >= 0], known_lengths)
         return batches.binary_array(ids.astype(ID_TYPE), batches.offsets_of(lengths)[first_piece])
 
 

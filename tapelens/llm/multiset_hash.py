@@ -66,9 +66,8 @@ def compare_texts(docs: DataFrame, others: Sequence[str], text_col: str = "text"
     printed = with_fingerprints(docs, text_col).withColumns(
         {f"{other}_fingerprint": F.expr(fingerprint(f"`{other}`")) for other in others}
     )
-    return printed.withColumns(
-        {f"near_{other}": F.expr(likeness("fingerprint", f"`{other}_fingerprint`")) for other in others}
-    )
+    near = {other: likeness("fingerprint", f"`{other}_fingerprint`") for other in others}
+    return printed.withColumns({f"near_{other}": F.expr(value) for other, value in near.items()})
 
 
 def combined_fingerprints(printed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,9 +80,8 @@ def combined_fingerprints(printed: DataFrame, by: Sequence[str] = ()) -> DataFra
     lanes = printed.selectExpr(*keys, f"posexplode({_lanes('fingerprint')}) AS (_lane, _value)")
     sums = lanes.groupBy(*keys, "_lane").agg(F.sum("_value").alias("_total"))
     vector = "array_sort(collect_list(struct(_lane, _total)))._total"
-    return sums.groupBy(*keys).agg(F.expr(_written(vector)).alias("fingerprint")).where(
-        "fingerprint != ''"
-    )
+    combined = sums.groupBy(*keys).agg(F.expr(_written(vector)).alias("fingerprint"))
+    return combined.where("fingerprint != ''")
 
 
 def _lane_sums(text: str) -> str:
@@ -106,5 +104,6 @@ def _written(sums: str) -> str:
 
 
 def _lanes(written: str, first: int = 0) -> str:
-    return f"""transform(array(binary({written})), _digits -> transform(sequence({first}, {LANES - 1}),
+    return f"""transform(array(binary({written})), _digits -> transform(
+        sequence({first}, {LANES - 1}),
         _lane -> bigint(conv(string(substring(_digits, 4 * _lane + 1, 4)), 16, 10))))[0]"""

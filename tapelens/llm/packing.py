@@ -72,7 +72,8 @@ def pack(pieces: DataFrame, rules: Packing = Packing()) -> DataFrame:
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, -(-pieces.count() // rules.group_size))
-    dealt = pieces.select(F.xxhash64("doc_id", "piece", "length").alias("lot"), "length", whole_row())
+    lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
+    dealt = pieces.select(lot, "length", whole_row())
     dealt = dealt.withColumn("group", F.pmod("lot", F.lit(groups)))
     schema = StructType([dealt.schema["row"]]).add("sequence_id", LongType())
 

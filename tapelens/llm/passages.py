@@ -63,7 +63,7 @@ class Passages:
 def remove_repeated_passages(
     docs: DataFrame, rules: Passages = Passages(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: doc_id, n_bytes, the maximal ``removed`` spans, and the bytes ``kept``.
+    """One row per input row: doc_id, n_bytes, maximal ``removed`` spans and the bytes ``kept``.
 
     Spans count UTF-8 bytes and may end inside a character. Windows are judged on the input and
     never cross documents, so a null, empty or short text loses nothing. Null ids come last, and
@@ -75,7 +75,8 @@ def remove_repeated_passages(
         "doc_id", *key_columns(), F.col("text").cast("binary")
     )
     marked = texts.join(_unique_runs(texts, rules), [*KEY], "left")
-    strings = _distinct_strings(marked.mapInArrow(partial(_cut_shared_runs, rules), _STRINGS), rules)
+    shared = marked.mapInArrow(partial(_cut_shared_runs, rules), _STRINGS)
+    strings = _distinct_strings(shared, rules)
     originals = _original_windows(strings, rules).groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("originals")
     )
@@ -208,10 +209,10 @@ def _shared_runs(batch: pa.RecordBatch, rules: Passages) -> tuple[Runs, np.ndarr
 
 
 def _strings_of(
-    batch: pa.RecordBatch, texts: pa.Array, starts: np.ndarray, runs: Runs, chosen: np.ndarray, width: int
+    batch: pa.RecordBatch, column: str, runs: Runs, chosen: np.ndarray, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """The bytes under the chosen runs of ``texts``, which begin at ``starts`` in their documents."""
-    data, offsets = batches.flat(texts)
+    """The bytes under the chosen runs of a column, whose values begin at ``start``."""
+    (data, offsets), starts = batches.flat(batch[column]), batch["start"].to_numpy()
     for part in np.array_split(chosen, len(chosen) * width // batches.MIB + 1):
         text, start, length = runs.text[part], runs.start[part], runs.windows[part] + width - 1
         cuts = batches.offsets_of(length)
@@ -228,16 +229,16 @@ def _strings_of(
 
 def _cut_shared_runs(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in docs:
-        starts = np.zeros(len(batch), np.int64)
-        yield from _strings_of(batch, batch["text"], starts, *_shared_runs(batch, rules), rules.width)
+        whole = batch.append_column("start", pa.repeat(0, len(batch)))
+        yield from _strings_of(whole, "text", *_shared_runs(batch, rules), rules.width)
 
 
 def _cut_again(
     width: int, anchor_width: int, strings: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in strings:
-        runs, starts = find_runs(batch["string"], width, anchor_width), batch["start"].to_numpy()
-        yield from _strings_of(batch, batch["string"], starts, runs, np.arange(len(runs.text)), width)
+        runs = find_runs(batch["string"], width, anchor_width)
+        yield from _strings_of(batch, "string", runs, np.arange(len(runs.text)), width)
 
 
 def _remove_repeats(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,8 @@ def redact_personal_data(
     changed = row.withField(f"`{text_col}`", F.col("text"))
     if length_col is not None:
         length = F.length("text").cast(docs.schema[length_col].dataType)
-        changed = changed.withField(f"`{length_col}`", F.when(clean, row[length_col]).otherwise(length))
+        length = F.when(clean, row[length_col]).otherwise(length)
+        changed = changed.withField(f"`{length_col}`", length)
     return rows.select(changed.alias("row")).select("row.*")
 
 

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapelens.llm import bpe, exact_dedup, packing, passages, pii, quality, records, sharding, simhash
+from tapelens.llm import (
+    bpe,
+    exact_dedup,
+    packing,
+    passages,
+    pii,
+    quality,
+    records,
+    sharding,
+    simhash,
+)
 from tapelens.llm.corpus import id_and_text, read_documents, read_labels
 from tapelens.llm.tokens import ID_TYPE, tokenizer_file
 from tapelens.session import new_workspace

@@ -108,7 +108,8 @@ def _measured_ranges(keys: DataFrame, rules: Sharding) -> tuple[list[Key], list[
     for attempt in range(_MAX_SUBDIVISIONS + 1):
         ranged = keys.selectExpr("*", f"{_range_of(splitters)} AS range")
         counts, sizes = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
-        for index, count, size in ranged.groupBy("range").agg(F.count("*"), F.sum("size")).collect():
+        measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size"))
+        for index, count, size in measured.collect():
             counts[index], sizes[index] = count, size
 
         shard_bytes = sum(sizes) / rules.shards
@@ -151,7 +152,9 @@ def _sampled_splitters(
     return set(map(tuple, cuts.collect()))
 
 
-def _runs_of_ranges(counts: list[int], sizes: list[int], shards: int) -> tuple[list[int], list[int]]:
+def _runs_of_ranges(
+    counts: list[int], sizes: list[int], shards: int
+) -> tuple[list[int], list[int]]:
     """Each range's shard, which is the one that its middle byte falls into, and its first slot."""
     total, filled = max(1, sum(sizes)), [0] * shards
     shard_of, first_slots = [], []

@@ -86,9 +86,11 @@ class DocumentEncoder:
 
     def _encode(self, word: bytes) -> bytes:
         if self._by_word and _PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+            symbols = word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self._merge(symbols)]
         else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            text = word.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
         if len(word) <= _MEMO_WORD_BYTES:
             self._known[word] = packed

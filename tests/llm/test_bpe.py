@@ -62,7 +62,9 @@ def test_the_sample_matches_the_library(spark, sample_dir, library):
 
 
 @pytest.mark.parametrize("max_words", [0, 30, 100_000])
-def test_odd_texts_match_the_library_with_any_lexicon(spark, word_tokenizer_path, library, max_words):
+def test_odd_texts_match_the_library_with_any_lexicon(
+    spark, word_tokenizer_path, library, max_words
+):
     rng = random.Random(0)
     characters = [chr(code) for code in (*range(0x3100), *range(0x1F300, 0x1FB00))] + [" "] * 2000
     noise = [(n, "".join(rng.choices(characters, k=200))) for n in range(40)]
@@ -76,7 +78,9 @@ def test_odd_texts_match_the_library_with_any_lexicon(spark, word_tokenizer_path
         assert (row.ids, row.decoded) == library(row.text)
 
 
-def test_the_lexicon_file_holds_the_most_frequent_words(spark, tmp_path, word_tokenizer_path, library):
+def test_the_lexicon_file_holds_the_most_frequent_words(
+    spark, tmp_path, word_tokenizer_path, library
+):
     texts = ["Often, often twice once", "often\ttwice Often, Often,", None, "often"]
     docs = corpus(spark, list(enumerate(texts)))
     counts = {bytes(word).decode(): n for word, n in bpe.word_counts(docs).collect()}
@@ -87,14 +91,18 @@ def test_the_lexicon_file_holds_the_most_frequent_words(spark, tmp_path, word_to
 
 
 def test_decoding_skips_what_is_no_id(spark, word_tokenizer_path):
-    lists = spark.createDataFrame([([320, None, -1, 10**6, 49407],), (None,), ([],)], "ids array<int>")
+    lists = spark.createDataFrame(
+        [([320, None, -1, 10**6, 49407],), (None,), ([],)], "ids array<int>"
+    )
     decoded = lists.select(bpe.decode("ids", word_tokenizer_path)).collect()
     assert decoded == [("a</w> <|endoftext|>",), ("",), ("",)]
 
 
 def test_an_empty_table_encodes_to_nothing(spark, word_tokenizer_path):
     docs = corpus(spark, [])
-    assert docs.select(bpe.round_trip("text", bpe.build_lexicon(docs, word_tokenizer_path))).isEmpty()
+    assert docs.select(
+        bpe.round_trip("text", bpe.build_lexicon(docs, word_tokenizer_path))
+    ).isEmpty()
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark, byte_tokenizer_path):

@@ -43,7 +43,9 @@ def test_order_does_not_matter_but_multiplicity_does(spark):
 
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     change = spark.createDataFrame(
-        [(plain_fingerprint(lines(range(50))), lines([7, 8]), lines([60, 3]))], ["old", "gone", "new"]
+        [
+            (plain_fingerprint(lines(range(50))), lines([7, 8]), lines([60, 3]))
+        ], ["old", "gone", "new"]
     )
     updated = multiset_hash.inserted(multiset_hash.deleted("old", "gone"), "new")
     expected = plain_fingerprint(lines([*range(7), *range(9, 50), 60, 3]))
@@ -64,7 +66,9 @@ def test_a_groups_fingerprint_is_that_of_its_texts_together(spark):
     printed = multiset_hash.with_fingerprints(corpus(spark, rows))
     by_id = dict(multiset_hash.combined_fingerprints(printed, ["doc_id"]).collect())
     assert by_id == {1: plain_fingerprint("a\nb\nb"), None: plain_fingerprint("c")}
-    assert multiset_hash.combined_fingerprints(printed).collect() == [(plain_fingerprint("c\nb\nb\na"),)]
+    assert multiset_hash.combined_fingerprints(printed).collect() == [
+        (plain_fingerprint("c\nb\nb\na"),)
+    ]
 
 
 def test_an_empty_table_has_no_fingerprint(spark):

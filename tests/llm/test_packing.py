@@ -26,7 +26,9 @@ def optimum(lengths, capacity):
         for piece, length in enumerate(lengths):
             if placed >> piece & 1:
                 bins, fill = bins_and_fill(placed ^ 1 << piece)
-                options.append((bins, fill + length) if fill + length <= capacity else (bins + 1, length))
+                options.append(
+                    (bins, fill + length) if fill + length <= capacity else (bins + 1, length)
+                )
         return min(options, default=(1, 0))
 
     return bins_and_fill(2 ** len(lengths) - 1)[0]
@@ -92,7 +94,9 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, library_ids):
 def test_odd_rows_in_many_groups_assemble_into_sequences(spark, byte_tokenizer_path, library_ids):
     rules = packing.Packing(capacity=256, group_size=60)
     rows = [*odd_rows(), (8, " a" * 255), (9, " a" * 256), (10, " a" * 511)]
-    pieces = packing.cut_into_pieces(corpus(spark, rows, clashing=True), byte_tokenizer_path, 2, rules)
+    pieces = packing.cut_into_pieces(
+        corpus(spark, rows, clashing=True), byte_tokenizer_path, 2, rules
+    )
     packed = packing.pack(pieces, rules)
     placed = packed.collect()
     found = Counter((*row[:4], zlib.crc32(row.ids)) for row in placed)
@@ -104,7 +108,9 @@ def test_odd_rows_in_many_groups_assemble_into_sequences(spark, byte_tokenizer_p
 
 
 def test_an_empty_table_needs_no_sequence(spark, byte_tokenizer_path):
-    assert packing.pack(packing.cut_into_pieces(corpus(spark, []), byte_tokenizer_path, 2)).isEmpty()
+    assert packing.pack(
+        packing.cut_into_pieces(corpus(spark, []), byte_tokenizer_path, 2)
+    ).isEmpty()
 
 
 def test_a_piece_longer_than_a_sequence_is_refused(spark):

@@ -76,7 +76,9 @@ def test_the_sample_matches_a_set_of_all_windows(spark, sample_dir):
 def test_odd_rows_and_repeats_at_the_limit(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=100))
     rows = [*odd_rows(), (20, f"<{passage}>"), (21, f"[{passage[:99]}]"), (22, passage)]
-    rows += [(23, passage[:50]), (24, passage[50:]), (25, "é" * 5000), (26, "z" * 100), (27, "y" * 101)]
+    rows += [
+        (23, passage[:50]), (24, passage[50:]), (25, "é" * 5000), (26, "z" * 100), (27, "y" * 101)
+    ]
     assert_matches_brute_force(corpus(spark, rows, clashing=True), rows, passages.Passages())
 
 

@@ -48,7 +48,9 @@ def discovered(spark, texts, **options):
 
 def test_the_rules_match_the_plain_patterns():
     rng = random.Random(0)
-    parts = [*"a_@@..-+ (0é", "1.", "255", "256", "b.c", "+1 ", "555", "4111 1111 1111 1111", "0000"]
+    parts = [
+        *"a_@@..-+ (0é", "1.", "255", "256", "b.c", "+1 ", "555", "4111 1111 1111 1111", "0000"
+    ]
     kinds = set()
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 16)))
@@ -60,7 +62,9 @@ def test_the_rules_match_the_plain_patterns():
 
 def test_very_long_runs_take_linear_time():
     started = time.process_time()
-    for text in ("a" * 200_000 + " @", "1" * 200_000 + ".1.1.1", "1" * 200_000 + ".", "+1" + " " * 200_000):
+    for text in (
+        "a" * 200_000 + " @", "1" * 200_000 + ".1.1.1", "1" * 200_000 + ".", "+1" + " " * 200_000
+    ):
         assert find_mentions(text) == []
     assert time.process_time() - started < 10
 
@@ -94,7 +98,9 @@ def test_copies_and_mixed_contexts_earn_no_trust(spark):
 
 def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
     numbers = [f"KD-{n:05d}" for n in range(14)]
-    seeds = spark.createDataFrame([(n, "customer") for n in numbers[:13]], "instance string, kind string")
+    seeds = spark.createDataFrame(
+        [(n, "customer") for n in numbers[:13]], "instance string, kind string"
+    )
     found = discovered(spark, [f"customer no. {number}." for number in numbers], seeds=seeds)
     assert found == Counter((number, "customer") for number in numbers)
 

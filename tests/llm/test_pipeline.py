@@ -25,7 +25,9 @@ def stage_results(spark, sample_dir, model, monkeypatch):
     return run
 
 
-def test_each_stage_catches_its_own_case_and_leaves_the_rest(spark, sample_dir, model, stage_results):
+def test_each_stage_catches_its_own_case_and_leaves_the_rest(
+    spark, sample_dir, model, stage_results
+):
     sample = read_documents(spark, sample_dir).where("NOT text RLIKE '[0-9@]'")
     good = sample.where(model.score("text") > 0.9).orderBy("n_chars").select("text").collect()
     long, other, third = good[-1].text, good[len(good) // 2].text, good[len(good) // 3].text

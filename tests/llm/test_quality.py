@@ -65,7 +65,9 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert len(set(scored)) == len(score_of) and score_of[None] == score_of[""]
     assert score_of[rows[-1][1]] < 0.3
     kept = quality.keep_good(docs, model)
-    assert Counter(row[:2] for row in kept.collect()) == Counter(r for r in rows if score_of[r[1]] >= 0.3)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(
+        r for r in rows if score_of[r[1]] >= 0.3
+    )
     assert_columns_untouched(kept, docs)
 
 
@@ -77,7 +79,9 @@ def test_unusable_and_repeated_labels_change_nothing(spark, model):
     assert np.array_equal(again.vectors, model.vectors)
 
 
-@pytest.mark.parametrize(("bound", "most"), [({"max_documents": 7}, 7), ({"max_features": 2000}, 9)])
+@pytest.mark.parametrize(
+    ("bound", "most"), [({"max_documents": 7}, 7), ({"max_features": 2000}, 9)]
+)
 def test_the_training_sample_is_bounded(spark, monkeypatch, bound, most):
     monkeypatch.setattr(quality, "_descend", lambda sample, training: len(sample))
     assert 0 < quality.train(*examples(spark), quality.Training(**bound)) <= most

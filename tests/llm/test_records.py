@@ -15,7 +15,9 @@ from tests.llm.corpora import corpus, nulls_last, odd_rows, sample_rows
 def odd_path(spark, tmp_path_factory, byte_tokenizer_path):
     path = tmp_path_factory.mktemp("records") / "odd"
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        records.write_records(corpus(spark, odd_rows(), clashing=True), str(path), byte_tokenizer_path, 2)
+        records.write_records(
+            corpus(spark, odd_rows(), clashing=True), str(path), byte_tokenizer_path, 2
+        )
     return path
 
 
@@ -43,7 +45,9 @@ def test_the_files_can_be_read_without_the_index(spark, odd_path):
         data, offset = file.read_bytes(), 0
         while offset < len(data):
             size = 16 + struct.unpack_from("<Q", data, offset)[0]
-            found.append((records.unframe(data[offset : offset + size])[0], file.name, offset, size))
+            found.append(
+                (records.unframe(data[offset : offset + size])[0], file.name, offset, size)
+            )
             offset += size
     index = records.read_index(spark, str(odd_path)).orderBy("record")
     assert index.select("doc_id", "file", "offset", "size").collect() == found
@@ -75,7 +79,9 @@ def test_the_checksum_is_rotated_and_offset():
     assert records.masked_checksum(b"123456789") == struct.pack("<I", 0x14D082C0)
 
 
-def test_an_empty_table_gives_no_record_and_nothing_is_overwritten(spark, tmp_path, byte_tokenizer_path):
+def test_an_empty_table_gives_no_record_and_nothing_is_overwritten(
+    spark, tmp_path, byte_tokenizer_path
+):
     path = str(tmp_path / "empty")
     records.write_records(corpus(spark, []), path, byte_tokenizer_path, 2)
     assert records.read_records(spark, path).collect() == []

@@ -28,7 +28,9 @@ def plain_roots(nodes, edges):
 
 
 def all_pairs_roots(prints, distance=4):
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    close = [
+        (a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     return plain_roots(prints, close)
 
 
@@ -51,7 +53,9 @@ def test_odd_rows_match_a_comparison_of_all_pairs(spark):
     assert Counter((n, value % 2**64, name) for n, value, name in rows) == brute_force(odd_rows())
 
 
-@pytest.mark.parametrize(("segments", "distance", "block_size"), [(3, 4, 8), (2, 5, 512), (5, 2, 3)])
+@pytest.mark.parametrize(
+    ("segments", "distance", "block_size"), [(3, 4, 8), (2, 5, 512), (5, 2, 3)]
+)
 def test_any_layout_of_the_index_loses_no_link(spark, segments, distance, block_size):
     rng = random.Random(segments)
     prints = [rng.getrandbits(64) for _ in range(20)]
