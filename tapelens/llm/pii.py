@@ -3,7 +3,7 @@
 Email addresses, IP addresses, card numbers and international phone numbers that a rule proves are
 the seeds. The words around every seed and every identifier-like candidate are lexical patterns,
 and patterns and instances form a graph over the whole corpus. A pattern is trusted if nearly all
-of its distinct instances are known to be of one kind; its other instances then become known, with
+of its distinct instances are known to be personal; its other instances then become known, with
 less confidence, and can vouch for further patterns (Agichtein and Gravano, 2000).
 """
 
@@ -42,9 +42,9 @@ _MENTION_COLUMNS = """id_key long, text_key int, kind string, start int, end int
 class Bootstrap:
     """How far trust spreads from the seeds.
 
-    A pattern's confidence in a kind is the summed confidence of its instances of that kind, over
-    the number of all its instances plus ``doubt``. With the defaults it takes at least nine
-    distinct seeds before a pattern brings in anything else, so chance neighbours never do.
+    A pattern's confidence is the summed confidence of its known instances, over the number of all
+    its instances plus ``doubt``. With the defaults it takes at least nine distinct seeds before a
+    pattern brings in anything else, and copies of a text add no weight.
     """
 
     iterations: int = 3
@@ -108,11 +108,14 @@ def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def trusted_patterns(edges: DataFrame, known: DataFrame, rules: Bootstrap) -> DataFrame:
     """Score the patterns of (pattern, instance, degree) edges by the instances known so far."""
-    votes = lookup(edges, known, ["instance"], "inner").groupBy("pattern", "resembles")
+    votes = lookup(edges, known, ["instance"], "inner").groupBy("pattern", "degree", "resembles")
     # Rounding to a decimal makes the sum, and so the decision, independent of the order of rows.
-    support = F.sum(F.col("confidence").cast("decimal(12, 9)")).cast("double")
-    scores = votes.agg((support / (F.max("degree") + rules.doubt)).alias("confidence"))
-    return _strongest(scores.where(F.col("confidence") >= rules.min_confidence), "pattern")
+    by_kind = votes.agg(F.sum(F.col("confidence").cast("decimal(12, 9)")).alias("support"))
+    scores = by_kind.groupBy("pattern").agg(
+        (F.sum("support").cast("double") / (F.max("degree") + rules.doubt)).alias("confidence"),
+        F.max(F.struct("support", "resembles"))["resembles"].alias("resembles"),
+    )
+    return scores.where(F.col("confidence") >= rules.min_confidence)
 
 
 def known_instances(
@@ -123,7 +126,7 @@ def known_instances(
     if seeds is not None:
         proven = proven.union(seeds.select(F.lower("instance"), "kind").dropna())
     certain = proven.selectExpr("instance", "kind AS resembles", "1D AS confidence")
-    known = stored(_strongest(certain, "instance"), "known-instances")
+    known = stored(_strongest(certain), "known-instances")
 
     edges = found.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
@@ -133,7 +136,7 @@ def known_instances(
 
     for _ in range(rules.iterations):
         vouched = lookup(edges, trusted_patterns(edges, known, rules), ["pattern"], "inner")
-        fresh = _strongest(vouched, "instance").join(known, "instance", "left_anti")
+        fresh = _strongest(vouched).join(known, "instance", "left_anti")
         fresh = stored(fresh, "known-instances")
         if fresh.isEmpty():
             break
@@ -141,9 +144,9 @@ def known_instances(
     return known
 
 
-def _strongest(claims: DataFrame, subject: str) -> DataFrame:
+def _strongest(claims: DataFrame) -> DataFrame:
     best = F.max(F.struct("confidence", "resembles")).alias("best")
-    return claims.groupBy(subject).agg(best).select(subject, "best.*")
+    return claims.groupBy("instance").agg(best).select("instance", "best.*")
 
 
 def _spans_by_document(

@@ -69,14 +69,19 @@ def test_very_long_runs_take_linear_time():
     assert time.process_time() - started < 10
 
 
-def test_the_sample_has_its_proven_spans_and_clean_texts_get_none(spark, sample_dir):
-    expected = []
-    for doc_id, text in sample_rows(sample_dir):
-        spans = plain_spans(text)
+def test_the_sample_has_its_proven_spans_and_only_keys_are_discovered(spark, data_root):
+    data_dir, extras = str(data_root / "sf0.1"), []
+    rows = sorted(queries.personal_data(spark, data_dir).collect())
+    for row, (doc_id, text) in zip(rows, sorted(sample_rows(data_dir)), strict=True):
+        spans = plain_spans(text) if re.search("[0-9@]", text) else []
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
-    assert sorted(queries.personal_data(spark, sample_dir).collect()) == sorted(expected)
+        assert row[:-1] == (doc_id, *counts, sha256(listed.encode()).hexdigest())
+        assert re.sub(r"identifier:\d+:\d+,?", "", row.spans).rstrip(",") == listed
+        extras += [
+            text[int(a) : int(b)] for a, b in re.findall(r"identifier:(\d+):(\d+)", row.spans)
+        ]
+    assert extras and all(re.fullmatch(r"[A-Z0-9]{20}|[0-9a-f]{18,}|[-+()\d ]+", x) for x in extras)
 
 
 def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
@@ -96,6 +101,12 @@ def test_copies_and_mixed_contexts_earn_no_trust(spark):
     assert not discovered(spark, texts)
 
 
+def test_a_context_that_several_kinds_share_is_trusted(spark):
+    values = [f"user{n}@example.com" for n in range(7)] + [f"+1 555 010 000{n}" for n in range(5)]
+    texts = [f"Contact: {value}" for value in [*values, "chat-user77"]]
+    assert discovered(spark, texts) == Counter([("chat-user77", "email")])
+
+
 def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
     numbers = [f"KD-{n:05d}" for n in range(14)]
     seeds = spark.createDataFrame(
