@@ -12,15 +12,21 @@ def checks(request, spark, data_root, odd_dir, empty_dir):
     """The selected comparisons, run a few at a time because each leaves most cores idle."""
     folders = {"sample": data_root / "sf0.01", "odd": odd_dir, "empty": empty_dir}
     selected = [
-        (test.callspec.params["name"], test.callspec.params["data"])
+        (test.callspec.params["name"], test.callspec.params.get("data"))
         for test in request.session.items
         if "checks" in test.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, data): pool.submit(check_query, name, spark, folders[data])
-        for name, data in selected
-    }
+
+    def check(name: str, data: str | None) -> None:
+        if data:
+            check_query(name, spark, folders[data])
+            return
+        odd, empty = QUERIES[name](spark, str(odd_dir)), QUERIES[name](spark, str(empty_dir))
+        assert odd.dtypes == empty.dtypes
+        assert len(rows_of(odd)) >= len(rows_of(empty)) == int(name == "ask_answer")
+
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -31,7 +37,5 @@ def test_query_matches_its_sql(checks, name, data):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_other_queries_survive_odd_and_empty_tables(spark, odd_dir, empty_dir, name):
-    odd, empty = QUERIES[name](spark, str(odd_dir)), QUERIES[name](spark, str(empty_dir))
-    assert odd.dtypes == empty.dtypes
-    assert len(rows_of(odd)) >= len(rows_of(empty)) == int(name == "ask_answer")
+def test_other_queries_survive_odd_and_empty_tables(checks, name):
+    checks[name, None].result()
