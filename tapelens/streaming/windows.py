@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapelens.functions.clock import plus_seconds
 from tapelens.functions.text import quoted
 from tapelens.session import cached, side_by_side
 from tapelens.sources.deliveries import deliver
@@ -90,13 +91,14 @@ def _forward(
 
     Every write is skipped if it was made before.
     """
-    newest = int(relay.read_text(f"_newest-{batch.number - 1}")) if batch.number else -END_OF_TIME
-    watermark = END_OF_TIME if was_drained else newest - run.disorder_seconds * 1_000_000
+    earlier = f"_watermark-{batch.number - 1}"
+    watermark = int(relay.read_text(earlier)) if batch.number else -END_OF_TIME
+    watermark = END_OF_TIME if was_drained else watermark
     behind = f"{job.in_time} AND unix_micros({job.window_end}) <= {watermark}"
-    arrived, behind_count = quotes.selectExpr(
-        f"greatest(max(unix_micros(received_at)), {newest})", f"count_if({behind})"
-    ).first()
-    relay.create_text(f"_newest-{batch.number}", str(arrived))
+    reached = f"max(unix_micros({plus_seconds('received_at', -run.disorder_seconds)}))"
+    figures = quotes.selectExpr(f"greatest({reached}, {watermark})", f"count_if({behind})")
+    next_watermark, behind_count = figures.first()
+    relay.create_text(f"_watermark-{batch.number}", str(next_watermark))
 
     def relay_in_order() -> None:
         if not relay.has(name := f"batch-{batch.number}"):
