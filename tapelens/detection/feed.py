@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.config import Detection
-from tapelens.detection.baseline import volume_baseline
+from tapelens.detection.baseline import (
+    baseline_bars,
+    baseline_from_days,
+    daily_moments,
+    volume_baseline,
+)
 from tapelens.detection.price import MOVE_SEVERITY, price_anomalies
 from tapelens.detection.volume import volume_anomalies
 from tapelens.functions.clock import instant, utc_text
 from tapelens.functions.json import as_json
+from tapelens.session import stored
 
 VOLUME_SPIKE = "volume_spike"
 PRICE_MOVE = "price_move"
@@ -75,6 +81,21 @@ def detect_in_scored(scored: DataFrame, rules: Detection) -> DataFrame:
     return flagged(scored, price_anomalies(bars, rules))
 
 
+def detect_then_and_now(
+    bars: DataFrame, then: Detection, now: Detection
+) -> tuple[DataFrame, DataFrame]:
+    """``detect`` on the bars from before an earlier time, and on all, in two scans of the bars."""
+    bars = bars.selectExpr("*", f"bar_time < {instant(then.now)} AS known_then")
+    recent = stored(bars.where(f"bar_time >= {instant(then.tested_from)}"), "recent-bars")
+    days = stored(daily_moments(baseline_bars(bars, then), "known_then"), "daily-moments")
+
+    def detected(rules: Detection, known: str) -> DataFrame:
+        seen, usual = recent.where(known), baseline_from_days(days.where(known), rules)
+        return flagged(volume_anomalies(seen, usual, rules), price_anomalies(seen, rules))
+
+    return detected(then, "known_then"), detected(now, "true")
+
+
 def anomaly_feed(anomalies: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
     """The anomalies with their state of investigation. Investigated ones stay in the feed."""
     reported = reports.selectExpr("anomaly_id", "investigated_at")

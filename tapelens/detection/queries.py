@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.config import DEFAULT_RULES, Detection
 from tapelens.detection import bars, baseline, feed, price, sectors, tuning, volume
-from tapelens.functions.clock import instant
 from tapelens.session import stored
 from tapelens.sources.inputs import read_input
 
@@ -90,8 +89,7 @@ def feed_changes(spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_
     """What the latest five-minute refresh added to the feed, removed from it and rescored."""
     traded = gold_bars(spark, data_dir)
     before = replace(rules, now=rules.now - REFRESH_INTERVAL)
-    known_before = traded.where(f"bar_time < {instant(before.now)}")
-    return tuning.feed_changes(feed.detect(known_before, before), feed.detect(traded, rules))
+    return tuning.feed_changes(*feed.detect_then_and_now(traded, before, rules))
 
 
 def threshold_sweep(

@@ -62,9 +62,12 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
             silver = lake.silver_bars(slots_of(lake, (day for (day,) in days)))
             return gold_bars(silver.where(f"bar_time < {now}") if replay else silver)
 
+        def moments_of(days: set[Partition]) -> DataFrame:
+            return daily_moments(table.read(days), "trade_date")
+
         def baseline() -> DataFrame:
             totals = lake.daily_moments()
-            _renew_dates(totals, sources, lambda days: daily_moments(table.read(days)))
+            _renew_dates(totals, sources, moments_of)
             return baseline_from_days(totals.read(), rules)
 
         _renew_dates(table, sources, bars_of)

@@ -89,7 +89,7 @@ def test_lists_are_trimmed_before_the_shuffle(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["evidence_triage", "investigation_steps", "peers_at_anomaly_time"]
+    "name", ["evidence_triage", "investigation_steps", "peers_at_anomaly_time", "feed_changes"]
 )
 def test_silver_is_scanned_once_for_the_baseline_and_once_for_the_recent_bars(plan_of, name):
     assert len(re.findall(r"^Location: .*silver_bars", plan_of(name), re.MULTILINE)) == 2
