@@ -9,6 +9,10 @@ from tapelens.sources.table import Table
 from tests import odd_data
 from tests.rows import write_data
 
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +24,9 @@ def spark(tmp_path_factory):
             # Tests are short, so the JVM's slower optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
+            # On a local disk the defaults start a process for nearly every checkpoint file.
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
