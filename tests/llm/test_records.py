@@ -2,11 +2,14 @@ import struct
 import zlib
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tapelens.llm import queries, records
+from tapelens.llm.tokens import DocumentEncoder, read_definition
 from tapelens.session import default_settings
 from tests.llm.corpora import corpus, nulls_last, odd_rows, sample_rows
 
@@ -54,6 +57,23 @@ def test_the_files_can_be_read_without_the_index(spark, odd_path):
     assert len(files) > 1
 
 
+def test_a_task_that_is_lost_or_repeated_leaves_one_whole_file(
+    tmp_path, byte_tokenizer_path, monkeypatch
+):
+    monkeypatch.setattr(records.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    encoder = DocumentEncoder(read_definition(byte_tokenizer_path), 2)
+    docs = [pa.record_batch({"doc_id": [n], "text": [b"some words"]}) for n in range(3)]
+
+    def attempt():
+        return records._write_file(lambda: encoder, str(tmp_path), iter(docs))
+
+    next(attempt())
+    assert not list(tmp_path.glob("data/*.records"))
+    index, again = list(attempt()), list(attempt())
+    [file] = tmp_path.glob("data/*.records")
+    assert index == again and file.stat().st_size == sum(rows["size"][0].as_py() for rows in index)
+
+
 def test_a_seed_fixes_a_shuffled_order_of_all_records(spark, odd_path):
     plain, first, again, other = (
         records.read_records(spark, str(odd_path), seed).collect() for seed in (None, 1, 1, 2)
