@@ -5,6 +5,7 @@ document is the mean of its features' vectors, and a softmax layer turns that in
 of good quality (Joulin et al., 2017). Only the text enters a score.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,19 +64,15 @@ class QualityModel:
         )
 
 
-def train(
+def training_sample(
     docs: DataFrame,
     labels: DataFrame,
     training: Training = Training(),
     label_col: str = "quality",
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> QualityModel:
-    """Fit a model by stochastic gradient descent on the documents that ``labels`` marks 0 or 1.
-
-    Null ids, other labels and ids with both labels teach nothing, and a repeated label counts
-    once. Without any example the model scores every text 0.5.
-    """
+) -> DataFrame:
+    """Within the bounds of ``training``: each example's label, buckets and their shares."""
     texts = id_and_text(docs, id_col, text_col)
     marks = labels.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label")
@@ -97,7 +94,28 @@ def train(
         F.sum(F.size("bag.buckets")).over(so_far) <= training.max_features
     )
     bounded = examples.withColumn("within", within).where("within")
-    return _descend(bounded.selectExpr("int(label) AS label", "bag.*").toArrow(), training)
+    return bounded.selectExpr("int(label) AS label", "bag.*")
+
+
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    training: Training = Training(),
+    label_col: str = "quality",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> QualityModel:
+    """Fit a model by stochastic gradient descent on the documents that ``labels`` marks 0 or 1.
+
+    Null ids, other labels and ids with both labels teach nothing, and a repeated label counts
+    once. Without any example the model scores every text 0.5.
+    """
+    sample = training_sample(docs, labels, training, label_col, id_col, text_col)
+    fitted = sample.coalesce(1).mapInArrow(partial(_fit, training), "vectors binary, output binary")
+    if not (rows := fitted.collect()):
+        return _descend([], training)
+    weights = (np.frombuffer(part, np.float32).reshape(-1, training.dimensions) for part in rows[0])
+    return QualityModel(*weights, training.gram_sizes)
 
 
 def keep_good(
@@ -107,15 +125,24 @@ def keep_good(
     return docs.where(model.score(text_col) >= threshold)
 
 
-def _descend(sample: pa.Table, training: Training) -> QualityModel:
+def _fit(training: Training, sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs in the one task that holds the bounded sample, so that only the model is collected."""
+    examples = [
+        (label.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
+        for batch in sample
+        for label, buckets, shares in zip(*batch.columns)
+    ]
+    model = _descend(examples, training)
+    yield pa.record_batch(
+        {"vectors": [model.vectors.tobytes()], "output": [model.output.tobytes()]}
+    )
+
+
+def _descend(examples: list[tuple], training: Training) -> QualityModel:
     random = np.random.default_rng(training.seed)
     shape = (training.buckets, training.dimensions)
     vectors = (random.uniform(-1, 1, shape) / training.dimensions).astype(np.float32)
     output = np.zeros((2, training.dimensions), np.float32)
-    examples = [
-        (label.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
-        for label, buckets, shares in zip(*sample.columns)
-    ]
     if examples:
         epochs = max(training.epochs, -(-training.min_steps // len(examples)))
         visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])

@@ -82,9 +82,8 @@ def test_unusable_and_repeated_labels_change_nothing(spark, model):
 @pytest.mark.parametrize(
     ("bound", "most"), [({"max_documents": 7}, 7), ({"max_features": 2000}, 9)]
 )
-def test_the_training_sample_is_bounded(spark, monkeypatch, bound, most):
-    monkeypatch.setattr(quality, "_descend", lambda sample, training: len(sample))
-    assert 0 < quality.train(*examples(spark), quality.Training(**bound)) <= most
+def test_the_training_sample_is_bounded(spark, bound, most):
+    assert 0 < quality.training_sample(*examples(spark), quality.Training(**bound)).count() <= most
 
 
 def test_contradicting_labels_leave_the_scores_finite(spark):
