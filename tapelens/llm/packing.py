@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tapelens.llm import batches
 from tapelens.llm.bin_completion import fewest_bins
@@ -23,6 +22,7 @@ from tapelens.llm.tokens import DocumentEncoder, shared_encoder
 from tapelens.session import stored
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACES = "serial long, sequence_id long, offset long"
 _LEAST_STEPS = 100_000
 
 
@@ -70,18 +70,23 @@ def pack(pieces: DataFrame, rules: Packing = Packing()) -> DataFrame:
     repeated ones too, without gaps from offset 0. Other columns are handed on, except that those
     named like the two new ones are replaced. A length outside 1 to the capacity is an error.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, -(-pieces.count() // rules.group_size))
-    lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
-    dealt = pieces.select(lot, "length", whole_row())
-    dealt = dealt.withColumn("group", F.pmod("lot", F.lit(groups)))
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", LongType())
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("serial"),
+        F.xxhash64("doc_id", "piece", "length").alias("lot"),
+        "length",
+        whole_row(),
+    )
+    # Once stored, the serial is the same for every reader, so only lengths need go to the search.
+    numbered = stored(numbered, "pieces")
+    groups = max(1, -(-numbered.count() // rules.group_size))
+    dealt = numbered.drop("row").withColumn("group", F.pmod("lot", F.lit(groups)))
 
     def pack_group(group: pa.Table) -> pa.Table:
-        return _placed(group.sort_by([("length", "ascending"), ("lot", "ascending")]), rules)
+        order = [(column, "ascending") for column in ("length", "lot", "serial")]
+        return _placed(group.sort_by(order), rules)
 
-    placed = dealt.groupBy("group").applyInArrow(pack_group, schema.add("offset", LongType()))
-    return placed.select("row.*", "sequence_id", "offset")
+    places = dealt.groupBy("group").applyInArrow(pack_group, _PLACES)
+    return numbered.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -131,4 +136,6 @@ def _placed(group: pa.Table, rules: Packing) -> pa.Table:
     offset = before - before[np.arange(len(places)) - rank]
     by_length = np.argsort(places, kind="stable")
     sequence_id = group["group"][0].as_py() << 32 | sequence[by_length]
-    return pa.table({"row": group["row"], "sequence_id": sequence_id, "offset": offset[by_length]})
+    return pa.table(
+        {"serial": group["serial"], "sequence_id": sequence_id, "offset": offset[by_length]}
+    )
