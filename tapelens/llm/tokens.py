@@ -24,7 +24,7 @@ _MEMO_WORD_BYTES = 40
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
 # A byte-level vocabulary spells the bytes that do not print as the characters from 256 on.
-_BYTE_SYMBOLS = {n: n for n in range(256)} | dict(
+BYTE_SYMBOLS = {n: n for n in range(256)} | dict(
     zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(256))
 )
 
@@ -86,7 +86,7 @@ class DocumentEncoder:
 
     def _encode(self, word: bytes) -> bytes:
         if self._by_word and _PLAIN_WORD.fullmatch(word):
-            symbols = word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
             ids = [token.id for token in self._merge(symbols)]
         else:
             text = word.decode(errors="replace")
@@ -118,13 +118,15 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks blanks and line feeds after anything but white space, and stops after a to z."""
+    """Marks where white space begins, a lone line feed ends, or punctuation follows a letter."""
     before, byte = data[:-1], data[1:]
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = ((byte == ord(" ")) | (byte == ord("\n"))) & (before > ord(" "))
     # White space beyond ASCII is two bytes from 0xC2 or three bytes from 0xE1, 0xE2 or 0xE3.
     ends[2:-1] &= data[:-2] != 0xC2
     ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
-    ends[1:-1] |= ((byte == ord(".")) | (byte == ord(","))) & after_letter
+    is_letter = (data | 0x20) - ord("a") < 26
+    ends[1:-1] |= ends[:-2] & (before == ord("\n")) & is_letter[1:]
+    is_punctuation = (byte > ord(" ")) & (byte <= ord(".")) & (byte != ord("'"))
+    ends[1:-1] |= is_punctuation & is_letter[:-1]
     return ends

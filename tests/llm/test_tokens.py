@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tapelens.llm import tokens
 from tests.llm.corpora import AWKWARD_TEXTS
 
-FRAGMENTS = [*" \n\t\r.,'sZ1é×ß \u0085 　 \x1c語😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!-'sZ1é×ß \u0085 　 \x1c語😀", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), st.text())
 
 
