@@ -49,14 +49,15 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     Symbols are bytes plus one, to make room for the end mark. UTF-8 never uses the two top bytes.
     """
     text = np.insert(np.minimum(data, 254) + 1, offsets[1:], END)
-    return text[_sorted_suffixes(text, np.diff(offsets) + 1) - 1]
+    return text[_sorted_suffixes(text) - 1]
 
 
 def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     """Interleave the rows of transforms so that they are sorted by their first ``depth`` symbols.
 
-    Rows with equal symbols so far form a block. A row that is alone in its block has found its
-    place, and drops out after it has served one more pass, so the work shrinks to the repeats.
+    Rows with equal symbols so far form a block. A block can split only if the block of its
+    suffixes' tails split in the pass before, so each pass starts from just those blocks, and a
+    long repeat costs no more than a short one.
     """
     symbols = np.concatenate(shards)
     bases = offsets_of([len(shard) for shard in shards])
@@ -69,47 +70,74 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     by_symbol = np.argsort(symbols, kind="stable")
     rows, apart = longer[by_symbol], changes(symbols[by_symbol])
     rows[: len(end_rows)], apart[: len(end_rows)] = end_rows, True
-
-    merged = np.empty(len(symbols), np.intp)
-    common_prefix = np.full(len(symbols), depth, np.int32)
-    unsettled, slots = np.ones(len(symbols), bool), np.arange(len(symbols))
-    was_apart = np.zeros(len(symbols), bool)
-    for shared in range(depth):
-        common_prefix[slots[np.flatnonzero(apart & ~was_apart)]] = shared
-        if shared == depth - 1 or not len(rows):
+    common_prefix = np.where(apart, 0, depth).astype(np.int32)
+
+    # A block is named by the place of its first row in the merged order.
+    block = np.maximum.accumulate(np.arange(len(rows), dtype=np.int32) * apart)
+    block_of = np.empty(len(rows), np.int32)
+    block_of[rows] = block
+    for shared in range(1, depth):
+        before = symbols.take(rows)
+        by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
+        rows = longer.take(rows.take(by_symbol))
+        rows, block, new_blocks = _split(rows, block_of.take(rows), block.take(by_symbol))
+        if not len(rows):
             break
-        alone = apart & np.append(apart[1:], True)
-        settled, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
-        merged[slots[settled]] = rows[settled]
-        unsettled[rows[settled]] = False
-        slots, was_apart = slots.take(tied), apart.take(tied)
-
-        block, earlier, symbol = np.cumsum(apart, dtype=np.int32), longer.take(rows), symbols.take(rows)
-        moving = np.flatnonzero(unsettled.take(earlier))
-        moving = moving.take(np.argsort(symbol.take(moving), kind="stable"))
-        rows, apart = earlier.take(moving), changes(symbol.take(moving)) | changes(block.take(moving))
-    merged[slots] = rows
+        block_of[rows], common_prefix[new_blocks] = block, shared
+    merged = _stable_order(block_of.astype(np.int64), len(symbols).bit_length())
     return Interleave(merged, common_prefix, longer, end_rows)
 
 
-def _sorted_suffixes(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Prefix doubling that begins with four symbols and goes on only with suffixes still tied."""
-    string, place = expand(lengths)
-    padded = np.append(text, np.zeros(3, np.uint8))
-    prefix = np.ndarray(len(text), ">u4", padded, strides=1).astype(np.int64)
-    beyond_end = 4 - (lengths[string] - place)
-    hidden = 8 * np.maximum(beyond_end, 0)
-    keys = (prefix >> hidden << hidden) << 31 | np.where(beyond_end >= 0, string, 0)
-
-    order, rank = np.arange(len(text)), np.empty(len(text), np.int64)
-    slots, compared = np.arange(len(text)), 4
-    while len(slots):
-        by_key = np.argsort(keys)
-        suffixes, apart = order[slots[by_key]], changes(keys[by_key])
-        order[slots] = suffixes
-        rank[suffixes] = np.maximum.accumulate(slots * apart)
-        tied = np.flatnonzero(~(apart & np.append(apart[1:], True)))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = rank[suffixes] << 31 | rank[suffixes + compared]
-        compared *= 2
+def _split(
+    rows: np.ndarray, block: np.ndarray, tail_block: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut whole blocks, each in the order of its tails, wherever the tails' block changes.
+
+    Returns the rows of the blocks that were cut, their new blocks, and the places of the cuts.
+    """
+    opens_block = changes(block)
+    parts = np.flatnonzero(opens_block | changes(tail_block))
+    is_first = opens_block.take(parts)
+    of_cut_block = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    starts, is_first = parts.take(of_cut_block), is_first.take(of_cut_block)
+    sizes = np.append(parts, len(rows)).take(of_cut_block + 1) - starts
+    into_block = starts - np.maximum.accumulate(starts * is_first)
+    names = block.take(starts) + into_block.astype(np.int32)
+
+    cuts = offsets_of(sizes)
+    part = np.zeros(cuts[-1], np.intp)
+    part[cuts[1:-1]] = 1
+    np.cumsum(part, out=part)
+    staying = (starts - cuts[:-1]).take(part) + np.arange(len(part))
+    return rows.take(staying), names.take(part), names.take(np.flatnonzero(~is_first))
+
+
+def _stable_order(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """A stable ``argsort``. Sorting the keys with their places attached is several times faster."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << place_bits | np.arange(len(keys))) & (1 << place_bits) - 1
+
+
+def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
+    """Prefix doubling that begins with five symbols and goes on only with suffixes still tied."""
+    padded = np.append(text, np.zeros(7, np.uint8))
+    keys = (np.ndarray(len(text), ">u8", padded, strides=1) >> 24).view(np.int64)
+    ends = np.flatnonzero(text == END)
+    for before in range(5):
+        keys[ends[ends >= before] - before] &= -1 << 8 * (5 - before)
+    order = suffixes = _stable_order(keys, 40)
+    # Suffixes that have reached their end marks stay in the order of their strings.
+    apart = changes(keys := keys.take(order)) | (keys & 0xFF == END)
+
+    rank, slots = np.empty(len(text), np.int64), np.arange(len(text))
+    bits, compared = len(text).bit_length(), 5
+    while len(tied := np.flatnonzero(~(apart & np.roll(apart, -1)))):
+        rank[suffixes] = group = np.maximum.accumulate(slots * apart)
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys = group.take(tied) << bits | rank.take(suffixes + compared)
+        by_key = _stable_order(keys, 2 * bits)
+        order[slots] = suffixes = suffixes.take(by_key)
+        apart, compared = changes(keys.take(by_key)), 2 * compared
     return order
