@@ -76,11 +76,14 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     block = np.maximum.accumulate(np.arange(len(rows), dtype=np.int32) * apart)
     block_of = np.empty(len(rows), np.int32)
     block_of[rows] = block
+    # A row's longer suffix and the symbol that it adds are fetched together, as one small number.
+    steps = (longer << 8 | symbols).astype(np.min_scalar_type(len(symbols) << 8))
     for shared in range(1, depth):
-        before = symbols.take(rows)
+        step = steps[rows]
+        before = step.astype(np.uint8)
         by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
-        rows = longer.take(rows.take(by_symbol))
-        rows, block, new_blocks = _split(rows, block_of.take(rows), block.take(by_symbol))
+        rows = (step[by_symbol] >> 8).astype(np.intp)
+        rows, block, new_blocks = _split(rows, block_of[rows], block[by_symbol])
         if not len(rows):
             break
         block_of[rows], common_prefix[new_blocks] = block, shared
@@ -96,20 +99,17 @@ def _split(
     Returns the rows of the blocks that were cut, their new blocks, and the places of the cuts.
     """
     opens_block = changes(block)
-    parts = np.flatnonzero(opens_block | changes(tail_block))
+    opens_part = opens_block | changes(tail_block)
+    parts = np.flatnonzero(opens_part)
     is_first = opens_block.take(parts)
-    of_cut_block = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
-    starts, is_first = parts.take(of_cut_block), is_first.take(of_cut_block)
-    sizes = np.append(parts, len(rows)).take(of_cut_block + 1) - starts
-    into_block = starts - np.maximum.accumulate(starts * is_first)
-    names = block.take(starts) + into_block.astype(np.int32)
-
-    cuts = offsets_of(sizes)
-    part = np.zeros(cuts[-1], np.intp)
-    part[cuts[1:-1]] = 1
-    np.cumsum(part, out=part)
-    staying = (starts - cuts[:-1]).take(part) + np.arange(len(part))
-    return rows.take(staying), names.take(part), names.take(np.flatnonzero(~is_first))
+    into_block = parts - np.maximum.accumulate(parts * is_first)
+    names = block.take(parts) + into_block.astype(np.int32)
+
+    is_cut = ~is_first
+    is_cut[:-1] |= is_cut[1:]
+    sizes = np.append(parts[1:], len(rows)) - parts
+    staying = np.flatnonzero(is_cut.repeat(sizes))
+    return rows.take(staying), names.repeat(sizes * is_cut), names.take(np.flatnonzero(~is_first))
 
 
 def _stable_order(keys: np.ndarray, key_bits: int) -> np.ndarray:

@@ -213,16 +213,17 @@ def _strings_of(
 ) -> Iterator[pa.RecordBatch]:
     """The bytes under the chosen runs of a column, whose values begin at ``start``."""
     (data, offsets), starts = batches.flat(batch[column]), batch["start"].to_numpy()
+    raw = data.tobytes()
     for part in np.array_split(chosen, len(chosen) * width // batches.MIB + 1):
-        text, start, length = runs.text[part], runs.start[part], runs.windows[part] + width - 1
-        cuts = batches.offsets_of(length)
-        source = np.repeat(offsets[text] + start - cuts[:-1], length) + np.arange(cuts[-1])
+        text, start = runs.text[part], runs.start[part]
+        first = offsets[text] + start
+        bounds = zip(first.tolist(), (first + runs.windows[part] + width - 1).tolist())
         yield pa.record_batch(
             {name: batch[name].take(text) for name in KEY}
             | {
                 "start": starts[text] + start,
                 "anchor": runs.anchor[part],
-                "string": batches.binary_array(data[source], cuts),
+                "string": pa.array([raw[low:high] for low, high in bounds], pa.binary()),
             }
         )
 
