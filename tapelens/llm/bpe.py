@@ -27,9 +27,9 @@ from tokenizers.models import BPE
 from tapelens.llm import batches
 from tapelens.llm.corpus import text_or_empty
 from tapelens.llm.merges import MergeTable
-from tapelens.llm.tokens import ID_TYPE, ids_by_text, read_definition
+from tapelens.llm.tokens import BYTE_SYMBOLS, ID_TYPE, ids_by_text, read_definition
 from tapelens.llm.transducer import Transducer, compile_transducer
-from tapelens.session import new_workspace
+from tapelens.session import new_workspace, stored
 from tapelens.sources.files import Folder
 
 LEXICON_WORDS = 200_000
@@ -38,6 +38,10 @@ _WORDS_COUNTED_AT_ONCE = 1_500_000
 _WORDS_MERGED_AT_ONCE = 8_192
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_STOPS = ".,"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{len(_LETTERS)}}})([{_STOPS}]?)")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -75,7 +79,8 @@ def build_lexicon(
         return merger().packed_ids(words)
 
     counts = word_counts(docs, text_col).where(f"n > 1 AND length(word) <= {max_word_bytes}")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(max_words)
+    # Unless the list is stored first, Spark sorts and merges words ahead of the limit.
+    frequent = stored(counts.orderBy(F.desc("n"), "word").limit(max_words), "frequent-words")
     entries = frequent.select("word", F.arrow_udf(merged, "binary")("word")).toArrow()
     words, packed = (column.to_pylist() for column in entries.columns)
     compiled = compile_transducer(zip(words, (memoryview(ids).cast("I") for ids in packed)))
@@ -163,6 +168,12 @@ def _merge_rules(tokenizer_path: str) -> tuple[str, dict[str, int], np.ndarray,
     return json.dumps(bare), {token["content"]: token["id"] for token in added}, alphabet, merges
 
 
+def _byte_symbols(letters: str) -> str:
+    if letters.isascii():
+        return letters
+    return letters.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
 class _Merger:
     """Encodes words from scratch. ``alphabet`` has each character's inner and final id."""
 
@@ -177,21 +188,32 @@ class _Merger:
         self._split_special = re.compile(f"({'|'.join(spellings) or '(?!)'})").split
         self._alphabet = alphabet
         self._table = MergeTable(merges)
+        # Most unseen words are Latin letters and perhaps a stop. They skip the normaliser and the
+        # splitter if all that these do to such words is to lower them and cut the stop off.
+        self._knows_plain_words = not any(map(_PLAIN_WORD.fullmatch, special)) and all(
+            self._pieces(_LETTERS + stop) == [_byte_symbols(_LETTERS.lower()), stop]
+            for stop in _STOPS
+        )
 
     def packed_ids(self, words: pa.Array) -> pa.Array:
         firsts = range(0, max(1, len(words)), _WORDS_MERGED_AT_ONCE)
         portions = (words.slice(first, _WORDS_MERGED_AT_ONCE) for first in firsts)
         return pa.concat_arrays(list(map(self._merge, portions)))
 
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._split(self._normalise(text))]
+
     def _merge(self, words: pa.Array) -> pa.Array:
         pieces, first_piece, special_ids = [], [0], {}
         for word in words.to_numpy(zero_copy_only=False):
-            for place, part in enumerate(self._split_special(word.decode(errors="replace"))):
-                if place % 2:
-                    special_ids[len(pieces)] = self._special[part]
-                    pieces.append(" ")
-                else:
-                    pieces += [piece for piece, _ in self._split(self._normalise(part))]
+            text = word.decode(errors="replace")
+            if self._knows_plain_words and (plain := _PLAIN_WORD.fullmatch(text)):
+                pieces += _byte_symbols(plain[1].lower()), plain[2]
+            else:
+                for place, part in enumerate(self._split_special(text)):
+                    if place % 2:
+                        special_ids[len(pieces)] = self._special[part]
+                    pieces += [" "] if place % 2 else self._pieces(part)
             first_piece.append(len(pieces))
 
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
