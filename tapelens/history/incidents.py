@@ -4,20 +4,26 @@ Two anomalies are linked if they are of one symbol and at most five minutes apar
 sector and in the same minute. An incident is everything that a chain of links joins.
 
 All anomalies of a sector's minute are linked anyway, so the minute can stand for them. What is
-left is a graph of minutes, with an edge wherever some symbol was flagged in two nearby ones. Over
-the feed's 48 hours that is at most 2,880 nodes with six edges each per sector, whether the sector
-has two symbols or a million. Its components are found in one pass, however long the chains are.
+left is a graph of minutes, with an edge wherever some symbol was flagged in two nearby ones. That
+is at most 1,440 nodes with six edges each per sector and day, whether the sector has two symbols or
+a million. Each day's components are found on their own; only those that touch the minutes before a
+midnight then meet the sector's other days. So two passes do, however long the chains are.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapelens.functions import exprs
+from tapelens.functions.clock import DAY
 from tapelens.history.patterns import EPISODE_GAP_SECONDS
 from tapelens.operators.joins import lookup
 from tapelens.operators.sequences import with_lags
 from tapelens.session import checkpointed
 
+_DAY_MICROS = DAY * 1_000_000
+_GAP_MICROS = EPISODE_GAP_SECONDS * 1_000_000
+_LABELS = "circle STRING, node BIGINT, component BIGINT"
+
 
 def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every anomaly with the id, size, symbol count and time span of its incident."""
@@ -31,13 +37,11 @@ def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
         )
     )
     flagged_bars = placed.drop("anomaly_id").distinct()
-    near = f"node - previous <= {EPISODE_GAP_SECONDS * 1_000_000}"
-    components = checkpointed(
+    near = f"node - previous <= {_GAP_MICROS}"
+    components = _components(
         with_lags(flagged_bars, "symbol", "bar_time", "node", {"previous": 1})
         .selectExpr("circle", "node", f"IF({near}, previous, node) AS neighbour")
         .distinct()
-        .groupBy("circle")
-        .applyInArrow(_label_components, "circle STRING, node BIGINT, component BIGINT")
     )
     labelled = lookup(placed, components, ["circle", "node"])
     extents = labelled.groupBy("circle", "component").agg(
@@ -55,8 +59,23 @@ def incidents(anomalies: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    """Each circle's nodes with their ``component``, from edges that lead a little back in time."""
+    time_of_day = f"pmod(node, {_DAY_MICROS})"
+    days = edges.selectExpr("*", f"node - {time_of_day} AS day").groupBy("circle", "day")
+    daily = checkpointed(days.applyInArrow(_label_components, _LABELS))
+    # A node just before midnight may have a label from either day, and so ties the two together.
+    late = daily.where(f"{time_of_day} >= {_DAY_MICROS - _GAP_MICROS}")
+    ties = late.withColumnRenamed("component", "neighbour").groupBy("circle")
+    joined = ties.applyInArrow(_label_components, _LABELS).toDF("circle", "component", "whole")
+    relabelled = lookup(daily, joined, ["circle", "component"]).selectExpr(
+        "circle", "node", "coalesce(whole, component) AS component"
+    )
+    return checkpointed(relabelled.distinct())
+
+
 def _label_components(edges: pa.Table) -> pa.Table:
-    """Union-find over one circle's edges; each node is labelled with its component's smallest."""
+    """Union-find over edges of one circle; each node is labelled with its component's least."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:

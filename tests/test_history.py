@@ -89,3 +89,17 @@ def test_incidents_follow_long_chains_and_keep_interleaved_ones_apart(spark):
     assert {(row["incident_size"], row["incident_symbols"]) for row in found} == {(1200, 600)}
     unlisted = incidents(anomalies, watchlist.limit(0))
     assert set(column(unlisted, "incident_size")) == {2}
+
+
+def test_incidents_run_on_through_several_midnights(spark):
+    """A symbol is flagged every five minutes for four days, with one gap of six at a midnight."""
+    anomalies = spark.range(1152).selectExpr(
+        "format_string('%04d', id) AS anomaly_id",
+        "'S' AS symbol",
+        "timestamp_seconds(id * 300 + IF(id >= 864, 60, 0)) AS bar_time",
+    )
+    watchlist = spark.sql("SELECT 'S' AS symbol, 'Tools' AS sector")
+    found = rows_of(incidents(anomalies, watchlist))
+    assert len(found) == 1152
+    sizes = {row["incident_id"]: row["incident_size"] for row in found}
+    assert sizes == {"0000": 864, "0864": 288}
