@@ -33,10 +33,13 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def key_columns(id_col: str = "doc_id", text_col: str = "text") -> list[Column]:
-    """The columns of ``KEY``: the id with nulls last, and a hash of the text to break ties."""
+    """The columns of ``KEY``: the id with nulls last, and a hash of the text to break ties.
+
+    The hash has 64 bits because millions of different texts may share an id, above all null.
+    """
     return [
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id_key"),
-        F.hash(text_or_empty(text_col)).alias("text_key"),
+        F.xxhash64(text_or_empty(text_col)).alias("text_key"),
     ]
 
 

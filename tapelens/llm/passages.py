@@ -32,8 +32,8 @@ from tapelens.llm.corpus import KEY, id_and_text, key_columns
 from tapelens.session import stored
 
 _PLACE = (*KEY, "start")
-_STRINGS = "id_key long, text_key int, start long, anchor long, string binary"
-_SHARD = """bucket long, symbols binary, id_key array<long>, text_key array<int>,
+_STRINGS = "id_key long, text_key long, start long, anchor long, string binary"
+_SHARD = """bucket long, symbols binary, id_key array<long>, text_key array<long>,
     start array<long>, length array<long>"""
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -86,7 +86,7 @@ def remove_repeated_passages(
 
 def _unique_runs(texts: DataFrame, rules: Passages) -> DataFrame:
     """Per document, a bitmap in 64-bit words of the runs whose anchor occurs nowhere else."""
-    columns = "id_key long, text_key int, number int, anchor long, occurrences byte"
+    columns = "id_key long, text_key long, number int, anchor long, occurrences byte"
     runs = texts.mapInArrow(partial(_list_anchors, rules), columns)
     anchors = runs.groupBy("anchor").agg(
         F.sum("occurrences").alias("occurrences"),
@@ -130,7 +130,7 @@ def _original_windows(strings: DataFrame, rules: Passages) -> DataFrame:
 
     shards = dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARD)
     return shards.groupBy("bucket").applyInArrow(
-        merge_bucket, "id_key long, text_key int, start long, end long"
+        merge_bucket, "id_key long, text_key long, start long, end long"
     )
 
 

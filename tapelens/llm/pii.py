@@ -26,7 +26,7 @@ DISCOVERED = "identifier"
 _MENTIONS = pa.schema(
     {
         "id_key": pa.int64(),
-        "text_key": pa.int32(),
+        "text_key": pa.int64(),
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
@@ -34,7 +34,7 @@ _MENTIONS = pa.schema(
         "patterns": pa.list_(pa.string()),
     }
 )
-_MENTION_COLUMNS = """id_key long, text_key int, kind string, start int, end int, instance string,
+_MENTION_COLUMNS = """id_key long, text_key long, kind string, start int, end int, instance string,
     patterns array<string>"""
 
 
