@@ -20,6 +20,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(4 * MIB))
 
 
+def reuse_freed_memory() -> None:
+    """Spare a worker the page faults of getting each temporary array from the system anew.
+
+    The GNU allocator keeps free memory up to twice the largest block that was ever freed, so it is
+    enough to free one large block. No page of it is touched, and other allocators ignore it.
+    """
+    np.empty(24 * MIB, np.uint8)
+
+
 def map_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],

@@ -17,6 +17,9 @@ from tapelens.llm.batches import changes, expand, offsets_of
 
 END = 0
 
+# In the first passes over text nearly every block splits, so it is cheaper to move all rows.
+_WHOLE_PASSES = 7
+
 
 @dataclass(frozen=True)
 class Interleave:
@@ -34,13 +37,15 @@ class Interleave:
 
     def locate(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The string and the offset in it of every merged row, by walking all strings backwards."""
-        string_of, offset_of = np.empty((2, len(self.rows)), np.int32)
-        string, row, offset = np.arange(len(lengths)), self.end_rows, lengths
-        while len(string):
-            string_of[row], offset_of[row] = string, offset
-            going = offset > 0
-            string, row, offset = string[going], self.longer[row[going]], offset[going] - 1
-        return string_of[self.rows], offset_of[self.rows]
+        longest_first = np.argsort(-lengths, kind="stable")
+        row, place = self.end_rows[longest_first], longest_first << 32 | lengths[longest_first]
+        place_of = np.empty(len(self.rows), np.int64)
+        for going in np.cumsum(np.bincount(lengths)[::-1])[::-1].tolist():
+            row, place = row[:going], place[:going]
+            place_of[row] = place
+            row, place = self.longer.take(row), place - 1
+        places = place_of.take(self.rows)
+        return places >> 32, places & 0xFFFFFFFF
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,9 +60,10 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     """Interleave the rows of transforms so that they are sorted by their first ``depth`` symbols.
 
-    Rows with equal symbols so far form a block. A block can split only if the block of its
-    suffixes' tails split in the pass before, so each pass starts from just those blocks, and a
-    long repeat costs no more than a short one.
+    Rows with equal symbols so far form a block, which is named by the place where it ends. A block
+    can split only if the block of its suffixes' tails split in the pass before, and the last part
+    of a split keeps the name. The later passes follow just the rows that got a new name, so a long
+    repeat costs no more than a short one.
     """
     symbols = np.concatenate(shards)
     bases = offsets_of([len(shard) for shard in shards])
@@ -66,50 +72,75 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
         longer[base + np.argsort(shard, kind="stable")] = np.arange(base, base + len(shard))
     shard_of_end, place = expand([np.count_nonzero(shard == END) for shard in shards])
     end_rows = bases[shard_of_end] + place
-
-    by_symbol = np.argsort(symbols, kind="stable")
-    rows, apart = longer[by_symbol], changes(symbols[by_symbol])
-    rows[: len(end_rows)], apart[: len(end_rows)] = end_rows, True
-    common_prefix = np.where(apart, 0, depth).astype(np.int32)
-
-    # A block is named by the place of its first row in the merged order.
-    block = np.maximum.accumulate(np.arange(len(rows), dtype=np.int32) * apart)
-    block_of = np.empty(len(rows), np.int32)
-    block_of[rows] = block
     # A row's longer suffix and the symbol that it adds are fetched together, as one small number.
     steps = (longer << 8 | symbols).astype(np.min_scalar_type(len(symbols) << 8))
-    for shared in range(1, depth):
-        step = steps[rows]
-        before = step.astype(np.uint8)
-        by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
-        rows = (step[by_symbol] >> 8).astype(np.intp)
-        rows, block, new_blocks = _split(rows, block_of[rows], block[by_symbol])
+
+    passes = min(depth, _WHOLE_PASSES)
+    rows, common_prefix = _refine_all(steps, end_rows, passes)
+    starts = np.flatnonzero(common_prefix < passes)
+    ends = np.append(starts[1:], len(rows))
+    block = ends.repeat(ends - starts)
+    block_of, start_of = np.empty(len(rows), np.int32), np.empty(len(rows) + 1, np.int32)
+    block_of[rows], start_of[ends] = block, starts
+    renamed = np.flatnonzero(np.append(common_prefix == passes - 1, False).take(block))
+    rows, block = rows.take(renamed), block.take(renamed)
+    common_prefix = common_prefix + (common_prefix == passes) * np.int32(depth - passes)
+
+    for shared in range(passes, depth):
         if not len(rows):
             break
-        block_of[rows], common_prefix[new_blocks] = block, shared
+        rows, tail_block, _ = _longer_suffixes(steps, rows, block)
+        rows, block = _split(rows, block_of.take(rows), tail_block, start_of)
+        block_of[rows], common_prefix[block] = block, shared
     merged = _stable_order(block_of.astype(np.int64), len(symbols).bit_length())
     return Interleave(merged, common_prefix, longer, end_rows)
 
 
-def _split(
-    rows: np.ndarray, block: np.ndarray, tail_block: np.ndarray
+def _longer_suffixes(
+    steps: np.ndarray, rows: np.ndarray, block: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut whole blocks, each in the order of its tails, wherever the tails' block changes.
+    """One pass: the sorted rows of the longer suffixes, their tails' blocks and first symbols."""
+    step = steps.take(rows)
+    before = step.astype(np.uint8)
+    by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
+    step = step.take(by_symbol)
+    return (step >> 8).astype(np.intp), block.take(by_symbol), step.astype(np.uint8)
+
+
+def _refine_all(
+    steps: np.ndarray, end_rows: np.ndarray, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """All rows sorted by ``passes`` symbols, and how many each shares with the one before it."""
+    rows, block = np.arange(len(steps)), np.zeros(len(steps), np.int32)
+    apart, common_prefix = np.ones(len(steps), bool), np.zeros(len(steps), np.uint8)
+    for _ in range(passes):
+        rows, tail_block, symbol = _longer_suffixes(steps, rows, block)
+        rows = np.concatenate([end_rows, rows])
+        apart[len(end_rows) :] = changes(symbol) | changes(tail_block)
+        common_prefix += ~apart
+        block = np.cumsum(apart, dtype=np.int32)
+    return rows, common_prefix
+
+
+def _split(
+    rows: np.ndarray, block: np.ndarray, tail_block: np.ndarray, start_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sorted rows off the fronts of their blocks, in one part for each block of their tails.
 
-    Returns the rows of the blocks that were cut, their new blocks, and the places of the cuts.
+    Updates ``start_of``, and returns the rows that are now in a new block, with its name.
     """
     opens_block = changes(block)
-    opens_part = opens_block | changes(tail_block)
-    parts = np.flatnonzero(opens_part)
-    is_first = opens_block.take(parts)
-    into_block = parts - np.maximum.accumulate(parts * is_first)
-    names = block.take(parts) + into_block.astype(np.int32)
-
-    is_cut = ~is_first
-    is_cut[:-1] |= is_cut[1:]
+    parts = np.flatnonzero(opens_block | changes(tail_block))
     sizes = np.append(parts[1:], len(rows)) - parts
-    staying = np.flatnonzero(is_cut.repeat(sizes))
-    return rows.take(staying), names.repeat(sizes * is_cut), names.take(np.flatnonzero(~is_first))
+    block = block.take(parts).astype(np.intp)
+    start = start_of.take(block) + parts - np.maximum.accumulate(parts * opens_block.take(parts))
+    end = start + sizes
+    # What is left of a block starts after its last part, unless that part is all that is left.
+    start_of[block] = end
+    start_of[end] = start
+    renamed = np.where(end == block, 0, end).repeat(sizes)
+    moved = np.flatnonzero(renamed > 0)
+    return rows.take(moved), renamed.take(moved)
 
 
 def _stable_order(keys: np.ndarray, key_bits: int) -> np.ndarray:

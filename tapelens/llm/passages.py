@@ -135,6 +135,7 @@ def _original_windows(strings: DataFrame, rules: Passages) -> DataFrame:
 
 
 def _transform_shard(strings: pa.Table) -> pa.Table:
+    batches.reuse_freed_memory()
     data, offsets = batches.flat(strings["string"].combine_chunks())
     lists = {name: strings[name].combine_chunks() for name in _PLACE} | {"length": np.diff(offsets)}
     return pa.table(
@@ -144,6 +145,7 @@ def _transform_shard(strings: pa.Table) -> pa.Table:
 
 
 def _merge_bucket(shards: pa.Table, width: int) -> pa.Table:
+    batches.reuse_freed_memory()
     id_key, text_key, start, length = (
         pc.list_flatten(shards[name]).to_numpy() for name in (*_PLACE, "length")
     )

@@ -35,7 +35,9 @@ def assert_matches_brute_force(docs, rows, rules):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_merging_gives_the_order_and_common_prefixes_of_a_plain_sort(seed):
+@pytest.mark.parametrize("whole", [1, 2, bwt._WHOLE_PASSES])
+def test_merging_gives_the_order_and_common_prefixes_of_a_plain_sort(monkeypatch, whole, seed):
+    monkeypatch.setattr(bwt, "_WHOLE_PASSES", whole)
     rng = random.Random(seed)
     shards = [
         [bytes(rng.choices(b"\0ab", k=rng.randint(0, 14))) * rng.randint(1, 3) for _ in range(5)]
