@@ -34,6 +34,8 @@ from tapelens.sources.files import Folder
 
 LEXICON_WORDS = 200_000
 
+# Counts within about 4% share a band. There are at most 1,009 bands, whatever the corpus.
+_FREQUENCY_BAND = "floor(16 * log2(n))"
 _WORDS_COUNTED_AT_ONCE = 1_500_000
 _WORDS_MERGED_AT_ONCE = 8_192
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
@@ -59,6 +61,21 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, max_words: int) -> DataFrame:
+    """At most ``max_words`` of the most frequent words in ``word_counts``.
+
+    A histogram of the counts sets the threshold, so the words are never sorted and never meet in
+    one task. Words of about equal frequency are taken or left together.
+    """
+    banded = stored(counts.selectExpr("word", f"{_FREQUENCY_BAND} AS band"), "word-bands")
+    taken = 0
+    for band, words in sorted(banded.groupBy("band").count().collect(), reverse=True):
+        taken += words
+        if taken > max_words:
+            return banded.where(F.col("band") > band).select("word")
+    return banded.select("word")
+
+
 def build_lexicon(
     docs: DataFrame,
     tokenizer_path: str,
@@ -79,8 +96,7 @@ def build_lexicon(
         return merger().packed_ids(words)
 
     counts = word_counts(docs, text_col).where(f"n > 1 AND length(word) <= {max_word_bytes}")
-    # Unless the list is stored first, Spark sorts and merges words ahead of the limit.
-    frequent = stored(counts.orderBy(F.desc("n"), "word").limit(max_words), "frequent-words")
+    frequent = frequent_words(counts, max_words)
     entries = frequent.select("word", F.arrow_udf(merged, "binary")("word")).toArrow()
     words, packed = (column.to_pylist() for column in entries.columns)
     compiled = compile_transducer(zip(words, (memoryview(ids).cast("I") for ids in packed)))

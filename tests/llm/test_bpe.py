@@ -90,6 +90,18 @@ def test_the_lexicon_file_holds_the_most_frequent_words(
     assert found == [tuple(library("Often,")[0]), tuple(library("often")[0]), None, None]
 
 
+@pytest.mark.parametrize(
+    ("max_words", "expected"), [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (5, "abcd"), (9, "abcdef")]
+)
+def test_frequent_words_stay_within_the_bound_without_meeting_in_one_task(
+    spark, max_words, expected
+):
+    counts = spark.createDataFrame(pa.table({"word": list("abcdef"), "n": [2**62, 9, 9, 3, 2, 2]}))
+    chosen = bpe.frequent_words(counts, max_words)
+    assert "".join(sorted(row.word for row in chosen.collect())) == expected
+    assert "Exchange" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_decoding_skips_what_is_no_id(spark, word_tokenizer_path):
     lists = spark.createDataFrame(
         [([320, None, -1, 10**6, 49407],), (None,), ([],)], "ids array<int>"
