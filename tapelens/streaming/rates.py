@@ -1,4 +1,8 @@
-"""Throughput curves. Neither uses a watermark: a message or task counts however late it is read."""
+"""Throughput curves. Neither uses a watermark: a message or task counts however late it is read.
+
+Counts simply add up in the lake, so the jobs keep no state. A job on a new checkpoint reads its
+input again, so it counts each date that it meets anew and leaves the other dates as they are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +10,9 @@ from pyspark.sql import functions as F
 from tapelens.detection.feed import SEVERITY_LABEL
 from tapelens.functions import exprs
 from tapelens.ingest.compaction import compact_appended
-from tapelens.operators.merge import upsert
+from tapelens.session import cached
 from tapelens.sources.lake import Lake
-from tapelens.sources.table import Batch
+from tapelens.sources.table import Batch, Partition, Table
 from tapelens.sources.topics import Topic
 from tapelens.streaming.runner import StreamRun, each_batch, run_streams
 
@@ -18,17 +22,17 @@ _WINDOW = ("window.start AS window_start", "window.end AS window_end")
 
 
 def count_messages(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
-    """Append each batch's messages per minute and key to the lake, and return the curve so far.
-
-    The counts simply add up, so the job keeps no state.
-    """
+    """Append each batch's messages per minute and key to the lake, and return the curve so far."""
 
     def store(messages: DataFrame, batch: Batch) -> None:
         counts = messages.groupBy(F.window("received_at", "1 minute"), "message_key").count()
-        named = counts.selectExpr(*_WINDOW, "message_key", "count AS messages")
-        lake.message_counts().append(named, batch)
+        table = lake.message_counts()
+        with cached(counts.selectExpr(*_WINDOW, "message_key", "count AS messages")) as named:
+            dates = table.partitions_of(named)
+            begun_anew = dates - _counted_by(batch, table)
+            table.replace(named, begun_anew, batch, sources=_claimed(batch, table, dates))
         if run.upkeep_after(batch.number):
-            compact_appended(lake.message_counts())
+            compact_appended(table)
 
     arrivals = topic.stream(lake.spark, run.batch_size).select("received_at", "message_key")
     run_streams(lake.spark, run, message_counts=each_batch(arrivals, store))
@@ -46,23 +50,38 @@ def dispatch_rate(tasks: DataFrame) -> DataFrame:
     """Tasks per severity in five-minute windows that slide by the minute."""
     window = F.window("dispatched_at", f"{RATE_WINDOW_MINUTES} minutes", "1 minute")
     counts = tasks.groupBy(window, *exprs(f"{SEVERITY_LABEL} AS severity_label")).count()
-    return counts.selectExpr(
-        *_WINDOW,
-        "severity_label",
-        "count AS task_count",
-        f"count / {RATE_WINDOW_MINUTES} AS tasks_per_minute",
-    )
+    return _per_minute(counts.selectExpr(*_WINDOW, "severity_label", "count AS task_count"))
 
 
 def keep_dispatch_rate(tasks: DataFrame, lake: Lake, run: StreamRun) -> DataFrame:
     """Keep the dispatch curve of a stream of tasks in the lake, and return it.
 
-    The state grows by three counters a minute, whatever the number of tasks.
+    A batch rewrites the dates of its windows, which have three rows a minute at most.
     """
 
-    def store(rates: DataFrame, _: Batch) -> None:
-        upsert(lake.dispatch_rates(), rates, ["window_start", "severity_label"])
-
-    writer = each_batch(dispatch_rate(tasks), store).outputMode("update")
-    run_streams(lake.spark, run, dispatch_rates=writer)
+    def store(batch_tasks: DataFrame, batch: Batch) -> None:
+        table = lake.dispatch_rates()
+        with cached(dispatch_rate(batch_tasks)) as added:
+            dates = table.partitions_of(added)
+            so_far = table.read(dates & _counted_by(batch, table)).select(added.columns)
+            windows = added.union(so_far).groupBy("window_start", "window_end", "severity_label")
+            curve = _per_minute(windows.agg(F.sum("task_count").alias("task_count")))
+            table.replace(curve, dates, batch, sources=_claimed(batch, table, dates))
+
+    timed = tasks.select("dispatched_at", "severity_score")
+    run_streams(lake.spark, run, dispatch_curve=each_batch(timed, store))
     return lake.dispatch_rates().read().drop("window_date")
+
+
+def _per_minute(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("tasks_per_minute", F.col("task_count") / RATE_WINDOW_MINUTES)
+
+
+def _counted_by(batch: Batch, table: Table) -> set[Partition]:
+    """The dates whose stored counts come from the stream of this batch."""
+    return {(day,) for day, stream in table.sources.items() if stream == batch.stream}
+
+
+def _claimed(batch: Batch, table: Table, dates: set[Partition]) -> dict[str, str]:
+    """Which stream has counted each date of the table, once the batch is stored in ``dates``."""
+    return table.sources | {day: batch.stream for (day,) in dates}

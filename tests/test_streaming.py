@@ -171,6 +171,19 @@ def test_no_task_is_too_late_for_the_dispatch_rate(spark, odd_dir, folder, lake,
         deliver(folder, "investigation_tasks", list(file))
         curve = rates.keep_dispatch_rate(tasks, lake, run)
     assert_matches_sql("stream_dispatch_rate", curve, odd_dir)
+    assert not list(Path(run.checkpoint).glob("*/state"))
+
+
+def test_a_new_checkpoint_counts_the_curves_anew(spark, odd_dir, tmp_path, lake):
+    deliver(tmp_path / "tasks", "investigation_tasks", odd_data.investigation_tasks())
+    deliver(tmp_path / "topic", "quote_messages", odd_data.quote_messages())
+    tasks = stream_parquet(spark, str(tmp_path / "tasks"), schemas.INVESTIGATION_TASKS)
+    for checkpoint in ("lost", "new"):
+        run = StreamRun(str(tmp_path / checkpoint))
+        dispatched = rates.keep_dispatch_rate(tasks, lake, run)
+        published = rates.count_messages(FolderTopic(str(tmp_path / "topic")), lake, run)
+    assert_matches_sql("stream_dispatch_rate", dispatched, odd_dir)
+    assert_matches_sql("stream_publish_rate", published, odd_dir)
 
 
 def test_tasks_and_saves_find_each_other_whichever_comes_first(spark, odd_dir, tmp_path, lake, run):
