@@ -3,12 +3,13 @@
 import os
 import re
 from array import array
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterable
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -17,11 +18,11 @@ from tapelens.llm import batches
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_WORDS = 600_000
+_MEMO_BYTES = 40 * batches.MIB
 _MEMO_WORD_BYTES = 40
 
 # Latin letters after at most one blank are a single piece, which can go straight to the model.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 
 # A byte-level vocabulary spells the bytes that do not print as the characters from 256 on.
 BYTE_SYMBOLS = {n: n for n in range(256)} | dict(
@@ -48,6 +49,36 @@ def ids_by_text(
     return data.view(ID_TYPE), offsets[firsts] // ID_TYPE.itemsize
 
 
+class WordMemo:
+    """Gives the packed ids of distinct words, and asks ``encode`` only for those new to it.
+
+    Short words are remembered in two Arrow arrays of bounded size, so that looking up a batch
+    makes no Python object for any word.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, value_set=words)
+        seen, seen_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(new)
+        new_ids = self._encode(new_words)
+        self._remember(new_words, new_ids)
+        return _in_order([seen_ids, new_ids], [seen, new])
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(words), _MEMO_WORD_BYTES)
+        self._words = pa.concat_arrays([self._words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        while self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            # Frequent words are met early, so it is the later half that goes.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+
+
 class DocumentEncoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` does, then ``end_id``.
 
@@ -61,7 +92,7 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._by_word = _encodes_words_apart(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._memo = WordMemo(self._packed_ids)
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
@@ -72,29 +103,26 @@ class DocumentEncoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = batches.binary_array(data, cuts)
-        ids, starts = ids_by_text(words, np.searchsorted(cuts, offsets), self._packed_ids)
+        ids, starts = ids_by_text(words, np.searchsorted(cuts, offsets), self._memo)
         return np.insert(ids, starts[1:], self._end_id), starts + np.arange(len(starts))
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _MEMO_WORDS:
-            # Frequent words are met early, so it is the later half that goes.
-            while len(self._known) > _MEMO_WORDS // 2:
-                self._known.popitem()
-        known, encode = self._known.get, self._encode
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        return pa.array([known(word) or encode(word) for word in spellings], pa.binary())
-
-    def _encode(self, word: bytes) -> bytes:
-        if self._by_word and _PLAIN_WORD.fullmatch(word):
-            symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
-            ids = [token.id for token in self._merge(symbols)]
-        else:
-            text = word.decode(errors="replace")
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(word) <= _MEMO_WORD_BYTES:
-            self._known[word] = packed
-        return packed
+        if not self._by_word:
+            return self._split_and_merged(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = [self._merged(words.take(plain)), self._split_and_merged(words.take(other))]
+        return _in_order(parts, [plain, other])
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        data, offsets = batches.flat(words)
+        symbols, merge = data.tobytes().decode("latin-1").translate(BYTE_SYMBOLS), self._merge
+        bounds = pairwise(offsets.tolist())
+        return _packed([token.id for token in merge(symbols[low:high])] for low, high in bounds)
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
+        texts = (word.decode(errors="replace") for word in words.to_pylist())
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
 
 
 def shared_encoder(
@@ -104,6 +132,19 @@ def shared_encoder(
     return batches.per_worker(spark, DocumentEncoder, read_definition(tokenizer_path), end_id)
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), [0]
+    for id_list in id_lists:
+        ids.fromlist(id_list)
+        offsets.append(len(ids))
+    return batches.binary_array(np.asarray(ids, ID_TYPE), np.array(offsets))
+
+
+def _in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """One array in which the values of each part stand at that part's places."""
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether no token reaches across any of the ``_word_ends``."""
     splitter = tokenizer.pre_tokenizer

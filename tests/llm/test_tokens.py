@@ -28,11 +28,24 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoder, library_ids, text
 
 
 def test_a_full_memo_changes_no_id(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_WORDS", 4)
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 64)
     for _ in range(2):
         assert encoded(encoder, AWKWARD_TEXTS) == list(map(library_ids, AWKWARD_TEXTS))
 
 
+def test_a_memo_asks_again_only_for_long_words():
+    asked = []
+
+    def spelled_backwards(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word[::-1] for word in words.to_pylist()], pa.binary())
+
+    memo, long_word = tokens.WordMemo(spelled_backwards), b"xy" * 50
+    for words in ([b"ab", long_word, b"cd"], [], [b"ef", b"cd", long_word, b"ab"]):
+        assert memo(pa.array(words, pa.binary())).to_pylist() == [word[::-1] for word in words]
+    assert asked == [b"ab", long_word, b"cd", b"ef", long_word]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(word_tokenizer_path):
     encoder = tokens.DocumentEncoder(tokens.read_definition(word_tokenizer_path), 7)
     expected = Tokenizer.from_file(word_tokenizer_path).encode_batch(AWKWARD_TEXTS)
