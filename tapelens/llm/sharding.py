@@ -53,7 +53,8 @@ def assign_shards(
 
     The size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Slots number each
     shard's rows from 0 without gaps; repeated rows and null ids get slots of their own. A table
-    with few rows may leave shards empty. The result does not depend on how the input is laid out.
+    with few rows may leave shards empty. Rows that agree in both id and text stay in one shard, in
+    no set order. Apart from that, the result does not depend on how the input is laid out.
     """
     rows = docs.select(
         F.struct(
