@@ -85,7 +85,9 @@ def pack(pieces: DataFrame, rules: Packing = Packing()) -> DataFrame:
         order = [(column, "ascending") for column in ("length", "lot", "serial")]
         return _placed(group.sort_by(order), rules)
 
-    places = dealt.groupBy("group").applyInArrow(pack_group, _PLACES)
+    # A group has few bytes for the time that it takes, so their size must not set the tasks.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack_group, _PLACES)
     return numbered.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
