@@ -21,6 +21,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, "labels"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``embeddings``: vec_id, an array of numbers called embedding, and a label."""
+    return spark.read.parquet(input_path(data_dir, "embeddings"))
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -1,5 +1,7 @@
 """Each corpus operator over all documents of a data folder, with its output summed up per row."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,19 @@ from tapelens.llm import (
     pii,
     quality,
     records,
+    sentence_pieces,
     sharding,
     simhash,
+    vector_codes,
 )
-from tapelens.llm.corpus import id_and_text, read_documents, read_labels
+from tapelens.llm.corpus import id_and_text, read_documents, read_embeddings, read_labels
 from tapelens.llm.tokens import ID_TYPE, tokenizer_file
-from tapelens.session import new_workspace
+from tapelens.operators.joins import lookup
+from tapelens.session import new_workspace, stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -114,6 +120,34 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of pieces with the end id, and the SHA-256 of ids and decoding."""
+    model_path = tokenizer_file(PIECE_MODEL)
+    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model_path)
+    return encoded.withColumn("decoded", sentence_pieces.decode("ids", model_path)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, its label's summed error, and a hash of the codebooks."""
+    compressed = vector_codes.compress(read_embeddings(spark, data_dir), carry=["label"])
+    digest = sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    # In a struct, null labels match each other.
+    codes = stored(compressed.codes, "vector-codes").withColumn("label", F.struct("label"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(codes, by_label, ["label"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{digest}' AS codebooks_sha256",
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier, trained on the folder's labelled documents that are not held out."""
     labels = read_labels(spark, data_dir).where(~_held_out())
