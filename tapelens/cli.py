@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +21,27 @@ from tapelens.investigation import dispatch, grounds, reports, traces, worker
 from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference
 from tapelens.investigation.models import ChatEndpoint, RuleModel
 from tapelens.learning import severity
-from tapelens.plans import chains, monitor, refresh
+from tapelens.plans import chains, live, monitor, refresh
 from tapelens.serving import ask, listings, tiles
 from tapelens.session import get_session
 from tapelens.sources import schemas
 from tapelens.sources.inputs import read_parquet, stream_parquet
 from tapelens.sources.lake import TABLE_NAMES, Lake
-from tapelens.sources.topics import open_topic
-from tapelens.streaming import alerts, bars, outcomes, quotes, rates
+from tapelens.sources.topics import FolderTopic, open_topic
+from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates
 from tapelens.streaming.runner import StreamRun
+from tapelens.streaming.windows import run_windows
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 QUERIES = named_queries()
 
+CLOSED_BARS_BATCH_SIZE = 100
+
 TOPIC_JOBS = {
     "unique-quotes": quotes.keep_unique_quotes,
     "latest-quotes": quotes.keep_latest_quotes,
     "sessions": quotes.keep_quote_sessions,
-    "closed-bars": bars.keep_closed_bars,
     "publish-rate": rates.count_messages,
 }
 
@@ -88,8 +90,10 @@ OPTIONS = {
     "state-partitions": _optional("parts of the state, fixed by a checkpoint's first run", int),
     "upkeep-every": _optional("batches after which small files are merged", int, 60),
     "every": _optional("keep running, with a batch per interval such as '60 seconds'"),
-    "batch-size": _optional("most files or Kafka messages per batch", int),
-    "disorder-seconds": _optional("how long windows wait for slower producers", int, 1),
+    "batch-size": _optional("messages or saves per batch, however the files are cut", int),
+    "read-size": _optional("most files or Kafka messages that are read at a time", int),
+    "disorder-seconds": _optional("how long windows wait for slower parts of the topic", int, 0),
+    "arrival-seconds": _optional("the topic's clock, from the start of a poll cycle", float, 60),
     "drain": {"action": "store_true", "help": "the input is complete: close all open windows"},
     "first": _optional("first date", date.fromisoformat),
     "last": _optional("last date", date.fromisoformat),
@@ -101,11 +105,14 @@ OPTIONS = {
     "rows": _optional("otherwise print this many rows of it", int, 20),
 }
 
-RULES = ("now", "volume-threshold", "price-threshold")
+THRESHOLDS = ("volume-threshold", "price-threshold")
+RULES = ("now", *THRESHOLDS)
 STEPS = ("min-steps", "max-steps")
 MODEL = ("model-url", "model-name", "calls-per-task")
-STREAM = ("lake", "checkpoint", "every", "batch-size", "state-partitions", "upkeep-every")
-WINDOWS = ("disorder-seconds", "drain")
+STREAM = ("lake", "checkpoint", "every", "state-partitions", "upkeep-every")
+SIZES = ("batch-size", "read-size")
+WINDOWS = ("batch-size", "disorder-seconds", "drain")
+POLLS = ("polls", "watchlist", "topic")
 CYCLES = ("first-cycle", "last-cycle", "cycle-seconds", "limit")
 RESULT = ("out", "rows")
 
@@ -133,6 +140,12 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(**_given(args, *(field.name for field in fields(StreamRun))))
 
 
+def _folder_topic(args: Namespace) -> FolderTopic:
+    if not isinstance(topic := open_topic(args.topic), FolderTopic):
+        raise SystemExit("only a topic in a folder can have its clock set")
+    return topic
+
+
 def _inference(args: Namespace) -> Inference:
     if bool(args.model_url) != bool(args.model_name):
         raise SystemExit("--model-url and --model-name go together")
@@ -159,23 +172,23 @@ def _load_reports(spark: SparkSession, args: Namespace) -> None:
     reports.load_reports(Lake(spark, args.lake), stored)
 
 
-@command("publish", "polls", "watchlist", "topic")
+@command("publish", *POLLS, "now")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish each poll's last completed bar to the topic."""
+    """Publish each poll's last completed bar to the topic, which stamps it with the time."""
     producer.publish_polls(
         read_parquet(spark, args.polls, schemas.QUOTE_POLLS),
         read_parquet(spark, args.watchlist, schemas.WATCHLIST),
-        open_topic(args.topic),
+        _folder_topic(args).at(args.now) if args.now else open_topic(args.topic),
     )
 
 
-@command("bronze", "topic", *STREAM)
+@command("bronze", "topic", *STREAM, *SIZES)
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic's quotes in Bronze folders by date, hour and symbol."""
     consumer.ingest_bronze(open_topic(args.topic), Lake(spark, args.lake), _run(args))
 
 
-@command("consume", "topic", *STREAM, "batch-seconds")
+@command("consume", "topic", *STREAM, *SIZES, "batch-seconds")
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topic into Bronze quotes and Silver bars."""
     topic, lake = open_topic(args.topic), Lake(spark, args.lake)
@@ -198,7 +211,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.describe_gold(lake)
 
 
-@command("monitor", "lake", "data", *CYCLES, "volume-threshold", "price-threshold", *RESULT)
+@command("monitor", "lake", "data", *CYCLES, *THRESHOLDS, *RESULT)
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh, dispatch and report by rule, cycle after cycle."""
     interval = timedelta(seconds=args.cycle_seconds)
@@ -253,12 +266,60 @@ def _append_traces(spark: SparkSession, args: Namespace) -> None:
     traces.append_traces(Lake(spark, args.lake).traces(), calls)
 
 
-@command("live", "job", "topic", *STREAM, *WINDOWS)
+@command("live", "job", "topic", *STREAM, *WINDOWS, "read-size")
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep one live table of the quote topic."""
     TOPIC_JOBS[args.job](open_topic(args.topic), Lake(spark, args.lake), _run(args))
 
 
+@command("closed-bars", "topic", *STREAM, *WINDOWS, *RESULT)
+def _closed_bars(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Work off the topic into live bars, 100 messages at a time by default, and show the log."""
+    lake, batch_size = Lake(spark, args.lake), args.batch_size or CLOSED_BARS_BATCH_SIZE
+    bars.keep_closed_bars(open_topic(args.topic), lake, replace(_run(args), batch_size=batch_size))
+    return lake.read("progress_log").orderBy("batch_number", ascending=False)
+
+
+@command("alerts", "topic", *STREAM, *WINDOWS, *THRESHOLDS)
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Do the work of closed-bars, price-alerts and volume-alerts in one stream."""
+    lake, run = Lake(spark, args.lake), _run(args)
+    job = alerts.alerting_job(lake.read("volume_baseline"), lake, run, _rules(args))
+    run_windows(job, open_topic(args.topic), lake, run)
+
+
+@command(
+    "polls-to-alerts", *POLLS, "lake", "checkpoint", "arrival-seconds", *WINDOWS, *THRESHOLDS
+)
+def _polls_to_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Replay recorded polls cycle by cycle through a topic folder into live bars and alerts."""
+    lake, delay = Lake(spark, args.lake), timedelta(seconds=args.arrival_seconds)
+    live.polls_to_alerts(
+        read_parquet(spark, args.polls, schemas.QUOTE_POLLS),
+        read_parquet(spark, args.watchlist, schemas.WATCHLIST),
+        lake.read("volume_baseline"),
+        _folder_topic(args),
+        lake,
+        _run(args),
+        _rules(args),
+        lambda cycle_at: cycle_at + delay,
+    )
+
+
+@command("correct", "lake", *THRESHOLDS, *RESULT)
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the late quotes into corrected bars and alerts, and list what that changes."""
+    lake = Lake(spark, args.lake)
+    corrections.fold_late_quotes(lake, _rules(args))
+    return corrections.corrections(lake)
+
+
+@command("stream-metrics", "lake", *RESULT)
+def _stream_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the counts and the watermark of every stream's latest micro-batches."""
+    return Lake(spark, args.lake).stream_metrics().orderBy("started_at", ascending=False)
+
+
 @command("price-alerts", "topic", *STREAM, *WINDOWS, "price-threshold")
 def _price_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise price alerts as live bars close."""
@@ -274,22 +335,22 @@ def _volume_alerts(spark: SparkSession, args: Namespace) -> None:
     alerts.raise_volume_alerts(open_topic(args.topic), baseline, lake, _run(args), _rules(args))
 
 
-@command("dispatch-rate", "tasks", *STREAM)
+@command("dispatch-rate", "tasks", *STREAM, "read-size")
 def _dispatch_rate(spark: SparkSession, args: Namespace) -> None:
     """Keep the curve of tasks per minute from a stream of tasks."""
-    tasks = stream_parquet(spark, args.tasks, schemas.INVESTIGATION_TASKS, args.batch_size)
+    tasks = stream_parquet(spark, args.tasks, schemas.INVESTIGATION_TASKS, args.read_size)
     rates.keep_dispatch_rate(tasks, Lake(spark, args.lake), _run(args))
 
 
-@command("task-outcomes", "tasks", "saves", *STREAM)
+@command("task-outcomes", "tasks", "saves", *STREAM, "read-size")
 def _task_outcomes(spark: SparkSession, args: Namespace) -> None:
     """Match a stream of tasks with a stream of finished reports."""
-    tasks = stream_parquet(spark, args.tasks, schemas.INVESTIGATION_TASKS, args.batch_size)
-    saves = stream_parquet(spark, args.saves, schemas.REPORT_SAVES, args.batch_size)
+    tasks = stream_parquet(spark, args.tasks, schemas.INVESTIGATION_TASKS, args.read_size)
+    saves = stream_parquet(spark, args.saves, schemas.REPORT_SAVES, args.read_size)
     outcomes.keep_task_outcomes(tasks, saves, Lake(spark, args.lake), _run(args))
 
 
-@command("backfill", "lake", "first", "last", "volume-threshold", "price-threshold")
+@command("backfill", "lake", "first", "last", *THRESHOLDS)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Detect and store the anomalies of past dates."""
     lake = Lake(spark, args.lake)

@@ -7,6 +7,9 @@ from tapelens.config import as_utc
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+MICROS = 1_000_000
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
@@ -16,6 +19,18 @@ def instant(moment: datetime) -> str:
     return f"TIMESTAMP '{as_utc(moment).isoformat()}'"
 
 
+def epoch_micros(moment: datetime) -> int:
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
+def date_text(day: int) -> str:
+    """A day counted from 1970 as Spark writes it. An offset can move a quote past the calendar."""
+    epoch = EPOCH.date()
+    if day < (date.min - epoch).days:
+        return "0000-12-31"
+    return "+10000-01-01" if day > (date.max - epoch).days else str(epoch + timedelta(day))
+
+
 def midnight(day: date) -> str:
     """The first instant of a UTC date."""
     return instant(datetime.combine(day, time(), UTC))

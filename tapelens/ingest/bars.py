@@ -8,13 +8,24 @@ shuffle than a quiet one.
 from pyspark.sql import Column, DataFrame
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import MINUTE, floor_time, utc_date, utc_hour, utc_minute
+from tapelens.functions.clock import (
+    MINUTE,
+    floor_time,
+    plus_seconds,
+    utc_date,
+    utc_hour,
+    utc_minute,
+)
 
 BAR_KEY = ("symbol", "sector", "bar_time")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 ROUNDED_PRICES = tuple(f"round({price}, 4) AS {price}" for price in PRICES)
 BAR_TIME = floor_time("fetched_at", MINUTE)
 
+# A live bar waits this long beyond its end.
+GRACE_SECONDS = MINUTE
+CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
+
 _TICK_ID = "IF(close_price IS NULL, NULL, message_id)"
 
 

@@ -20,7 +20,9 @@ from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
-from tapelens.streaming.runner import StreamRun, each_batch, run_streams
+from tapelens.streaming.admission import each_topic_batch
+from tapelens.streaming.metrics import metered
+from tapelens.streaming.runner import StreamRun, run_streams
 
 # Room in a batch's number for the parts into which it may be cut by time.
 _PARTS = 1 << 32
@@ -29,8 +31,8 @@ _PARTS = 1 << 32
 def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool = True) -> None:
     """Append the topic's quotes to the Bronze table and its other messages to the quarantine."""
 
-    def store(messages: DataFrame, batch: Batch) -> None:
-        with cached(decode(messages)) as decoded:
+    def store(decoded: DataFrame, batch: Batch) -> None:
+        with cached(decoded):
             side_by_side(
                 lake.spark,
                 lambda: _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch),
@@ -39,7 +41,7 @@ def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool
         if run.upkeep_after(batch.number):
             compact_appended(lake.bronze(), lake.quarantine())
 
-    run_streams(lake.spark, run, bronze=each_batch(topic.stream(lake.spark, run.batch_size), store))
+    run_streams(lake, run, bronze=each_topic_batch(lake.spark, topic, run, _decoded, store))
 
 
 def consume(
@@ -72,10 +74,10 @@ def consume(
 
         side_by_side(lake.spark, quotes_then_bars, rejects)
 
-    def work_off(messages: DataFrame, batch: Batch) -> None:
+    def work_off(decoded: DataFrame, batch: Batch) -> None:
         span = f"unix_micros({floor_time('received_at', batch_seconds)})" if batch_seconds else None
         started = time.monotonic()
-        with cached(decode(messages)) as decoded:
+        with cached(decoded):
             for place, arrivals in enumerate(_arrivals(decoded, span)):
                 part = Batch(f"{batch.stream}/{batch_seconds}", batch.number * _PARTS + place)
                 within = f"{span} = {arrivals.start_micros}" if span else "true"
@@ -85,8 +87,7 @@ def consume(
                     tidy_up(lake)
                 started = time.monotonic()
 
-    messages = topic.stream(lake.spark, run.batch_size)
-    run_streams(lake.spark, run, silver=each_batch(messages, work_off))
+    run_streams(lake, run, silver=each_topic_batch(lake.spark, topic, run, _decoded, work_off))
 
 
 def tidy_up(lake: Lake) -> None:
@@ -95,6 +96,10 @@ def tidy_up(lake: Lake) -> None:
     compact_appended(lake.bronze(), lake.quarantine(), lake.silver(), lake.batch_log())
 
 
+def _decoded(messages: DataFrame) -> DataFrame:
+    return metered(decode(messages))
+
+
 def _arrivals(decoded: DataFrame, span: str | None) -> list[Arrivals]:
     """Sum up each span of arrivals. Only one row per span and hour of quotes is collected."""
     hours = decoded.groupBy(

@@ -1,16 +1,20 @@
 """Turn answers of the quote service into keyed JSON messages."""
 
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 from tapelens.config import UNKNOWN_SECTOR
-from tapelens.functions.clock import iso_text
+from tapelens.functions.clock import EPOCH, iso_text
 from tapelens.functions.json import as_json
 from tapelens.functions.numbers import finite
 from tapelens.functions.text import quoted
 from tapelens.operators.joins import lookup
-from tapelens.sources.topics import Topic
+from tapelens.sources.topics import FolderTopic, Topic
 
 DEFAULT_SOURCE = "quote-service"
+POLL_INTERVAL = timedelta(seconds=60)
 
 # The minute that is still running is reported with a volume of 0.
 COMPLETED_BARS = "filter(history, bar -> bar.volume > 0)"
@@ -53,9 +57,26 @@ def publish_polls(
 ) -> DataFrame:
     """Publish the polls' quotes to the topic, keyed by symbol, and return the quotes."""
     quotes = completed_quotes(polls, watchlist, source)
-    topic.publish(
-        quotes.selectExpr(
-            "poll_id AS message_id", "fetched_at AS received_at", "symbol AS message_key", "payload"
-        )
-    )
+    topic.publish(quotes.selectExpr("poll_id AS send_id", "symbol AS message_key", "payload"))
     return quotes
+
+
+def end_of_cycle(cycle_at: datetime) -> datetime:
+    return cycle_at + POLL_INTERVAL
+
+
+def publish_cycles(
+    polls: DataFrame,
+    watchlist: DataFrame,
+    topic: FolderTopic,
+    clock: Callable[[datetime], datetime] = end_of_cycle,
+) -> Iterator[datetime]:
+    """Replay recorded polls in order of their cycles, and yield each cycle's start once it is out.
+
+    ``clock`` says where the topic's clock stands when a cycle with that start is published.
+    """
+    for [start] in sorted(polls.selectExpr("unix_micros(cycle_at)").distinct().collect()):
+        cycle_at = EPOCH + timedelta(microseconds=start)
+        cycle = polls.where(f"cycle_at = timestamp_micros({start})")
+        publish_polls(cycle, watchlist, topic.at(clock(cycle_at)))
+        yield cycle_at

@@ -1,8 +1,9 @@
+-- uses: topic
 WITH documents AS (
     SELECT *,
            CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
                 THEN payload::JSON END AS doc
-    FROM quote_messages
+    FROM topic
 ),
 members AS (
     SELECT *,

@@ -1,14 +1,16 @@
-"""Keyed writes that touch only the partitions of the incoming rows and can be repeated.
+"""Writes that touch only the partitions that have to change, and can be repeated.
 
-Both need incoming rows that are unique by key, and a key that always falls in the same partition.
+Those by key need incoming rows that are unique by it, and a key that keeps to one partition.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from tapelens.session import cached
-from tapelens.sources.table import Table
+from tapelens.sources.table import Partition, Table
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -31,3 +33,52 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         touched = table.partitions_of(rows)
         kept = table.read(touched).join(rows, list(keys), "left_anti").select(*rows.columns)
         table.replace(kept.unionByName(rows), touched)
+
+
+def keep_least(table: Table, rows: DataFrame, keys: Sequence[str], rank: str) -> None:
+    """Leave each key with its row of the least ``rank``, in whatever order the rows come.
+
+    New keys are appended. A partition is rewritten only where a stored row loses its place.
+    """
+    keys = list(keys)
+    with cached(rows):
+        stored = table.read(table.partitions_of(rows)).join(rows, keys, "left_semi")
+        compared = rows.join(stored.selectExpr(*keys, f"{rank} AS _stored"), keys, "left")
+        with cached(compared.where(f"_stored IS NULL OR {rank} < _stored")) as winners:
+            displaced = table.partitions_of(winners.where("_stored IS NOT NULL"))
+            kept = table.read(displaced).join(winners, keys, "left_anti").select(*rows.columns)
+            table.replace(kept.unionByName(winners.drop("_stored")), displaced)
+
+
+def digest(*values: object) -> str:
+    return sha256(repr(values).encode()).hexdigest()[:32]
+
+
+def folder_digests(tables: Iterable[Table], levels: int | None = None) -> dict[Partition, str]:
+    """For each partition, or its first ``levels``, a text that changes whenever its rows do."""
+    folders = defaultdict(list)
+    for table in tables:
+        for partition, names in table.folders_by_partition().items():
+            folders[partition[:levels]] += names
+    return {partition: digest(*sorted(names)) for partition, names in folders.items()}
+
+
+def as_sources(sources: Mapping[Partition, str]) -> dict[str, str]:
+    """Sources by partition, in the form in which a table records them."""
+    return {"/".join(partition): source for partition, source in sources.items()}
+
+
+def outdated(table: Table, sources: Mapping[Partition, str]) -> set[Partition]:
+    """The partitions among ``sources`` for which the table has recorded another source, or none."""
+    recorded = table.sources
+    return {part for part, source in sources.items() if recorded.get("/".join(part)) != source}
+
+
+def renew(
+    table: Table, sources: Mapping[Partition, str], rows_of: Callable[[set[Partition]], DataFrame]
+) -> set[Partition]:
+    """Replace the partitions that were not derived from exactly these sources, and return them."""
+    stale = outdated(table, sources) | (table.partitions - set(sources))
+    if stale or not table.exists:
+        table.replace(rows_of(stale), stale, sources=as_sources(sources))
+    return stale

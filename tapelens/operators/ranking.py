@@ -1,14 +1,20 @@
-"""Top-k lists that trim each partition before anything is shuffled."""
+"""Top-k lists and row numbers that never bring a whole table or group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelens.session import checkpointed
+
 # Up to this limit Spark trims a ranked window on the map side by itself.
 MAP_SIDE_LIMIT = 1000
 SALT_BUCKETS = 256
 
+# Spark's increasing ids count a partition's rows in so many low bits.
+_ROW_BITS = 33
+
 
 def top(
     rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str = "list_rank"
@@ -18,6 +24,17 @@ def top(
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], position: str = "position") -> DataFrame:
+    """Number all rows from 0 in ``order``. Ranges are counted apart, and their sizes collected."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpointed(in_order.withColumn(position, F.monotonically_increasing_id()))
+    part = f"shiftright({position}, {_ROW_BITS})"
+    sizes = dict(placed.groupBy(F.expr(part)).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    first = f"array({', '.join(f'{count}L' for count in firsts)})[{part}]"
+    return placed.withColumn(position, F.expr(f"{first} + {position} % {1 << _ROW_BITS}"))
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -62,13 +62,22 @@ def spells(
         f"{second_of_day('spell_start')} > {gap_seconds}"
         f" AND {second_of_day('spell_end')} < {DAY - gap_seconds}"
     )
+    own_day = f"IF({inside_day}, _day, NULL) AS _day"
+    pieces = daily.selectExpr("* EXCEPT (session_window, _day)", own_day)
+    return join_spells(pieces, [key, "_day"], gap_seconds, measures).drop("_day")
+
+
+def join_spells(
+    pieces: DataFrame, keys: Sequence[str], gap_seconds: int, measures: Mapping[str, str]
+) -> DataFrame:
+    """Merge those of a key's ``spells`` that overlap or are at most the gap apart."""
+    combined = [f"{function}({column}) AS {column}" for column, function in measures.items()]
     length = seconds_between("spell_start", "spell_end")
     reach = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {length} + {gap_seconds})")
     return (
-        daily.selectExpr("* EXCEPT (session_window, _day)", f"IF({inside_day}, _day, NULL) AS _day")
-        .groupBy(key, "_day", F.session_window("spell_start", reach))
+        pieces.groupBy(*keys, F.session_window("spell_start", reach))
         .agg(*exprs("min(spell_start) AS spell_start", "max(spell_end) AS spell_end", *combined))
-        .drop("_day", "session_window")
+        .drop("session_window")
     )
 
 

@@ -10,20 +10,27 @@ from tapelens.config import (
     Detection,
     StepLimits,
 )
-from tapelens.detection.queries import REFRESH_INTERVAL
+from tapelens.detection.queries import REFRESH_INTERVAL, volume_baseline
 from tapelens.functions.clock import instant
 from tapelens.ingest.silver import load_bars
 from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference
 from tapelens.investigation.queries import stock_lake
 from tapelens.investigation.reports import load_reports
 from tapelens.investigation.worker import REPORT_OVERVIEW
-from tapelens.plans import chains, monitor, refresh
+from tapelens.plans import chains, live, monitor, refresh
 from tapelens.session import side_by_side
 from tapelens.sources.inputs import read_input
 from tapelens.sources.lake import Lake
-from tapelens.sources.topics import input_topic
+from tapelens.sources.topics import FolderTopic, input_topic
+from tapelens.streaming.runner import StreamRun
 
-__all__ = ["gold_refresh", "investigate_live", "monitor_cycles", "quotes_to_feed"]
+__all__ = [
+    "gold_refresh",
+    "investigate_live",
+    "monitor_cycles",
+    "polls_to_alerts",
+    "quotes_to_feed",
+]
 
 AT_TOPIC_END = Detection(now=TOPIC_END_TIME)
 LAST_FOUR_CYCLES = monitor.Cycles(SNAPSHOT_TIME - 3 * REFRESH_INTERVAL, SNAPSHOT_TIME)
@@ -51,6 +58,22 @@ def quotes_to_feed(
     return chains.feed_with_origin(lake).drop("context", "investigated_at", "detected_at")
 
 
+def polls_to_alerts(
+    spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
+) -> DataFrame:
+    """Publish and consume the polls cycle by cycle, and return the live bars with their alerts."""
+    lake = Lake.scratch(spark, "polls_to_alerts")
+    return live.polls_to_alerts(
+        read_input(spark, data_dir, "quote_polls"),
+        read_input(spark, data_dir, "watchlist"),
+        volume_baseline(spark, data_dir, rules),
+        FolderTopic(lake.path("topic")),
+        lake,
+        StreamRun(lake.path("checkpoints"), drain=True),
+        rules,
+    )
+
+
 def monitor_cycles(
     spark: SparkSession,
     data_dir: str,

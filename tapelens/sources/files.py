@@ -2,7 +2,9 @@
 
 import os
 import uuid
+from bisect import bisect_left
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
+    def is_on_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
@@ -37,14 +42,23 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._system.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+    def count_numbered(self) -> int:
+        """How many of the files ``0``, ``1``, ``2`` and so on there are, without listing them."""
+        bound = 1
+        while self.has(str(bound - 1)):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self.has(str(n)))
 
-    def set_time(self, name: str, millis: int) -> bool:
-        """Set when a file was modified. False if the file system does not keep such a time."""
-        self._system.setTimes(file := self._child(name), millis, -1)
-        return self._system.getFileStatus(file).getModificationTime() == millis
+    def move_once(self, name: str, new_name: str) -> None:
+        """Give a file or folder its new name, unless an earlier or a racing call has done so."""
+        try:
+            if not self.has(new_name):
+                self._system.rename(self._child(name), self._child(new_name))
+        except Py4JJavaError:
+            if not self.has(new_name):
+                raise
+        if not self.has(new_name):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

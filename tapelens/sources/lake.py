@@ -9,6 +9,7 @@ from tapelens.functions import exprs
 from tapelens.functions.clock import utc_date, utc_hour
 from tapelens.session import new_workspace
 from tapelens.sources import schemas
+from tapelens.sources.files import Folder
 from tapelens.sources.table import Partition, Table
 
 GOLD_TABLES = (
@@ -43,13 +44,18 @@ TABLE_NAMES = (
     "cycle_picks",
     "traces",
     "closed_bars",
+    "timely_quotes",
     "late_quotes",
     "stragglers",
+    "progress_log",
+    "live_baseline",
+    "corrected_bars",
+    "corrected_price_alerts",
+    "corrected_volume_alerts",
     "quote_sessions",
     "volume_alerts",
     "unique_quotes",
     "latest_quotes",
-    "recent_closes",
     "price_alerts",
     "message_counts",
     "dispatch_rates",
@@ -62,6 +68,8 @@ TABLE_NAMES = (
 LOADED_SLOT = "loaded"
 SILVER_KEY = ("symbol", "bar_time")
 
+STREAM_METRICS = "live/stream_metrics"
+
 _BY_TRADE_DATE = {"trade_date": utc_date("bar_time")}
 _HOUR_SLOT = f"CAST({utc_hour('bar_time')} AS STRING)"
 _BY_QUOTE_HOUR = {
@@ -106,6 +114,7 @@ class Lake:
         for name in TABLE_NAMES:
             if self.named(name).exists:
                 self.read(name).createOrReplaceTempView(name)
+        self.stream_metrics().createOrReplaceTempView("stream_metrics")
 
     def bronze(self, symbol_folders: bool = False) -> Table:
         """Every valid quote as it arrived, by hour and sorted by symbol.
@@ -246,13 +255,45 @@ class Lake:
         """The bars of the live stream, each as it was when it closed."""
         return self._table("live/closed_bars", _BY_TRADE_DATE, schema=schemas.CLOSED_BARS)
 
+    def timely_quotes(self) -> Table:
+        """The quotes that the live bars were made of, resent ones included."""
+        return self._table("live/timely_quotes", _BY_QUOTE_HOUR, schema=schemas.TIMELY_QUOTES)
+
     def late_quotes(self) -> Table:
         """The quotes that arrived after their bar had closed."""
-        return self._table("live/late_quotes", _BY_RECEIVED_DATE, schema=schemas.LATE_QUOTES)
+        return self._table("live/late_quotes", _BY_TRADE_DATE, schema=schemas.LATE_QUOTES)
 
     def stragglers(self) -> Table:
         """Quotes that were in time by their own account, but that a job saw only too late."""
-        return self._table("live/stragglers", _BY_RECEIVED_DATE, schema=schemas.STRAGGLERS)
+        by_date = {"quote_date": utc_date("fetched_at")}
+        return self._table("live/stragglers", by_date, schema=schemas.STRAGGLERS)
+
+    def progress_log(self) -> Table:
+        """For each batch of the live bars: what became of its messages, what waits and is open."""
+        by_date = {"received_date": utc_date("arrived_through")}
+        return self._table("live/progress_log", by_date, schema=schemas.PROGRESS_LOG)
+
+    def stream_metrics(self) -> DataFrame:
+        """A row for each micro-batch of every stream; a figure that a stream lacks is null."""
+        folder = Folder(self.spark, self.path(STREAM_METRICS))
+        reader = self.spark.read.schema(schemas.STREAM_METRICS)
+        return reader.json([folder.path] if folder.exists() else [])
+
+    def live_baseline(self) -> Table:
+        """The volume baseline that the live alerts are judged against."""
+        return self._table("live/baseline")
+
+    def corrected_bars(self) -> Table:
+        """The closed bars as they would be had no quote been late."""
+        return self._table("corrected/bars", _BY_TRADE_DATE, schema=schemas.CLOSED_BARS)
+
+    def corrected_price_alerts(self) -> Table:
+        """The price moves among the corrected bars."""
+        return self._table("corrected/price_alerts", _BY_TRADE_DATE, schema=schemas.PRICE_ALERTS)
+
+    def corrected_volume_alerts(self) -> Table:
+        """The volume spikes among the corrected bars."""
+        return self._table("corrected/volume_alerts", _BY_TRADE_DATE, schema=schemas.VOLUME_ALERTS)
 
     def quote_sessions(self) -> Table:
         """Each symbol's ended spells of quotes."""
@@ -271,10 +312,6 @@ class Lake:
         """The newest priced quote of each symbol."""
         return self._table("live/latest_quotes", schema=schemas.LATEST_QUOTES)
 
-    def recent_closes(self) -> Table:
-        """The last five closed bars of each symbol."""
-        return self._table("live/recent_closes", schema=schemas.RECENT_CLOSES)
-
     def price_alerts(self) -> Table:
         """Price moves found on the live stream."""
         return self._table("live/price_alerts", _BY_TRADE_DATE, schema=schemas.PRICE_ALERTS)

@@ -77,8 +77,6 @@ LATEST_QUOTES = """
     symbol STRING, message_id BIGINT, fetched_at TIMESTAMP, sector STRING, close_price DOUBLE,
     volume BIGINT, market_price DOUBLE, quote_count BIGINT"""
 
-RECENT_CLOSES = "symbol STRING, bar_time TIMESTAMP, close_price DOUBLE"
-
 PRICE_ALERTS = """
     symbol STRING, bar_time TIMESTAMP, current_price DOUBLE, close_5min_ago DOUBLE,
     price_change_5min_pct DOUBLE, move_direction STRING, severity_label STRING"""
@@ -98,7 +96,8 @@ _BAR_FIGURES = """open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_
 
 UNSTORABLE_BARS = f"symbol STRING, sector STRING, bar_time TIMESTAMP, {_BAR_FIGURES}, reason STRING"
 
-CLOSED_BARS = f"symbol STRING, bar_time TIMESTAMP, sector STRING, {_BAR_FIGURES}"
+CLOSED_BARS = f"""
+    symbol STRING, bar_time TIMESTAMP, sector STRING, {_BAR_FIGURES}, last_received_at TIMESTAMP"""
 
 BATCH_LOG = """
     batch_at TIMESTAMP, message_count BIGINT, bars_added BIGINT, bars_changed BIGINT,
@@ -108,8 +107,25 @@ LATE_QUOTES = """
     message_id BIGINT, received_at TIMESTAMP, symbol STRING, sector STRING, bar_time TIMESTAMP,
     fetched_at TIMESTAMP, close_price DOUBLE, volume BIGINT, delay_seconds DOUBLE"""
 
-STRAGGLERS = """
-    job STRING, message_id BIGINT, received_at TIMESTAMP, symbol STRING, fetched_at TIMESTAMP"""
+TICKS = """
+    message_id BIGINT, received_at TIMESTAMP, symbol STRING, sector STRING, close_price DOUBLE,
+    volume BIGINT, fetched_at TIMESTAMP"""
+
+TIMELY_QUOTES = f"{TICKS}, admission BIGINT"
+
+STRAGGLERS = f"job STRING, {TICKS}"
+
+PROGRESS_LOG = """
+    batch_number INT, message_count BIGINT, reject_count BIGINT, no_sector_count BIGINT,
+    late_count BIGINT, straggler_count BIGINT, resent_count BIGINT, accepted_count BIGINT,
+    arrived_through TIMESTAMP, waiting_messages BIGINT, closed_bars BIGINT, open_bars BIGINT,
+    duration_seconds DOUBLE"""
+
+STREAM_METRICS = """
+    job STRING, stream_id STRING, batch_id BIGINT, started_at TIMESTAMP, duration_seconds DOUBLE,
+    input_rows BIGINT, message_count BIGINT, reject_count BIGINT, late_count BIGINT,
+    straggler_count BIGINT, arrived_through TIMESTAMP, watermark TIMESTAMP, state_rows BIGINT,
+    dropped_rows BIGINT"""
 
 QUOTE_SESSIONS = """
     symbol STRING, first_received_at TIMESTAMP, last_received_at TIMESTAMP, quote_count BIGINT,

@@ -1,17 +1,21 @@
 """The quote topic: a folder of Parquet files, or Kafka.
 
-Either way a message has a ``message_id`` that rises in order of arrival, a ``received_at``, a
-``message_key`` and a JSON ``payload``.
+A sender gives a message its ``message_key``, its JSON ``payload`` and a ``send_id`` of its own. The
+topic adds the ``message_id`` and the ``received_at``, which rise in order of arrival. No sender has
+a say in those two, so a wrong clock in one quote cannot make other quotes late.
 """
 
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tapelens.functions.clock import epoch_micros
 from tapelens.session import cached
-from tapelens.sources.deliveries import deliver
+from tapelens.sources.arrivals import OrderedFiles, Span
 from tapelens.sources.files import Folder
 from tapelens.sources.inputs import input_path, stream_parquet
 from tapelens.sources.schemas import QUOTE_MESSAGES
@@ -20,54 +24,166 @@ from tapelens.sources.schemas import QUOTE_MESSAGES
 KAFKA_PARTITIONS = 1 << 16
 
 
+def system_clock() -> datetime:
+    return datetime.now(UTC)
+
+
+@dataclass(frozen=True)
+class _Receipt:
+    """Where a topic stands after a publish, and the hidden folder that this was written to."""
+
+    last_id: int
+    last_arrival: int
+    last_send_id: int | None
+    draft: str | None = None
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, which are consumed in the order they were written.
+    """A topic kept as Parquet files, which stamps what is published with its ``clock``.
 
     Decoding is most of the work of any job on it. ``spark.sql.files.maxPartitionBytes`` sets how
     much of that falls to one task.
     """
 
     path: str
+    clock: Callable[[], datetime] = system_clock
+
+    def at(self, moment: datetime) -> "FolderTopic":
+        """The same topic with its clock standing at ``moment``, for replaying recorded polls."""
+        return replace(self, clock=lambda: moment)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(QUOTE_MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return _stored_messages(spark, self.path).drop("send_id")
+
+    def stream(self, spark: SparkSession, read_size: int | None = None) -> DataFrame:
+        """The messages from the earliest on, at most ``read_size`` files at a time."""
+        return stream_parquet(spark, self.path, QUOTE_MESSAGES, read_size)
+
+    def places(self, spark: SparkSession) -> DataFrame:
+        return self._files.places(spark)
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, at most ``batch_size`` files at a time."""
-        return stream_parquet(spark, self.path, QUOTE_MESSAGES, batch_size)
+    def fetch(self, spark: SparkSession, span: Span) -> DataFrame:
+        return self._files.fetch(spark, span)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages whose ids the topic lacks, all at once and in order of arrival."""
-        folder = Folder(messages.sparkSession, self.path)
+        """Add, all at once, the messages whose ``send_id`` the topic has not seen.
+
+        They are numbered after all earlier ones, in order of ``send_id``. Their arrival time is
+        the clock's, or that of the last publish if the clock has gone back since. Of two racing
+        publishers one gets the next receipt, and the other numbers its messages again.
+        """
+        spark = messages.sparkSession
+        folder, receipts = Folder(spark, self.path), Folder(spark, f"{self.path}/_receipts")
         with cached(messages):
-            unsent = messages
-            if folder.exists():
-                first_id = messages.agg(F.min("message_id")).first()[0]
-                recent = self.read(messages.sparkSession).where(F.col("message_id") >= first_id)
-                unsent = messages.join(recent, "message_id", "left_anti")
-            deliver(unsent, folder, f"publish={uuid.uuid4()}", "received_at")
+            first_sent = messages.selectExpr("min(send_id)").first()[0]
+            while first_sent is not None:
+                number = receipts.count_numbered()
+                last = self._last_receipt(spark, receipts, number)
+                receipt = self._draft(self._unsent(messages, first_sent, last), last)
+                if receipts.create_text(str(number), json.dumps(asdict(receipt))):
+                    folder.move_once(receipt.draft, _publish_name(number))
+                    return
+        folder.create()
+
+    @property
+    def _files(self) -> OrderedFiles:
+        return OrderedFiles(self.path, QUOTE_MESSAGES, "message_id", "received_at")
+
+    def _last_receipt(self, spark: SparkSession, receipts: Folder, count: int) -> _Receipt:
+        """A publisher that stopped after getting its receipt has its messages shown here."""
+        folder = Folder(spark, self.path)
+        if not count:
+            empty = _Receipt(0, 0, None)
+            return _reached(_stored_messages(spark, self.path), empty) if folder.exists() else empty
+        receipt = _Receipt(**json.loads(receipts.read_text(str(count - 1))))
+        folder.move_once(receipt.draft, _publish_name(count - 1))
+        return receipt
+
+    def _unsent(self, messages: DataFrame, first_sent: int, last: _Receipt) -> DataFrame:
+        if last.last_send_id is None or first_sent > last.last_send_id:
+            return messages
+        sent = _stored_messages(messages.sparkSession, self.path).where(f"send_id >= {first_sent}")
+        return messages.join(sent, "send_id", "left_anti")
+
+    def _draft(self, messages: DataFrame, last: _Receipt) -> _Receipt:
+        arrival, draft = max(epoch_micros(self.clock()), last.last_arrival), f"_{uuid.uuid4().hex}"
+        in_order = messages.repartitionByRange("send_id").sortWithinPartitions("send_id")
+        stamped = in_order.selectExpr(
+            f"{last.last_id + 1} + monotonically_increasing_id() AS message_id",
+            f"timestamp_micros({arrival}) AS received_at",
+            "message_key",
+            "payload",
+            "bigint(send_id) AS send_id",
+        )
+        stamped.write.parquet(f"{self.path}/{draft}/messages")
+        written = _stored_messages(messages.sparkSession, f"{self.path}/{draft}/messages")
+        return replace(_reached(written, last), draft=draft)
+
+
+def _stored_messages(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.schema(f"{QUOTE_MESSAGES}, send_id BIGINT")
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def _reached(messages: DataFrame, before: _Receipt) -> _Receipt:
+    sent_before = "NULL" if before.last_send_id is None else before.last_send_id
+    furthest = messages.selectExpr(
+        f"greatest(max(message_id), {before.last_id})",
+        f"greatest(max(unix_micros(received_at)), {before.last_arrival})",
+        f"greatest(max(send_id), {sent_before})",
+    )
+    return _Receipt(*furthest.first())
+
+
+def _publish_name(number: int) -> str:
+    return f"publish-{number:010d}"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The ``spark-sql-kafka`` package must be on Spark's class path."""
+    """A Kafka topic. The ``spark-sql-kafka`` package must be on Spark's class path.
+
+    Create it with ``message.timestamp.type=LogAppendTime``, so that the broker stamps arrivals.
+    """
 
     servers: str
     name: str
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, at most ``batch_size`` of them at a time."""
+    def stream(self, spark: SparkSession, read_size: int | None = None) -> DataFrame:
+        """The messages from the earliest on, at most ``read_size`` of them at a time."""
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.name)
             .option("startingOffsets", "earliest")
         )
-        if batch_size:
-            reader = reader.option("maxOffsetsPerTrigger", batch_size)
+        if read_size:
+            reader = reader.option("maxOffsetsPerTrigger", read_size)
         return from_kafka_records(reader.load())
 
+    def places(self, spark: SparkSession) -> DataFrame:
+        return self.stream(spark).selectExpr(
+            "unix_micros(received_at) AS time",
+            "message_id AS id",
+            f"string(message_id % {KAFKA_PARTITIONS}) AS origin",
+        )
+
+    def fetch(self, spark: SparkSession, span: Span) -> DataFrame:
+        records = spark.read.format("kafka").options(**self.offset_ranges(span)).load()
+        return from_kafka_records(records).where(span.holds("message_id", "received_at"))
+
+    def offset_ranges(self, span: Span) -> dict[str, str]:
+        """The options with which a batch read takes just the offsets of a span."""
+        starts = {part: ids[0] // KAFKA_PARTITIONS for part, ids in span.origins.items()}
+        ends = {part: ids[1] // KAFKA_PARTITIONS + 1 for part, ids in span.origins.items()}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "assign": json.dumps({self.name: sorted(map(int, span.origins))}),
+            "startingOffsets": json.dumps({self.name: starts}),
+            "endingOffsets": json.dumps({self.name: ends}),
+        }
+
     def publish(self, messages: DataFrame) -> None:
         """Send the messages at least once."""
         writer = to_kafka_records(messages).write.format("kafka")

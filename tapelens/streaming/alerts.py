@@ -1,29 +1,63 @@
 """Raise alerts as bars close, by the same rules as the Gold detectors."""
 
-from pyspark.sql import DataFrame
+from collections import deque
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.stateful_processor import (
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 
 from tapelens.config import Detection
 from tapelens.detection.price import MOVE_BARS, MOVE_DIRECTION, MOVE_SEVERITY, is_move, move_pct
 from tapelens.detection.volume import score_volume
 from tapelens.functions.clock import utc_hour
-from tapelens.ingest.compaction import compact_appended
-from tapelens.operators.ranking import top_per_group
-from tapelens.operators.sequences import with_lags
-from tapelens.session import cached
+from tapelens.sources.files import Folder
 from tapelens.sources.lake import Lake
-from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
-from tapelens.streaming.bars import CLOSING_TIME, closed_bars, live_ticks
-from tapelens.streaming.runner import StreamRun, appending, each_batch
+from tapelens.streaming.bars import THE_BARS, Outputs, bar_job
+from tapelens.streaming.runner import StreamRun
 from tapelens.streaming.windows import WindowJob, run_windows
 
 
-def price_alerts(closes: DataFrame, threshold: float) -> DataFrame:
-    """The bars whose close is more than ``threshold`` percent from that of five bars earlier."""
-    lagged = with_lags(closes, "symbol", "bar_time", "close_price", {"close_5min_ago": MOVE_BARS})
-    paired = lagged.withColumnRenamed("close_price", "current_price").selectExpr(
+class EarlierCloses(StatefulProcessor):
+    """Keeps the closes of a symbol's last five traded bars as a list in the state store.
+
+    Only symbols with a closed bar in a batch are read and written. A symbol has a bar a minute at
+    most, however many quotes it has, and its bars close in order of time.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._closes = handle.getListState("closes", "close_price DOUBLE")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], _: TimerValues) -> Iterator[Row]:
+        closes = deque((close for (close,) in self._closes.get()), MOVE_BARS)
+        for bar in sorted(rows, key=lambda row: row.bar_time):
+            earlier = None
+            if (bar.volume or 0) > 0:
+                earlier = closes[0] if len(closes) == MOVE_BARS else None
+                closes.append(bar.close_price)
+            yield Row(**bar.asDict(), close_5min_ago=earlier)
+        if closes:
+            self._closes.put([(close,) for close in closes])
+
+
+def with_earlier_close(bars: DataFrame) -> DataFrame:
+    """Add ``close_5min_ago`` to a stream of closed bars; it is null for a bar without volume."""
+    times = [name for name, kind in bars.dtypes if kind == "timestamp"]
+    # As numbers, times pass through Python whatever their year and the session's zone.
+    plain = bars.withColumns({name: F.unix_micros(name) for name in times})
+    schema = plain.withColumn("close_5min_ago", F.lit(None).cast("double")).schema
+    lagged = plain.groupBy("symbol").transformWithState(EarlierCloses(), schema, "Append", "None")
+    return lagged.withColumns({name: F.timestamp_micros(name) for name in times})
+
+
+def price_alerts(bars: DataFrame, threshold: float) -> DataFrame:
+    """The bars whose close is more than ``threshold`` percent from their ``close_5min_ago``."""
+    paired = bars.withColumnRenamed("close_price", "current_price").selectExpr(
         "*",
         "try_cast(close_5min_ago AS DECIMAL(18, 4)) AS exact_before",
         "try_cast(current_price AS DECIMAL(18, 4)) AS exact_after",
@@ -43,33 +77,6 @@ def price_alerts(closes: DataFrame, threshold: float) -> DataFrame:
     return moves.selectExpr("*", f"{MOVE_SEVERITY} AS severity_label")
 
 
-def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detection) -> DataFrame:
-    """Append price alerts to the lake, and return those stored so far.
-
-    Bars close in order of time, so a batch needs only each symbol's last five earlier closes.
-    Those five have no five before them, and so never raise an alert twice.
-    """
-
-    def store(closed: DataFrame, batch: Batch) -> None:
-        if run.upkeep_after(batch.number):
-            compact_appended(lake.price_alerts())
-        recent = lake.recent_closes()
-        with cached(closed):
-            if closed.count() == 0:
-                return
-            closes = closed.unionByName(recent.read())
-            lake.price_alerts().append(price_alerts(closes, rules.price_threshold), batch)
-            last = top_per_group(closes, ["symbol"], [F.desc("bar_time")], MOVE_BARS)
-            recent.replace(last.drop("list_rank"), batch=batch)
-
-    def writer(quotes: DataFrame) -> DataStreamWriter:
-        traded = closed_bars(quotes).where("volume > 0")
-        return each_batch(traded.select("symbol", "bar_time", "close_price"), store)
-
-    run_windows(WindowJob("price_alerts", CLOSING_TIME, writer), live_ticks(topic, lake), lake, run)
-    return lake.price_alerts().read().drop("trade_date")
-
-
 def volume_alerts(bars: DataFrame, baseline: DataFrame, threshold: float) -> DataFrame:
     """The closed bars whose volume is a spike against a stored baseline."""
     timed = bars.selectExpr("symbol", "bar_time", "volume", f"{utc_hour('bar_time')} AS bar_hour")
@@ -77,22 +84,53 @@ def volume_alerts(bars: DataFrame, baseline: DataFrame, threshold: float) -> Dat
     return scored.where("is_anomaly").drop("bar_hour", "stddev_volume_20d", "is_anomaly")
 
 
+def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detection) -> DataFrame:
+    """Append price alerts to the lake, and return those stored so far."""
+    job = bar_job("price_alerts", lake, run, _price_output(rules), with_earlier_close)
+    run_windows(job, topic, lake, run)
+    return lake.price_alerts().read().drop("trade_date")
+
+
 def raise_volume_alerts(
     topic: Topic, baseline: DataFrame, lake: Lake, run: StreamRun, rules: Detection
 ) -> DataFrame:
     """Append volume alerts to the lake, and return those stored so far.
 
-    The baseline is stored with the checkpoint when the job first starts. A restart goes on with
-    that copy, whatever baseline it is given; a new baseline needs a new checkpoint.
+    The baseline is stored in the lake when the job first starts. A restart goes on with that copy,
+    whatever baseline it is given; a new baseline needs a new checkpoint.
     """
-    frozen = Table(lake.spark, f"{run.checkpoint}/baseline")
-    if not frozen.exists:
-        frozen.replace(baseline)
+    job = bar_job("volume_alerts", lake, run, _volume_output(baseline, lake, run, rules))
+    run_windows(job, topic, lake, run)
+    return lake.volume_alerts().read().drop("trade_date")
 
-    def writer(quotes: DataFrame) -> DataStreamWriter:
-        alerts = volume_alerts(closed_bars(quotes), frozen.read(), rules.volume_threshold)
-        return appending(alerts, lake.volume_alerts, run)
 
-    job = WindowJob("volume_alerts", CLOSING_TIME, writer)
-    run_windows(job, live_ticks(topic, lake), lake, run)
-    return lake.volume_alerts().read().drop("trade_date")
+def alerting_job(baseline: DataFrame, lake: Lake, run: StreamRun, rules: Detection) -> WindowJob:
+    """One job in place of those for closed bars, price alerts and volume alerts."""
+    outputs = {**THE_BARS, **_price_output(rules), **_volume_output(baseline, lake, run, rules)}
+    return bar_job("bars_and_alerts", lake, run, outputs, with_earlier_close)
+
+
+def with_alerts(bars: DataFrame, price: DataFrame, volume: DataFrame) -> DataFrame:
+    """Add to each bar the figure and severity of its two alerts, or nulls."""
+    key = ["symbol", "bar_time"]
+    moves = price.selectExpr(*key, "price_change_5min_pct", "severity_label AS price_severity")
+    spikes = volume.selectExpr(*key, "volume_zscore", "anomaly_severity AS volume_severity")
+    return bars.drop("trade_date").join(moves, key, "left").join(spikes, key, "left")
+
+
+def live_results(lake: Lake) -> DataFrame:
+    """The closed bars with their alerts, as they were emitted."""
+    return with_alerts(*map(lake.read, ("closed_bars", "price_alerts", "volume_alerts")))
+
+
+def _price_output(rules: Detection) -> Outputs:
+    return {"price_alerts": lambda bars: price_alerts(bars, rules.price_threshold)}
+
+
+def _volume_output(baseline: DataFrame, lake: Lake, run: StreamRun, rules: Detection) -> Outputs:
+    checkpoint = Folder(lake.spark, run.checkpoint)
+    if not checkpoint.has("baseline_stored"):
+        lake.live_baseline().replace(baseline)
+        checkpoint.create_text("baseline_stored", "")
+    usual = lake.live_baseline().read()
+    return {"volume_alerts": lambda bars: volume_alerts(bars, usual, rules.volume_threshold)}

@@ -2,78 +2,106 @@
 
 A bar waits one minute beyond its end. A quote that arrives later than that is set aside. Whether
 a quote is late depends on its own two times alone, so the result is the same wherever the
-micro-batches are cut.
+batches are cut.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import MINUTE, plus_seconds, seconds_between
-from tapelens.ingest.bars import BAR_TIME, ROUNDED_PRICES, bar_figures
+from tapelens.functions.clock import MICROS, MINUTE, plus_seconds
+from tapelens.ingest.bars import BAR_TIME, CLOSING_TIME, GRACE_SECONDS, ROUNDED_PRICES, bar_figures
 from tapelens.ingest.compaction import compact_appended
-from tapelens.ingest.quotes import TICK, quotes_in
+from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
 from tapelens.sources.topics import Topic
-from tapelens.streaming.runner import StreamRun, appending
+from tapelens.streaming.progress import account_for
+from tapelens.streaming.quotes import first_copies
+from tapelens.streaming.runner import StreamRun, each_batch
 from tapelens.streaming.windows import WindowJob, run_windows
 
-GRACE_SECONDS = MINUTE
-
-CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
+BAR_COLUMNS = (
+    "symbol",
+    "bar_time",
+    "sector",
+    "open_price",
+    "high_price",
+    "low_price",
+    "close_price",
+    "volume",
+    "tick_count",
+)
 
+# For each table of the lake that a job appends to, its rows for a batch of closed bars.
+Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
-def live_ticks(topic: Topic, lake: Lake) -> DataFrame:
-    """The stream of the quotes that bars are made of."""
-    return quotes_in(topic.stream(lake.spark), TICK).where("sector IS NOT NULL")
+THE_BARS: Outputs = {"closed_bars": lambda bars: bars.select(*BAR_COLUMNS, "last_received_at")}
 
+_REFUSAL = f"""CASE
+    WHEN sector IS NULL THEN 'no_sector'
+    WHEN received_at >= {CLOSING_TIME} THEN 'late'
+END"""
 
-def closed_bars(quotes: DataFrame) -> DataFrame:
-    """A stream of each symbol's bars, in order of time, with resent quotes counted once.
 
-    Bars close by the time of arrivals, not by the quotes' own times, so a sender with a wrong
-    clock cannot close everyone's bars early. Each poll therefore waits in a window that runs from
-    its arrival to its bar's closing time. State is held for open bars only.
-    """
-    seconds_left = f"(unix_micros({CLOSING_TIME}) - unix_micros(received_at)) * 0.000001"
-    waiting = F.session_window("received_at", F.make_interval(secs=F.expr(seconds_left)))
-    first_copy = "min_by(struct(message_id, sector, close_price, volume), message_id)"
-    polls = (
-        quotes.groupBy("symbol", "fetched_at", waiting)
-        .agg(*exprs(f"{first_copy} AS quote"))
-        .selectExpr("session_window", "symbol", f"{BAR_TIME} AS bar_time", "quote.*")
-    )
-    return (
-        polls.groupBy("symbol", "bar_time", F.window("session_window", "1 minute"))
-        .agg(*exprs("min(sector) AS sector"), *bar_figures())
-        .where("tick_count > 0")
-        .selectExpr(
-            "symbol",
-            "bar_time",
-            "sector",
-            *ROUNDED_PRICES,
-            "volume",
-            "CAST(tick_count AS INT) AS tick_count",
-        )
+def poll_bars(quotes: DataFrame, window: Column | None = None) -> DataFrame:
+    """Each symbol's bars, with resent quotes counted once. A stream needs the ``window``."""
+    polls = first_copies(quotes) if window is None else first_copies(quotes, window)
+    keys = exprs("symbol", f"{BAR_TIME} AS bar_time", *({"window"} & set(polls.columns)))
+    extras = exprs("min(sector) AS sector", "max(received_at) AS last_received_at")
+    bars = polls.groupBy(*keys).agg(*extras, *bar_figures())
+    return bars.where("tick_count > 0").selectExpr(
+        "symbol",
+        "bar_time",
+        "sector",
+        *ROUNDED_PRICES,
+        "volume",
+        "CAST(tick_count AS INT) AS tick_count",
+        "last_received_at",
     )
 
 
-def keep_closed_bars(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
-    """Append closed bars and late quotes to the lake, and return the bars stored so far."""
+def bar_job(
+    name: str,
+    lake: Lake,
+    run: StreamRun,
+    outputs: Outputs,
+    extend: Callable[[DataFrame], DataFrame] = lambda bars: bars,
+) -> WindowJob:
+    """A job that closes bars, has ``extend`` add to their stream, and appends each output once.
 
-    def keep_late(late: DataFrame, batch: Batch) -> None:
-        delay = seconds_between("fetched_at", "received_at")
-        described = late.selectExpr("*", f"{BAR_TIME} AS bar_time", f"{delay} AS delay_seconds")
-        lake.late_quotes().append(described, batch)
+    State is held for the polls of open bars only. A job that stores the bars themselves also keeps
+    their quotes and logs its progress.
+    """
+
+    def store(bars: DataFrame, batch: Batch) -> None:
+        def append(table: str) -> None:
+            lake.named(table).append(outputs[table](bars), batch)
+
+        with cached(bars):
+            # The state moves on only if the batch is computed, also where it was written before.
+            if bars.count():
+                side_by_side(lake.spark, *(partial(append, table) for table in outputs))
         if run.upkeep_after(batch.number):
-            compact_appended(lake.late_quotes())
+            compact_appended(*map(lake.named, outputs))
 
-    job = WindowJob(
-        "closed_bars",
-        CLOSING_TIME,
-        lambda quotes: appending(closed_bars(quotes), lake.closed_bars, run),
-        keep_late,
+    window, keeps_bars = F.window("event_time", "1 minute"), "closed_bars" in outputs
+    return WindowJob(
+        name,
+        event_time=plus_seconds("fetched_at", GRACE_SECONDS),
+        needs_open=CLOSING_TIME,
+        # Bars close on the minute, and each move of the watermark costs a micro-batch.
+        watermark_at=lambda reached: reached - reached % (MINUTE * MICROS),
+        writer=lambda quotes: each_batch(extend(poll_bars(quotes, window)), store),
+        refusal=_REFUSAL,
+        on_batch=partial(account_for, lake, run) if keeps_bars else WindowJob.on_batch,
     )
-    run_windows(job, live_ticks(topic, lake), lake, run)
-    return lake.closed_bars().read().drop("trade_date")
+
+
+def keep_closed_bars(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
+    """Append closed bars, late quotes and progress to the lake, and return the bars so far."""
+    run_windows(bar_job("closed_bars", lake, run, THE_BARS), topic, lake, run)
+    return lake.closed_bars().read().select(*BAR_COLUMNS)

@@ -73,5 +73,5 @@ def keep_task_outcomes(tasks: DataFrame, saves: DataFrame, lake: Lake, run: Stre
             outcomes.replace(match_answers(waiting, answers.read(days | next_days)), days, batch)
 
     both = tasks.select(*_TASK).unionByName(saves.select(*_SAVE), allowMissingColumns=True)
-    run_streams(lake.spark, run, task_outcomes=each_batch(both, store))
+    run_streams(lake, run, task_outcomes=each_batch(both, store))
     return lake.task_outcomes().read().drop("dispatch_date")

@@ -1,5 +1,8 @@
 """Named queries that run a live job over a data folder, to its end, and return what it stored."""
 
+from dataclasses import replace
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.config import DEFAULT_RULES, Detection
@@ -7,15 +10,18 @@ from tapelens.detection.queries import volume_baseline
 from tapelens.sources.inputs import stream_input
 from tapelens.sources.lake import Lake
 from tapelens.sources.topics import input_topic
-from tapelens.streaming import alerts, bars, outcomes, quotes, rates
+from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates
 from tapelens.streaming.runner import StreamRun
+from tapelens.streaming.windows import run_windows
 
 __all__ = [
+    "late_quote_corrections",
     "stream_closed_bars",
     "stream_dispatch_rate",
     "stream_late_quotes",
     "stream_latest_quote",
     "stream_price_moves",
+    "stream_progress_log",
     "stream_publish_rate",
     "stream_quote_dedup",
     "stream_quote_sessions",
@@ -57,7 +63,15 @@ def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that ``stream_closed_bars`` sets aside, with how long each was under way."""
     lake, run = _whole_run(spark, "stream_late_quotes")
     bars.keep_closed_bars(input_topic(data_dir), lake, run)
-    return lake.late_quotes().read().drop("received_date")
+    return lake.late_quotes().read().drop("trade_date")
+
+
+def stream_progress_log(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    """Work off the topic into live bars in batches of equal size, and return each batch's log."""
+    (lake, run), topic = _whole_run(spark, "stream_progress_log"), input_topic(data_dir)
+    batch_size = max(1, ceil(topic.read(spark).count() / batches))
+    bars.keep_closed_bars(topic, lake, replace(run, batch_size=batch_size))
+    return lake.progress_log().read().drop("straggler_count", "received_date")
 
 
 def stream_price_moves(
@@ -77,6 +91,17 @@ def stream_volume_alerts(
     return alerts.raise_volume_alerts(input_topic(data_dir), baseline, lake, run, rules)
 
 
+def late_quote_corrections(
+    spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
+) -> DataFrame:
+    """The bars and alerts that change when the late quotes are folded back into the live run's."""
+    lake, run = _whole_run(spark, "late_quote_corrections")
+    job = alerts.alerting_job(volume_baseline(spark, data_dir, rules), lake, run, rules)
+    run_windows(job, input_topic(data_dir), lake, run)
+    corrections.fold_late_quotes(lake, rules)
+    return corrections.corrections(lake)
+
+
 def stream_publish_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote messages and active keys per minute."""
     lake, run = _whole_run(spark, "stream_publish_rate")

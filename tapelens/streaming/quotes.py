@@ -1,16 +1,21 @@
 """Live views of the quotes themselves: without repeats, the newest per symbol, and as sessions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import MINUTE, plus_seconds, seconds_between
+from tapelens.functions.clock import MINUTE, seconds_between
 from tapelens.ingest.compaction import compact_appended
-from tapelens.ingest.quotes import TICK, quotes_in
-from tapelens.operators.merge import insert_absent, upsert
+from tapelens.ingest.quotes import TICK, decode, valid_quotes
+from tapelens.operators.merge import keep_least, upsert
+from tapelens.operators.sequences import join_spells, spells
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
 from tapelens.sources.topics import Topic
+from tapelens.streaming.admission import each_topic_batch
+from tapelens.streaming.metrics import metered
 from tapelens.streaming.runner import StreamRun, appending, each_batch, run_streams
 from tapelens.streaming.windows import WindowJob, run_windows
 
@@ -19,28 +24,32 @@ SESSION_GAP_SECONDS = 5 * MINUTE
 
 POLL_KEY = ("symbol", "fetched_at")
 
+_SESSIONS = "quote_sessions"
+
 
-def first_copies(quotes: DataFrame) -> DataFrame:
-    """Of the quotes of each poll, the one that arrived first."""
+def first_copies(quotes: DataFrame, *windows: Column) -> DataFrame:
+    """Of the quotes of each poll, the one with the least id. On a stream it waits in a window."""
     quote = "struct(message_id, received_at, sector, close_price, volume)"
-    firsts = quotes.groupBy(*POLL_KEY).agg(*exprs(f"min_by({quote}, message_id) AS quote"))
-    return firsts.select(*POLL_KEY, "quote.*")
+    polls = quotes.groupBy(*POLL_KEY, *windows)
+    firsts = polls.agg(*exprs(f"min_by({quote}, message_id) AS quote"))
+    return firsts.select("*", "quote.*").drop("quote")
 
 
 def keep_unique_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
-    """Append each poll's first quote to the lake, and return the table.
+    """Keep each poll's first quote in the lake, and return the table.
 
     A repeat is recognised however late it comes. No watermark allows that, and a state store
-    would grow for ever, so each batch is checked against the stored hours that it touches.
+    would grow for ever, so each batch is checked against the stored hours that it touches. A first
+    copy that is read after its repeat takes that one's place, so the order of files is immaterial.
     """
 
     def store(quotes: DataFrame, batch: Batch) -> None:
-        insert_absent(lake.unique_quotes(), first_copies(quotes), POLL_KEY)
+        keep_least(lake.unique_quotes(), first_copies(quotes), POLL_KEY, "message_id")
         if run.upkeep_after(batch.number):
             compact_appended(lake.unique_quotes())
 
-    quotes = quotes_in(topic.stream(lake.spark, run.batch_size), TICK)
-    run_streams(lake.spark, run, unique_quotes=each_batch(quotes, store))
+    writer = each_topic_batch(lake.spark, topic, run, _metered_quotes, store)
+    run_streams(lake, run, unique_quotes=writer)
     return lake.unique_quotes().read().drop("quote_date", "quote_hour")
 
 
@@ -49,14 +58,14 @@ def keep_latest_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     quote = "struct(message_id, fetched_at, sector, close_price, volume, market_price)"
     newest = f"max_by({quote}, struct(fetched_at, message_id))"
     latest = (
-        quotes_in(topic.stream(lake.spark, run.batch_size), [*TICK, "market_price"])
+        _metered_quotes(topic.stream(lake.spark, run.read_size), [*TICK, "market_price"])
         .where("close_price IS NOT NULL")
         .groupBy("symbol")
         .agg(*exprs(f"{newest} AS quote", "count(*) AS quote_count"))
         .select("symbol", "quote.*", "quote_count")
     )
     writer = each_batch(latest, lambda rows, _: upsert(lake.latest_quotes(), rows, ["symbol"]))
-    run_streams(lake.spark, run, latest_quotes=writer.outputMode("update"))
+    run_streams(lake, run, latest_quotes=writer.outputMode("update"))
     return lake.latest_quotes().read()
 
 
@@ -70,7 +79,7 @@ def with_staleness(latest: DataFrame, seconds: int = STALE_AFTER_SECONDS) -> Dat
 def quote_sessions(quotes: DataFrame) -> DataFrame:
     """A stream of each symbol's unbroken spells of quotes, each emitted when it has ended."""
     sessions = quotes.groupBy(
-        "symbol", F.session_window("received_at", f"{SESSION_GAP_SECONDS} seconds")
+        "symbol", F.session_window("event_time", f"{SESSION_GAP_SECONDS} seconds")
     )
     figures = exprs(
         "min(received_at) AS first_received_at",
@@ -82,11 +91,34 @@ def quote_sessions(quotes: DataFrame) -> DataFrame:
 
 
 def keep_quote_sessions(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
-    """Append ended sessions to the lake, and return those stored so far."""
+    """Append ended sessions to the lake, and return ``mended_sessions``.
+
+    A quote that arrives exactly at the end of a gap continues its session, so the watermark stays
+    just short of the time reached. Any quote behind it might belong to an emitted session.
+    """
     job = WindowJob(
-        "quote_sessions",
-        plus_seconds("received_at", SESSION_GAP_SECONDS),
-        lambda quotes: appending(quote_sessions(quotes), lake.quote_sessions, run),
+        _SESSIONS,
+        event_time="received_at",
+        needs_open="received_at",
+        watermark_at=lambda reached: reached - 1,
+        writer=lambda quotes: appending(quote_sessions(quotes), lake.quote_sessions, run),
     )
-    run_windows(job, quotes_in(topic.stream(lake.spark), wanted=()), lake, run)
-    return lake.quote_sessions().read().drop("received_date")
+    run_windows(job, topic, lake, run)
+    return mended_sessions(lake)
+
+
+def mended_sessions(lake: Lake) -> DataFrame:
+    """The emitted sessions with the stragglers put in, which may extend them or join two."""
+    emitted, stragglers = lake.quote_sessions().read().drop("received_date"), lake.stragglers()
+    if not stragglers.exists:
+        return emitted
+    delay = f"{seconds_between('fetched_at', 'received_at')} AS max_delay_seconds"
+    missed = stragglers.read().where(F.col("job") == _SESSIONS)
+    missed = missed.selectExpr("symbol", "received_at", "1L AS quote_count", delay)
+    gap_and_measures = SESSION_GAP_SECONDS, {"quote_count": "sum", "max_delay_seconds": "max"}
+    pieces = spells(missed, "symbol", "received_at", *gap_and_measures).union(emitted)
+    return join_spells(pieces, ["symbol"], *gap_and_measures).toDF(*emitted.columns)
+
+
+def _metered_quotes(messages: DataFrame, wanted: Collection[str] = TICK) -> DataFrame:
+    return valid_quotes(metered(decode(messages, wanted)))

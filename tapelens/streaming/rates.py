@@ -14,6 +14,7 @@ from tapelens.session import cached
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Partition, Table
 from tapelens.sources.topics import Topic
+from tapelens.streaming.metrics import metered
 from tapelens.streaming.runner import StreamRun, each_batch, run_streams
 
 RATE_WINDOW_MINUTES = 5
@@ -34,8 +35,8 @@ def count_messages(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
         if run.upkeep_after(batch.number):
             compact_appended(table)
 
-    arrivals = topic.stream(lake.spark, run.batch_size).select("received_at", "message_key")
-    run_streams(lake.spark, run, message_counts=each_batch(arrivals, store))
+    arrivals = topic.stream(lake.spark, run.read_size).select("received_at", "message_key")
+    run_streams(lake, run, message_counts=each_batch(metered(arrivals, "NULL"), store))
     return publish_rate(lake.message_counts().read())
 
 
@@ -69,7 +70,7 @@ def keep_dispatch_rate(tasks: DataFrame, lake: Lake, run: StreamRun) -> DataFram
             table.replace(curve, dates, batch, sources=_claimed(batch, table, dates))
 
     timed = tasks.select("dispatched_at", "severity_score")
-    run_streams(lake.spark, run, dispatch_curve=each_batch(timed, store))
+    run_streams(lake, run, dispatch_curve=each_batch(timed, store))
     return lake.dispatch_rates().read().drop("window_date")
 
 

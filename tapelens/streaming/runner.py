@@ -1,7 +1,7 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapelens.ingest.compaction import compact_appended
 from tapelens.session import default_settings
+from tapelens.sources.files import Folder
+from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
+from tapelens.streaming.metrics import recorded
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -17,6 +20,27 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 STATE_PARTITIONS = 8
 
+STREAM_SETTINGS = {
+    # State is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    PARTITIONS: STATE_PARTITIONS,
+    # Sessions are merged within each task first, so a busy key is not shuffled row by row.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch has few bytes but may write many files, which should not queue in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
+# On a mounted disk Hadoop keeps checksums itself, and the default manager starts several processes
+# for every checkpoint file.
+DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -26,9 +50,13 @@ class StreamRun:
         checkpoint: The shared folder from which a restart resumes.
         every: A trigger interval such as ``"60 seconds"``. Without one, the job works through
             what has arrived and stops.
-        batch_size: The most files, or Kafka messages, in one micro-batch.
-        disorder_seconds: How long windows stay open beyond the newest arrival, for producers
-            whose messages reach the topic later than others'.
+        batch_size: The number of messages or saves in every batch but the last of a backlog,
+            however the files are cut. The consumer, the unique quotes, the jobs with windows and
+            the saving of reports keep to it.
+        read_size: The most files, or Kafka messages, that a job which needs no order reads at a
+            time. It is the cheaper limit, and the only one for latest quotes, rates and outcomes.
+        disorder_seconds: How long windows stay open beyond the time that arrivals have reached,
+            for a topic whose partitions or files do not show in step.
         drain: The input is complete, so close every window that is still open. A drained
             checkpoint takes no further input.
         state_partitions: Into how many parts the state and the shuffles are split. A checkpoint
@@ -41,7 +69,8 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
     batch_size: int | None = None
-    disorder_seconds: int = 1
+    read_size: int | None = None
+    disorder_seconds: int = 0
     drain: bool = False
     state_partitions: int | None = None
     upkeep_every: int = 60
@@ -49,8 +78,8 @@ class StreamRun:
     def __post_init__(self) -> None:
         if self.drain and self.every:
             raise ValueError("a job that runs for ever cannot be drained")
-        if self.upkeep_every < 1:
-            raise ValueError("upkeep_every must be at least 1")
+        if self.upkeep_every < 1 or (self.batch_size is not None and self.batch_size < 1):
+            raise ValueError("upkeep_every and batch_size must be at least 1")
 
     def upkeep_after(self, batch_number: int) -> bool:
         return (batch_number + 1) % self.upkeep_every == 0
@@ -92,33 +121,31 @@ def appending(rows: DataFrame, open_table: Callable[[], Table], run: StreamRun)
     return each_batch(rows, store)
 
 
-def run_streams(spark: SparkSession, run: StreamRun, **writers: DataStreamWriter) -> None:
-    """Run the writers side by side, each with a checkpoint folder of its name."""
+def run_streams(lake: Lake, run: StreamRun, **writers: DataStreamWriter) -> None:
+    """Run the writers side by side until they have worked off their input, or for ever."""
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    settings = {
-        # State is kept off the heap.
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        PARTITIONS: STATE_PARTITIONS,
-        # Sessions are merged within each task first, so a busy key is not shuffled row by row.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # A micro-batch has few bytes but may write many files, which should not queue in one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
-    queries: list[StreamingQuery] = []
-    try:
-        # The settings stay while the streams run: stored tables are read in the caller's session.
-        with default_settings(spark, settings):
-            with _partitions(spark, run.state_partitions):
-                for name, writer in writers.items():
-                    located = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
-                    queries.append(located.trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+    with running(lake, run, trigger, **writers) as queries:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+@contextmanager
+def running(
+    lake: Lake, run: StreamRun, trigger: Mapping[str, object], **writers: DataStreamWriter
+) -> Iterator[list[StreamingQuery]]:
+    """Run the writers for the block, each with a checkpoint folder and metrics under its name."""
+    on_disk = Folder(lake.spark, run.checkpoint).is_on_disk()
+    settings = STREAM_SETTINGS | (DISK_SETTINGS if on_disk else {})
+    # The settings stay while the streams run: stored tables are read in the caller's session.
+    with default_settings(lake.spark, settings), ExitStack() as streams:
+
+        def start(name: str, writer: DataStreamWriter) -> StreamingQuery:
+            located = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
+            return streams.enter_context(recorded(lake, name, located.trigger(**trigger)))
+
+        with _partitions(lake.spark, run.state_partitions):
+            queries = [start(name, writer) for name, writer in writers.items()]
+        yield queries
 
 
 @contextmanager

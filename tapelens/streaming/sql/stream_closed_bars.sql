@@ -1,15 +1,2 @@
--- uses: bronze_ingest
-WITH counted AS (
-    SELECT *, date_trunc('minute', fetched_at) AS bar_time
-    FROM bronze_ingest
-    WHERE sector IS NOT NULL AND received_at < bar_time + INTERVAL 2 MINUTES
-    QUALIFY message_id = min(message_id) OVER (PARTITION BY symbol, fetched_at)
-)
-SELECT symbol, bar_time, min(sector) AS sector,
-       round(arg_min(close_price, message_id), 4) AS open_price,
-       round(max(close_price), 4) AS high_price, round(min(close_price), 4) AS low_price,
-       round(arg_max(close_price, message_id), 4) AS close_price,
-       coalesce(sum(volume), 0)::BIGINT AS volume, count(close_price)::INT AS tick_count
-FROM counted
-GROUP BY symbol, bar_time
-HAVING tick_count > 0
+-- uses: closed_bars
+SELECT * EXCLUDE (last_received_at) FROM closed_bars

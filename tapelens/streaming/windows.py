@@ -1,131 +1,213 @@
-"""Run windows that close by the time of arrivals, over a topic whose files may be in any order.
+"""Run windows that close as the topic's arrival time moves on.
 
-A watermark is only safe on a stream that is in order, so such a job is two streams. The first keeps
-no state: it decodes all that has come in, sorts it by arrival and relays it in files that do not
-overlap. The second reads those files, in batches of any size, and holds the open windows.
+Such a job is two streams. The first admits the topic's messages in order of arrival, a bounded
+batch at a time. It decodes each batch into an inbox, follows it with a mark of how far arrivals
+have come, and waits. The second reads the inbox and holds the open windows in Spark's state store.
 
-A quote can still reach the topic after later ones were relayed and closed its window. It is then
-kept in the lake's ``stragglers``, so the watermark never drops a row.
+Only the marks move the watermark, never a quote. A time counts as reached once two messages have
+arrived at or after it, so not even a file with a wrong arrival time in one row closes anything. A
+quote whose file turns up after its window has closed is kept whole in the lake's ``stragglers``,
+from where it is folded back in. The watermark thus never drops a row.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+import time
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapelens.functions.clock import plus_seconds
+from tapelens.functions.clock import MICROS
 from tapelens.functions.text import quoted
+from tapelens.ingest.quotes import TICK, decode
 from tapelens.session import cached, side_by_side
-from tapelens.sources.deliveries import deliver
 from tapelens.sources.files import Folder
-from tapelens.sources.inputs import stream_parquet
 from tapelens.sources.lake import Lake
-from tapelens.sources.table import Batch
-from tapelens.streaming.runner import StreamRun, each_batch, run_streams
+from tapelens.sources.schemas import TICKS
+from tapelens.sources.topics import Topic
+from tapelens.streaming.admission import Admission, each_admission
+from tapelens.streaming.metrics import metered
+from tapelens.streaming.runner import StreamRun, run_streams, running
 
 # In microseconds, beyond any time with a four-digit year.
 END_OF_TIME = 10**18
 
+_INBOX_TRIGGER = {"processingTime": "200 milliseconds"}
+
+
+@dataclass(frozen=True)
+class Intake:
+    """An admitted batch on its way to the windows.
+
+    Attributes:
+        messages: Decoded, each with its ``fate``: reject, a word of the job's, straggler or timely.
+        counts: How many have each fate.
+        watermarks: The watermark before and after the batch, in microseconds.
+        began: When work on it began, by ``time.monotonic``.
+        pass_on: Stores the stragglers, hands the timely quotes to the windows, and returns once
+            all that they close is written.
+    """
+
+    admission: Admission
+    messages: DataFrame
+    counts: Counter[str]
+    watermarks: tuple[int, int]
+    began: float
+    pass_on: Callable[[], object]
+
+    def having(self, fate: str) -> DataFrame:
+        return self.messages.where(F.col("fate") == fate).drop("fate")
+
 
 @dataclass(frozen=True)
 class WindowJob:
-    """A job on windows of quotes.
+    """A job on windows of quotes. Its text fields are expressions on a quote.
 
     Attributes:
-        name: Names its checkpoint and its rows among the stragglers.
-        window_end: An expression for when a quote's window closes.
-        writer: Makes the job's output from the watermarked quotes that arrived before that.
-        on_late: Takes each batch's other quotes, if the job keeps them.
+        name: Names its checkpoint, its metrics and its rows among the stragglers.
+        event_time: Becomes the watermarked column of that name.
+        needs_open: A quote is a straggler if the watermark has reached this time.
+        watermark_at: The watermark for the time that arrivals have reached, in microseconds.
+        writer: Makes the job's output from the stream of timely quotes.
+        refusal: A word for why the job has no use for a quote, or null.
+        on_batch: Does the job's own work on each batch, and passes it on.
     """
 
     name: str
-    window_end: str
+    event_time: str
+    needs_open: str
+    watermark_at: Callable[[int], int]
     writer: Callable[[DataFrame], DataStreamWriter]
-    on_late: Callable[[DataFrame, Batch], None] | None = None
+    refusal: str = "NULL"
+    on_batch: Callable[[Intake], object] = lambda intake: intake.pass_on()
+
+
+@dataclass(frozen=True)
+class _Mark:
+    """The watermark after a batch, and its latest arrival, which may vouch for one in the next."""
 
-    @property
-    def in_time(self) -> str:
-        return f"received_at < {self.window_end}"
+    watermark: int = 0
+    latest: int = 0
 
 
-def run_windows(job: WindowJob, quotes: DataFrame, lake: Lake, run: StreamRun) -> None:
-    """Run ``job`` on a stream of decoded quotes whose batches take all that has come in."""
-    spark, home = lake.spark, f"{run.checkpoint}/{job.name}_input"
-    relay, end = Folder(spark, f"{home}/in_order"), Folder(spark, f"{home}/end")
-    relay.create()
-    end.create()
-    was_drained = end.has("end.txt")
-    if was_drained and not run.drain:
+def run_windows(job: WindowJob, topic: Topic, lake: Lake, run: StreamRun) -> None:
+    """Run ``job`` on what the topic holds, or for ever if the run has an interval."""
+    with open_windows(job, topic, lake, run) as catch_up:
+        catch_up()
+
+
+@contextmanager
+def open_windows(
+    job: WindowJob, topic: Topic, lake: Lake, run: StreamRun
+) -> Iterator[Callable[[], None]]:
+    """Keep a job's windows loaded for the block, which gets a function to work off the topic."""
+    spark = lake.spark
+    inbox = _Inbox(spark, f"{run.checkpoint}/{job.name}_inbox")
+    if inbox.is_drained and not run.drain:
         raise ValueError(f"the stream at {run.checkpoint} was drained and cannot be resumed")
 
-    def forward(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived):
-            _forward(job, arrived, batch, relay, lake, run, was_drained)
-
-    in_order = stream_parquet(spark, relay.path, quotes.schema, run.batch_size)
-    sorting = {f"{job.name}_sorting": each_batch(quotes, forward)}
-    windows = {job.name: job.writer(_watermarked(in_order, end, run).where(job.in_time))}
-    if run.every:
-        run_streams(spark, run, **sorting, **windows)
-        return
-    run_streams(spark, run, **sorting)
-    if run.drain:
-        if run.batch_size:
-            # The end must not be announced before the last of several batches.
-            run_streams(spark, run, **windows)
-        end.create_text("end.txt", "end\n")
-    run_streams(spark, run, **windows)
-
-
-def _forward(
-    job: WindowJob,
-    quotes: DataFrame,
-    batch: Batch,
-    relay: Folder,
-    lake: Lake,
-    run: StreamRun,
-    was_drained: bool,
-) -> None:
-    """Relay all but the stragglers; late quotes too, since their arrival moves the watermark.
-
-    Every write is skipped if it was made before.
-    """
-    earlier = f"_watermark-{batch.number - 1}"
-    watermark = int(relay.read_text(earlier)) if batch.number else -END_OF_TIME
-    watermark = END_OF_TIME if was_drained else watermark
-    behind = f"{job.in_time} AND unix_micros({job.window_end}) <= {watermark}"
-    reached = f"max(unix_micros({plus_seconds('received_at', -run.disorder_seconds)}))"
-    figures = quotes.selectExpr(f"greatest({reached}, {watermark})", f"count_if({behind})")
-    next_watermark, behind_count = figures.first()
-    relay.create_text(f"_watermark-{batch.number}", str(next_watermark))
-
-    def relay_in_order() -> None:
-        if not relay.has(name := f"batch-{batch.number}"):
-            wanted = quotes.where(f"NOT ({behind})")
-            deliver(wanted, relay, name, "received_at", strict=bool(run.batch_size))
-
-    def set_aside() -> None:
-        if job.on_late:
-            job.on_late(quotes.where(f"NOT {job.in_time}"), batch)
-        if behind_count:
-            stragglers = quotes.where(behind).selectExpr(
-                f"{quoted(job.name)} AS job", "message_id", "received_at", "symbol", "fetched_at"
-            )
-            lake.stragglers().append(stragglers, batch)
-
-    side_by_side(lake.spark, relay_in_order, set_aside)
-
-
-def _watermarked(quotes: DataFrame, end: Folder, run: StreamRun) -> DataFrame:
-    """Set a watermark that follows arrivals, and jumps to the end of time if the run is drained.
-
-    Spark moves a watermark only with a row, so the end of the input is signalled by one. It lies
-    in a window that never closes and thus never shows in a result. None of its columns is null,
-    or a null check that Spark pushes down would remove it before it reached the watermark.
-    """
-    last_time = f"timestamp_micros({END_OF_TIME})"
-    kinds = (kind for _, kind in quotes.dtypes)
-    values = (last_time if kind == "timestamp" else f"CAST(0 AS {kind})" for kind in kinds)
-    last_row = quotes.sparkSession.readStream.text(end.path).selectExpr(*values)
-    return quotes.union(last_row).withWatermark("received_at", f"{run.disorder_seconds} seconds")
+    def take(admission: Admission) -> None:
+        began, number = time.monotonic(), admission.batch.number
+        before = _Mark(END_OF_TIME) if inbox.is_drained else inbox.mark(number - 1, _Mark())
+        with cached(_with_fate(job, admission.rows, before.watermark)) as messages:
+            counts = Counter(dict(messages.groupBy("fate").count().collect()))
+            reached = _reached(admission, messages, before, run) - run.disorder_seconds * MICROS
+            watermark = max(before.watermark, job.watermark_at(reached))
+            after = inbox.mark(number, _Mark(watermark, admission.arrived_through))
+
+            def close_windows() -> None:
+                inbox.put(number, messages, after)
+                windows.processAllAvailable()
+
+            def keep_stragglers() -> None:
+                if counts["straggler"]:
+                    behind = messages.where("fate = 'straggler'")
+                    named = behind.selectExpr(f"{quoted(job.name)} AS job", "* EXCEPT (fate)")
+                    lake.stragglers().append(named, admission.batch)
+
+            def pass_on() -> None:
+                side_by_side(spark, close_windows, keep_stragglers)
+
+            watermarks = before.watermark, after.watermark
+            job.on_batch(Intake(admission, messages, counts, watermarks, began, pass_on))
+
+    def catch_up() -> None:
+        run_streams(lake, run, **{f"{job.name}_admission": each_admission(spark, topic, run, take)})
+
+    writer = job.writer(inbox.timely_quotes(job.event_time))
+    with running(lake, run, _INBOX_TRIGGER, **{job.name: writer}) as [windows]:
+        yield catch_up
+        if run.drain:
+            inbox.announce_end()
+        windows.processAllAvailable()
+
+
+def _with_fate(job: WindowJob, messages: DataFrame, watermark: int) -> DataFrame:
+    behind = f"IF(unix_micros({job.needs_open}) <= {watermark}, 'straggler', 'timely')"
+    fate = f"IF(reason IS NULL, coalesce({job.refusal}, {behind}), 'reject')"
+    return decode(messages, TICK).selectExpr(
+        "* EXCEPT (message_key, payload, reason)", f"{fate} AS fate"
+    )
+
+
+def _reached(admission: Admission, messages: DataFrame, before: _Mark, run: StreamRun) -> int:
+    """The latest arrival time that a second message confirms. Complete input needs none."""
+    if admission.waiting or run.drain:
+        return admission.arrived_through
+    times = messages.selectExpr("unix_micros(received_at) AS time")
+    last_two = [time for [time] in times.orderBy(F.desc("time")).limit(2).collect()]
+    return sorted([before.latest, *last_two])[-2]
+
+
+class _Inbox:
+    """The files through which the first stream feeds the second. Each step can be repeated."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._home = spark, Folder(spark, path)
+        self._marks = Folder(spark, f"{path}/marks")
+        self._marks.create()
+        Folder(spark, f"{path}/messages").create()
+        self.is_drained = self._home.has("drained")
+
+    def mark(self, number: int, unless_set: _Mark) -> _Mark:
+        if not self._marks.has(str(number)):
+            return unless_set
+        return _Mark(**json.loads(self._marks.read_text(str(number))))
+
+    def put(self, number: int, messages: DataFrame, mark: _Mark) -> None:
+        """The mark comes last, so the batch's files may appear one by one and in any order."""
+        if not self._home.has(note := f"batch-{number}"):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            messages.write.parquet(f"{self._home.path}/{draft}")
+            self._home.create_text(note, draft)
+        for file in self._home.glob(f"{self._home.read_text(note)}/part-*"):
+            self._home.move_once(file, f"messages/{number}-{file.rpartition('/')[2]}")
+        self._marks.create_text(str(number), json.dumps(asdict(mark)))
+
+    def announce_end(self) -> None:
+        """A new mark each time, since a restarted stream closes nothing until it gets a row."""
+        self._home.create_text("drained", "")
+        self._marks.create_text(f"end-{uuid.uuid4().hex}", json.dumps(asdict(_Mark(END_OF_TIME))))
+
+    def timely_quotes(self, event_time: str) -> DataFrame:
+        """The stream of the timely quotes, under the watermark of the marks.
+
+        Marks are dropped right after the watermark, by a filter that Spark cannot push below it.
+        None of their columns is null, as a null check could be pushed there.
+        """
+        reader = self._spark.readStream.schema(f"{TICKS}, fate STRING")
+        messages = metered(reader.parquet(f"{self._home.path}/messages"), "fate")
+        quotes = messages.where("fate = 'timely'").drop("fate")
+        fillers = (f"CAST(0 AS {kind}) AS {name}" for name, kind in quotes.dtypes)
+        return (
+            self._spark.readStream.json(self._marks.path, "watermark BIGINT")
+            .selectExpr(*fillers, "timestamp_micros(watermark) AS event_time")
+            .withWatermark("event_time", "0 seconds")
+            .where(f"unix_micros(event_time) > {END_OF_TIME}")
+            .union(quotes.selectExpr("*", f"{event_time} AS event_time"))
+        )

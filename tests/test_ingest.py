@@ -38,7 +38,7 @@ def topic(spark, tmp_path) -> FolderTopic:
 
 @pytest.fixture
 def run(tmp_path) -> StreamRun:
-    return StreamRun(str(tmp_path / "checkpoint"), batch_size=1)
+    return StreamRun(str(tmp_path / "checkpoint"), read_size=1)
 
 
 def test_the_last_bar_with_volume_is_published(spark, odd_dir):
@@ -55,10 +55,9 @@ def test_published_quotes_decode_to_the_same_values_and_are_sent_once(spark, dat
     polls, watchlist = (read_input(spark, data_dir, name) for name in ("quote_polls", "watchlist"))
     topic = FolderTopic(str(tmp_path / "topic"))
     publish_polls(polls.where("poll_id % 3 = 0"), watchlist, topic)
-    sent = publish_polls(polls, watchlist, topic).drop("payload")
-    renamed = {"message_id": "poll_id", "source_bar_time": "bar_time"}
-    received = quotes_in(topic.read(spark)).withColumnsRenamed(renamed).select(*sent.columns)
-    assert_same_rows(rows_of(received), rows_of(sent))
+    sent = publish_polls(polls, watchlist, topic).drop("poll_id", "payload")
+    received = quotes_in(topic.read(spark)).withColumnRenamed("source_bar_time", "bar_time")
+    assert_same_rows(rows_of(received.select(*sent.columns)), rows_of(sent))
 
 
 def test_kafka_records_become_messages_with_unique_ids(spark):
@@ -120,7 +119,7 @@ def test_bars_cover_all_their_quotes_across_batches_and_stops(
     stop_before_commit(table)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         consume(topic, lake, run)
-    consume(topic, lake, replace(run, checkpoint=str(tmp_path / checkpoint), batch_size=3))
+    consume(topic, lake, replace(run, checkpoint=str(tmp_path / checkpoint), read_size=3))
     assert_matches_sql("consume_quotes", lake.silver_bars(), odd_dir)
     aside = lake.unstorable_bars().read().drop("trade_date", "slot")
     assert_matches_sql("unstorable_bars", aside, odd_dir)
@@ -232,7 +231,7 @@ def test_consuming_again_changes_nothing_even_without_the_checkpoint(topic, lake
     consume(topic, lake, StreamRun(str(tmp_path / "first")))
     before = contents()
     consume(topic, lake, StreamRun(str(tmp_path / "first")))
-    consume(topic, lake, StreamRun(str(tmp_path / "second"), batch_size=2))
+    consume(topic, lake, StreamRun(str(tmp_path / "second"), read_size=2))
     for now, then in zip(contents(), before, strict=True):
         assert_same_rows(now, then)
 

@@ -4,22 +4,20 @@ from dataclasses import replace
 from itertools import batched
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapelens.config import DEFAULT_RULES
 from tapelens.detection.queries import volume_baseline
-from tapelens.ingest.producer import publish_polls
-from tapelens.session import default_settings
+from tapelens.ingest.consumer import consume
 from tapelens.sources import schemas
 from tapelens.sources.inputs import read_input, stream_parquet
 from tapelens.sources.topics import FolderTopic
-from tapelens.streaming import alerts, bars, outcomes, quotes, rates
+from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates
 from tapelens.streaming.runner import StreamRun
 from tests import odd_data
 from tests.compare import assert_matches_sql, rows_of
-from tests.rows import at, by_key, column, deliver, quote, write_data
+from tests.rows import NOW, at, by_key, column, deliver, message, minutes, quote
 
 TOPIC_JOBS = {
     "stream_quote_dedup": quotes.keep_unique_quotes,
@@ -33,7 +31,7 @@ TOPIC_JOBS = {
 
 @pytest.fixture
 def run(tmp_path) -> StreamRun:
-    return StreamRun(str(tmp_path / "checkpoint"), batch_size=1)
+    return StreamRun(str(tmp_path / "checkpoint"), batch_size=17, read_size=1, state_partitions=2)
 
 
 @pytest.fixture
@@ -69,7 +67,7 @@ def test_a_restart_keeps_its_baseline_and_repeats_no_alert(spark, data_root, fol
         return alerts.raise_volume_alerts(topic, offered.pop(0), *rest, DEFAULT_RULES)
 
     messages = rows_of(read_input(spark, data_dir, "quote_messages"))
-    result = run_in_two_sittings(job, messages, folder, lake, run)
+    result = run_in_two_sittings(job, messages, folder, lake, replace(run, batch_size=600))
     assert not result.isEmpty()
     assert_matches_sql("stream_volume_alerts", result, data_dir)
 
@@ -78,7 +76,6 @@ def test_a_restart_keeps_its_baseline_and_repeats_no_alert(spark, data_root, fol
     ("name", "table"),
     [
         ("stream_price_moves", "price_alerts"),
-        ("stream_price_moves", "recent_closes"),
         ("stream_latest_quote", "latest_quotes"),
         ("stream_closed_bars", "late_quotes"),
     ],
@@ -87,6 +84,7 @@ def test_a_batch_that_failed_half_way_is_replayed_without_doubles(
     odd_dir, folder, lake, run, stop_before_commit, name, table
 ):
     deliver(folder, "quote_messages", odd_data.quote_messages())
+    run = replace(run, batch_size=40)
     stop_before_commit(table)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         TOPIC_JOBS[name](FolderTopic(str(folder)), lake, run)
@@ -103,12 +101,65 @@ def test_a_bar_closes_by_the_time_of_arrivals_and_late_quotes_are_set_aside(fold
     assert closed_after(quote(1, at("17:00:10"), 1), wrong_clock) == {}
     in_time, resent = quote(3, at("17:00:20"), 2, at("17:01:59")), quote(4, at("17:00:10"), 9)
     resent["received_at"] = at("17:01:59")
-    closed = closed_after(in_time, resent, quote(5, at("17:00:30"), 3, at("17:02:05")))
+    late = quote(5, at("17:00:30"), 3, at("17:02:05"))
+    closed = closed_after(in_time, resent, late, quote(6, at("17:02:00")))
     assert list(closed) == [at("17:00")]
     assert (closed[at("17:00")]["high_price"], closed[at("17:00")]["tick_count"]) == (2, 2)
     assert column(lake.read("late_quotes"), "message_id") == [5]
 
 
+def test_one_wrong_arrival_time_closes_nothing_and_a_straggler_is_folded_in(folder, lake, run):
+    def closed_after(*messages: dict) -> list:
+        deliver(folder, "quote_messages", list(messages))
+        return column(bars.keep_closed_bars(FolderTopic(str(folder)), lake, run), "volume")
+
+    assert closed_after(quote(1, at("17:00:10")), quote(2, at("18:00"), symbol="FAST")) == []
+    others = message(4, "no quote", at("17:02")), quote(5, at("16:00"), received=at("17:02"))
+    assert closed_after(quote(3, at("17:00:20")), *others) == [20]
+    assert closed_after(quote(6, at("17:00:30"), 7, volume=5)) == [20]
+    corrections.fold_late_quotes(lake, DEFAULT_RULES)
+    mended = by_key(corrections.corrections(lake), "bar_change")["changed"]
+    assert (mended["volume"], mended["close_price"]) == (25, 7)
+
+    metrics = rows_of(lake.stream_metrics().where("job = 'closed_bars'").orderBy("batch_id"))
+    counts = ("message_count", "reject_count", "late_count", "straggler_count", "dropped_rows")
+    assert [sum(row[name] for row in metrics) for name in counts] == [6, 1, 1, 1, 0]
+    assert (metrics[-1]["watermark"], metrics[-1]["state_rows"]) == (at("17:02"), 1)
+
+
+def test_streams_without_windows_store_their_counts_too(folder, lake, run):
+    deliver(folder, "quote_messages", [quote(1, NOW), message(2, "no quote")])
+    deliver(folder, "quote_messages", [quote(3, at("16:00"), received=at("17:01"))])
+    consume(FolderTopic(str(folder)), lake, replace(run, batch_size=None))
+    figures = "job", "input_rows", "message_count", "reject_count", "late_count", "arrived_through"
+    metrics = rows_of(lake.stream_metrics().orderBy("batch_id").select(*figures))
+    assert [tuple(row.values()) for row in metrics] == [
+        ("silver", 2, 2, 1, 0, NOW),
+        ("silver", 1, 1, 0, 1, at("17:01")),
+    ]
+
+
+def test_a_batch_touches_the_closes_of_its_own_symbols_only(spark, folder, lake, run):
+    first = [quote(n, NOW, symbol=f"S{n}") for n in range(4)]
+    rising = [quote(10 + n, NOW + minutes(2 * n), 100 + n, symbol="S0") for n in range(1, 7)]
+    deliver(folder, "quote_messages", first + rising)
+    run = replace(run, batch_size=5, drain=True)
+    found = alerts.raise_price_alerts(FolderTopic(str(folder)), lake, run, DEFAULT_RULES)
+    assert column(found, "close_5min_ago") == [100, 101]
+
+    state = spark.read.format("statestore").options(operatorId=0, stateVarName="closes")
+    changes = state.load(f"{run.checkpoint}/price_alerts", readChangeFeed=True, changeStartBatchId=0)
+    writes = changes.selectExpr("key.symbol", "batch_id").distinct().groupBy("symbol").count()
+    assert dict(writes.collect()) == {"S0": 3, "S1": 1, "S2": 1, "S3": 1}
+
+
+def test_the_least_id_of_a_poll_is_kept_whichever_copy_is_read_first(folder, lake, run):
+    deliver(folder, "quote_messages", [quote(1, at("16:00")), quote(9, NOW, 9)])
+    deliver(folder, "quote_messages", [quote(2, NOW, None), quote(8, at("16:00"), 8)])
+    kept = quotes.keep_unique_quotes(FolderTopic(str(folder)), lake, replace(run, batch_size=None))
+    assert dict(kept.select("message_id", "close_price").collect()) == {1: 100, 2: None}
+
+
 @pytest.mark.parametrize(
     "name", ["stream_closed_bars", "stream_price_moves", "stream_quote_sessions"]
 )
@@ -116,42 +167,32 @@ def test_files_that_overlap_in_time_lose_no_quote(odd_dir, folder, lake, run, na
     for part in range(3):
         deliver(folder, "quote_messages", odd_data.quote_messages()[part::3])
     result = TOPIC_JOBS[name](
-        FolderTopic(str(folder)), lake, replace(run, drain=True, state_partitions=3)
+        FolderTopic(str(folder)), lake, replace(run, batch_size=30, drain=True, state_partitions=3)
     )
     assert_matches_sql(name, result, odd_dir)
     assert not lake.stragglers().exists
     assert {path.name for path in Path(run.checkpoint).glob("*/state/0/[0-9]*")} == {"0", "1", "2"}
 
 
-def test_a_publish_from_many_tasks_is_streamed_in_order(
-    spark, data_root, folder, lake, run, tmp_path
-):
-    polls, watchlist = (
-        read_input(spark, data_root / "sf0.01", n) for n in ("quote_polls", "watchlist")
-    )
-    topic = FolderTopic(str(folder))
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        publish_polls(polls.repartition(3), watchlist, topic)
-    files = sorted(folder.glob("*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
-    times = [
-        time for file in files for time in sorted(pq.read_table(file)["received_at"].to_pylist())
-    ]
-    assert len(files) > 1 and times == sorted(times)
-    data = write_data(tmp_path / "data", quote_messages=rows_of(topic.read(spark)))
-    closed = bars.keep_closed_bars(topic, lake, replace(run, drain=True))
-    assert_matches_sql("stream_closed_bars", closed, data)
-
-
-def test_a_quote_behind_the_watermark_is_kept_among_the_stragglers(folder, lake, run):
-    topic = FolderTopic(str(folder))
-    deliver(folder, "quote_messages", [quote(1, at("16:00")), quote(2, at("17:00"))])
-    quotes.keep_quote_sessions(topic, lake, run)
-    deliver(folder, "quote_messages", [quote(3, at("16:01")), quote(4, at("16:58"))])
-    sessions = quotes.keep_quote_sessions(topic, lake, replace(run, drain=True))
-    assert column(sessions, "quote_count", "first_received_at") == [1, 2]
-    deliver(folder, "quote_messages", [quote(5, at("18:00"))])
-    quotes.keep_quote_sessions(topic, lake, replace(run, drain=True))
-    assert column(lake.read("stragglers"), "message_id") == [3, 5]
+def test_a_straggler_extends_or_joins_the_sessions_that_were_emitted(folder, lake, run):
+    def sessions_after(*messages: dict, drain: bool = False) -> list[int]:
+        deliver(folder, "quote_messages", list(messages))
+        kept = quotes.keep_quote_sessions(FolderTopic(str(folder)), lake, replace(run, drain=drain))
+        return column(kept.where("symbol = 'AAA'"), "quote_count", "first_received_at")
+
+    others = (quote(n, at("10:06"), symbol="BBB") for n in (2, 3))
+    assert sessions_after(quote(1, at("10:00")), *others) == [1]
+    assert sessions_after(quote(4, at("10:04")), quote(5, at("10:09")), drain=True) == [3]
+    assert sessions_after(quote(6, at("18:00")), drain=True) == [3, 1]
+    assert column(lake.read("stragglers"), "message_id") == [4, 6]
+
+
+def test_a_session_goes_on_across_a_cut_at_the_very_end_of_its_gap(folder, lake, run):
+    tied = quote(2, at("10:05"), symbol="BBB"), quote(3, at("10:05"))
+    deliver(folder, "quote_messages", [quote(1, at("10:00")), *tied])
+    run = replace(run, batch_size=2, drain=True)
+    sessions = quotes.keep_quote_sessions(FolderTopic(str(folder)), lake, run)
+    assert column(sessions, "quote_count", "symbol") == [2, 1] and not lake.stragglers().exists
 
 
 def test_a_drained_stream_cannot_be_resumed(folder, lake, run):
