@@ -15,18 +15,20 @@ retention job what it may remove.
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tapelens.functions.text import quoted_list
 from tapelens.session import default_settings
 from tapelens.sources.files import Folder
 
@@ -59,6 +61,7 @@ class Table:
         sort_by: The order of rows within a file, which lets readers skip row groups.
         schema: The columns, which every write must have. Without it the first write settles
             them, and the table cannot be read before.
+        parquet: Options of the Parquet writer, such as Bloom filters or the size of a page.
     """
 
     def __init__(
@@ -69,12 +72,14 @@ class Table:
         subfolders: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         schema: str | None = None,
+        parquet: Mapping[str, object] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = dict(partition_by or {})
         self._sort_by = list(sort_by)
         self._declared_schema = schema
+        self._parquet = dict(parquet or {})
         self._manifests = Folder(spark, f"{self.path}/_manifests")
         self._manifest = self._newest_manifest()
         self.folder_columns = self._manifest.get("layout", [*self.partition_by, *subfolders])
@@ -109,6 +114,11 @@ class Table:
         """The streams that have written to the table."""
         return set(self._manifest["batches"])
 
+    @property
+    def last_batches(self) -> set[Batch]:
+        """The last batch of each of the ``streams``."""
+        return {Batch(*entry) for entry in self._manifest["batches"].items()}
+
     def has_batch(self, batch: Batch) -> bool:
         return batch.number <= self._manifest["batches"].get(batch.stream, -1)
 
@@ -130,15 +140,12 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones, with their partition columns."""
-        return self._load(self.spark.read.format("parquet"), self._schema(), partitions)
+        schema = self._schema()
+        return self._live(partial(self._scan, "parquet", schema), partitions).drop("write")
 
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per data file, with its folder columns and ``length``; no file is opened."""
-        stored = self._schema()
-        folder = [stored[name] for name in self.folder_columns]
-        schema = StructType([*StructType.fromDDL(_BINARY_FILE), *folder])
-        files = self._load(self.spark.read.format("binaryFile"), schema, partitions)
-        return files.selectExpr(*self.folder_columns, "length")
+        return self._live(self._list, partitions).drop("write")
 
     def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows. A ``batch`` that the table has taken before is skipped."""
@@ -180,9 +187,11 @@ class Table:
             newer = {_partition(folder): [folder] for folder in written}
             earlier = self._manifest.get("overrides", {})
             for folder in self.folders(partitions):
-                above = earlier.get(folder, []) + newer.get(_partition(folder), [])
-                if self._subfolders([folder]) - self._subfolders(above):
-                    overrides[folder] = above
+                overrides[folder] = earlier.get(folder, []) + newer.get(_partition(folder), [])
+            standing = self._not_overridden(self._list(list(overrides)), overrides)
+            levels = (f"concat('{name}=', {name})" for name in ("write", *self.partition_by))
+            in_use = standing.selectExpr(f"concat_ws('/', {', '.join(levels)})").distinct()
+            overrides = {folder: overrides[folder] for [folder] in in_use.collect()}
         self._commit(written, self._schema(), partitions, None, None, overrides)
 
     def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
@@ -266,13 +275,6 @@ class Table:
         listings = (Folder(self.spark, f"{self.path}/{folder}").glob(pattern) for folder in folders)
         return {name for listing in listings for name in listing}
 
-    def _live_paths(self, folder: str) -> list[str]:
-        if not (above := self._manifest.get("overrides", {}).get(folder)):
-            return [f"{self.path}/{folder}"]
-        names = sorted(self._subfolders([folder]) - self._subfolders(above))
-        # Spark reads a path as a pattern, and has encoded every special character but this one.
-        return [f"{self.path}/{folder}/" + name.replace("}", r"\}") for name in names]
-
     def _schema(self) -> StructType:
         if self.exists:
             return StructType.fromJson(self._manifest["schema"])
@@ -300,27 +302,63 @@ class Table:
         write = f"write={uuid.uuid4()}"
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self.folder_columns, *self._sort_by)
-        rows.write.partitionBy(*self.folder_columns).parquet(f"{self.path}/{write}")
+        writer = rows.write.options(**self._parquet).partitionBy(*self.folder_columns)
+        writer.parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
         pattern = "/".join([write, *(f"{name}=*" for name in self.partition_by)])
         return Folder(self.spark, self.path).glob(pattern)
 
-    def _load(
-        self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None
+    def _live(
+        self, scan: Callable[[list[str]], DataFrame], partitions: Collection[Partition] | None
     ) -> DataFrame:
-        paths = [path for folder in self.folders(partitions) for path in self._live_paths(folder)]
-        if not paths:
+        """What ``scan`` finds in the partitions, without the subfolders that were overridden."""
+        known, folders = self._manifest.get("overrides", {}), self.folders(partitions)
+        overrides = {folder: known[folder] for folder in folders if known.get(folder)}
+        rows = scan([folder for folder in folders if folder not in overrides])
+        if overrides:
+            return rows.unionByName(self._not_overridden(scan(list(overrides)), overrides))
+        return rows
+
+    def _not_overridden(self, rows: DataFrame, overrides: Mapping[str, list[str]]) -> DataFrame:
+        """Spark lists the newer writes' subfolders, and a join takes them out of the older ones."""
+        below = defaultdict(set)
+        for folder, above in overrides.items():
+            for newer in above:
+                below[_write_id(newer)].add(_write_id(folder))
+        if not below:
+            return rows
+        pairs = ", ".join(f"'{newer}', array({quoted_list(ids)})" for newer, ids in below.items())
+        listed = self._list(sorted({newer for above in overrides.values() for newer in above}))
+        gone = listed.selectExpr(f"explode(map({pairs})[write]) AS write", *self.folder_columns)
+        return rows.join(gone, gone.columns, "left_anti")
+
+    def _list(self, folders: list[str]) -> DataFrame:
+        stored = self._schema()
+        layout = [stored[name] for name in self.folder_columns]
+        schema = StructType([*StructType.fromDDL(_BINARY_FILE), *layout])
+        files = self._scan("binaryFile", schema, folders)
+        return files.selectExpr("write", *self.folder_columns, "length")
+
+    def _scan(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
+        """The contents of the folders, with the ``write`` that they came from."""
+        schema = StructType([*schema, StructField("write", StringType())])
+        if not folders:
             return self._no_rows(schema)
+        reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
         # Left to itself, Spark starts one task for every folder that it has to list.
         cores = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
-            rows = reader.schema(schema).option("basePath", self.path).load(paths)
+            rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.selectExpr(*schema.names)
 
 
+def _write_id(folder: str) -> str:
+    return folder.split("/")[0].removeprefix("write=")
+
+
 def _partition(folder: str) -> Partition:
     return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 
