@@ -26,16 +26,16 @@ BAR_TIME = floor_time("fetched_at", MINUTE)
 GRACE_SECONDS = MINUTE
 CLOSING_TIME = plus_seconds(BAR_TIME, MINUTE + GRACE_SECONDS)
 
-_TICK_ID = "IF(close_price IS NULL, NULL, message_id)"
+TICK_ID = "IF(close_price IS NULL, NULL, message_id)"
 
 
 def bar_figures() -> list[Column]:
     """Aggregates over one bar's quotes. A volume too large to hold is null, not an error."""
     return exprs(
-        f"min_by(close_price, {_TICK_ID}) AS open_price",
+        f"min_by(close_price, {TICK_ID}) AS open_price",
         "max(close_price) AS high_price",
         "min(close_price) AS low_price",
-        f"max_by(close_price, {_TICK_ID}) AS close_price",
+        f"max_by(close_price, {TICK_ID}) AS close_price",
         "try_sum(coalesce(volume, 0)) AS volume",
         "count(close_price) AS tick_count",
     )
@@ -48,6 +48,11 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
         .groupBy(*exprs("symbol", "sector", f"{BAR_TIME} AS bar_time"))
         .agg(*bar_figures(), *exprs("min(fetched_at) AS bar_start", "max(fetched_at) AS bar_end"))
     )
+    return finished_bars(bars)
+
+
+def finished_bars(bars: DataFrame) -> DataFrame:
+    """Aggregated bars with their calendar columns and rounded prices."""
     return bars.selectExpr(
         *BAR_KEY,
         f"{utc_date('bar_time')} AS bar_date",

@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from tapelens.ingest.silver import Minutes
+from tapelens.ingest.silver import Reach
 from tapelens.operators.merge import insert_absent
 from tapelens.sources.files import Folder
 from tapelens.sources.lake import Lake
@@ -17,7 +17,7 @@ class Arrivals:
     first_message_id: int
     messages: int
     rejects: int
-    minutes: Minutes
+    reach: Reach
 
 
 class BatchLog:

@@ -1,8 +1,9 @@
 """Consume the quote topic into the Bronze and Silver tables, exactly once.
 
 Bronze takes every message once: it records the batches that it has, and compares ids once a second
-checkpoint feeds it. Bars are built only from what Bronze has committed. So after a stop at any
-point, a run on the old checkpoint or on a new one leads to the same tables.
+checkpoint feeds it. The partial bars follow it batch by batch; an hour that any other stream has
+added to is summed up from Bronze anew. Silver is written only when both have committed. So after a
+stop at any point, a run on the old checkpoint or on a new one leads to the same tables.
 """
 
 import time
@@ -11,11 +12,13 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import HOUR, floor_time, utc_minute
+from tapelens.functions.clock import floor_time
 from tapelens.ingest import silver
 from tapelens.ingest.batch_log import Arrivals, BatchLog
 from tapelens.ingest.compaction import compact_appended
+from tapelens.ingest.partials import SYMBOL_BITS, bar_key, partial_bars
 from tapelens.ingest.quotes import decode, rejected_messages, valid_quotes
+from tapelens.operators.merge import as_sources, digest, outdated
 from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
@@ -65,8 +68,8 @@ def consume(
             if arrivals.rejects == arrivals.messages:
                 log.expect(arrivals, added=0, changed=0, removed=0)
                 return
-            _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch)
-            _update_silver(lake, valid_quotes(decoded), arrivals, log)
+            quotes = valid_quotes(decoded)
+            _store_quotes(lake, lake.bronze(symbol_folders), quotes, arrivals, batch, log)
 
         def rejects() -> None:
             if arrivals.rejects:
@@ -93,7 +96,8 @@ def consume(
 def tidy_up(lake: Lake) -> None:
     """Fold in the revised bars, and merge the small files that the batches have left."""
     silver.settle(lake)
-    compact_appended(lake.bronze(), lake.quarantine(), lake.silver(), lake.batch_log())
+    appended = "bronze", "quarantine", "partial_bars", "silver", "batch_log"
+    compact_appended(*map(lake.named, appended))
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
@@ -101,51 +105,71 @@ def _decoded(messages: DataFrame) -> DataFrame:
 
 
 def _arrivals(decoded: DataFrame, span: str | None) -> list[Arrivals]:
-    """Sum up each span of arrivals. Only one row per span and hour of quotes is collected."""
-    hours = decoded.groupBy(
-        *exprs(
-            f"{span or 'bigint(NULL)'} AS span",
-            f"IF(reason IS NULL, floor(unix_seconds(fetched_at) / {HOUR}), NULL) AS hour",
-        )
+    """Sum up each span of arrivals. Only one row per span and minute of quotes is collected."""
+    keyed = decoded.selectExpr("*", f"IF(reason IS NULL, {bar_key('fetched_at')}, NULL) AS key")
+    minutes = keyed.groupBy(
+        *exprs(f"{span or 'bigint(NULL)'} AS span", f"shiftright(key, {SYMBOL_BITS}) AS minute")
     ).agg(
         *exprs(
             "count(*) AS messages",
             "min(message_id) AS first_id",
             "min(unix_micros(received_at)) AS first_arrival",
-            f"bit_or(shiftleft(1L, {utc_minute('fetched_at')})) AS minutes",
+            "struct(min(key), max(key)) AS keys",
         )
     )
-    spans, found = defaultdict(list), []
-    for row in hours.collect():
+    spans = defaultdict(list)
+    for row in minutes.collect():
         spans[row.span].append(row)
-    for start, rows in sorted(spans.items()):
-        quoted = [row for row in rows if row.hour is not None]
-        minutes = [60 * row.hour + n for row in quoted for n in range(60) if row.minutes >> n & 1]
-        found.append(
-            Arrivals(
-                start_micros=start if span else min(row.first_arrival for row in rows),
-                first_message_id=min(row.first_id for row in rows),
-                messages=sum(row.messages for row in rows),
-                rejects=sum(row.messages for row in rows if row.hour is None),
-                minutes=silver.Minutes(minutes),
-            )
+    return [
+        Arrivals(
+            start_micros=start if span else min(row.first_arrival for row in rows),
+            first_message_id=min(row.first_id for row in rows),
+            messages=sum(row.messages for row in rows),
+            rejects=sum(row.messages for row in rows if row.minute is None),
+            reach=silver.Reach([tuple(row.keys) for row in rows if row.minute is not None]),
         )
-    return found
+        for start, rows in sorted(spans.items())
+    ]
 
 
-def _update_silver(lake: Lake, quotes: DataFrame, arrivals: Arrivals, log: BatchLog) -> None:
-    with cached(silver.judge_bars(lake, quotes, arrivals.minutes)) as judged:
-        tally = judged.groupBy("effect", "revises").count().dropna().collect()
+def _store_quotes(
+    lake: Lake, bronze: Table, quotes: DataFrame, arrivals: Arrivals, batch: Batch, log: BatchLog
+) -> None:
+    """Add a batch's quotes to Bronze and to the partial bars, and then their bars to Silver."""
+    partials, hours = lake.partial_bars(), arrivals.reach.hours
+    others = sorted(last for last in bronze.last_batches if last.stream != batch.stream)
+    lineage = dict.fromkeys(hours, digest(batch.stream, *others))
+    sources = partials.sources | as_sources(lineage)
+    out_of_step = outdated(partials, lineage) & (bronze.partitions | partials.partitions)
+    if out_of_step or (others and _has_any(bronze, quotes, arrivals)):
+        _append_once(bronze, quotes, batch)
+        unless_taken = None if partials.has_batch(batch) else batch
+        partials.replace(partial_bars(bronze.read(hours)), hours, unless_taken, sources=sources)
+
+    judge = silver.judge_again if partials.has_batch(batch) else silver.judge_additions
+    with cached(partial_bars(quotes)) as added, cached(judge(lake, added, arrivals.reach)) as bars:
+        tally, *_ = side_by_side(
+            lake.spark,
+            bars.groupBy("effect", "revises").count().dropna().collect,
+            lambda: bronze.append(quotes, batch),
+            lambda: partials.replace(added, (), batch, sources=sources),
+        )
         effects = sum((Counter({effect: count}) for effect, _, count in tally), Counter())
         log.expect(arrivals, effects["added"], effects["changed"], effects["removed"])
-        writes = [lambda: silver.set_bars_aside(lake, judged, arrivals.minutes.hours)]
+        writes = [lambda: silver.set_bars_aside(lake, bars, hours)]
         if not all(row.revises for row in tally):
-            writes.append(lambda: silver.add_bars(lake, judged))
+            writes.append(lambda: silver.add_bars(lake, bars))
         if any(row.revises for row in tally):
-            writes.append(lambda: silver.revise_bars(lake, judged))
+            writes.append(lambda: silver.revise_bars(lake, bars))
         side_by_side(lake.spark, *writes)
 
 
+def _has_any(bronze: Table, quotes: DataFrame, arrivals: Arrivals) -> bool:
+    """Once a stream is past all that others have stored, the scan skips every file."""
+    newer = bronze.read(arrivals.reach.hours).where(f"message_id >= {arrivals.first_message_id}")
+    return not newer.join(quotes, "message_id", "left_semi").isEmpty()
+
+
 def _append_once(table: Table, messages: DataFrame, batch: Batch) -> None:
     """Once another stream has fed the table, batch numbers no longer show what is stored."""
     if table.streams - {batch.stream}:

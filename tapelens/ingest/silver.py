@@ -1,20 +1,20 @@
 """Keep the Silver table at one bar per symbol and minute.
 
-A bar is built from all its quotes in Bronze and compared with the stored one, so the work can be
-repeated at any point. New bars are appended. A bar that a later quote changes is appended to the
-lake's revisions instead of having its hour rewritten; readers see it at once, and ``settle`` folds
-the revisions in from time to time.
+A bar is merged from its partial bars and compared with what it was before. New bars are appended.
+A bar that a later quote changes is appended to the lake's revisions instead of having its hour
+rewritten; readers see it at once, and ``settle`` folds the revisions in from time to time.
 """
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tapelens.functions.clock import MINUTE
-from tapelens.ingest.bars import BAR_TIME, PRICES, minute_bars
+from tapelens.functions import exprs
+from tapelens.functions.clock import MINUTE, date_text
+from tapelens.ingest.bars import PRICES
+from tapelens.ingest.partials import SYMBOL_BITS, whole_bars
 from tapelens.sources.lake import LOADED_SLOT, SILVER_KEY, Lake
 from tapelens.sources.table import Partition
 
@@ -23,28 +23,45 @@ PRICE_TYPE = "DECIMAL(12, 4)"
 _FIGURES = ("sector", *PRICES, "volume", "tick_count", "bar_start", "bar_end")
 _MOST_RANGES = 48
 
+_FAULT = f"""CASE
+    WHEN close_price IS NULL THEN 'no_close'
+    WHEN try_cast(high_price AS {PRICE_TYPE}) IS NULL
+      OR try_cast(low_price AS {PRICE_TYPE}) IS NULL THEN 'price_too_large'
+END"""
+
 
 @dataclass(frozen=True)
-class Minutes:
-    """The minutes in which a batch's quotes were fetched, counted from 1970."""
+class Reach:
+    """Where a batch's bars lie: for each of its minutes, the least and the greatest bar key."""
 
-    numbers: Collection[int]
+    keys: Collection[tuple[int, int]]
 
     @property
     def hours(self) -> set[Partition]:
-        """Their partitions, which Bronze and Silver name alike."""
-        hours = {divmod(minute // 60, 24) for minute in self.numbers}
-        return {(_date_text(day), str(hour)) for day, hour in hours}
+        """Their partitions, which Bronze, the partial bars and Silver name alike."""
+        hours = {divmod((low >> SYMBOL_BITS) // 60, 24) for low, _ in self.keys}
+        return {(date_text(day), str(hour)) for day, hour in hours}
+
+    def by_key(self) -> str:
+        """Literal ranges of ``bar_key`` around the bars, with which a scan skips most pages."""
+        return " OR ".join(f"bar_key >= {a} AND bar_key <= {b}" for a, b in _covering(self.keys))
+
+    def by_time(self) -> str:
+        """The same for ``bar_time``, and so for whole minutes."""
+        starts = [(low >> SYMBOL_BITS) * MINUTE for low, _ in self.keys]
+        return " OR ".join(
+            f"bar_time >= timestamp_seconds({first}) AND bar_time <= timestamp_seconds({last})"
+            for first, last in _covering([(start, start) for start in starts])
+        )
+
 
-    def around(self, timestamp: str) -> str:
-        """Literal ranges that cover the minutes, with which a scan skips most of their hours."""
-        ordered = sorted(self.numbers)
-        gaps = [(low + 1, high) for low, high in pairwise(ordered) if high > low + 1]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
-        edges = [ordered[0], *(edge for gap in widest for edge in gap), ordered[-1] + 1]
-        times = [f"timestamp_seconds({edge * MINUTE})" for edge in edges]
-        ranges = zip(times[::2], times[1::2], strict=True)
-        return " OR ".join(f"{timestamp} >= {low} AND {timestamp} < {high}" for low, high in ranges)
+def _covering(spans: Collection[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all the disjoint spans and spare their widest gaps."""
+    ordered = sorted(spans)
+    gaps = [(left[1], right[0]) for left, right in pairwise(ordered)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+    edges = [ordered[0][0], *(edge for gap in widest for edge in gap), ordered[-1][1]]
+    return list(zip(edges[::2], edges[1::2], strict=True))
 
 
 def load_bars(lake: Lake, stored_bars: DataFrame) -> None:
@@ -63,33 +80,42 @@ def slots_of(lake: Lake, days: Iterable[str]) -> set[Partition]:
     return {slot for slot in slots if slot[0] in days}
 
 
-def judge_bars(lake: Lake, quotes: DataFrame, minutes: Minutes) -> DataFrame:
-    """The bars that ``quotes``, which are in Bronze already, belong to; see ``admit``."""
-    touched = quotes.selectExpr("symbol", f"{BAR_TIME} AS bar_time").distinct()
-    archived = lake.bronze().read(minutes.hours).where(minutes.around("fetched_at"))
-    built = minute_bars(archived).join(touched, [*SILVER_KEY], "left_semi")
-    slots = minutes.hours | {(day, LOADED_SLOT) for day, _ in minutes.hours}
-    return admit(built, lake.silver_bars(slots, withdrawn=True).where(minutes.around("bar_time")))
+def judge_additions(lake: Lake, added: DataFrame, reach: Reach) -> DataFrame:
+    """The bars that the partial bars ``added``, which are not stored yet, belong to; see ``admit``.
+
+    What those bars were before follows from their stored partial bars. Of Silver itself only the
+    keys of the loaded bars are read.
+    """
+    earlier = _stored_partials(lake, added, reach)
+    loaded = lake.silver().read(_loaded_slots(reach)).where(reach.by_time())
+    built = whole_bars(earlier).selectExpr("*", f"{_FAULT} AS fault")
+    shown = built.selectExpr("* EXCEPT (close_price)", "nvl2(fault, NULL, close_price) close_price")
+    either = shown.unionByName(loaded.selectExpr(*SILVER_KEY, "true AS loaded"), True)
+    was = f"min_by(struct({', '.join(map(_as_stored, _FIGURES))}), struct(fault, sector)) AS was"
+    known = either.groupBy(*SILVER_KEY).agg(*exprs("max(loaded) AS loaded", was))
+    return admit(whole_bars(earlier.unionByName(added)), known)
+
+
+def judge_again(lake: Lake, added: DataFrame, reach: Reach) -> DataFrame:
+    """The same where ``added`` is stored already, so that Silver may have any part of it."""
+    stored = lake.silver_bars(reach.hours | _loaded_slots(reach), withdrawn=True)
+    was = f"struct({', '.join(_FIGURES)}) AS was"
+    known = stored.where(reach.by_time()).selectExpr(*SILVER_KEY, "NOT is_new AS loaded", was)
+    return admit(whole_bars(_stored_partials(lake, added, reach)), known)
 
 
-def admit(built: DataFrame, stored: DataFrame) -> DataFrame:
+def admit(built: DataFrame, known: DataFrame) -> DataFrame:
     """Add to each built bar the ``reason`` why Silver cannot take it, and its ``effect`` there.
 
-    A symbol quoted under two sectors has two bars in a minute; the smaller sector's is taken. The
+    ``known`` says for a symbol and minute whether its bar was ``loaded``, and what it ``was``. A
+    symbol quoted under two sectors has two bars in a minute; the smaller sector's is taken. The
     effect is added, changed, removed or null, and a loaded bar is never affected. ``revises`` says
     that the minute has had a bar before.
     """
-    fault = f"""CASE
-        WHEN close_price IS NULL THEN 'no_close'
-        WHEN try_cast(high_price AS {PRICE_TYPE}) IS NULL
-          OR try_cast(low_price AS {PRICE_TYPE}) IS NULL THEN 'price_too_large'
-    END"""
-    was = f"struct({', '.join(_FIGURES)}) AS was"
-    known = stored.selectExpr(*SILVER_KEY, "NOT is_new AS loaded", was)
     ranked = built.join(known, [*SILVER_KEY], "left").selectExpr(
         "*",
-        f"{fault} AS fault",
-        f"row_number() OVER (PARTITION BY symbol, bar_time ORDER BY {fault}, sector) AS choice",
+        f"{_FAULT} AS fault",
+        f"row_number() OVER (PARTITION BY symbol, bar_time ORDER BY {_FAULT}, sector) AS choice",
     )
     return ranked.selectExpr(
         *built.columns,
@@ -129,6 +155,15 @@ def settle(lake: Lake) -> None:
         revisions.replace(revisions.read(()), hours)
 
 
+def _stored_partials(lake: Lake, added: DataFrame, reach: Reach) -> DataFrame:
+    nearby = lake.partial_bars().read(reach.hours).where(reach.by_key())
+    return nearby.join(added, [*SILVER_KEY], "left_semi").select(added.columns)
+
+
+def _loaded_slots(reach: Reach) -> set[Partition]:
+    return {(day, LOADED_SLOT) for day, _ in reach.hours}
+
+
 def _as_stored(figure: str) -> str:
     return f"try_cast({figure} AS {PRICE_TYPE}) AS {figure}" if figure in PRICES else figure
 
@@ -145,11 +180,3 @@ def _silver_rows(judged: DataFrame) -> DataFrame:
         "current_timestamp() AS processed_at",
         "true AS is_new",
     )
-
-
-def _date_text(day: int) -> str:
-    """A day counted from 1970 as Spark writes it. An offset can move a quote past the calendar."""
-    epoch = date(1970, 1, 1)
-    if day < (date.min - epoch).days:
-        return "0000-12-31"
-    return "+10000-01-01" if day > (date.max - epoch).days else str(epoch + timedelta(day))

@@ -26,6 +26,7 @@ TABLE_NAMES = (
     "bronze",
     "quarantine",
     "silver",
+    "partial_bars",
     "bar_revisions",
     "unstorable_bars",
     "batch_log",
@@ -139,10 +140,20 @@ class Lake:
         return self._table(
             "silver/bars",
             {**_BY_TRADE_DATE, "slot": f"IF(is_new, {_HOUR_SLOT}, '{LOADED_SLOT}')"},
-            sort_by=SILVER_KEY,
+            sort_by=["bar_time", "symbol"],
             schema=f"{schemas.SILVER_BARS}, is_new BOOLEAN",
         )
 
+    def partial_bars(self) -> Table:
+        """What each batch's quotes add to their bars. Pages are small, as reads look for few."""
+        return self._table(
+            "silver/partial_bars",
+            _BY_BAR_HOUR,
+            sort_by=["bar_key"],
+            schema=schemas.PARTIAL_BARS,
+            parquet={"parquet.page.row.count.limit": 32},
+        )
+
     def bar_revisions(self) -> Table:
         """Newer versions of Silver bars, not yet folded in. One without a close withdraws it."""
         schema = f"{schemas.SILVER_BARS}, is_new BOOLEAN, revision BIGINT"

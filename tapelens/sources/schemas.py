@@ -99,6 +99,11 @@ UNSTORABLE_BARS = f"symbol STRING, sector STRING, bar_time TIMESTAMP, {_BAR_FIGU
 CLOSED_BARS = f"""
     symbol STRING, bar_time TIMESTAMP, sector STRING, {_BAR_FIGURES}, last_received_at TIMESTAMP"""
 
+PARTIAL_BARS = """
+    symbol STRING, sector STRING, bar_time TIMESTAMP, open_id BIGINT, open_price DOUBLE,
+    high_price DOUBLE, low_price DOUBLE, close_id BIGINT, close_price DOUBLE, volume DECIMAL(38, 0),
+    tick_count BIGINT, bar_start TIMESTAMP, bar_end TIMESTAMP, bar_key BIGINT"""
+
 BATCH_LOG = """
     batch_at TIMESTAMP, message_count BIGINT, bars_added BIGINT, bars_changed BIGINT,
     silver_rows BIGINT, duration_seconds DOUBLE, first_message_id BIGINT"""

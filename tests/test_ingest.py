@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from tapelens.ingest.bars import minute_bars
 from tapelens.ingest.compaction import compact, compact_bronze, folder_sizes
 from tapelens.ingest.consumer import consume, ingest_bronze
+from tapelens.ingest.partials import SYMBOL_BITS, merged, partial_bars, whole_bars
 from tapelens.ingest.producer import completed_quotes, publish_polls
 from tapelens.ingest.quotes import quotes_in
-from tapelens.ingest.silver import Minutes, load_bars, settle
+from tapelens.ingest.silver import Reach, load_bars, settle
 from tapelens.sources.inputs import read_input
+from tapelens.sources.table import Table
 from tapelens.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -107,6 +109,7 @@ def test_bronze_takes_every_message_once_across_a_stop(
     [
         ("bronze/quotes", "checkpoint"),
         ("bronze/quotes", "new"),
+        ("silver/partial_bars", "checkpoint"),
         ("silver/bars", "checkpoint"),
         ("silver/bars", "new"),
         ("silver/unstorable_bars", "new"),
@@ -191,9 +194,55 @@ def test_the_log_shows_what_each_hour_did_to_silver(spark, data_root, lake, run,
 
 def test_ranges_cover_any_number_of_scattered_minutes(spark):
     scattered = [n * n for n in range(200)]
-    times = spark.range(40_000).selectExpr("id", "timestamp_seconds(60 * id + 59) AS time")
-    covered = column(times.where(Minutes(scattered).around("time")), "id")
-    assert set(scattered) <= set(covered) and len(covered) < 25_000
+    reach = Reach([(minute << SYMBOL_BITS, (minute << SYMBOL_BITS) + 9) for minute in scattered])
+    bars = spark.range(40_000).selectExpr(
+        "id", "timestamp_seconds(60 * id) AS bar_time", f"shiftleft(id, {SYMBOL_BITS}) + 9 bar_key"
+    )
+    for ranges in (reach.by_time(), reach.by_key()):
+        covered = column(bars.where(ranges), "id")
+        assert set(scattered) <= set(covered) and len(covered) < 25_000
+
+
+def test_partial_bars_merge_to_the_same_bars_however_the_quotes_are_split(spark, odd_dir):
+    quotes = quotes_in(read_input(spark, odd_dir, "quote_messages"))
+    thirds = (quotes.where(f"pmod(hash(message_id), 3) = {part}") for part in range(3))
+    first, second, third = map(partial_bars, thirds)
+    assert_matches_sql("minute_bars", whole_bars(merged(third.union(first)).union(second)), odd_dir)
+
+
+def test_a_late_quote_reads_no_other_quote_and_a_page_of_partial_bars(
+    spark, lake, run, tmp_path, monkeypatch
+):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    crowd = [quote(n, NOW + minutes(n % 3), symbol=f"S{n // 6}") for n in range(6000)]
+    deliver(tmp_path / "topic", "quote_messages", crowd)
+    consume(topic, lake, run)
+
+    opened, read = set(), Table.read
+
+    def noting(table, partitions=None):
+        opened.update(table.path for _ in table.folders(partitions))
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noting)
+    deliver(tmp_path / "topic", "quote_messages", [quote(6000, NOW, 7, at("19:00"), symbol="S5")])
+    consume(topic, lake, run)
+    assert lake.partial_bars().path in opened and lake.bronze().path not in opened
+    assert column(lake.silver_bars().where("symbol = 'S5'"), "volume") == [20, 20, 30]
+
+    [key] = column(lake.read("partial_bars").where("close_price = 7"), "bar_key")
+    nearby = lake.read("partial_bars").where(Reach([(key, key)]).by_key())
+    assert len(nearby.collect()) == 2
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 33
+
+
+def test_bars_are_whole_where_another_job_has_filled_bronze_first(topic, lake, run, tmp_path):
+    ingest_bronze(topic, lake, replace(run, read_size=None), symbol_folders=False)
+    consume(topic, lake, replace(run, batch_size=40))
+    data = write_data(tmp_path / "data", quote_messages=odd_data.quote_messages())
+    assert_matches_sql("consume_quotes", lake.silver_bars(), data)
+    assert column(lake.read("batch_log"), "message_count", "batch_at")[0] == 40
 
 
 def test_a_long_ingest_merges_its_own_files(topic, lake, run, odd_dir):
