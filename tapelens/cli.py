@@ -17,7 +17,7 @@ from tapelens.history.backfill import backfill
 from tapelens.history.incremental import apply_loads
 from tapelens.ingest import consumer, producer, silver
 from tapelens.ingest.compaction import compact
-from tapelens.investigation import dispatch, grounds, reports, traces, worker
+from tapelens.investigation import changes, dispatch, grounds, index, reports, traces, worker
 from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference
 from tapelens.investigation.models import ChatEndpoint, RuleModel
 from tapelens.learning import severity
@@ -68,6 +68,7 @@ OPTIONS = {
     "tasks": _needed("Parquet investigation tasks"),
     "calls": _needed("Parquet calls to the language model"),
     "model-path": _needed("folder of the severity model"),
+    "anomaly": _needed("ids of anomalies", nargs="+"),
     "question": _needed("what to ask"),
     "statement": _needed("a query such as 'SELECT count(*) FROM anomaly_feed'"),
     "of": {"choices": ("data", "model", "loop", "reports"), "default": "data"},
@@ -223,7 +224,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 def _dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue the most urgent open anomalies of the stored feed."""
     lake = Lake(spark, args.lake)
-    return dispatch.dispatch(lake, lake.feed().read(), _rules(args).now, args.limit)
+    return dispatch.dispatch(lake, lake.current_feed(), _rules(args).now, args.limit)
 
 
 @command("investigate", "lake", "data", "now", *STEPS, *MODEL, *RESULT)
@@ -255,8 +256,20 @@ def _save_reports(spark: SparkSession, args: Namespace) -> None:
     """Merge finished reports into the report table, and mark them in the feed."""
     lake, saves = Lake(spark, args.lake), read_parquet(spark, args.saves, schemas.REPORT_SAVES)
     reports.save_reports(lake, saves)
-    if (feed := lake.feed()).exists:
-        reports.mark_investigated(feed, saves)
+    if lake.feed().exists:
+        reports.mark_investigated(lake, saves)
+
+
+@command("stream-saves", "saves", *STREAM, "batch-size", *RESULT)
+def _stream_saves(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save reports as they arrive in a folder, and log what each save replaced."""
+    return changes.keep_reports_current(args.saves, Lake(spark, args.lake), _run(args))
+
+
+@command("find-report", "lake", "anomaly", *RESULT)
+def _find_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up the stored reports of some anomalies in the index."""
+    return index.find_reports(Lake(spark, args.lake), *args.anomaly)
 
 
 @command("append-traces", "lake", "calls")
@@ -402,7 +415,7 @@ def _report_peers(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("anomalies", "lake", "investigated", "limit", *RESULT)
 def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the most severe anomalies of the stored feed."""
-    feed = Lake(spark, args.lake).feed().read()
+    feed = Lake(spark, args.lake).current_feed()
     return listings.anomaly_listing(feed, args.investigated, args.limit)
 
 
@@ -425,7 +438,7 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
             return tiles.loop_health(stored, now)
         case "reports":
             return tiles.daily_report_stats(stored, now).orderBy("report_date", ascending=False)
-    return tiles.data_health(lake.silver_bars(), stored, lake.feed().read(), now)
+    return tiles.data_health(lake.silver_bars(), stored, lake.current_feed(), now)
 
 
 @command("sql", "lake", "statement", *RESULT)
@@ -447,6 +460,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     lake = Lake(spark, args.lake)
     if args.table == "silver":
         silver.settle(lake)
+    if args.table == "anomaly_feed":
+        lake.feed().replace(lake.current_feed())
     table = lake.named(args.table)
     compact(table, table.partitions_between(None, args.last))
 

@@ -23,10 +23,12 @@ from tapelens.investigation import (
     verdicts,
     worker,
 )
+from tapelens.investigation.changes import keep_reports_current
 from tapelens.investigation.inference import DEFAULT_INFERENCE, Inference, ask_again
 from tapelens.session import side_by_side
-from tapelens.sources.inputs import read_input
+from tapelens.sources.inputs import input_path, read_input
 from tapelens.sources.lake import Lake
+from tapelens.streaming.runner import StreamRun
 
 __all__ = [
     "anomaly_detail",
@@ -42,6 +44,7 @@ __all__ = [
     "mark_investigated",
     "model_comparison",
     "model_inference",
+    "report_changes",
     "report_filings",
     "report_parse",
     "report_peers",
@@ -194,14 +197,22 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.withColumn("react_steps", F.expr(as_json("react_steps")))
 
 
+def report_changes(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Stream the saves into a copy of the reports, and return what each of them replaced."""
+    lake = Lake.scratch(spark, "report_changes")
+    reports.load_reports(lake, read_input(spark, data_dir, "investigation_reports"))
+    run = StreamRun(lake.path("checkpoints"), batch_size=batch_size)
+    return keep_reports_current(input_path(data_dir, "report_saves"), lake, run)
+
+
 def mark_investigated(
     spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES
 ) -> DataFrame:
     """Store the feed, mark the anomalies that have a waiting save, and return the table."""
-    feed = Lake.scratch(spark, "mark_investigated").feed()
-    feed.replace(gold.anomaly_feed(spark, data_dir, rules))
-    reports.mark_investigated(feed, read_input(spark, data_dir, "report_saves"))
-    return feed.read().selectExpr(
+    lake = Lake.scratch(spark, "mark_investigated")
+    lake.feed().replace(gold.anomaly_feed(spark, data_dir, rules))
+    reports.mark_investigated(lake, read_input(spark, data_dir, "report_saves"))
+    return lake.current_feed().selectExpr(
         "anomaly_id",
         "symbol",
         "bar_time",

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from tapelens.evidence.findings import FINDINGS
 from tapelens.functions import exprs
 from tapelens.functions.text import quoted_list
+from tapelens.investigation.index import Anomalies, ReportIndex
 from tapelens.investigation.verdicts import SEVERITIES, VERDICT_FIELDS
 from tapelens.operators.merge import insert_absent
 from tapelens.operators.parsing import with_json_object
 from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
-from tapelens.sources.table import Table
 
 # The first report of an anomaly settles its identity; each later one replaces the outcome.
 IDENTITY = ("report_id", "symbol", "sector", "anomaly_type", "anomaly_score", "detected_at")
@@ -45,10 +45,14 @@ def with_stored_findings(reports: DataFrame) -> DataFrame:
 
 def load_reports(lake: Lake, stored_reports: DataFrame) -> None:
     """Copy in those of ``stored_reports`` whose anomaly has no report in the lake."""
-    table = lake.reports()
+    index = ReportIndex(lake)
+    table, folders = index.reports, index.reports.folders_by_partition()
     if table.exists:
-        stored_reports = stored_reports.join(table.read(), "anomaly_id", "left_anti")
+        known = index.find(Anomalies(stored_reports))
+        stored_reports = stored_reports.join(known, "anomaly_id", "left_anti")
     table.append(stored_reports)
+    dates = {day for day, now in table.folders_by_partition().items() if now != folders.get(day)}
+    index.take_in(stored_reports, dates)
 
 
 def save_reports(lake: Lake, saves: DataFrame) -> None:
@@ -60,13 +64,14 @@ def save_reports(lake: Lake, saves: DataFrame) -> None:
     refused = checked.where("refusal IS NOT NULL")
     side_by_side(
         lake.spark,
-        lambda: _merge(lake.reports(), checked.where("refusal IS NULL")),
+        lambda: _merge(ReportIndex(lake), checked.where("refusal IS NULL")),
         lambda: insert_absent(lake.refused_reports(), refused, ["save_id", "anomaly_id"]),
     )
 
 
-def _merge(table: Table, saves: DataFrame) -> None:
-    """Rewrite only the dates that a saved anomaly's report leaves or arrives at."""
+def _merge(index: ReportIndex, saves: DataFrame) -> None:
+    """Read and rewrite only the dates that a saved anomaly's report leaves or arrives at."""
+    table = index.reports
     net_effect = saves.groupBy("anomaly_id").agg(
         *exprs(
             f"min_by({_IDENTITY}, save_id) AS saved_identity",
@@ -74,9 +79,15 @@ def _merge(table: Table, saves: DataFrame) -> None:
         )
     )
     with cached(net_effect) as changes:
-        leaving = table.read().join(changes, "anomaly_id", "left_semi").select("investigated_at")
-        arriving = changes.select("saved_outcome.investigated_at")
-        dates = table.partitions_of(leaving.union(arriving))
+        saved = changes.select("anomaly_id", "saved_outcome.investigated_at")
+        leaving, arriving = side_by_side(
+            table.spark,
+            lambda: index.dates_of(Anomalies(saved)),
+            lambda: table.partitions_of(saved),
+        )
+        if not arriving:
+            return
+        dates = leaving | arriving
         stored = table.read(dates).selectExpr(
             "anomaly_id", f"{_IDENTITY} AS stored_identity", f"{_OUTCOME} AS stored_outcome"
         )
@@ -86,22 +97,16 @@ def _merge(table: Table, saves: DataFrame) -> None:
             "coalesce(saved_outcome, stored_outcome) AS outcome",
         )
         table.replace(merged.select("anomaly_id", "kept.*", "outcome.*"), dates)
+        index.take_in(saved, dates)
 
 
-def mark_investigated(feed: Table, saves: DataFrame) -> None:
+def mark_investigated(lake: Lake, saves: DataFrame) -> None:
     """Mark the anomalies that have a save, so that they are not dispatched again.
 
-    The mark bridges the time until the next refresh, which reads the report table instead.
+    The marks are a small table beside the feed, which is not rewritten. They bridge the time until
+    the next refresh, which reads the report table instead and thereby ends them.
     """
+    marks, feed = lake.feed_marks(), {"feed": str(lake.feed().version)}
     latest = saves.groupBy("anomaly_id").agg(*exprs("max_by(investigated_at, save_id) AS saved_at"))
-    stored = feed.read()
-    marked_before = "marked" if "marked" in stored.columns else "false"
-    changes = {
-        "investigated": "investigated OR saved_at IS NOT NULL",
-        "investigated_at": "coalesce(saved_at, investigated_at)",
-        "marked": f"{marked_before} OR saved_at IS NOT NULL",
-    }
-    updated = stored.join(latest, "anomaly_id", "left").withColumns(
-        dict(zip(changes, exprs(*changes.values()), strict=True))
-    )
-    feed.replace(updated.drop("saved_at"), rebalance=False)
+    replaced = () if marks.sources == feed else None
+    marks.replace(latest.selectExpr("*", f"{marks.version}L AS version"), replaced, sources=feed)

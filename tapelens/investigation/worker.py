@@ -77,7 +77,7 @@ def work_tasks(
     limits: StepLimits,
 ) -> DataFrame:
     """Report on every started task from its recorded calls; see ``close_cases``."""
-    cases = recorded_cases(tasks, lake.feed().read(), evidence, calls, limits)
+    cases = recorded_cases(tasks, lake.current_feed(), evidence, calls, limits)
     return close_cases(lake, tasks, cases, evidence, now)
 
 
@@ -94,7 +94,7 @@ def close_cases(
     """
     reports = checkpointed(assemble_reports(cases, now))
     lost = (
-        task_details(tasks, lake.feed().read())
+        task_details(tasks, lake.current_feed())
         .where("NOT found")
         .selectExpr("task_id", "anomaly_id", "'anomaly_not_found' AS error")
     )
@@ -122,4 +122,4 @@ def store_reports(
         lambda: keep_report_tasks(lake, reports),
     )
     save_reports(lake, saves)
-    mark_investigated(lake.feed(), saves)
+    mark_investigated(lake, saves)

@@ -28,7 +28,7 @@ def catch_up(topic: Topic, lake: Lake, checkpoint: str, rules: Detection) -> Non
 def feed_with_origin(lake: Lake) -> DataFrame:
     """The stored feed with ``from_new_bar``: whether the flagged bar was built from quotes."""
     origin = lake.silver_bars().where("is_new").selectExpr("symbol", "bar_time", "is_new")
-    feed = lake.feed().read()
+    feed = lake.current_feed()
     return feed.join(origin, ["symbol", "bar_time"], "left").selectExpr(
         *feed.columns, "is_new IS TRUE AS from_new_bar"
     )
@@ -44,7 +44,7 @@ def waiting_tasks(lake: Lake, rules: Detection) -> DataFrame:
     """The newest queued task of each anomaly that the stored feed still shows as open."""
     queued = lake.queues().read().where(f"dispatch_date >= DATE '{rules.tested_from.date()}'")
     newest = queued.groupBy("anomaly_id").agg(*exprs("max(task_id) AS task_id"))
-    return newest.join(lake.feed().read().where("NOT investigated"), "anomaly_id", "left_semi")
+    return newest.join(lake.current_feed().where("NOT investigated"), "anomaly_id", "left_semi")
 
 
 def investigate_live(
@@ -59,6 +59,6 @@ def investigate_live(
     started = tasks.selectExpr(
         "task_id", "anomaly_id", "md5(concat(task_id, '|', anomaly_id)) AS trace_id"
     )
-    talks = hold_dialogues(open_cases(started, lake.feed().read(), evidence), inference, limits)
+    talks = hold_dialogues(open_cases(started, lake.current_feed(), evidence), inference, limits)
     append_traces(lake.traces(), calls_made(talks, inference, rules.now))
     return close_cases(lake, started, talks, evidence, rules.now)

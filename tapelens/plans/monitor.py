@@ -57,7 +57,7 @@ def run_cycles(lake: Lake, data_dir: str, cycles: Cycles, rules: Detection) -> D
 
 def _run_cycle(lake: Lake, data_dir: str, rules: Detection, limit: int) -> DataFrame:
     refresh_lake(lake, rules, replay=True)
-    feed = lake.feed().read()
+    feed = lake.current_feed()
     pending, chosen, evidence = side_by_side(
         lake.spark,
         feed.where("NOT investigated").count,

@@ -30,6 +30,7 @@ TABLE_NAMES = (
     "bar_revisions",
     "unstorable_bars",
     "batch_log",
+    "feed_marks",
     "daily_moments",
     "refresh_runs",
     "anomaly_history",
@@ -39,6 +40,8 @@ TABLE_NAMES = (
     "dispatch_counts",
     "lost_tasks",
     "reports",
+    "report_index",
+    "report_changes",
     "refused_reports",
     "report_tasks",
     "peer_sets",
@@ -83,6 +86,17 @@ _BY_WINDOW_DATE = {"window_date": utc_date("window_start")}
 _BY_RECEIVED_DATE = {"received_date": utc_date("received_at")}
 _BY_BAR_HOUR = {**_BY_TRADE_DATE, "slot": _HOUR_SLOT}
 
+# For tables that are searched by anomaly: small row groups, each with a Bloom filter to fit.
+_BY_ANOMALY = {
+    "sort_by": ["anomaly_id"],
+    "parquet": {
+        "parquet.block.size": 8 << 20,
+        "parquet.bloom.filter.enabled#anomaly_id": True,
+        "parquet.bloom.filter.fpp#anomaly_id": 0.0001,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    },
+}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -108,7 +122,9 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table with one of the ``TABLE_NAMES``."""
-        return self.silver_bars() if name == "silver" else self.named(name).read()
+        if name == "silver":
+            return self.silver_bars()
+        return self.current_feed() if name == "anomaly_feed" else self.named(name).read()
 
     def create_views(self) -> None:
         """Make every table that has been written a temporary view, for ``spark.sql``."""
@@ -193,9 +209,29 @@ class Lake:
         return self._table(f"gold/{name}", _BY_TRADE_DATE if name == "gold_bars" else None)
 
     def feed(self) -> Table:
-        """The current anomalies."""
+        """The anomalies as of the last refresh. ``current_feed`` reads them with their marks."""
         return self.gold("anomaly_feed")
 
+    def feed_marks(self) -> Table:
+        """The anomalies that were reported on since the feed version named in its sources."""
+        return self._table("gold/feed_marks", schema=schemas.FEED_MARKS)
+
+    def current_feed(self) -> DataFrame:
+        """The stored feed. Once it has marks, they are applied and shown in ``marked``."""
+        marks, feed = self.feed_marks(), self.feed()
+        stored = feed.read()
+        if marks.sources.get("feed") != str(feed.version):
+            return stored
+        saves = marks.read().groupBy("anomaly_id").agg(*exprs("max_by(saved_at, version) saved_at"))
+        marked_before = "marked" if "marked" in stored.columns else "false"
+        changes = {
+            "investigated": "investigated OR saved_at IS NOT NULL",
+            "investigated_at": "coalesce(saved_at, investigated_at)",
+            "marked": f"{marked_before} OR saved_at IS NOT NULL",
+        }
+        columns = dict(zip(changes, exprs(*changes.values()), strict=True))
+        return stored.join(saves, "anomaly_id", "left").withColumns(columns).drop("saved_at")
+
     def daily_moments(self) -> Table:
         """The volume totals of each date of the Gold bars, from which the baseline is summed."""
         return self._table("gold/daily_moments", {"trade_date": "trade_date"})
@@ -240,6 +276,14 @@ class Lake:
         """The current report of each investigated anomaly."""
         return self._table("reports/current", _BY_REPORT_DATE, schema=schemas.INVESTIGATION_REPORTS)
 
+    def report_index(self) -> Table:
+        """The date on which each anomaly's report lies; the entry of the highest version holds."""
+        return self._table("reports/index", schema=schemas.REPORT_INDEX, **_BY_ANOMALY)
+
+    def report_changes(self) -> Table:
+        """What each streamed save did to its anomaly's report."""
+        return self._table("reports/changes", schema=schemas.REPORT_CHANGES, **_BY_ANOMALY)
+
     def refused_reports(self) -> Table:
         """Reports that broke the rules of the report table, with the reason."""
         return self._table("reports/refused", _BY_REPORT_DATE)

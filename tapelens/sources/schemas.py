@@ -142,6 +142,15 @@ VOLUME_ALERTS = """
 
 PEER_SETS = "sector STRING, peer_set STRING, symbol STRING, investigated_at TIMESTAMP"
 
+REPORT_INDEX = "anomaly_id STRING, report_date DATE, version BIGINT"
+
+REPORT_CHANGES = """
+    save_id BIGINT, anomaly_id STRING, outcome STRING, report_id STRING, old_severity STRING,
+    new_severity STRING, old_recommended_action STRING, new_recommended_action STRING,
+    old_investigated_at TIMESTAMP, new_investigated_at TIMESTAMP, update_count BIGINT"""
+
+FEED_MARKS = "anomaly_id STRING, saved_at TIMESTAMP, version BIGINT"
+
 REPORT_TASKS = "anomaly_id STRING, investigated_at TIMESTAMP, task_id BIGINT"
 
 CYCLE_PICKS = """

@@ -60,7 +60,7 @@ def test_from_bars_to_reports_and_answers(run, lake):
     run("investigate", "--max-steps=3")
     run("investigate")
     queued = column(lake.queues().read(), "anomaly_id")
-    assert column(lake.feed().read().where("marked"), "anomaly_id") == queued
+    assert column(lake.current_feed().where("marked"), "anomaly_id") == queued
     verdict_calls = lake.traces().read().where("call_type NOT LIKE 'decide%'")
     assert column(verdict_calls, "success") == [True] * 3
 
@@ -119,7 +119,7 @@ def test_the_other_jobs_fill_their_tables(run, lake, tmp_path):
 def test_a_replay_finds_nothing_after_its_time_and_a_later_refresh_catches_up(run, lake, odd_dir):
     run("load-bars")
     run("refresh", "--replay", now="2025-03-13T16:30")
-    feed = lake.feed().read()
+    feed = lake.current_feed()
     assert not feed.isEmpty() and feed.where("bar_time >= detected_at").isEmpty()
     run("refresh")
     assert_matches_sql("gold_bars", lake.read("gold_bars").drop("trade_date"), odd_dir)

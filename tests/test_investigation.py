@@ -123,10 +123,14 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, odd_dir, lake):
 def test_marks_add_up_and_can_be_repeated(spark, odd_dir, lake):
     saves = read_input(spark, odd_dir, "report_saves")
     lake.feed().replace(anomaly_feed(spark, str(odd_dir)))
-    mark_investigated(lake.feed(), saves)
-    once = rows_of(lake.feed().read())
-    mark_investigated(lake.feed(), saves.where(f"anomaly_id = '{odd_data.MOVE}'"))
-    assert_same_rows(rows_of(lake.feed().read()), once)
+    mark_investigated(lake, saves)
+    once = rows_of(lake.current_feed())
+    mark_investigated(lake, saves.where(f"anomaly_id = '{odd_data.MOVE}'"))
+    assert_same_rows(rows_of(lake.current_feed()), once)
+    assert lake.feed().version == 1
+    lake.feed().replace(anomaly_feed(spark, str(odd_dir)))
+    mark_investigated(lake, saves.where(f"anomaly_id = '{odd_data.MOVE}'"))
+    assert column(lake.current_feed().where("marked"), "anomaly_id") == [odd_data.MOVE]
 
 
 def test_overlapping_batches_of_calls_are_stored_once(spark, odd_dir, lake):
@@ -152,7 +156,7 @@ def test_the_worker_can_be_rerun_after_a_stop(spark, odd_dir, lake, stop_before_
     assert rows_of(lake.lost_tasks().read()) == [
         {"task_id": 16, "anomaly_id": "aged-out", "error": "anomaly_not_found"}
     ]
-    marked = column(lake.feed().read().where("marked AND investigated"), "anomaly_id")
+    marked = column(lake.current_feed().where("marked AND investigated"), "anomaly_id")
     assert set(marked) == {report["anomaly_id"] for report in done.values()}
 
 

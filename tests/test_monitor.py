@@ -68,7 +68,7 @@ def test_cycles_move_on_and_a_stop_after_saving_loses_and_doubles_nothing(
     assert sorted(reports) == anomalies
     assert {tuple(json.loads(report["findings_json"])) for report in reports.values()} == {FINDINGS}
     assert not set(
-        column(lake.feed().read().where("NOT investigated"), "anomaly_id")
+        column(lake.current_feed().where("NOT investigated"), "anomaly_id")
     ) & set(anomalies)
 
 
@@ -108,7 +108,7 @@ def test_a_cycle_that_is_run_twice_keeps_every_task_and_logs_every_call(spark, o
     refresh_lake(lake, DEFAULT_RULES)
     evidence = chains.stored_evidence(lake, str(odd_dir), DEFAULT_RULES)
     for _ in range(2):
-        dispatch(lake, lake.feed().read(), NOW, limit=3)
+        dispatch(lake, lake.current_feed(), NOW, limit=3)
         tasks = chains.waiting_tasks(lake, DEFAULT_RULES)
         limits = replace(DEFAULT_LIMITS, min_steps=1, max_steps=1)
         chains.investigate_live(lake, tasks, evidence, Inference(), DEFAULT_RULES, limits)
