@@ -48,9 +48,9 @@ def volume_baseline(bars: DataFrame, rules: Detection) -> DataFrame:
     return baseline_from_moments(groups, keys, "baseline_through")
 
 
-def daily_moments(bars: DataFrame, part: str) -> DataFrame:
-    """``VOLUME_MOMENTS`` by symbol, date and hour, apart for each value of the column ``part``."""
-    return bars.groupBy(part, "symbol", "bar_date", "bar_hour").agg(*exprs(*VOLUME_MOMENTS))
+def daily_moments(bars: DataFrame, *parts: str) -> DataFrame:
+    """``VOLUME_MOMENTS`` by symbol, date and hour, apart for each value of the ``parts``."""
+    return bars.groupBy(*parts, "symbol", "bar_date", "bar_hour").agg(*exprs(*VOLUME_MOMENTS))
 
 
 def baseline_from_days(days: DataFrame, rules: Detection) -> DataFrame:

@@ -1,27 +1,35 @@
-"""Rebuild the six Gold tables from the Silver bars and the stored reports."""
+"""Bring the six Gold tables up to date with the Silver bars and the stored reports.
+
+Every table of scores records the version of the Gold bars and the rules that it is current for. If
+all of them are current for the bars as a refresh finds them, it rescores only what the changed bars
+reach. After a stop half-way, under other rules, or on a new date, which moves every baseline, it
+scores everything. The tables come out the same either way.
+"""
 
 import logging
 import time
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from functools import reduce
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from tapelens.config import Detection, as_utc
+from tapelens.detection import changes
 from tapelens.detection.bars import gold_bars
 from tapelens.detection.baseline import baseline_from_days, daily_moments, volume_baseline
 from tapelens.detection.feed import anomaly_feed, flagged
 from tapelens.detection.price import price_anomalies
 from tapelens.detection.sectors import FRESH_FOR, sector_summary
 from tapelens.detection.volume import volume_anomalies
-from tapelens.functions.clock import instant
+from tapelens.functions.clock import instant, utc_hour
 from tapelens.ingest.compaction import compact_appended
-from tapelens.ingest.silver import slots_of
-from tapelens.session import side_by_side
-from tapelens.sources.lake import GOLD_TABLES, Lake
+from tapelens.investigation.index import Anomalies, ReportIndex
+from tapelens.operators.merge import digest, folder_digests, renew
+from tapelens.session import cached, checkpointed, side_by_side
+from tapelens.sources.lake import GOLD_TABLES, LOADED_SLOT, Lake
 from tapelens.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
@@ -33,6 +41,9 @@ FLAGGED_ROWS = {
     "anomaly_feed": "NOT investigated",
 }
 
+_SCORES = ("volume_baseline", "volume_anomalies", "price_anomalies")
+_LOADED = f"'{LOADED_SLOT}' AS slot"
+
 # The log of runs gains a file with each, and is merged when it has so many.
 _RUNS_APART = 100
 
@@ -43,89 +54,155 @@ def refresh_gold(lake: Lake, silver: DataFrame, reports: DataFrame, rules: Detec
     Each table is replaced in one step, so a failed run leaves every table whole.
     """
     with _recorded(lake, rules):
-        bars = _store(lake, "gold_bars", gold_bars(silver))
-        _detect(lake, bars, lambda: volume_baseline(bars, rules), reports, rules)
+        bars = lake.gold("gold_bars")
+        # Silver is stored by date already.
+        bars.replace(gold_bars(silver).selectExpr("*", _LOADED), rebalance=False)
+        gold = _Refresh(lake, bars, rules)
+        gold.score_all(lambda: volume_baseline(bars.read(), rules))
+        gold.store_feed(lambda anomalies: reports)
 
 
 def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
     """Do what ``refresh_gold`` would with the lake's own Silver bars and reports.
 
-    Only the dates whose Silver folders have changed are read and written again. The baseline is
-    summed from totals that are kept per date in the same way. A ``replay`` sees only the bars and
-    reports from before ``rules.now``.
+    Only the slots whose Silver folders have changed are read and written again, and only the
+    symbols and hours whose bars differ are rescored. The baseline is summed from totals that are
+    kept per slot. A ``replay`` sees only the bars and reports from before ``rules.now``.
     """
-    now = instant(rules.now)
+
+    def seen(time_col: str) -> str:
+        return f"{time_col} < {instant(rules.now)}" if replay else "true"
+
+    def bars_of(slots: set[Partition]) -> DataFrame:
+        loaded = {slot for slot in slots if slot[1] == LOADED_SLOT}
+        old, new = (gold_bars(lake.silver_bars(part)) for part in (loaded, slots - loaded))
+        built = new.selectExpr("*", f"string({utc_hour('bar_time')}) AS slot")
+        return old.selectExpr("*", _LOADED).union(built).where(seen("bar_time"))
+
+    def moments() -> DataFrame:
+        totals = lake.daily_moments()
+        renew(totals, sources, lambda slots: daily_moments(bars.read(slots), *bars.partition_by))
+        return totals.read()
+
+    def reports_on(anomalies: DataFrame) -> DataFrame:
+        index = ReportIndex(lake)
+        dates = index.dates_of(Anomalies(anomalies))
+        return index.reports.read(dates).where(seen("investigated_at"))
+
     with _recorded(lake, rules):
-        sources, table = _silver_sources(lake, rules, replay), lake.gold("gold_bars")
-
-        def bars_of(days: set[Partition]) -> DataFrame:
-            silver = lake.silver_bars(slots_of(lake, (day for (day,) in days)))
-            return gold_bars(silver.where(f"bar_time < {now}") if replay else silver)
-
-        def moments_of(days: set[Partition]) -> DataFrame:
-            return daily_moments(table.read(days), "trade_date")
-
-        def baseline() -> DataFrame:
-            totals = lake.daily_moments()
-            _renew_dates(totals, sources, moments_of)
-            return baseline_from_days(totals.read(), rules)
-
-        _renew_dates(table, sources, bars_of)
-        reports = lake.reports().read().where(f"investigated_at < {now}" if replay else "true")
-        _detect(lake, table.read(), baseline, reports, rules)
-
-
-def _silver_sources(lake: Lake, rules: Detection, replay: bool) -> dict[str, str]:
-    """For each date to be seen, a digest that changes whenever its bars do."""
-    folders = defaultdict(list)
-    for table in (lake.bar_revisions(), lake.silver()):
-        for (day, _), names in table.folders_by_partition().items():
-            folders[day] += names
-    if replay:
-        today = str(as_utc(rules.now).date())
-        folders[today].append(instant(rules.now))
-        folders = {day: names for day, names in folders.items() if day <= today}
-    return {day: sha256(repr(sorted(folders[day])).encode()).hexdigest() for day in folders}
-
-
-def _renew_dates(
-    table: Table, sources: dict[str, str], rows_of: Callable[[set[Partition]], DataFrame]
-) -> None:
-    """Replace the dates of a table that were not derived from exactly these sources."""
-    current = {(day,) for day, source in sources.items() if table.sources.get(day) == source}
-    stale = (table.partitions | {(day,) for day in sources}) - current
-    if stale or not table.exists:
-        table.replace(rows_of(stale), stale, sources=sources)
-
-
-def _store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    # Silver is stored by date already, and the other tables come out of a shuffle.
-    table = lake.gold(name)
-    table.replace(rows, rebalance=False)
-    return table.read()
-
-
-def _detect(
-    lake: Lake,
-    bars: DataFrame,
-    baseline: Callable[[], DataFrame],
-    reports: DataFrame,
-    rules: Detection,
-) -> None:
-    """Replace the five tables that follow from the stored Gold bars."""
-    recent = bars.where(f"trade_date >= DATE '{(rules.tested_from - FRESH_FOR).date()}'")
-
-    def score_volumes() -> DataFrame:
-        usual = _store(lake, "volume_baseline", baseline())
-        return _store(lake, "volume_anomalies", volume_anomalies(recent, usual, rules))
-
-    volume, price, _ = side_by_side(
-        lake.spark,
-        score_volumes,
-        lambda: _store(lake, "price_anomalies", price_anomalies(recent, rules)),
-        lambda: _store(lake, "sector_summary", sector_summary(recent, rules.now)),
-    )
-    _store(lake, "anomaly_feed", anomaly_feed(flagged(volume, price), reports, rules.now))
+        sources = _silver_sources(lake, rules, replay)
+        before, bars = lake.gold("gold_bars"), lake.gold("gold_bars")
+        then = _scored_for(lake, before, rules)
+        renewed = renew(bars, sources, bars_of)
+        gold = _Refresh(lake, bars, rules)
+        if then is None:
+            gold.score_all(lambda: baseline_from_days(moments(), rules))
+        else:
+            hours = changes.changed_hours(before.read(renewed), bars.read(renewed))
+            gold.rescore(*side_by_side(lake.spark, lambda: checkpointed(hours), moments), then)
+        gold.store_feed(reports_on)
+
+
+def _silver_sources(lake: Lake, rules: Detection, replay: bool) -> dict[Partition, str]:
+    """For each slot to be seen, a digest that changes whenever its bars do."""
+    sources = folder_digests([lake.bar_revisions(), lake.silver()])
+    if not replay:
+        return sources
+    now = as_utc(rules.now)
+    today, past_hours = str(now.date()), set(map(str, range(now.hour)))
+    return {
+        (day, slot): source if day < today or slot in past_hours else digest(source, now)
+        for (day, slot), source in sources.items()
+        if day <= today
+    }
+
+
+def _stamp(bars: Table, rules: Detection) -> dict[str, str]:
+    """What a table of scores records of the bars and the rules that it is current for."""
+    settings = rules.volume_threshold, rules.price_threshold, rules.lookback, rules.baseline_from
+    return {"inputs": digest(bars.version, *settings), "now": as_utc(rules.now).isoformat()}
+
+
+def _scored_for(lake: Lake, bars: Table, rules: Detection) -> Detection | None:
+    """The earlier rules for which all scores are current, if a refresh can go on from them."""
+    stamps = [lake.gold(name).sources for name in _SCORES]
+    if "now" not in stamps[0]:
+        return None
+    then = replace(rules, now=datetime.fromisoformat(stamps[0]["now"]))
+    leads_on = then.baseline_from == rules.baseline_from and then.tested_from <= rules.tested_from
+    return then if leads_on and all(stamp == _stamp(bars, then) for stamp in stamps) else None
+
+
+class _Refresh:
+    """Writes the five tables that follow from the stored Gold bars, each of them once."""
+
+    def __init__(self, lake: Lake, bars: Table, rules: Detection) -> None:
+        self._lake, self._bars, self._rules = lake, bars, rules
+
+    def score_all(self, baseline: Callable[[], DataFrame]) -> None:
+        recent, rules = self._bars_from(self._rules.tested_from), self._rules
+
+        def volumes() -> None:
+            usual = self._store("volume_baseline", baseline()).read()
+            self._store("volume_anomalies", volume_anomalies(recent, usual, rules))
+
+        def prices() -> None:
+            self._store("price_anomalies", price_anomalies(recent, rules))
+
+        side_by_side(self._lake.spark, volumes, prices, self._sum_up_sectors)
+
+    def rescore(self, hours: DataFrame, moments: DataFrame, then: Detection) -> None:
+        """Carry the scores over from ``then``, given the ``changed_hours`` since."""
+        side_by_side(
+            self._lake.spark,
+            lambda: self._rescore_volumes(hours, moments),
+            lambda: self._rescore_prices(hours, then),
+            self._sum_up_sectors,
+        )
+
+    def store_feed(self, reports_on: Callable[[DataFrame], DataFrame]) -> None:
+        anomalies = flagged(self._lake.read("volume_anomalies"), self._lake.read("price_anomalies"))
+        self._store("anomaly_feed", anomaly_feed(anomalies, reports_on(anomalies), self._rules.now))
+
+    def _rescore_volumes(self, hours: DataFrame, moments: DataFrame) -> None:
+        table, rules = self._lake.gold("volume_anomalies"), self._rules
+        others = changes.in_hours(self._lake.read("volume_baseline"), hours, "left_anti")
+        moved = baseline_from_days(changes.in_hours(moments, hours), rules)
+        usual = self._store("volume_baseline", others.union(moved)).read()
+
+        is_recent = f"bar_time >= {instant(rules.tested_from)}"
+        aged = table.read().where(f"NOT {is_recent}")
+        slots = table.partitions_of(aged.select("bar_hour").union(hours.select("bar_hour")))
+        kept = changes.in_hours(table.read(slots).where(is_recent), hours, "left_anti")
+        reached = changes.in_hours(self._bars_from(rules.tested_from), hours)
+        rows = kept.drop("slot").union(volume_anomalies(reached, usual, rules))
+        self._store("volume_anomalies", rows, slots)
+
+    def _rescore_prices(self, hours: DataFrame, then: Detection) -> None:
+        table, rules = self._lake.gold("price_anomalies"), self._rules
+        bars = self._bars_from(then.tested_from)
+        limits = checkpointed(changes.move_limits(bars, hours, then, rules))
+        with cached(changes.changed_moves(bars, limits, rules)) as moves:
+            void = changes.with_standing(table.read(), limits, rules).where("NOT stands")
+            slots = table.partitions_of(void.select("bar_hour").union(moves.select("bar_hour")))
+            kept = changes.with_standing(table.read(slots), limits, rules).where("stands")
+            self._store("price_anomalies", kept.select(moves.columns).union(moves), slots)
+
+    def _sum_up_sectors(self) -> None:
+        now = as_utc(self._rules.now)
+        self._store("sector_summary", sector_summary(self._bars_from(now - FRESH_FOR), now))
+
+    def _bars_from(self, start: datetime) -> DataFrame:
+        earlier = self._bars.partitions_between(None, start.date())
+        over = {slot for slot in earlier if slot[0] < str(start.date())}
+        return self._bars.read(self._bars.partitions - over)
+
+    def _store(self, name: str, rows: DataFrame, slots: set[Partition] | None = None) -> Table:
+        # A whole table comes out of a shuffle. Kept and new rows would add up to ever more files.
+        table, stamp = self._lake.gold(name), _stamp(self._bars, self._rules)
+        rebalance = slots is not None or name == "volume_baseline"
+        table.replace(rows, slots, rebalance=rebalance, sources=stamp)
+        return table
 
 
 @contextmanager

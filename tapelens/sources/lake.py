@@ -86,6 +86,15 @@ _BY_WINDOW_DATE = {"window_date": utc_date("window_start")}
 _BY_RECEIVED_DATE = {"received_date": utc_date("received_at")}
 _BY_BAR_HOUR = {**_BY_TRADE_DATE, "slot": _HOUR_SLOT}
 
+# Gold bars keep the slots of Silver. Scores go by the hour of the day: a new bar moves the baseline
+# of its hour on all days, and the bars that age out are of that hour too.
+_BY_HOUR_OF_DAY = {"slot": "IF(bar_hour BETWEEN 0 AND 23, string(bar_hour), 'other')"}
+_GOLD_LAYOUT = {
+    "gold_bars": {**_BY_TRADE_DATE, "slot": "slot"},
+    "volume_anomalies": _BY_HOUR_OF_DAY,
+    "price_anomalies": _BY_HOUR_OF_DAY,
+}
+
 # For tables that are searched by anomaly: small row groups, each with a Bloom filter to fit.
 _BY_ANOMALY = {
     "sort_by": ["anomaly_id"],
@@ -124,7 +133,8 @@ class Lake:
         """The current rows of the table with one of the ``TABLE_NAMES``."""
         if name == "silver":
             return self.silver_bars()
-        return self.current_feed() if name == "anomaly_feed" else self.named(name).read()
+        rows = self.current_feed() if name == "anomaly_feed" else self.named(name).read()
+        return rows.drop("slot")
 
     def create_views(self) -> None:
         """Make every table that has been written a temporary view, for ``spark.sql``."""
@@ -203,10 +213,10 @@ class Lake:
         return self._table("silver/batch_log", by_date, schema=schemas.BATCH_LOG)
 
     def gold(self, name: str) -> Table:
-        """One of ``GOLD_TABLES``. Only the bars reach back far enough to be stored by date."""
+        """One of ``GOLD_TABLES``, in partitions that a refresh can replace one by one."""
         if name not in GOLD_TABLES:
             raise ValueError(f"{name!r} is not one of {GOLD_TABLES}")
-        return self._table(f"gold/{name}", _BY_TRADE_DATE if name == "gold_bars" else None)
+        return self._table(f"gold/{name}", _GOLD_LAYOUT.get(name))
 
     def feed(self) -> Table:
         """The anomalies as of the last refresh. ``current_feed`` reads them with their marks."""
@@ -233,8 +243,8 @@ class Lake:
         return stored.join(saves, "anomaly_id", "left").withColumns(columns).drop("saved_at")
 
     def daily_moments(self) -> Table:
-        """The volume totals of each date of the Gold bars, from which the baseline is summed."""
-        return self._table("gold/daily_moments", {"trade_date": "trade_date"})
+        """The volume totals of each slot of the Gold bars, from which the baseline is summed."""
+        return self._table("gold/daily_moments", {"trade_date": "trade_date", "slot": "slot"})
 
     def refresh_runs(self) -> Table:
         """The outcome and duration of every Gold refresh."""

@@ -73,7 +73,7 @@ def test_a_refresh_replaces_the_tables_and_a_failed_one_leaves_them_whole(
     refresh_gold(lake, *inputs, DEFAULT_RULES)
     assert len(rows_of(lake.feed().read())) < loose
     for name in GOLD_TABLES:
-        assert_matches_sql(name, lake.gold(name).read().drop("trade_date"), odd_dir)
+        assert_matches_sql(name, lake.read(name).drop("trade_date"), odd_dir)
     assert_matches_sql("gold_refresh", describe_gold(lake), odd_dir)
     runs = lake.refresh_runs().read()
     assert column(runs, "status", "finished_at") == ["success", "failure", "success"]

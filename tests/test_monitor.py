@@ -8,18 +8,21 @@ import pytest
 
 from tapelens import crosscheck
 from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES
+from tapelens.detection import changes
 from tapelens.evidence.findings import FINDINGS
+from tapelens.ingest.consumer import consume
 from tapelens.ingest.silver import load_bars
 from tapelens.investigation.dispatch import dispatch
 from tapelens.investigation.inference import Inference
-from tapelens.plans import chains
+from tapelens.plans import chains, refresh
 from tapelens.plans.monitor import Cycles, run_cycles
 from tapelens.plans.refresh import refresh_gold, refresh_lake
 from tapelens.sources.inputs import read_input
 from tapelens.sources.lake import GOLD_TABLES, Lake
 from tapelens.sources.topics import FolderTopic
+from tapelens.streaming.runner import StreamRun
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.rows import NOW, at, by_key, column, deliver, minutes, quote
+from tests.rows import NOW, at, bar, bar_series, by_key, column, deliver, frame, minutes, quote
 
 
 def expected_picks(data_dir, cycles: Cycles) -> list[tuple]:
@@ -49,6 +52,13 @@ def expected_picks(data_dir, cycles: Cycles) -> list[tuple]:
     return picks
 
 
+def assert_as_if_rebuilt(lake, silver, rules) -> None:
+    rebuilt = Lake.scratch(lake.spark, "rebuilt")
+    refresh_gold(rebuilt, silver, lake.reports().read(), rules)
+    for name in GOLD_TABLES:
+        assert_same_rows(rows_of(lake.read(name)), rows_of(rebuilt.read(name)))
+
+
 def test_cycles_move_on_and_a_stop_after_saving_loses_and_doubles_nothing(
     spark, odd_dir, lake, stop_before_commit
 ):
@@ -63,6 +73,8 @@ def test_cycles_move_on_and_a_stop_after_saving_loses_and_doubles_nothing(
     assert sorted(tuple(row.values()) for row in found) == expected_picks(odd_dir, cycles)
     anomalies = column(picks, "anomaly_id")
     assert len(anomalies) == 6
+    # Once in the cycle that was stopped, and once in each of the two that ran to their end.
+    assert lake.feed().version == 3
     assert column(lake.queues().read(), "anomaly_id") == anomalies
     reports = by_key(lake.reports().read(), "anomaly_id")
     assert sorted(reports) == anomalies
@@ -72,7 +84,7 @@ def test_cycles_move_on_and_a_stop_after_saving_loses_and_doubles_nothing(
     ) & set(anomalies)
 
 
-def test_a_refresh_rewrites_one_date_and_equals_a_full_rebuild_whatever_the_volumes(
+def test_a_refresh_rewrites_one_slot_and_equals_a_full_rebuild_whatever_the_volumes(
     spark, odd_dir, lake, tmp_path
 ):
     load_bars(lake, read_input(spark, odd_dir, "silver_bars"))
@@ -92,17 +104,71 @@ def test_a_refresh_rewrites_one_date_and_equals_a_full_rebuild_whatever_the_volu
     for name, folders in zip(("gold_bars", "daily_moments"), before, strict=True):
         after = lake.named(name).folders_by_partition()
         assert len(after) > 1
-        assert [day for day in after if after[day] != folders[day]] == [("2025-03-13",)]
+        assert [key for key in after if after[key] != folders.get(key)] == [("2025-03-13", "17")]
 
-    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
-    refresh_gold(rebuilt, lake.silver_bars(), lake.reports().read(), rules)
-    for name in GOLD_TABLES:
-        assert_same_rows(rows_of(lake.read(name)), rows_of(rebuilt.read(name)))
+    assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
     assert column(
         lake.read("volume_baseline").where("symbol = 'S0'"), "stddev_volume_20d"
     ) == [1.87]
 
 
+def test_later_refreshes_of_the_sample_equal_a_rebuild_without_scoring_everything(
+    spark, data_root, lake, monkeypatch
+):
+    silver = read_input(spark, data_root / "sf0.01", "silver_bars")
+    load_bars(lake, silver)
+    refresh_lake(lake, replace(DEFAULT_RULES, now=at("15:20")), replay=True)
+    monkeypatch.delattr(refresh._Refresh, "score_all")
+    for now in (at("16:50"), at("16:55")):
+        refresh_lake(lake, rules := replace(DEFAULT_RULES, now=now), replay=True)
+    assert_as_if_rebuilt(lake, silver.where(silver.bar_time < now), rules)
+
+
+def test_only_the_symbols_and_hours_of_changed_bars_are_rescored(
+    spark, lake, tmp_path, monkeypatch, stop_before_commit
+):
+    def load(*bars: dict) -> None:
+        load_bars(lake, frame(spark, "silver_bars", list(bars)))
+
+    def take_in(*quotes: dict) -> None:
+        deliver(tmp_path / "topic", "quote_messages", list(quotes))
+        consume(FolderTopic(str(tmp_path / "topic")), lake, StreamRun(str(tmp_path / "checkpoint")))
+
+    def noting(score, seen: list):
+        def noted(bars, *others):
+            seen.extend(rows_of(bars.select("symbol", "bar_hour")))
+            return score(bars, *others)
+
+        return noted
+
+    rising = list(range(100, 116, 2))
+    spells = product(["AAA", "BBB"], ["2025-03-12 15:00", "2025-03-12 16:00", "15:00", "16:00"])
+    load(*(row for name, start in spells for row in bar_series(name, at(start), rising, rising)))
+    take_in(quote(1, at("16:30"), 90), quote(2, at("16:31"), 80))
+    refresh_lake(lake, DEFAULT_RULES)
+    untouched = [lake.gold(name).folders({("15",)}) for name in GOLD_TABLES[2:4]]
+
+    # One bar is withdrawn as too large, one is revised, and one comes without an hour.
+    take_in(quote(3, at("16:30:30"), 1e9), quote(4, at("16:31:30"), 70, volume=9000))
+    load(bar("AAA", at("16:40"), bar_hour=None))
+    volumes, prices, rules = [], [], replace(DEFAULT_RULES, now=NOW + minutes(5))
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "volume_anomalies", noting(refresh.volume_anomalies, volumes))
+        patch.setattr(changes, "price_anomalies", noting(changes.price_anomalies, prices))
+        refresh_lake(lake, rules)
+    assert {tuple(row.values()) for row in volumes} == {("AAA", 16), ("AAA", None)}
+    assert [row["symbol"] for row in prices] == ["AAA"] * (5 + 2)
+    assert [lake.gold(name).folders({("15",)}) for name in GOLD_TABLES[2:4]] == untouched
+    assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
+
+    load(bar("BBB", at("15:30"), 50))
+    stop_before_commit("gold/price_anomalies")
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        refresh_lake(lake, rules)
+    refresh_lake(lake, rules)
+    assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
+
+
 def test_a_cycle_that_is_run_twice_keeps_every_task_and_logs_every_call(spark, odd_dir, lake):
     load_bars(lake, read_input(spark, odd_dir, "silver_bars"))
     refresh_lake(lake, DEFAULT_RULES)
