@@ -3,6 +3,7 @@ from dataclasses import replace
 from decimal import Decimal
 from itertools import batched
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -256,8 +257,10 @@ def test_a_long_ingest_merges_its_own_files(topic, lake, run, odd_dir):
 
 def test_compaction_leaves_folders_with_one_file_untouched(spark, lake):
     def files(symbol: str) -> set[str]:
-        rows = lake.bronze().read().where(f"symbol = '{symbol}'")
-        return set(column(rows.selectExpr("input_file_name() AS file"), "file"))
+        stale = tuple(lake.bronze().stale_paths())
+        on_disk = Path(lake.bronze().path).rglob("*.parquet")
+        own = (str(file) for file in on_disk if unquote(file.parent.name) == f"symbol={symbol}")
+        return {file for file in own if not file.startswith(stale)}
 
     appends = [["A", "B", "{C} *%"], ["A", "D"], ["A", "B"]]
     for number, symbols in enumerate(appends):
@@ -266,7 +269,8 @@ def test_compaction_leaves_folders_with_one_file_untouched(spark, lake):
         alone = files("{C} *%") | files("D")
         compact(lake.bronze())
         assert files("{C} *%") | files("D") == alone
-        assert len(files("A")) == len(files("B")) == 1
+        assert len(files("A")) == len(files("B")) == len(files("{C} *%")) == 1
+        assert set(column(folder_sizes(lake.bronze()), "files")) == {1}
     assert column(lake.bronze().read(), "message_id") == [0, 1, 2, 10, 11, 20, 21]
     stale = lake.bronze().stale_paths()
     on_disk = map(str, Path(lake.bronze().path).rglob("*.parquet"))
