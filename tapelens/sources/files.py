@@ -30,8 +30,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
+    def location(self) -> tuple[str, str, str]:
+        """The scheme, the authority and the absolute path that Spark takes the path to mean."""
+        uri = self._system.makeQualified(self._root).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
     def is_on_disk(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
+        return self.location()[0] == "file"
 
     def create(self) -> None:
         self._system.mkdirs(self._root)
