@@ -78,10 +78,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such shards promise nothing about growing their number, so ``grown_shard`` is null.
     """
-    return sharding.assign_shards(id_and_text(read_documents(spark, data_dir))).selectExpr(
+    docs, checksum = id_and_text(read_documents(spark, data_dir)), F.crc32("text")
+    return sharding.assign_shards(docs, carry=["doc_id", checksum.alias("text_crc32")]).selectExpr(
         "doc_id",
         "size",
-        "crc32(text) AS text_crc32",
+        "text_crc32",
         "'bytes' AS law",
         "shard",
         "slot",

@@ -2,26 +2,35 @@
 
 Rows are ordered by a hash of their text and then by id, which mixes sources and puts equal texts
 side by side. Quantiles of a size-weighted sample cut that order into many small ranges. Every
-range is then measured exactly, and overfull ones are sampled again and subdivided. A shard is a
-run of whole ranges, so its size is off by at most one range or one document.
+range is then measured exactly, and overfull ones are sampled again and subdivided until none of
+several rows is left. A shard is a run of ranges, and never ends inside a group of equal texts.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from heapq import heapreplace
+from itertools import accumulate, count, pairwise
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelens.llm.corpus import key_columns, text_or_empty, whole_row
+from tapelens.functions import exprs
+from tapelens.llm.corpus import LAST_ID, key_columns, text_or_empty
 from tapelens.session import stored
 
 _LEAST = -(2**63)
-_KEY_TYPE = "struct<text_hash: bigint, id_key: bigint>"
-_MAX_SUBDIVISIONS = 8
 
-Key = tuple[int, int]
+# The serial number tells repeated rows apart, so that even a range of those can be subdivided.
+_FIELDS = ("text_hash", "id_key", "serial")
+_KEY_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>"
+
+# A group or document of so many ranges' size would upset the balance at the end of a run.
+_BULKY_RANGES = 8
+
+Key = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -30,51 +39,73 @@ class Sharding:
 
     A range should hold a ``ranges_per_shard``-th of a shard, or ``range_bytes`` if that is less,
     but there are never much more than ``max_ranges``: only splitters and sums per range are
-    collected. Equal texts stay in one shard unless the sample shows them to fill more than
-    ``divisible_share`` of one.
+    collected.
+
+    Equal texts share a shard. Only a group that is larger than a whole shard cannot do so and leave
+    the shards equal. ``oversized`` says what then gives way: ``split`` the group, keep it ``whole``
+    in a larger shard, or ``refuse`` the input.
     """
 
     shards: int = 16
+    oversized: Literal["split", "whole", "refuse"] = "split"
     ranges_per_shard: int = 128
     range_bytes: int = 256 << 20
     max_ranges: int = 1 << 16
     samples_per_range: int = 16
-    divisible_share: float = 1 / 32
 
     def __post_init__(self) -> None:
         if min(self.shards, self.ranges_per_shard, self.max_ranges, self.samples_per_range) < 1:
             raise ValueError("the numbers of shards, ranges and samples must be positive")
+        if self.oversized not in ("split", "whole", "refuse"):
+            raise ValueError("oversized must be split, whole or refuse")
+
+    def range_size(self, total_bytes: int) -> float:
+        wanted = min(total_bytes / self.shards / self.ranges_per_shard, self.range_bytes)
+        return max(wanted, total_bytes / max(self.max_ranges, self.shards), 1)
+
+
+class _Range(NamedTuple):
+    """``level`` is the first field of the key in which the range's rows differ."""
+
+    rows: int = 0
+    size: int = 0
+    level: int = 0
 
 
 def assign_shards(
-    docs: DataFrame, rules: Sharding = Sharding(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: Sharding = Sharding(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """All rows with ``size``, ``shard`` and ``slot`` added, or replaced if they have them.
+    """Every row's ``carry`` with ``size``, ``shard`` and ``slot`` added, or replaced if there.
 
-    The size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Slots number each
-    shard's rows from 0 without gaps; repeated rows and null ids get slots of their own. A table
-    with few rows may leave shards empty. Rows that agree in both id and text stay in one shard, in
-    no set order. Apart from that, the result does not depend on how the input is laid out.
+    Only what is carried is stored and shuffled, so leave the text out where it is not needed. The
+    size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Slots number each shard's
+    rows from 0 without gaps; repeated rows and null ids get slots of their own. A table with few
+    rows may leave shards empty, and an empty one gives no rows. Rows that agree in both id and text
+    are in no set order. Apart from that, the result does not depend on how the input is laid out.
     """
+    text, id_key = text_or_empty(text_col), key_columns(id_col, text_col)[0]
     rows = docs.select(
-        F.struct(
-            F.xxhash64(text_or_empty(text_col)).alias("text_hash"), key_columns(id_col, text_col)[0]
-        ).alias("key"),
-        (F.octet_length(text_or_empty(text_col)).cast("long") + 1).alias("size"),
-        whole_row(),
+        F.struct(F.xxhash64(text), id_key, F.monotonically_increasing_id()).cast(_KEY_TYPE),
+        F.octet_length(text).cast("long") + 1,
+        F.struct(*carry),
     )
-    splitters, counts, sizes = _measured_ranges(stored(rows.drop("row"), "shard-keys"), rules)
-    shards, first_slots = _runs_of_ranges(counts, sizes, rules.shards)
+    rows = stored(rows.toDF("key", "size", "row"), "shard-rows")
+    splitters, ranges = _measured_ranges(rows.drop("row"), rules)
+    shards = _shards_of_ranges(splitters, ranges, rules)
     ranged = rows.selectExpr("*", f"{_range_of(splitters)} AS range")
     placed = ranged.selectExpr(
         "row",
         "size",
         f"{_array_literal(shards, 'int')}[range] AS shard",
-        f"""{_array_literal(first_slots, "bigint")}[range]
+        f"""{_array_literal(_first_slots(ranges, shards), "bigint")}[range]
             + row_number() OVER (PARTITION BY range ORDER BY key) - 1 AS slot""",
     )
-    added = placed.columns[1:]
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    added, carried = placed.columns[1:], rows.schema["row"].dataType.names
+    kept = [F.col("row")[name].alias(name) for name in carried if name.lower() not in added]
     return placed.select(*kept, *added)
 
 
@@ -99,69 +130,94 @@ def _array_literal(values: Sequence, element_type: str) -> str:
 
 
 def _range_of(splitters: list[Key]) -> str:
-    fields = [{"text_hash": text_hash, "id_key": id_key} for text_hash, id_key in splitters]
-    return rank_among("key", fields, _KEY_TYPE)
+    return rank_among("key", [dict(zip(_FIELDS, key)) for key in splitters], _KEY_TYPE)
 
 
-def _measured_ranges(keys: DataFrame, rules: Sharding) -> tuple[list[Key], list[int], list[int]]:
-    """The splitters, and the exact rows and bytes of the ranges between them."""
+def _measured_ranges(keys: DataFrame, rules: Sharding) -> tuple[list[Key], list[_Range]]:
+    """The splitters, and the exact contents of the ranges between them."""
+    varies = [f"min(key.{name}) < max(key.{name})" for name in _FIELDS]
+    figures = exprs("count(*)", "sum(size)", f"IF({varies[0]}, 0, IF({varies[1]}, 1, 2))")
     splitters: list[Key] = []
-    for attempt in range(_MAX_SUBDIVISIONS + 1):
+    for seed in count():
         ranged = keys.selectExpr("*", f"{_range_of(splitters)} AS range")
-        counts, sizes = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
-        measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size"))
-        for index, count, size in measured.collect():
-            counts[index], sizes[index] = count, size
-
-        shard_bytes = sum(sizes) / rules.shards
-        wanted = min(shard_bytes / rules.ranges_per_shard, rules.range_bytes)
-        target = max(wanted, sum(sizes) / max(rules.max_ranges, rules.shards), 1)
-        overfull = [n for n, size in enumerate(sizes) if size >= 2 * target and counts[n] > 1]
-        if not overfull or attempt == _MAX_SUBDIVISIONS:
-            break
-        crowd = ranged.where(f"range IN ({', '.join(map(str, overfull))})")
-        divisible = rules.divisible_share * shard_bytes
-        found = _sampled_splitters(crowd, target, divisible, rules.samples_per_range, attempt)
-        if not found - set(splitters):
-            break
+        ranges = [_Range()] * (len(splitters) + 1)
+        for number, *contents in ranged.groupBy("range").agg(*figures).collect():
+            ranges[number] = _Range(*contents)
+        target = rules.range_size(sum(part.size for part in ranges))
+        levels = [r.level if r.size >= 2 * target and r.rows > 1 else None for r in ranges]
+        if set(levels) == {None}:
+            return splitters, ranges
+        crowd = ranged.selectExpr("*", f"{_array_literal(levels, 'int')}[range] AS level").dropna()
+        found = _sampled_splitters(crowd, target, rules.samples_per_range, seed)
         splitters = sorted({*splitters, *found})
-    return splitters, counts, sizes
 
 
 def _sampled_splitters(
-    ranged: DataFrame, target: float, divisible: float, samples_per_range: int, seed: int
+    crowd: DataFrame, target: float, samples_per_range: int, seed: int
 ) -> set[Key]:
     """Keys that cut each of the given ranges about every ``target`` bytes.
 
-    A row is drawn with a chance in proportion to its size and then stands for ``step`` bytes, or
-    for its own if they are more. The sample is therefore bounded by the number of ranges.
+    A range is cut between whole units: groups of equal texts, or within one group its ids, or
+    within one id its rows. A unit is drawn with a chance in proportion to its size and then stands
+    for ``step`` bytes, or for its own if they are more. The sample is therefore bounded by the
+    number of ranges. A unit of a range's size is always drawn, and is cut off on both sides.
     """
     step = target / samples_per_range
-    drawn = ranged.where(f"pmod(xxhash64({seed}, key), {1 << 40}) / {1 << 40} * {step}D < size")
-    sample = drawn.groupBy("range", "key").agg(F.expr(f"sum(greatest(size, {step}D)) AS weight"))
-    in_order = "PARTITION BY range ORDER BY key"
-    quantiles = sample.selectExpr(
-        "range",
-        "key",
-        f"floor((sum(weight) OVER ({in_order}) - weight) / {target}D) AS part",
-        f"sum(weight) OVER (PARTITION BY range, key.text_hash) > {divisible}D AS divisible",
-        f"lag(key.text_hash) OVER ({in_order}) = key.text_hash AS is_copy",
-    ).selectExpr("*", f"part > lag(part) OVER ({in_order}) AS begins_part")
-    cuts = quantiles.where("begins_part").selectExpr(
-        "key.text_hash", f"IF(divisible AND is_copy, key.id_key, {_LEAST}L)"
+    prefix = f"slice(array({', '.join(f'key.{name}' for name in _FIELDS)}), 1, level + 1) AS unit"
+    units = crowd.groupBy(*exprs("range", prefix)).agg(F.sum("size").alias("size"))
+    drawn = units.where(f"pmod(xxhash64({seed}, unit), {1 << 40}) / {1 << 40} * {step}D < size")
+    sample = drawn.selectExpr("*", f"greatest(size, {step}D) AS weight").selectExpr(
+        "*", "sum(weight) OVER (PARTITION BY range ORDER BY unit) AS reach"
     )
-    return set(map(tuple, cuts.collect()))
-
-
-def _runs_of_ranges(
-    counts: list[int], sizes: list[int], shards: int
-) -> tuple[list[int], list[int]]:
-    """Each range's shard, which is the one that its middle byte falls into, and its first slot."""
-    total, filled = max(1, sum(sizes)), [0] * shards
-    shard_of, first_slots = [], []
-    for count, size, end in zip(counts, sizes, accumulate(sizes)):
-        shard = min(shards - 1, (2 * end - size) * shards // (2 * total))
-        shard_of.append(shard)
-        first_slots.append(filled[shard])
-        filled[shard] += count
-    return shard_of, first_slots
+    quantiles = sample.where(f"floor(reach / {target}D) > floor((reach - weight) / {target}D)")
+    cuts = []
+    for unit, size in quantiles.select("unit", "size").collect():
+        cuts.append(unit)
+        if size >= target and unit[-1] < LAST_ID:
+            cuts.append([*unit[:-1], unit[-1] + 1])
+    return {(*cut, _LEAST, _LEAST)[:3] for cut in cuts}
+
+
+def _shards_of_ranges(splitters: list[Key], ranges: list[_Range], rules: Sharding) -> list[int]:
+    """Each range's shard. The ranges into which one group was subdivided go together."""
+    total = sum(part.size for part in ranges)
+    starts = [n for n, key in enumerate(splitters, 1) if key[1:] == (_LEAST, _LEAST)]
+    lots: list[list[_Range]] = []
+    for start, end in pairwise([0, *starts, len(ranges)]):
+        lot = ranges[start:end]
+        oversized = len(lot) > 1 and sum(part.size for part in lot) * rules.shards > total
+        if oversized and rules.oversized == "refuse":
+            raise ValueError("a group of equal texts is larger than a shard")
+        lots += [[part] for part in lot] if oversized and rules.oversized == "split" else [lot]
+    sizes = [sum(part.size for part in lot) for lot in lots]
+    shards = _fill_shards(sizes, rules.shards, _BULKY_RANGES * rules.range_size(total))
+    return [shard for lot, shard in zip(lots, shards) for _ in lot]
+
+
+def _fill_shards(sizes: list[int], shards: int, bulky: float) -> list[int]:
+    """Bulky lots go first, each to the emptiest shard. Runs of the others then level the shards.
+
+    Such a lot is in the shard that its middle byte falls into. Without bulky lots, the shards are
+    thus the weighted quantiles of the key, to within a lot.
+    """
+    loads, shard_of = [(0, shard) for shard in range(shards)], {}
+    for size, lot in sorted(((s, lot) for lot, s in enumerate(sizes) if s > bulky), reverse=True):
+        load, shard_of[lot] = loads[0]
+        heapreplace(loads, (load + size, shard_of[lot]))
+
+    others = {lot: size for lot, size in enumerate(sizes) if lot not in shard_of}
+    lightest = accumulate(load for load, _ in sorted(loads))
+    rest = sum(others.values())
+    level = min((rest + load) / number for number, load in enumerate(lightest, 1))
+    ends = list(accumulate(max(0, level - load) for load, _ in sorted(loads, key=lambda e: e[1])))
+    for (lot, size), end in zip(others.items(), accumulate(others.values())):
+        shard_of[lot] = bisect_right(ends, end - size / 2, hi=shards - 1)
+    return [shard_of[lot] for lot in range(len(sizes))]
+
+
+def _first_slots(ranges: list[_Range], shards: list[int]) -> list[int]:
+    filled, firsts = dict.fromkeys(shards, 0), []
+    for part, shard in zip(ranges, shards):
+        firsts.append(filled[shard])
+        filled[shard] += part.rows
+    return firsts

@@ -1,7 +1,11 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+import xxhash
 
 from tapelens.llm import queries, sharding
 from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_rows
@@ -20,6 +24,7 @@ def shard_sizes(rows):
 def test_the_sample_is_balanced_without_any_python_step(spark, sample_dir):
     placed = queries.balanced_shards(spark, sample_dir)
     assert not runs_python(placed)
+    assert "string" not in spark.read.parquet(*placed.inputFiles()).schema.simpleString()
     rows = placed.collect()
     assert sorted((*row[:4], row.grown_shard) for row in rows) == sorted(
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None)
@@ -46,6 +51,42 @@ def test_a_huge_group_is_divided_and_small_groups_are_not(spark):
     assert set(spread.values()) == {1}
 
 
+def test_shards_are_the_exact_weighted_quantiles_to_within_a_range(spark):
+    texts = [prose(n, 5 + n % 20) for n in range(5000)]
+    in_memory = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    rules = sharding.Sharding(shards=5, ranges_per_shard=32)
+    rows = sharding.assign_shards(in_memory, rules).collect()
+    rows.sort(key=lambda row: xxhash.xxh64_intdigest(row.text.encode(), 42) ^ 1 << 63)
+    assert [(row.shard, row.slot) for row in rows] == sorted((row.shard, row.slot) for row in rows)
+    ends = list(accumulate(row.size for row in rows))
+    for row, end in zip(rows, ends):
+        assert row.shard - 1 / 32 <= 5 * end / ends[-1] <= row.shard + 1 + 1 / 32
+
+
+def test_groups_of_up_to_a_shard_stay_whole_and_the_shards_equal(spark):
+    groups = [n % 100 for n in range(4000)] + [100] * 450 + [101] * 300
+    texts = [f"{n:040d}" for n in [*groups, *range(1000, 4250)]]
+    rows = sharding.assign_shards(corpus(spark, list(enumerate(texts)))).collect()
+    assert len({(row.text, row.shard) for row in rows}) == len(set(texts))
+    sizes = shard_sizes(rows)
+    assert len(sizes) == 16 and max(sizes.values()) < 1.04 * min(sizes.values())
+
+
+@pytest.mark.parametrize("oversized", ["split", "whole", "refuse"])
+def test_the_caller_decides_on_repeats_of_one_row_that_no_shard_can_hold(spark, oversized):
+    docs = corpus(spark, [(None, "hot!") if n % 3 == 0 else (n, f"{n:04d}") for n in range(3000)])
+    rules = sharding.Sharding(shards=8, oversized=oversized, ranges_per_shard=32)
+    if oversized == "refuse":
+        with pytest.raises(ValueError, match="larger than a shard"):
+            sharding.assign_shards(docs, rules)
+        return
+    rows = sharding.assign_shards(docs, rules).collect()
+    sizes, hot = shard_sizes(rows), {row.shard for row in rows if row.doc_id is None}
+    if oversized == "whole":
+        assert [sizes.pop(shard) for shard in hot] == [5000]
+    assert max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_odd_rows_all_get_a_slot_and_are_written_in_its_order(spark, tmp_path):
     docs = corpus(spark, odd_rows() * 2, clashing=True).selectExpr("*", "'old' AS shard")
     placed = sharding.assign_shards(docs, sharding.Sharding(shards=3))
