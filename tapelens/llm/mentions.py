@@ -8,13 +8,12 @@ from typing import NamedTuple
 
 _CONTEXT_CHARACTERS = 48
 
-# A word with a digit or an @ in it, or several groups of digits, as in "(030) 555 0199".
+# A word of any length with a digit or an @, or several groups of digits, as in "(030) 555 0199".
 _CANDIDATE = re.compile(
-    r"""(?<![\w@.%+/-]) (?= [\w.%+/(-]{0,64}? [0-9@] )
+    r"""(?<![\w@.%+/-]) (?= \(? (?: [^\W0-9]++ | [.%+/-] )*+ [0-9@] )
     [+(]? \w [\w@.%+/-]*+ (?: (?<=[0-9]) (?: \)\x20? | \x20\(? ) [0-9] [\w@.%+/-]*+ )*+""",
     re.VERBOSE,
 )
-_CANDIDATE_LENGTHS = range(6, 129)
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+|\d+|[:=#]")
 
 
@@ -66,6 +65,21 @@ RULES = {
     "phone": _Rule("+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 }
 
+SECRET = "secret"
+
+# Keys whose prefixes their issuers publish, web tokens, and long values that are assigned to a name
+# which calls them secret. One without a digit is taken for a placeholder.
+_SECRET = re.compile(
+    r"""(?<![\w-]) (
+        (?: AKIA | ASIA ) [A-Z0-9]{16} \b
+      | (?: gh[opsu]_ | xox[abp]- | [rs]k_live_ | AIza ) [\w-]{20,}+
+      | eyJ [\w-]++ \. eyJ [\w-]++ \. [\w-]++ )
+    | (?i: secret | token | passw(?:or)?d | (?: api | access | private ) [_-]? key )
+        ["']? \x20* [:=] \x20* ["']?
+        ( (?= [0-9_+/-]*+ [A-Za-z] ) [\w+/-]{20,}+ =* )""",
+    re.VERBOSE | re.ASCII,
+)
+
 
 class Mention(NamedTuple):
     """A span in code points. ``kind`` is that of its rule, or None for a mere candidate."""
@@ -79,7 +93,10 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str) -> list[Mention]:
     """Everything that a rule proves, and the identifier-like words that overlap none of it."""
-    proven = sorted((*span, kind) for kind, rule in RULES.items() for span in rule.spans(text))
+    proven = [(*span, kind) for kind, rule in RULES.items() for span in rule.spans(text)]
+    keys = (match.span(match.lastindex) for match in _SECRET.finditer(text))
+    proven += [(start, end, SECRET) for start, end in keys if _digits(text[start:end])]
+    proven.sort()
     starts = [start for start, _, _ in proven]
     reach = [0, *accumulate((end for _, end, _ in proven), max)]
     candidates = []
@@ -87,7 +104,7 @@ def find_mentions(text: str) -> list[Mention]:
         value = match[0].rstrip("@.%+/-")
         start = match.start() + (value[0] == "(" and ")" not in value)
         end = match.start() + len(value)
-        if end - start in _CANDIDATE_LENGTHS and reach[bisect_left(starts, end)] <= start:
+        if reach[bisect_left(starts, end)] <= start:
             candidates.append((start, end, None))
     return [
         Mention(kind, start, end, text[start:end].lower(), _patterns(text, start, end))

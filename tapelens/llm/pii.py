@@ -1,28 +1,38 @@
 """Personal data, found by rules and by the contexts that the rules' finds teach.
 
-Email addresses, IP addresses, card numbers and international phone numbers that a rule proves are
-the seeds. The words around every seed and every identifier-like candidate are lexical patterns,
-and patterns and instances form a graph over the whole corpus. A pattern is trusted if nearly all
-of its distinct instances are known to be personal; its other instances then become known, with
-less confidence, and can vouch for further patterns (Agichtein and Gravano, 2000).
+Email addresses, IP addresses, card numbers, international phone numbers and secrets that a rule
+proves are the seeds. Any other word with a digit or an @ is a candidate. The words around seeds and
+candidates are lexical patterns, and patterns and instances form a graph over the whole corpus. A
+pattern is trusted if nearly all of its distinct instances are known to be personal; its other
+instances then become known, with less confidence, and can vouch for further patterns (Agichtein and
+Gravano, 2000). A pattern that stands beside instances only as often as its words stand anywhere
+says nothing, and is left out of the graph (Pantel and Pennacchiotti, 2006).
+
+The working tables hold instances only as digests, under a salt that is not stored.
 """
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelens.functions import exprs
 from tapelens.llm import batches
+from tapelens.llm.bpe import word_counts
 from tapelens.llm.corpus import KEY, id_and_text, key_columns, whole_row
-from tapelens.llm.mentions import RULES, find_mentions
+from tapelens.llm.mentions import RULES, SECRET, find_mentions
 from tapelens.operators.joins import lookup
 from tapelens.session import stored
 
 PROVEN_KINDS = tuple(RULES)
 DISCOVERED = "identifier"
 
+_DIGEST_BYTES = 16
 _MENTIONS = pa.schema(
     {
         "id_key": pa.int64(),
@@ -30,11 +40,11 @@ _MENTIONS = pa.schema(
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
-        "instance": pa.string(),
+        "instance": pa.binary(),
         "patterns": pa.list_(pa.string()),
     }
 )
-_MENTION_COLUMNS = """id_key long, text_key long, kind string, start int, end int, instance string,
+_MENTION_COLUMNS = """id_key long, text_key long, kind string, start int, end int, instance binary,
     patterns array<string>"""
 
 
@@ -45,11 +55,16 @@ class Bootstrap:
     A pattern's confidence is the summed confidence of its known instances, over the number of all
     its instances plus ``doubt``. With the defaults it takes at least nine distinct seeds before a
     pattern brings in anything else, and copies of a text add no weight.
+
+    A pattern counts at all only if its share of all instances is ``min_lift`` times what the
+    frequencies of its words in all texts would give by chance. Trust spreads until nothing is
+    added, unless the caller stops it after so many ``iterations``.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.75
     doubt: float = 2.0
+    min_lift: float = 10.0
 
 
 def find_personal_data(
@@ -63,8 +78,10 @@ def find_personal_data(
 
     A span has a kind, a start and an exclusive end in code points, the kind that it ``resembles``
     and a confidence. Proven spans always stay; discovered ones have the kind ``identifier``.
-    ``seeds`` may add known rows of (instance, kind), such as customer numbers. A null or empty
-    text has no spans. Rows with a null, shared or repeated id each get their own text's spans.
+    ``seeds`` may add known rows of (instance, kind), such as customer numbers; like candidates they
+    may have any length, but need a digit or an @. A null or empty text has no spans. Rows with a
+    null, shared or repeated id each get their own text's spans. Other columns are never read, and
+    an empty table gives no rows.
     """
     rows = id_and_text(docs, id_col, text_col).select("doc_id", *key_columns())
     spans = _spans_by_document(docs, rules, seeds, id_col, text_col)
@@ -97,13 +114,38 @@ def redact_personal_data(
     return rows.select(changed.alias("row")).select("row.*")
 
 
-def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each proven span and each candidate, with its instance and the patterns around it."""
+def mentions(
+    docs: DataFrame, salt: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each proven span and each candidate, with its instance's digest and the patterns around."""
     batches.limit_batches(docs.sparkSession)
-    # Every rule and every candidate needs one of these characters.
+    # Nothing is found without one of these characters.
     texts = id_and_text(docs, id_col, text_col).where(F.col("text").rlike("[0-9@]"))
     keyed = texts.select(*key_columns(), F.col("text").cast("binary"))
-    return keyed.mapInArrow(_mentions, _MENTION_COLUMNS)
+    return keyed.mapInArrow(partial(_mentions, salt), _MENTION_COLUMNS)
+
+
+def word_shares(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Each ``word``, as patterns spell it, with its ``share`` of all such words in all texts."""
+    spelled = r"regexp_replace(lower(make_valid_utf8(string(word))), r'\p{Nd}+', '0')"
+    words = rf"explode(regexp_extract_all({spelled}, r'[\p{{L}}\p{{Nl}}\p{{No}}]+|[0:=#]', 0))"
+    parts = word_counts(docs, text_col).selectExpr(f"{words} AS word", "n")
+    counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "context-words")
+    return counts.select("word", (F.col("n") / counts.agg(F.sum("n")).scalar()).alias("share"))
+
+
+def pattern_graph(found: DataFrame, shares: DataFrame, rules: Bootstrap) -> DataFrame:
+    """From ``mentions``, the (pattern, instance, degree) edges of patterns that can earn trust."""
+    edges = found.select(F.explode("patterns").alias("pattern"), "instance").distinct()
+    degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
+    # A pattern with fewer instances could not be trusted even if all of them were seeds.
+    able = degrees.where(F.expr(f"degree / (degree + {rules.doubt}D)") >= rules.min_confidence)
+    words = able.selectExpr("*", "explode(array_remove(split(pattern, ' '), '_')) AS word")
+    by_chance = lookup(words, shares, ["word"]).groupBy("pattern", "degree")
+    by_chance = by_chance.agg(*exprs("exp(sum(ln(coalesce(share, 1)))) AS share"))
+    instances = found.select("instance").distinct().count()
+    telling = by_chance.where(f"degree >= {rules.min_lift * instances}D * share").drop("share")
+    return lookup(edges, telling, ["pattern"], "inner")
 
 
 def trusted_patterns(edges: DataFrame, known: DataFrame, rules: Bootstrap) -> DataFrame:
@@ -118,29 +160,17 @@ def trusted_patterns(edges: DataFrame, known: DataFrame, rules: Bootstrap) -> Da
     return scores.where(F.col("confidence") >= rules.min_confidence)
 
 
-def known_instances(
-    found: DataFrame, rules: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
-) -> DataFrame:
-    """From ``mentions``, the seeds and what they lead to: instance, resembles, confidence."""
-    proven = found.where("kind IS NOT NULL").select("instance", "kind")
-    if seeds is not None:
-        proven = proven.union(seeds.select(F.lower("instance"), "kind").dropna())
-    certain = proven.selectExpr("instance", "kind AS resembles", "1D AS confidence")
-    known = stored(_strongest(certain), "known-instances")
-
-    edges = found.select(F.explode("patterns").alias("pattern"), "instance").distinct()
-    degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
-    # A pattern with fewer instances could not be trusted even if all of them were seeds.
-    able = degrees.where(F.expr(f"degree / (degree + {rules.doubt}D)") >= rules.min_confidence)
-    edges = stored(lookup(edges, able, ["pattern"], "inner"), "pattern-graph")
-
-    for _ in range(rules.iterations):
+def known_instances(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
+    """The seeds (instance, kind) and what the graph leads to: instance, confidence, resembles."""
+    certain = seeds.selectExpr("instance", "kind AS resembles", "1D AS confidence")
+    known, done = stored(_strongest(certain), "known-instances"), 0
+    while done != rules.iterations:
         vouched = lookup(edges, trusted_patterns(edges, known, rules), ["pattern"], "inner")
         fresh = _strongest(vouched).join(known, "instance", "left_anti")
         fresh = stored(fresh, "known-instances")
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh)
+        known, done = known.unionByName(fresh), done + 1
     return known
 
 
@@ -152,9 +182,15 @@ def _strongest(claims: DataFrame) -> DataFrame:
 def _spans_by_document(
     docs: DataFrame, rules: Bootstrap, seeds: DataFrame | None, id_col: str, text_col: str
 ) -> DataFrame:
-    found = stored(mentions(docs, id_col, text_col), "mentions")
-    personal = lookup(found, known_instances(found, rules, seeds), ["instance"], "inner")
-    kinds = F.array(*map(F.lit, (*PROVEN_KINDS, DISCOVERED)))
+    salt = secrets.token_hex()
+    found = stored(mentions(docs, salt, id_col, text_col), "mentions")
+    proven = found.where("kind IS NOT NULL").select("instance", "kind")
+    if seeds is not None:
+        hashed = F.unhex(F.sha2(F.concat(F.lit(salt), F.lower("instance")), 256))
+        proven = proven.union(seeds.select(hashed.substr(1, _DIGEST_BYTES), "kind").dropna())
+    edges = stored(pattern_graph(found, word_shares(docs, text_col), rules), "pattern-graph")
+    personal = lookup(found, known_instances(edges, proven, rules), ["instance"], "inner")
+    kinds = F.array(*map(F.lit, (*PROVEN_KINDS, SECRET, DISCOVERED)))
     kind = F.coalesce("kind", F.lit(DISCOVERED))
     resembles = F.coalesce("kind", "resembles").alias("resembles")
     span = F.struct(kind.alias("kind"), "start", "end", resembles, "confidence").alias("span")
@@ -185,10 +221,13 @@ def _replace_spans(raw: bytes | None, spans: list[dict] | None) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def _mentions(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mentions(salt: str, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(instance: str) -> bytes:
+        return sha256((salt + instance).encode()).digest()[:_DIGEST_BYTES]
+
     for batch in docs:
         rows = [
-            (id_key, text_key, *mention)
+            (id_key, text_key, *mention._replace(instance=digest(mention.instance)))
             for id_key, text_key, text in zip(*(column.to_pylist() for column in batch.columns))
             for mention in find_mentions(text.decode(errors="replace"))
         ]

@@ -5,6 +5,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapelens.functions.text import quoted_list
 from tapelens.llm import (
     bpe,
     exact_dedup,
@@ -58,12 +59,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
 
-    proven = f"filter(spans, s -> s.kind != '{pii.DISCOVERED}')"
+    proven = f"filter(spans, s -> s.kind IN ({quoted_list(pii.PROVEN_KINDS)}))"
     return pii.find_personal_data(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in pii.PROVEN_KINDS),
         f"sha2({listed(proven)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 

@@ -1,11 +1,13 @@
-"""All addresses and numbers in these tests are made up."""
+"""All addresses, numbers and keys in these tests are made up."""
 
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
+from math import prod
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapelens.llm import pii, queries
@@ -62,26 +64,80 @@ def test_the_rules_match_the_plain_patterns():
 
 def test_very_long_runs_take_linear_time():
     started = time.process_time()
-    for text in (
-        "a" * 200_000 + " @", "1" * 200_000 + ".1.1.1", "1" * 200_000 + ".", "+1" + " " * 200_000
-    ):
-        assert find_mentions(text) == []
+    ends = {"a": " @", "1": ".1.1.1", "2": ".", "(": " 1", "a.": " 1", "token=": "1", "eyJ": "1"}
+    for text in ("+1" + " " * 200_000, *(run * 200_000 + end for run, end in ends.items())):
+        assert not any(mention.kind for mention in find_mentions(text))
     assert time.process_time() - started < 10
 
 
-def test_the_sample_has_its_proven_spans_and_only_keys_are_discovered(spark, data_root):
-    data_dir, extras = str(data_root / "sf0.1"), []
+def test_the_sample_has_its_proven_spans_and_its_secrets_and_nothing_else(spark, data_root):
+    data_dir, secrets = str(data_root / "sf0.1"), 0
     rows = sorted(queries.personal_data(spark, data_dir).collect())
     for row, (doc_id, text) in zip(rows, sorted(sample_rows(data_dir)), strict=True):
         spans = plain_spans(text) if re.search("[0-9@]", text) else []
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        assert row[:-1] == (doc_id, *counts, sha256(listed.encode()).hexdigest())
-        assert re.sub(r"identifier:\d+:\d+,?", "", row.spans).rstrip(",") == listed
-        extras += [
-            text[int(a) : int(b)] for a, b in re.findall(r"identifier:(\d+):(\d+)", row.spans)
-        ]
-    assert extras and all(re.fullmatch(r"[A-Z0-9]{20}|[0-9a-f]{18,}|[-+()\d ]+", x) for x in extras)
+        assert row[:-2] == (doc_id, *counts, sha256(listed.encode()).hexdigest())
+        assert re.sub(r"secret:\d+:\d+,?", "", row.spans).rstrip(",") == listed
+        for match in re.finditer('token = "([0-9a-f]{40})"', text):
+            assert f"secret:{match.start(1)}:{match.end(1)}" in row.spans
+            secrets += 1
+    assert secrets > 100
+
+
+def plain_bootstrap(texts, rules=pii.Bootstrap()):
+    """The confidence of every known instance, from sets and dictionaries."""
+    found = [mention for text in texts for mention in find_mentions(text)]
+    words = Counter(re.findall(r"[a-z]+|[0:=#]", re.sub(r"\d+", "0", " ".join(texts).lower())))
+    graph, instances = defaultdict(set), {mention.instance for mention in found}
+    for mention in found:
+        for pattern in mention.patterns:
+            graph[pattern].add(mention.instance)
+    known = {mention.instance: 1.0 for mention in found if mention.kind}
+    while True:
+        fresh = {}
+        for pattern, members in graph.items():
+            chance = prod(words[word] / words.total() for word in pattern.split() if word != "_")
+            trust = sum(known.get(member, 0) for member in members) / (len(members) + rules.doubt)
+            telling = len(members) / len(instances) >= rules.min_lift * chance
+            if telling and trust >= rules.min_confidence:
+                fresh |= {name: max(trust, fresh.get(name, 0)) for name in members - known.keys()}
+        if not fresh:
+            return known
+        known |= fresh
+
+
+def test_a_long_chain_of_patterns_is_followed_to_its_end_as_by_plain_sets(spark):
+    texts = []
+    for step, context in enumerate(["ab cd", "ef gh", "ij kl", "mn op", "qr st", "uv wx"]):
+        values = [f"10.0.{step}.{n}" for n in range(10)] + [f"id{step}"]
+        values.append(f"id{step - 1}" if step else "10.9.9.9")
+        texts += [f"{context} {value}" for value in values]
+    expected = plain_bootstrap(texts)
+    assert 0.75 < expected["id5"] < expected["id0"] < 1
+    rows = pii.find_personal_data(corpus(spark, list(enumerate(texts)))).collect()
+    found = {texts[n][s.start : s.end]: s.confidence for n, spans in rows for s in spans}
+    assert found == pytest.approx(expected)
+
+
+def test_secrets_teach_their_context_for_keys_of_any_shape_and_length(spark):
+    unseen = ["x7", "k" * 300 + "9." + "k" * 300]
+    keys = [sha256(bytes([n])).hexdigest() for n in range(20)]
+    texts = [f'token = "{key}"' for key in keys] + [f"token = <{key}>" for key in unseen]
+    assert discovered(spark, texts) == Counter((key, "secret") for key in unseen)
+
+
+def test_a_word_that_stands_everywhere_earns_no_trust(spark):
+    texts = [f"of 10.0.0.{n}" for n in range(30)] + ["of 1234567", "one of two and three " * 50]
+    assert not discovered(spark, texts)
+    assert discovered(spark, texts, rules=pii.Bootstrap(min_lift=0))
+
+
+def test_no_working_table_holds_a_value_in_clear(spark, monkeypatch):
+    kept, stored = [], pii.stored
+    monkeypatch.setattr(pii, "stored", lambda *args: kept.append(stored(*args)) or kept[-1])
+    pii.find_personal_data(corpus(spark, [(1, "ann@mail.example paid 4111 1111 1111 1111")]))
+    assert kept and not re.search("ann@|4111", str([table.collect() for table in kept]))
 
 
 def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
