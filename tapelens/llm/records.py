@@ -9,7 +9,9 @@ an id (2 if the vocabulary allows it, else 4), and the ids. A checksum is a mask
 
 ``PATH/data`` holds the record files, whose names sort in the order of their records.
 ``PATH/index`` is a Parquet table with one row per record. It is written last, so a folder
-without it is incomplete. ``PATH`` must be open to both Spark and ``pyarrow.fs`` on every executor.
+without it is incomplete. ``PATH`` means what it means to Spark, so without a scheme it is on the
+default file system. Tasks reach it through ``pyarrow.fs``, and write only if they find the mark
+that Spark has left there.
 """
 
 import struct
@@ -18,6 +20,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,13 @@ from tapelens.sources.files import Folder
 _HEADER = "<q?B"
 _MASK_DELTA = 0xA282EAD8
 _READ_BYTES = 4 * batches.MIB
+_MARK = "_shared"
+
+# Hadoop's schemes, and what Arrow calls the same file systems.
+_ARROW_SCHEMES = {
+    **{scheme: scheme for scheme in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")},
+    **dict.fromkeys(("s3a", "s3n"), "s3"),
+}
 
 _FILE_INDEX = (
     "doc_id long, file string, record long, start long, n_tokens long, offset long, size long"
@@ -80,14 +90,18 @@ def write_records(
     Each range of ids is one task and one file, which gets its name only when it is complete, so
     a repeated task does no harm. A null or empty text is the end id alone. Null ids come last,
     rows that share an id are ordered by a hash of their texts, and repeated rows are all written.
-    An empty table gives an empty index. ``path`` must not exist yet.
+    An empty table gives an empty index, and other columns are never read. ``path`` must not exist
+    yet; one that Arrow cannot open is refused before any job starts.
     """
     spark = docs.sparkSession
-    if Folder(spark, path).exists():
+    if (home := Folder(spark, path)).exists():
         raise FileExistsError(path)
+    uri = arrow_uri(*home.location())
+    home.write_bytes(_MARK, b"")
+    _data_folder(uri, marked=True)
     keyed = id_and_text(docs, id_col, text_col).select("*", *key_columns())
     ordered = keyed.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    write = partial(_write_file, shared_encoder(spark, tokenizer_path, end_id), path)
+    write = partial(_write_file, shared_encoder(spark, tokenizer_path, end_id), uri)
     written = ordered.selectExpr("doc_id", "binary(text) AS text").mapInArrow(write, _FILE_INDEX)
     _counted_across_files(stored(written, "file-index")).write.parquet(f"{path}/index")
 
@@ -112,20 +126,30 @@ def fetch_records(entries: DataFrame, path: str) -> DataFrame:
     Returns doc_id, record, start and ids, as little-endian unsigned 32-bit integers.
     """
     wanted = entries.select("file", "record", "start", "offset", "size")
-    return wanted.mapInArrow(partial(_fetch, path), _RECORDS)
+    uri = arrow_uri(*Folder(entries.sparkSession, path).location())
+    return wanted.mapInArrow(partial(_fetch, uri), _RECORDS)
+
+
+def arrow_uri(scheme: str, authority: str, path: str) -> str:
+    """The URI by which Arrow finds a location that Hadoop has qualified."""
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open record files on a file system of the kind {scheme}")
+    return f"{_ARROW_SCHEMES[scheme]}://{authority}{quote(path)}"
 
 
-def _data_folder(path: str) -> tuple[fs.FileSystem, str]:
-    system, root = fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
-    return system, f"{root.rstrip('/')}/data"
+def _data_folder(uri: str, marked: bool = False) -> tuple[fs.FileSystem, str]:
+    system, root = fs.FileSystem.from_uri(uri)
+    if marked and not system.get_file_info(f"{root}/{_MARK}").is_file:
+        raise OSError(f"{uri} is not the same folder here as it is to Spark's driver")
+    return system, f"{root}/data"
 
 
 def _write_file(
-    encoder: Callable[[], DocumentEncoder], path: str, docs: Iterator[pa.RecordBatch]
+    encoder: Callable[[], DocumentEncoder], uri: str, docs: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(docs, None)) is None:
         return
-    system, folder = _data_folder(path)
+    system, folder = _data_folder(uri, marked=True)
     system.create_dir(folder)
     name = f"tokens-{TaskContext.get().partitionId():08d}.records"
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -166,8 +190,8 @@ def _counted_across_files(index: DataFrame) -> DataFrame:
     return lookup(index, before, ["file"]).withColumns(shifted).select(index.columns)
 
 
-def _fetch(path: str, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _data_folder(path)
+def _fetch(uri: str, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = _data_folder(uri)
     for batch in entries:
         portion = np.cumsum(batch["size"].to_numpy()) // _READ_BYTES
         cuts = [*np.flatnonzero(batches.changes(portion)).tolist(), len(batch)]

@@ -63,6 +63,7 @@ def test_a_task_that_is_lost_or_repeated_leaves_one_whole_file(
     monkeypatch.setattr(records.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
     encoder = DocumentEncoder(read_definition(byte_tokenizer_path), 2)
     docs = [pa.record_batch({"doc_id": [n], "text": [b"some words"]}) for n in range(3)]
+    (tmp_path / "_shared").touch()
 
     def attempt():
         return records._write_file(lambda: encoder, str(tmp_path), iter(docs))
@@ -107,3 +108,23 @@ def test_an_empty_table_gives_no_record_and_nothing_is_overwritten(
     assert records.read_records(spark, path).collect() == []
     with pytest.raises(FileExistsError):
         records.write_records(corpus(spark, []), path, byte_tokenizer_path, 2)
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_a_path_with_blanks_means_the_same_to_tasks_and_to_spark(
+    spark, tmp_path, byte_tokenizer_path, prefix
+):
+    folder = tmp_path / "a b%20c"
+    records.write_records(corpus(spark, [(1, "a")], 1), f"{prefix}{folder}", byte_tokenizer_path, 2)
+    assert len(list(folder.glob("data/*.records"))) == 1
+    assert records.read_records(spark, str(folder)).count() == 1
+
+
+def test_schemes_are_mapped_or_refused_and_a_task_needs_the_shared_folder(tmp_path):
+    assert records.arrow_uri("s3a", "bucket", "/a b") == "s3://bucket/a%20b"
+    assert records.arrow_uri("hdfs", "host:8020", "/shared") == "hdfs://host:8020/shared"
+    with pytest.raises(ValueError, match="cannot open"):
+        records.arrow_uri("webhdfs", "host", "/shared")
+    batch = pa.record_batch({"doc_id": [1], "text": [b"a"]})
+    with pytest.raises(OSError, match="not the same folder"):
+        next(records._write_file(None, tmp_path.as_uri(), iter([batch])))
