@@ -5,9 +5,10 @@ document is the mean of its features' vectors, and a softmax layer turns that in
 of good quality (Joulin et al., 2017). Only the text enters a score.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ THRESHOLD = 0.3
 _END_OF_TEXT = 0
 # Contradicting labels on very short texts would otherwise drive the weights to infinity.
 _LARGEST_STEP = 32.0
+_WINDOW_CHARACTERS = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +60,8 @@ class QualityModel:
         """The probability of label 1 for a whole text. Null scores as the empty text does."""
         # The mean and the output layer are both linear, so one number per bucket is enough.
         log_odds = self.vectors.astype(np.float64) @ (self.output[1] - self.output[0])
+        # Sums of such fractions are exact, so a score is the same wherever a window cuts a word.
+        log_odds = np.round(log_odds * 2**24) / 2**24
         shared, gram_sizes = SparkSession.active().sparkContext.broadcast(log_odds), self.gram_sizes
         return batches.map_texts(
             text, lambda texts: _scores(shared.value, gram_sizes, texts), "double"
@@ -108,7 +112,8 @@ def train(
     """Fit a model by stochastic gradient descent on the documents that ``labels`` marks 0 or 1.
 
     Null ids, other labels and ids with both labels teach nothing, and a repeated label counts
-    once. Without any example the model scores every text 0.5.
+    once. Other columns are never read. Without any example the model scores every text 0.5, and
+    with examples of one label only it gives texts that label.
     """
     sample = training_sample(docs, labels, training, label_col, id_col, text_col)
     fitted = sample.coalesce(1).mapInArrow(partial(_fit, training), "vectors binary, output binary")
@@ -171,24 +176,33 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)).view(np.int64) * (buckets - 1) >> 32) + 1
 
 
-def _word_features(words: pa.Array, gram_sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words, then of the n-grams of `` word ``, and the word of each hash."""
+def _word_features(
+    words: pa.Array, gram_sizes: tuple[int, ...], take: Callable[[np.ndarray, np.ndarray], None]
+) -> np.ndarray:
+    """Hand ``take`` the hashes of the n-grams of `` word `` and of the words, each with its word.
+
+    They come a window at a time, so their memory is bounded however long a text or a word is. The
+    hashes of the words are also returned.
+    """
     data, offsets = batches.flat(words)
     spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace")
-    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
-    blanks = np.flatnonzero(characters == ord(" "))
-    word, place = batches.expand(np.diff(blanks))
-    remaining = np.diff(blanks)[word] - place + 1
-
-    placed = _mix(_mix(characters[:-1] | place.astype(np.uint64) << np.uint64(32)))
-    hashes, owners = [batches.sums(placed, blanks)], [np.arange(len(words))]
-    grams = np.zeros(len(word), np.uint64)
-    for size in range(1, max(gram_sizes, default=0) + 1):
-        grams = _mix(grams + np.roll(characters, 1 - size)[:-1])
-        if size in gram_sizes:
-            hashes.append(grams[remaining >= size])
-            owners.append(word[remaining >= size])
-    return np.concatenate(hashes), np.concatenate(owners)
+    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    blanks, longest = np.flatnonzero(characters == ord(" ")), max(gram_sizes, default=0)
+    of_words = np.zeros(len(words), np.uint64)
+    for start, end in pairwise([*range(0, blanks[-1], _WINDOW_CHARACTERS), blanks[-1]]):
+        window = characters[start : end + longest].astype(np.uint64)
+        own = window[: end - start]
+        word = np.searchsorted(blanks, start) - 1 + np.cumsum(own == ord(" "))
+        place = np.arange(start, end) - blanks[word]
+        remaining = blanks[word + 1] - np.arange(start, end) + 1
+        np.add.at(of_words, word, _mix(_mix(own | place.astype(np.uint64) << np.uint64(32))))
+        grams = np.zeros(len(own), np.uint64)
+        for size in range(1, longest + 1):
+            grams = _mix(grams + np.roll(window, 1 - size)[: len(own)])
+            if size in gram_sizes:
+                take(grams[remaining >= size], word[remaining >= size])
+    take(of_words, np.arange(len(words)))
+    return of_words
 
 
 def _pair_features(word_hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -204,14 +218,18 @@ def _pair_features(word_hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 def _bags(buckets: int, gram_sizes: tuple[int, ...], texts: pa.Array) -> pa.Array:
     """Each text's distinct buckets, and the share of its features that each has."""
     words, firsts = batches.split_words(texts)
-    hashes, word = _word_features(words, gram_sizes)
     first_cell = batches.expand(np.diff(firsts))[0] * buckets
-    cells = [
-        first_cell[word] + _bucket(hashes, buckets),
-        first_cell + _bucket(_pair_features(hashes[: len(words)], firsts), buckets),
-        np.arange(len(texts)) * buckets + _END_OF_TEXT,
-    ]
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    cells, counts = np.arange(len(texts)) * buckets + _END_OF_TEXT, np.ones(len(texts))
+
+    def add(hashes: np.ndarray, word: np.ndarray | slice) -> None:
+        nonlocal cells, counts
+        found, times = np.unique(first_cell[word] + _bucket(hashes, buckets), return_counts=True)
+        order = np.argsort(both := np.concatenate([cells, found]), kind="stable")
+        distinct = np.flatnonzero(batches.changes(both[order]))
+        cells = both[order[distinct]]
+        counts = np.add.reduceat(np.concatenate([counts, times])[order], distinct)
+
+    add(_pair_features(_word_features(words, gram_sizes, add), firsts), slice(None))
     owner, bucket = np.divmod(cells, buckets)
     offsets = batches.offsets_of(np.bincount(owner, minlength=len(texts)))
     shares = counts / batches.sums(counts, offsets)[owner]
@@ -224,10 +242,15 @@ def _scores(log_odds: np.ndarray, gram_sizes: tuple[int, ...], texts: pa.Array)
     """As the mean over ``_bags``, but the features of a recurring word are summed only once."""
     words, firsts = batches.split_words(texts)
     distinct = words.dictionary_encode()
-    hashes, word = _word_features(distinct.dictionary, gram_sizes)
     used = distinct.indices.to_numpy()
-    of_words = np.bincount(word, log_odds[_bucket(hashes, len(log_odds))])[used]
+    of_words, features = np.zeros((2, len(distinct.dictionary)))
+
+    def add(hashes: np.ndarray, word: np.ndarray) -> None:
+        np.add.at(of_words, word, log_odds[_bucket(hashes, len(log_odds))])
+        np.add.at(features, word, 1.0)
+
+    hashes = _word_features(distinct.dictionary, gram_sizes, add)
     of_pairs = log_odds[_bucket(_pair_features(hashes[used], firsts), len(log_odds))]
-    total = batches.sums(of_words + of_pairs, firsts) + log_odds[_END_OF_TEXT]
-    count = batches.sums(np.bincount(word)[used] + 1, firsts) + 1
+    total = batches.sums(of_words[used] + of_pairs, firsts) + log_odds[_END_OF_TEXT]
+    count = batches.sums(features[used] + 1, firsts) + 1
     return pa.array(np.exp(-np.logaddexp(0, -total / count)))

@@ -1,5 +1,7 @@
+import tracemalloc
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,56 @@ def test_a_score_is_the_softmax_of_the_mean_vector_that_training_sees(spark, mod
     assert scores[-2] > 0.9 > 0.1 > scores[-1]
 
 
+def plain_bag(text: str) -> dict[int, float]:
+    """Each bucket's share of a text's features, one feature at a time."""
+
+    def mix(value: int) -> int:
+        value = value * 0x9E3779B97F4A7C15 % 2**64
+        return value ^ value >> 32
+
+    hashes, before = [], 0
+    for word in (f" {word.decode()} " for word in text.encode().split()):
+        own = sum(mix(mix(ord(char) | place << 32)) for place, char in enumerate(word[:-1])) % 2**64
+        hashes += [own, mix(own - before)]
+        for size in QUICK.gram_sizes:
+            grams = (word[start : start + size] for start in range(len(word) - size + 1))
+            hashes += [reduce(lambda so_far, char: mix(so_far + ord(char)), g, 0) for g in grams]
+        before = own
+    counts = Counter([0, *(((value >> 32) * (QUICK.buckets - 1) >> 32) + 1 for value in hashes)])
+    return {bucket: count / counts.total() for bucket, count in counts.items()}
+
+
+@pytest.mark.parametrize("window", [3, 1 << 18])
+def test_features_are_the_plain_ones_wherever_the_windows_cut(monkeypatch, window):
+    monkeypatch.setattr(quality, "_WINDOW_CHARACTERS", window)
+    texts = [*AWKWARD_TEXTS, prose(99)]
+    raw, log_odds = pa.array([text.encode() for text in texts]), np.sin(np.arange(QUICK.buckets))
+    bags = quality._bags(QUICK.buckets, QUICK.gram_sizes, raw).to_pylist()
+    scores = quality._scores(log_odds, QUICK.gram_sizes, raw).to_pylist()
+    for plain, bag, score in zip(map(plain_bag, texts), bags, scores, strict=True):
+        assert dict(zip(bag["buckets"], bag["shares"])) == pytest.approx(plain)
+        mean = sum(share * log_odds[bucket] for bucket, share in plain.items())
+        assert score == pytest.approx(1 / (1 + np.exp(-mean)))
+
+
+@pytest.mark.parametrize("blank", [" ", "x"])
+def test_a_text_of_ten_megabytes_takes_a_small_multiple_of_its_size(blank):
+    text = pa.array([f"kalomi{blank}".encode() * 1_500_000])
+    tracemalloc.start()
+    quality._bags(QUICK.buckets, QUICK.gram_sizes, text)
+    quality._scores(np.zeros(QUICK.buckets), QUICK.gram_sizes, text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * text.nbytes
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_texts_that_label(spark, label):
+    docs, labels = examples(spark)
+    one_sided = quality.train(docs, labels.where(f"quality = {label}"), QUICK)
+    assert {round(score) for [score] in docs.select(one_sided.score("text")).collect()} == {label}
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     rows = [*odd_rows(), (50, prose(7, 400) + " " + junk(8) * 60)]
     docs = corpus(spark, rows, clashing=True)
