@@ -1,13 +1,14 @@
 """Fingerprints of the multiset of a text's paragraphs, in Spark SQL functions alone.
 
-Each paragraph, a non-empty line, is hashed to a vector of 16-bit lanes. A fingerprint is the sum
-of those vectors modulo 2^16, written as four hex digits per lane (Bellare and Micciancio, 1997).
+Each paragraph, a non-empty line, is hashed to a vector of 32-bit lanes. A fingerprint is the sum
+of those vectors modulo 2^32, written as eight hex digits per lane (Bellare and Micciancio, 1997).
 So the order of paragraphs does not matter, their number does, and paragraphs can be inserted or
 deleted without the rest of the text.
 
 In the first lanes a paragraph adds any value: these 512 bits decide equality. Such sums say nothing
 about texts that are merely alike, so in the other lanes it adds 1 or -1, and the inner product of
 two such sums estimates how many paragraphs they share. The hash resists accidents, not attackers.
+No text is long enough to repeat a paragraph until its lanes come round to zero.
 
 All functions take and return SQL expressions. A null text has no paragraphs, like the empty one,
 and their fingerprint is all zeros.
@@ -18,10 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EQUALITY_LANES = 32
+EQUALITY_LANES = 16
 LIKENESS_LANES = 96
 LANES = EQUALITY_LANES + LIKENESS_LANES
-MODULUS = 1 << 16
+MODULUS = 1 << 32
+
+_DIGITS = 8
+_SIGN = MODULUS // 2
 
 
 def fingerprint(text: str) -> str:
@@ -43,9 +47,10 @@ def likeness(one: str, other: str) -> str:
     """From 0 to 1: about twice the shared paragraphs over all paragraphs of two fingerprints.
 
     It is exactly 1 for equal fingerprints. Otherwise its standard error is at most about 0.1.
+    Only whole paragraphs count, so a text of one line is no more like its edit than like any other.
     """
     signed = [
-        f"transform({_lanes(side, EQUALITY_LANES)}, _sum -> double((_sum ^ 32768) - 32768))"
+        f"transform({_lanes(side, EQUALITY_LANES)}, _sum -> double((_sum ^ {_SIGN}) - {_SIGN}))"
         for side in (one, other)
     ]
     estimate = f"""aggregate(
@@ -78,7 +83,8 @@ def combined_fingerprints(printed: DataFrame, by: Sequence[str] = ()) -> DataFra
     """
     keys = [f"`{key}`" for key in by]
     lanes = printed.selectExpr(*keys, f"posexplode({_lanes('fingerprint')}) AS (_lane, _value)")
-    sums = lanes.groupBy(*keys, "_lane").agg(F.sum("_value").alias("_total"))
+    total = f"bigint(sum(CAST(_value AS DECIMAL(20, 0))) % {MODULUS})"
+    sums = lanes.groupBy(*keys, "_lane").agg(F.expr(total).alias("_total"))
     vector = "array_sort(collect_list(struct(_lane, _total)))._total"
     combined = sums.groupBy(*keys).agg(F.expr(_written(vector)).alias("fingerprint"))
     return combined.where("fingerprint != ''")
@@ -99,11 +105,12 @@ def _lane_sums(text: str) -> str:
 
 
 def _written(sums: str) -> str:
-    digits = f"transform({sums}, _sum -> lpad(hex(_sum & {MODULUS - 1}), 4, '0'))"
+    digits = f"transform({sums}, _sum -> lpad(hex(_sum & {MODULUS - 1}), {_DIGITS}, '0'))"
     return f"lower(array_join({digits}, ''))"
 
 
 def _lanes(written: str, first: int = 0) -> str:
     return f"""transform(array(binary({written})), _digits -> transform(
         sequence({first}, {LANES - 1}),
-        _lane -> bigint(conv(string(substring(_digits, 4 * _lane + 1, 4)), 16, 10))))[0]"""
+        _lane -> bigint(conv(
+            string(substring(_digits, {_DIGITS} * _lane + 1, {_DIGITS})), 16, 10))))[0]"""

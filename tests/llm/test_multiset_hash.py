@@ -12,11 +12,11 @@ from tests.llm.corpora import corpus, odd_rows, runs_python
 def plain_fingerprint(text):
     digests = [sha256(line.encode()).digest() for line in re.split("\r?\n", text or "") if line]
     lanes = []
-    for lane in range(128):
+    for lane in range(112):
         seed = xxhash.xxh64_intdigest(struct.pack("<i", lane), 42)
         values = [xxhash.xxh64_intdigest(digest, seed) for digest in digests]
-        lanes.append(sum(values if lane < 32 else [(value & 2) - 1 for value in values]))
-    return "".join(f"{total % 2**16:04x}" for total in lanes)
+        lanes.append(sum(values if lane < 16 else [(value & 2) - 1 for value in values]))
+    return "".join(f"{total % 2**32:08x}" for total in lanes)
 
 
 def lines(numbers):
@@ -41,6 +41,12 @@ def test_order_does_not_matter_but_multiplicity_does(spark):
     assert set(prints[4]) == {"0"}
 
 
+def test_a_paragraph_that_is_repeated_65536_times_is_not_forgotten(spark):
+    docs = spark.sql(r"SELECT repeat('a\n', 65536) AS text, '' AS other")
+    row = multiset_hash.compare_texts(docs, ["other"]).first()
+    assert row.fingerprint != row.other_fingerprint and row.near_other == 0
+
+
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     change = spark.createDataFrame(
         [
