@@ -111,6 +111,7 @@ def encode(text: Column | str, lexicon: Lexicon) -> Column:
     """The ids of a whole text as an array, with no special token added.
 
     Special tokens that the text spells out get their ids. A null, empty or blank text has none.
+    This is a column, so it answers every row, repeated or not, and reads no other.
     """
     encoder = _shared_encoder(lexicon)
     return batches.map_texts(text, lambda texts: encoder()(texts), "array<int>")

@@ -6,7 +6,7 @@ broadcast. Copies of those texts are then decided where they are read; only the
 
 Texts are equal if they are identical once each run of ASCII white space is one space. Null counts
 as empty. Of equal texts the row with the least id stays, null ids last, and of rows that tie or
-repeat exactly one stays.
+repeat exactly one stays. Other columns may have any names, and an empty table gives no rows.
 """
 
 import heapq

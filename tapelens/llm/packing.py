@@ -56,7 +56,8 @@ def cut_into_pieces(
 
     A document that fits a sequence is one piece. A longer one is cut into pieces of exactly the
     capacity, after a first piece with what is left over. A null or empty text is the end id alone.
-    Every row is a document of its own, also if its id is null or it is repeated.
+    Every row is a document of its own, also if its id is null or it is repeated. Other columns are
+    never read, and an empty table gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
@@ -68,7 +69,8 @@ def pack(pieces: DataFrame, rules: Packing = Packing()) -> DataFrame:
 
     Each group is packed by bin completion, starting from best-fit decreasing. All rows are placed,
     repeated ones too, without gaps from offset 0. Other columns are handed on, except that those
-    named like the two new ones are replaced. A length outside 1 to the capacity is an error.
+    named like the two new ones are replaced. No pieces give no rows. A length outside 1 to the
+    capacity is an error.
     """
     numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("serial"),

@@ -68,7 +68,7 @@ def remove_repeated_passages(
     Spans count UTF-8 bytes and may end inside a character. Windows are judged on the input and
     never cross documents, so a null, empty or short text loses nothing. Null ids come last, and
     different texts under one id are ordered by their hash. Repeated rows are one document, and
-    each of them gets its result.
+    each of them gets its result. Other columns are never read, and an empty table gives no rows.
     """
     batches.limit_batches(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).select(

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from tapelens.llm import packing, queries
 from tapelens.llm.bin_completion import best_fit, certain_waste, fewest_bins
-from tests.llm.corpora import corpus, odd_rows, sample_rows
+from tests.llm.corpora import CLASHING, corpus, odd_rows, sample_rows
 
 
 def counts_of(lengths, capacity):
@@ -107,6 +107,15 @@ def test_odd_rows_in_many_groups_assemble_into_sequences(spark, byte_tokenizer_p
     }
 
 
+def test_packing_hands_on_columns_that_are_named_like_its_own(spark):
+    extras = [name for name in CLASHING if name not in ("piece", "length", "sequence_id", "offset")]
+    docs = corpus(spark, [(1, "a"), (1, "a"), (None, None)], clashing=True).drop("piece", "length")
+    packed = packing.pack(docs.selectExpr("*", "0 AS piece", "300 AS length"))
+    assert sorted(packed.select("offset", *extras).collect()) == [
+        (offset, *extras) for offset in (0, 300, 600)
+    ]
+
+
 def test_an_empty_table_needs_no_sequence(spark, byte_tokenizer_path):
     assert packing.pack(
         packing.cut_into_pieces(corpus(spark, []), byte_tokenizer_path, 2)
