@@ -6,6 +6,7 @@ import pytest
 from tapelens.cli import COMMANDS, QUERIES, main
 from tapelens.plans.chains import feed_with_origin
 from tapelens.sources.lake import TABLE_NAMES
+from tests import odd_data
 from tests.compare import assert_matches_sql
 from tests.rows import NOW, column
 
@@ -100,6 +101,9 @@ def test_the_other_jobs_fill_their_tables(run, lake, tmp_path):
         "bronze": ["bronze"],
         "unique_quotes": ["live", "--job=unique-quotes"],
         "price_alerts": ["price-alerts", "--drain"],
+        "progress_log": ["closed-bars"],
+        "corrected_bars": ["correct"],
+        "report_changes": ["stream-saves", "--batch-size=5"],
         "dispatch_rates": ["dispatch-rate"],
         "task_outcomes": ["task-outcomes"],
         "anomaly_history": ["backfill", "--first=2025-03-12"],
@@ -112,6 +116,10 @@ def test_the_other_jobs_fill_their_tables(run, lake, tmp_path):
     assert column(lake.read("volume_alerts"), "symbol") == ["BBB"]
     run("publish", f"--topic={tmp_path / 'topic'}")
     assert pq.read_table(tmp_path / "topic").num_rows == 3
+    run("polls-to-alerts", f"--topic={tmp_path / 'topic'}")
+    assert pq.read_table(tmp_path / "topic").num_rows == 3
+    assert "bars_and_alerts" in run("stream-metrics")
+    assert odd_data.MOVE in run("find-report", "--anomaly", odd_data.MOVE, "absent")
     run("train-severity")
     assert "predicted_severity" in run("score-severity")
 

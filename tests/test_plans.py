@@ -4,13 +4,28 @@ import re
 
 import pytest
 
+from tapelens.plans.monitor import Cycles
 from tapelens.session import default_settings
 from tests.compare import QUERIES
-
-# These chain the jobs of other queries, or run them as streams.
-CHAINS = re.compile(
-    r"stream_|bronze_|consumer_|unstorable|quotes_to|monitor|report_(filings|peers)"
-)
+from tests.rows import NOW, minutes
+
+# All the plans of these are among those of other queries.
+REPEATS = {
+    "consumer_batch_log",
+    "polls_to_alerts",
+    "quotes_to_feed",
+    "stream_closed_bars",
+    "stream_late_quotes",
+    "stream_price_moves",
+    "stream_volume_alerts",
+    "unstorable_bars",
+}
+
+# Two batches or cycles show every plan that more would.
+SHORTENED = {
+    "stream_progress_log": {"batches": 2},
+    "monitor_cycles": {"cycles": Cycles(NOW - minutes(5), NOW)},
+}
 
 # These broadcast one row per hour of the day, and one per cluster.
 FIXED_SIZE_BROADCASTS = {"expected_volume_model", "volume_profile_clusters"}
@@ -34,13 +49,13 @@ def plan_of(spark, odd_dir, monkeypatch):
     def explain(name: str) -> str:
         plans.clear()
         with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            note(QUERIES[name](spark, str(odd_dir)))
+            note(QUERIES[name](spark, str(odd_dir), **SHORTENED.get(name, {})))
         return "\n".join(plans)
 
     return explain
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not CHAINS.match(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in REPEATS])
 def test_no_pairs_no_unbounded_broadcast_and_no_python_per_row(plan_of, name):
     plan = plan_of(name)
     assert not re.findall(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
