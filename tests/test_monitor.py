@@ -121,6 +121,7 @@ def test_later_refreshes_of_the_sample_equal_a_rebuild_without_scoring_everythin
     monkeypatch.delattr(refresh._Refresh, "score_all")
     for now in (at("16:50"), at("16:55")):
         refresh_lake(lake, rules := replace(DEFAULT_RULES, now=now), replay=True)
+    monkeypatch.undo()
     assert_as_if_rebuilt(lake, silver.where(silver.bar_time < now), rules)
 
 
