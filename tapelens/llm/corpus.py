@@ -10,6 +10,8 @@ LAST_ID = 2**63 - 1
 # Tells documents apart, and orders them, even where ids are null or shared.
 KEY = ("id_key", "text_key")
 
+_BITMAP_WORDS = 1 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text and whatever else it has."""
@@ -53,6 +55,21 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def split_off(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``KEY`` may be among ``keys``, and those whose key is certainly not.
+
+    A bitmap of fixed size is broadcast to decide that, so the second part can bypass a join. The
+    more keys there are, the more other rows come along with the first part.
+    """
+    hashed = f"xxhash64({', '.join(KEY)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 6) % {_BITMAP_WORDS}").alias("word")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits")))
+    marked = rows.select("*", word).join(bitmap, "word", "left")
+    is_set = F.expr(f"coalesce(bits, 0) & {bit} != 0")
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+
+
 def first_of_each(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """The first of each group of ``whole_row`` rows. Groups are trimmed before the shuffle too.
 

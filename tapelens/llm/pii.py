@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tapelens.functions import exprs
 from tapelens.llm import batches
 from tapelens.llm.bpe import word_counts
-from tapelens.llm.corpus import KEY, id_and_text, key_columns, whole_row
+from tapelens.llm.corpus import KEY, id_and_text, key_columns, split_off, whole_row
 from tapelens.llm.mentions import RULES, SECRET, find_mentions
 from tapelens.operators.joins import lookup
 from tapelens.session import stored
@@ -101,8 +101,9 @@ def redact_personal_data(
     ``length_col`` is set to the new length where a text changes. Everything else, null texts and
     clean ones too, stays as it is.
     """
-    rows = docs.select(*key_columns(id_col, text_col), whole_row())
-    rows = lookup(rows, _spans_by_document(docs, rules, seeds, id_col, text_col), KEY)
+    spans = stored(_spans_by_document(docs, rules, seeds, id_col, text_col), "spans")
+    rows, untouched = split_off(docs.select(*key_columns(id_col, text_col), whole_row()), spans)
+    rows = lookup(rows, spans, KEY)
     clean, row = F.col("spans").isNull(), F.col("row")
     rows = rows.withColumn("text", row[text_col])
     rows = rows.withColumn("text", F.when(clean, F.col("text")).otherwise(_redacted()))
@@ -111,7 +112,7 @@ def redact_personal_data(
         length = F.length("text").cast(docs.schema[length_col].dataType)
         length = F.when(clean, row[length_col]).otherwise(length)
         changed = changed.withField(f"`{length_col}`", length)
-    return rows.select(changed.alias("row")).select("row.*")
+    return rows.select(changed.alias("row")).union(untouched.select("row")).select("row.*")
 
 
 def mentions(

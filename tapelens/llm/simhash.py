@@ -4,12 +4,17 @@ The 64 bits of a fingerprint are cut into segments, each with a table from its v
 fingerprints that have it. Two fingerprints that are close overall are very close in at least one
 segment, so probing a small Hamming ball in each table finds all of them (Norouzi et al., 2012).
 Matches are then verified on all 64 bits. The search is exact: no bucket or candidate is capped.
+
+A table is cut into cells by as many of its value's high bits as give cells of some hundred
+fingerprints. Spark pairs each cell with those in the ball around its high bits. A task then probes
+the ball of the remaining bits and verifies the matches for a whole pair of cells at once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapelens.llm import batches
 from tapelens.llm.components import component_roots, spanning_stars
-from tapelens.llm.corpus import KEY, first_of_each, id_and_text, key_columns, whole_row
+from tapelens.llm.corpus import KEY, first_of_each, id_and_text, key_columns, split_off, whole_row
 from tapelens.operators.joins import lookup
 from tapelens.session import stored
 
@@ -34,13 +39,13 @@ class SimHash:
 
     ``segments`` and ``block_size`` change the cost and never the result. Segments should be about
     log2 of the distinct fingerprints wide: 3 suit up to some hundred million and 2 suit more.
-    A table entry with more than ``block_size`` fingerprints is split and verified in many tasks.
+    A cell with more than ``block_size`` fingerprints is split and verified in many tasks.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     segments: int = 3
-    block_size: int = 512
+    block_size: int = 1024
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.block_size) < 1 or self.max_distance < 0:
@@ -59,6 +64,15 @@ class SimHash:
         return [(low, high - low, r) for high, low, r in zip(cuts, cuts[1:], radii) if r >= 0]
 
 
+class _Cells(NamedTuple):
+    """A table's segment: ``inner`` bits from ``low`` on, then the ``outer`` ones of its cells."""
+
+    low: int
+    inner: int
+    outer: int
+    radius: int
+
+
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The SimHash of a whole text as a long.
 
@@ -76,7 +90,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most ``rules.max_distance`` bits, so all
     null, empty and blank texts form one component. Repeated rows get the same answer. A null id
-    links like any other, and names a component only if that has no other id.
+    links like any other, and names a component only if that has no other id. Other columns are
+    never read, and an empty table gives no rows.
     """
     members = _members(docs, rules, id_col, text_col)
     names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -91,9 +106,13 @@ def drop_near_duplicates(
     It is the row with the least id, null ids last. Of rows that tie or repeat, exactly one stays.
     """
     members = _members(docs, rules, id_col, text_col)
-    winners = members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("key")).select("key.*")
-    rows = first_of_each(docs.select(*key_columns(id_col, text_col), whole_row()), [*KEY], [])
-    return rows.join(winners, [*KEY], "left_semi").select("row.*")
+    figures = F.min(F.struct(*KEY)).alias("winner"), F.count("*").alias("n")
+    groups = members.groupBy("root").agg(*figures).where("n > 1")
+    rivals = stored(lookup(members, groups, ["root"], "inner").select(*KEY, "winner"), "rivals")
+    rows, alone = split_off(docs.select(*key_columns(id_col, text_col), whole_row()), rivals)
+    losers = rivals.where(F.struct(*KEY) != F.col("winner"))
+    kept = first_of_each(rows, [*KEY], []).join(losers, [*KEY], "left_anti")
+    return kept.select("row").union(alone.select("row")).select("row.*")
 
 
 def close_links(fingerprints: DataFrame, rules: SimHash = SimHash()) -> DataFrame:
@@ -102,9 +121,26 @@ def close_links(fingerprints: DataFrame, rules: SimHash = SimHash()) -> DataFram
     Each task thins the pairs that it verifies to a forest, so a dense cluster gives about as many
     edges as it has members.
     """
-    blocks = stored(_table_blocks(fingerprints.select("fingerprint").distinct(), rules), "blocks")
-    matches = _table_matches(blocks, rules).repartition("pair").select("ours", "theirs")
-    return matches.mapInArrow(partial(_verified_links, rules.max_distance), "a long, b long")
+    pairs = block_pairs(fingerprints, rules)
+    # Few bytes may stand for much work here, so their number must not set that of the tasks.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pairs.repartition(tasks, "pair").drop("pair")
+    return spread.mapInArrow(partial(_verified_links, rules.max_distance), "a long, b long")
+
+
+def block_pairs(fingerprints: DataFrame, rules: SimHash = SimHash()) -> DataFrame:
+    """The work of the search: blocks ``ours`` and ``theirs``, and the ball that is left to probe.
+
+    That ball has the ``radius`` in the ``width`` bits from the bit ``low`` on.
+    """
+    distinct = stored(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
+    high_bits = (2 * distinct.count() // rules.block_size).bit_length()
+    cells = [
+        _Cells(low, max(0, width - high_bits), min(width, high_bits), radius)
+        for low, width, radius in rules.tables()
+    ]
+    blocks = stored(_table_blocks(distinct, cells, rules.block_size), "blocks")
+    return _table_matches(blocks, cells, rules.max_distance)
 
 
 def _members(docs: DataFrame, rules: SimHash, id_col: str, text_col: str) -> DataFrame:
@@ -118,15 +154,15 @@ def _members(docs: DataFrame, rules: SimHash, id_col: str, text_col: str) -> Dat
     return members.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _table_blocks(distinct: DataFrame, rules: SimHash) -> DataFrame:
-    """The tables of all segments, with each entry's fingerprints in blocks of bounded size."""
+def _table_blocks(distinct: DataFrame, cells: list[_Cells], block_size: int) -> DataFrame:
+    """The tables of all segments, with each cell's fingerprints in blocks of bounded size."""
     values = ", ".join(
-        f"shiftrightunsigned(fingerprint, {low}) & {(1 << width) - 1}L"
-        for low, width, _ in rules.tables()
+        f"shiftrightunsigned(fingerprint, {low + inner}) & {(1 << outer) - 1}L"
+        for low, inner, outer, _ in cells
     )
     entries = distinct.selectExpr("fingerprint", f"posexplode(array({values})) AS (segment, value)")
     crowded = entries.groupBy("segment", "value").agg(
-        F.ceil(F.count("*") / rules.block_size).alias("blocks")
+        F.ceil(F.count("*") / block_size).alias("blocks")
     )
     entries = lookup(entries, crowded.where("blocks > 1"), ["segment", "value"])
     block = F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1))").alias("block")
@@ -142,28 +178,32 @@ def _hamming_ball(width: int, radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
-def _table_matches(blocks: DataFrame, rules: SimHash) -> DataFrame:
+def _table_matches(blocks: DataFrame, cells: list[_Cells], max_distance: int) -> DataFrame:
     """Each block with the blocks in the Hamming ball around its value, every pair once."""
     balls = [
         blocks.where(F.col("segment") == segment).selectExpr(
-            "*", f"explode(array({'L, '.join(map(str, _hamming_ball(width, radius)))}L)) AS flips"
+            "*",
+            f"explode(array({'L, '.join(map(str, _hamming_ball(outer, radius)))}L)) AS flips",
+            f"named_struct('low', {low}, 'width', {inner}, 'radius', {radius}) AS ball",
         )
-        for segment, (_, width, radius) in enumerate(rules.tables())
+        for segment, (low, inner, outer, radius) in enumerate(cells)
     ]
     probes = reduce(DataFrame.union, balls).selectExpr("*", "value ^ flips AS wanted")
     # The last condition counts the bits in which all of one block differ from all of the other.
-    # For blocks of one fingerprint, as most are, that is already the complete distance.
     matching = F.expr(
         f"""p.segment = t.segment AND p.wanted = t.value
         AND (p.flips != 0 OR p.block < t.block OR p.block = t.block AND size(t.members) > 1)
         AND bit_count(p.set_in_all & ~t.set_in_any | t.set_in_all & ~p.set_in_any)
-            <= {rules.max_distance}"""
+            <= {max_distance}"""
     )
     pairs = probes.where("wanted >= value").alias("p").join(blocks.alias("t"), matching)
     return pairs.selectExpr(
         "xxhash64(p.segment, p.value, p.block, t.value, t.block) AS pair",
         "p.members AS ours",
         "t.members AS theirs",
+        "p.ball.low",
+        "p.ball.width",
+        "p.ball.radius - bit_count(p.flips) AS radius",
     )
 
 
@@ -173,14 +213,17 @@ def _verified_links(
     def forest(edges: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(spanning_stars(*np.hstack(edges))), names=["a", "b"])
 
+    ball = cache(lambda width, radius: np.array(_hamming_ball(width, radius)))
     edges, held = [], 0
     for batch in matches:
-        for ours, theirs in zip(batch["ours"], batch["theirs"]):
-            ours, theirs = ours.values.to_numpy(), theirs.values.to_numpy()
-            distances = np.bitwise_count((ours[:, None] ^ theirs).view(np.uint64))
-            left, right = np.nonzero(distances <= max_distance)
-            edges.append(np.stack([ours[left], theirs[right]]))
-            held += len(left) + 1
+        balls = (batch[name].to_pylist() for name in ("low", "width", "radius"))
+        for ours, theirs, low, width, radius in zip(batch["ours"], batch["theirs"], *balls):
+            blocks = ours.values.to_numpy(), theirs.values.to_numpy()
+            left, right = _probe(*blocks, low, (1 << width) - 1, ball(width, radius))
+            close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+            close &= left != right
+            edges.append(np.stack([left[close], right[close]]))
+            held += edges[-1].shape[1] + 1
             if held >= _EDGES_IN_MEMORY:
                 yield forest(edges)
                 edges, held = [], 0
@@ -188,6 +231,17 @@ def _verified_links(
         yield forest(edges)
 
 
+def _probe(
+    ours: np.ndarray, theirs: np.ndarray, low: int, mask: int, ball: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of our and their fingerprints whose masked bits differ by a member of the ball."""
+    theirs = theirs[np.argsort(theirs >> low & mask)]
+    table, wanted = theirs >> low & mask, ((ours >> low & mask)[:, None] ^ ball).ravel()
+    first = np.searchsorted(table, wanted)
+    probe, place = batches.expand(np.searchsorted(table, wanted, "right") - first)
+    return ours[probe // len(ball)], theirs[first[probe] + place]
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words, firsts = batches.split_words(texts)
     letters, offsets = batches.flat(words)

@@ -91,3 +91,11 @@ def test_a_long_chain_and_a_hub_each_collapse(spark):
     roots = dict(component_roots(spark.createDataFrame(edges, "a long, b long")).collect())
     expected = dict.fromkeys(range(-39, 40), -40) | dict.fromkeys([*range(101, 400), 500], 100)
     assert roots == dict(zip(*spanning_stars(*np.array(edges).T))) == expected
+
+
+def test_the_work_on_unrelated_fingerprints_grows_about_as_they_do(spark):
+    few, many = (
+        simhash.block_pairs(spark.range(count).selectExpr("xxhash64(id) AS fingerprint")).count()
+        for count in (50_000, 200_000)
+    )
+    assert many < 5 * few < 50_000
