@@ -11,6 +11,8 @@ empty table gives an empty one.
 """
 
 import argparse
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,8 @@ from tapelens.llm.corpus import read_documents
 from tapelens.llm.queries import checksummed_pieces, quality_model
 from tapelens.session import get_session, stored
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects. Repeated rows fare alike.
@@ -33,9 +37,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_exact_duplicates(docs)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHashes are linked within 4 bits, keep the least id; of ties, one."""
-    return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=4, max_distance=4))
+def drop_near_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, segments: int = simhash.SimHash.segments
+) -> DataFrame:
+    """Of texts whose SimHashes are linked within 4 bits, keep the least id; of ties, one.
+
+    ``segments`` lays out the search, which changes its cost and not its result.
+    """
+    rules = simhash.SimHash(shingle_words=4, max_distance=4, segments=segments)
+    return simhash.drop_near_duplicates(docs, rules)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +68,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Iterable[Stage] = STAGES) -> DataFrame:
     """Apply all stages. Between two of them the documents rest as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
+    *cleaning, (_, last) = stages
     for name, stage in cleaning:
         docs = stored(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
@@ -71,8 +81,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="new folder for the packed pieces")
+    about = "parts of a SimHash with a table each; 2 suit a billion documents or more"
+    parser.add_argument("--segments", type=int, default=simhash.SimHash.segments, help=about)
     arguments = parser.parse_args()
-    run(get_session(), arguments.data).write.parquet(arguments.out, compression="zstd")
+    near_copies = partial(drop_near_copies, segments=arguments.segments)
+    stages = dict(STAGES, simhash_near_dedup=near_copies).items()
+    run(get_session(), arguments.data, stages).write.parquet(arguments.out, compression="zstd")
 
 
 if __name__ == "__main__":
