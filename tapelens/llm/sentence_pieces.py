@@ -34,6 +34,7 @@ _CHUNKS_COUNTED_AT_ONCE = 1_500_000
 _ROW_TYPE = np.dtype("<i4")
 _NOT_COMMON = -1
 _HASHED_BYTES = 32
+_SLICE_BYTES = batches.MIB
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ def encode(
     model_path: str,
     add_end: bool = True,
     broadcast_bytes: int = BROADCAST_BYTES,
+    with_decoded: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -76,12 +78,12 @@ def encode(
     A null or empty text has only the end id. Rows with a null, shared or repeated id each get the
     ids of their own text. Other columns are never read, and an empty table gives no rows.
     ``broadcast_bytes`` bounds the broadcast part of the table and never changes an id.
+    ``with_decoded`` adds the ids' ``decoded`` text, which spares them a second trip to Python.
     """
     table = chunk_table(docs, model_path, text_col)
     model = _shared_model(model_path)
-    common = batches.per_worker(
-        docs.sparkSession, _CommonChunks, *_commonest(table, broadcast_bytes)
-    )
+    commonest = _by_hash(*_commonest(table, broadcast_bytes))
+    common = batches.per_worker(docs.sparkSession, _CommonChunks, *commonest)
 
     def rare_chunks(texts: pa.Array) -> pa.Array:
         chunks, firsts = model().chunks(texts)
@@ -97,10 +99,16 @@ def encode(
         if add_end:
             ids = np.insert(ids, offsets[1:], model().end_id)
             offsets = offsets + np.arange(len(offsets))
-        return batches.list_array(ids.astype(np.int32), offsets)
+        lists = batches.list_array(ids.astype(np.int32), offsets)
+        texts = model().decode(lists) if with_decoded else pa.nulls(len(lists), pa.string())
+        return pa.StructArray.from_arrays([lists, texts], ["ids", "decoded"])
+
+    def by_slice(rows: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        parts = batches.slices(rows, _SLICE_BYTES // 2)
+        return pa.concat_arrays([assembled(rows[part], rare_ids[part]) for part in parts])
 
     keyed = id_and_text(docs, id_col, text_col).select("*", *key_columns())
-    rare = F.posexplode(batches.map_texts("text", rare_chunks, "array<binary>"))
+    rare = F.posexplode(batches.map_texts("text", rare_chunks, "array<binary>", _SLICE_BYTES))
     positions = keyed.select(*KEY, rare.alias("position", "chunk"))
     # Repeated rows have the same key and positions, which the set holds once.
     patches = (
@@ -108,10 +116,11 @@ def encode(
         .groupBy(*KEY)
         .agg(*exprs("sort_array(collect_set(struct(position, ids))).ids AS rare_ids"))
     )
-    outlines = keyed.select("doc_id", *KEY, batches.map_texts("text", common_rows, "binary"))
-    patched = lookup(outlines.toDF("doc_id", *KEY, "rows"), stored(patches, "rare-ids"), KEY)
-    ids = F.arrow_udf(assembled, "array<int>")("rows", "rare_ids")
-    return patched.select("doc_id", ids.alias("ids"))
+    outline = batches.map_texts("text", common_rows, "binary", _SLICE_BYTES).alias("rows")
+    patched = lookup(keyed.select("doc_id", *KEY, outline), stored(patches, "rare-ids"), KEY)
+    encoded = F.arrow_udf(by_slice, "struct<ids: array<int>, decoded: string>")("rows", "rare_ids")
+    results = patched.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    return results if with_decoded else results.drop("decoded")
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -141,15 +150,19 @@ def _count_chunks(
         totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         return totals.rename_columns(["chunk", "n"]).to_batches()
 
-    batches.reuse_freed_memory()
     held = []
     for batch in texts:
-        held.append(pc.value_counts(model().chunks(batch[0])[0]))
+        parts = batches.slices(batch[0], _SLICE_BYTES)
+        chunks = pa.chunked_array([model().chunks(batch[0][part])[0] for part in parts])
+        held.append(pc.value_counts(chunks))
         if sum(map(len, held)) >= _CHUNKS_COUNTED_AT_ONCE:
             yield from summed(held)
             held = []
     if held:
         yield from summed(held)
+        held.clear()
+    # This worker lies idle during the later steps, which need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _commonest(table: ChunkTable, most_bytes: int) -> list[pa.Array]:
@@ -166,23 +179,36 @@ def _commonest(table: ChunkTable, most_bytes: int) -> list[pa.Array]:
     return [column.cast(pa.binary()).combine_chunks() for column in repeated.columns]
 
 
+def _hashes_of(chunks: pa.Array) -> np.ndarray:
+    weights = np.random.default_rng(0).integers(1 << 64, size=_HASHED_BYTES, dtype=np.uint64)
+    data, offsets = batches.flat(chunks)
+    lengths = np.minimum(np.diff(offsets), _HASHED_BYTES)
+    owner, place = batches.expand(lengths)
+    terms = (data[offsets[owner] + place] + np.uint64(1)) * weights[place]
+    return batches.sums(terms, batches.offsets_of(lengths))
+
+
+def _by_hash(chunks: pa.Array, ids: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    parts = batches.slices(chunks, _SLICE_BYTES)
+    hashes = np.concatenate([_hashes_of(chunks[part]) for part in parts])
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], chunks.take(order), ids.take(order)
+
+
 class _CommonChunks:
     """The broadcast rows of the table, ordered by a hash so that a batch is matched in one go."""
 
-    def __init__(self, chunks: pa.Array, ids: pa.Array) -> None:
-        batches.reuse_freed_memory()
-        self._weights = np.random.default_rng(0).integers(1 << 64, size=_HASHED_BYTES, dtype="u8")
-        parts = batches.slices(chunks, batches.MIB)
-        hashes = np.concatenate([self._hashes_of(chunks[part]) for part in parts])
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._chunks, self._ids = hashes[order], chunks.take(order), ids.take(order)
+    def __init__(self, hashes: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        self._hashes, self._chunks, self._ids = hashes, chunks, ids
 
     def rows_of(self, chunks: pa.Array) -> np.ndarray:
         """Each chunk's row. One that another's hash hides is not common, and is joined instead."""
         if not len(self._hashes):
             return np.full(len(chunks), _NOT_COMMON, _ROW_TYPE)
         distinct = chunks.dictionary_encode()
-        rows = np.searchsorted(self._hashes[:-1], self._hashes_of(distinct.dictionary))
+        # A search for ascending values stays in the processor's cache.
+        hashes, places = np.unique(_hashes_of(distinct.dictionary), return_inverse=True)
+        rows = np.searchsorted(self._hashes[:-1], hashes)[places]
         found = pc.equal(self._chunks.take(rows), distinct.dictionary).to_numpy(False)
         return np.where(found, rows, _NOT_COMMON).astype(_ROW_TYPE)[distinct.indices.to_numpy()]
 
@@ -191,15 +217,8 @@ class _CommonChunks:
     ) -> tuple[np.ndarray, np.ndarray]:
         """All ids of consecutive texts and each text's offset, with ``rare_ids`` in the gaps."""
         data, firsts = batches.flat(packed_rows)
-        rows = data.view(_ROW_TYPE).copy()
-        rows[rows == _NOT_COMMON] = len(self._ids) + np.arange(len(rare_ids))
-        known = pa.concat_arrays([self._ids, rare_ids.cast(pa.binary())])
-        ids, offsets = batches.flat(known.take(rows))
+        rows = data.view(_ROW_TYPE)
+        is_rare = rows == _NOT_COMMON
+        gapped = self._ids.take(pa.array(rows, mask=is_rare))
+        ids, offsets = batches.flat(pc.replace_with_mask(gapped, is_rare, rare_ids.cast("binary")))
         return ids.view(id_type), offsets[firsts // _ROW_TYPE.itemsize] // id_type.itemsize
-
-    def _hashes_of(self, chunks: pa.Array) -> np.ndarray:
-        data, offsets = batches.flat(chunks)
-        lengths = np.minimum(np.diff(offsets), _HASHED_BYTES)
-        owner, place = batches.expand(lengths)
-        terms = (data[offsets[owner] + place] + np.uint64(1)) * self._weights[place]
-        return batches.sums(terms, batches.offsets_of(lengths))
