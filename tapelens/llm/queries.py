@@ -125,9 +125,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces with the end id, and the SHA-256 of ids and decoding."""
-    model_path = tokenizer_file(PIECE_MODEL)
-    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model_path)
-    return encoded.withColumn("decoded", sentence_pieces.decode("ids", model_path)).selectExpr(
+    docs, model_path = read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL)
+    return sentence_pieces.encode(docs, model_path, with_decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",

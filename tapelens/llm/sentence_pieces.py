@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tapelens.functions import exprs
 from tapelens.llm import batches
@@ -82,45 +83,37 @@ def encode(
     """
     table = chunk_table(docs, model_path, text_col)
     model = _shared_model(model_path)
-    commonest = _by_hash(*_commonest(table, broadcast_bytes))
-    common = batches.per_worker(docs.sparkSession, _CommonChunks, *commonest)
+    chunks, ids = _commonest(table, broadcast_bytes)
+    common = batches.per_worker(docs.sparkSession, _CommonChunks, chunks, ids, *_by_hash(chunks))
 
     def rare_chunks(texts: pa.Array) -> pa.Array:
         chunks, firsts = model().chunks(texts)
         places = np.flatnonzero(common().rows_of(chunks) == _NOT_COMMON)
         return batches.list_array(chunks.take(places), np.searchsorted(places, firsts))
 
-    def common_rows(texts: pa.Array) -> pa.Array:
+    def outlines(texts: pa.Array) -> pa.Array:
         chunks, firsts = model().chunks(texts)
-        return batches.binary_array(common().rows_of(chunks), firsts)
-
-    def assembled(rows: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        ids, offsets = common().assemble(rows, rare_ids.flatten(), model().id_type)
-        if add_end:
-            ids = np.insert(ids, offsets[1:], model().end_id)
-            offsets = offsets + np.arange(len(offsets))
-        lists = batches.list_array(ids.astype(np.int32), offsets)
-        texts = model().decode(lists) if with_decoded else pa.nulls(len(lists), pa.string())
-        return pa.StructArray.from_arrays([lists, texts], ["ids", "decoded"])
-
-    def by_slice(rows: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        parts = batches.slices(rows, _SLICE_BYTES // 2)
-        return pa.concat_arrays([assembled(rows[part], rare_ids[part]) for part in parts])
+        by_text = np.split(common().rows_of(chunks), firsts[1:-1])
+        return pa.array(map(ZstdCompressor(level=1).compress, by_text), pa.binary())
 
     keyed = id_and_text(docs, id_col, text_col).select("*", *key_columns())
     rare = F.posexplode(batches.map_texts("text", rare_chunks, "array<binary>", _SLICE_BYTES))
     positions = keyed.select(*KEY, rare.alias("position", "chunk"))
-    # Repeated rows have the same key and positions, which the set holds once.
+    # Repeated rows have the same key and positions, which the set holds once. They make no hot key,
+    # since a row that is repeated often has only common chunks. The join scatters a document's
+    # chunks over all tasks, so there is nothing to combine before the shuffle.
     patches = (
         lookup(positions, table.rows.drop("n"), ["chunk"], "inner")
+        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(*exprs("sort_array(collect_set(struct(position, ids))).ids AS rare_ids"))
     )
-    outline = batches.map_texts("text", common_rows, "binary", _SLICE_BYTES).alias("rows")
+    outline = batches.map_texts("text", outlines, "binary", _SLICE_BYTES).alias("outline")
     patched = lookup(keyed.select("doc_id", *KEY, outline), stored(patches, "rare-ids"), KEY)
-    encoded = F.arrow_udf(by_slice, "struct<ids: array<int>, decoded: string>")("rows", "rare_ids")
-    results = patched.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
-    return results if with_decoded else results.drop("decoded")
+    return patched.drop(*KEY).mapInArrow(
+        partial(_assemble, model, common, add_end, with_decoded),
+        "doc_id long, ids array<int>" + ", decoded string" * with_decoded,
+    )
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -165,6 +158,27 @@ def _count_chunks(
     pa.default_memory_pool().release_unused()
 
 
+def _assemble(
+    model: Callable[[], PieceModel],
+    common: Callable[[], "_CommonChunks"],
+    add_end: bool,
+    with_decoded: bool,
+    patched: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A document's outline has the table row of each common chunk, and gaps for its rare ids."""
+    unpack = ZstdDecompressor().decompress
+    for batch in patched:
+        for docs in (batch[part] for part in batches.slices(batch["outline"], _SLICE_BYTES // 4)):
+            rows = pa.array(map(unpack, docs["outline"].to_pylist()), pa.binary())
+            ids, offsets = common().assemble(rows, docs["rare_ids"].flatten(), model().id_type)
+            if add_end:
+                ids = np.insert(ids, offsets[1:], model().end_id)
+                offsets = offsets + np.arange(len(offsets))
+            lists = batches.list_array(ids.astype(np.int32), offsets)
+            decoded = {"decoded": model().decode(lists)} if with_decoded else {}
+            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": lists, **decoded})
+
+
 def _commonest(table: ChunkTable, most_bytes: int) -> list[pa.Array]:
     """The chunks and ids of as many bands of frequency, from the top, as fit in ``most_bytes``."""
     # Counts within about 4% share a band, so there are only about a thousand of them.
@@ -175,8 +189,9 @@ def _commonest(table: ChunkTable, most_bytes: int) -> list[pa.Array]:
         if most_bytes < 0:
             banded = banded.where(F.col("band") > band)
             break
-    repeated = banded.where("band > 0").select("chunk", "ids").toArrow()
-    return [column.cast(pa.binary()).combine_chunks() for column in repeated.columns]
+    # The commoner a chunk, the smaller the number of its row, so that outlines compress well.
+    repeated = banded.where("band > 0").toArrow().sort_by([("band", "descending")])
+    return [repeated[name].cast(pa.binary()).combine_chunks() for name in ("chunk", "ids")]
 
 
 def _hashes_of(chunks: pa.Array) -> np.ndarray:
@@ -188,18 +203,21 @@ def _hashes_of(chunks: pa.Array) -> np.ndarray:
     return batches.sums(terms, batches.offsets_of(lengths))
 
 
-def _by_hash(chunks: pa.Array, ids: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    parts = batches.slices(chunks, _SLICE_BYTES)
+def _by_hash(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks' hashes in ascending order, and the row that each belongs to."""
+    parts = batches.slices(chunks, _SLICE_BYTES // 4)
     hashes = np.concatenate([_hashes_of(chunks[part]) for part in parts])
-    order = np.argsort(hashes, kind="stable")
-    return hashes[order], chunks.take(order), ids.take(order)
+    rows = np.argsort(hashes, kind="stable").astype(_ROW_TYPE)
+    return hashes[rows], rows
 
 
 class _CommonChunks:
-    """The broadcast rows of the table, ordered by a hash so that a batch is matched in one go."""
+    """The broadcast rows of the table, with sorted hashes so that a batch is matched in one go."""
 
-    def __init__(self, hashes: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
-        self._hashes, self._chunks, self._ids = hashes, chunks, ids
+    def __init__(
+        self, chunks: pa.Array, ids: pa.Array, hashes: np.ndarray, rows: np.ndarray
+    ) -> None:
+        self._chunks, self._ids, self._hashes, self._rows = chunks, ids, hashes, rows
 
     def rows_of(self, chunks: pa.Array) -> np.ndarray:
         """Each chunk's row. One that another's hash hides is not common, and is joined instead."""
@@ -208,7 +226,7 @@ class _CommonChunks:
         distinct = chunks.dictionary_encode()
         # A search for ascending values stays in the processor's cache.
         hashes, places = np.unique(_hashes_of(distinct.dictionary), return_inverse=True)
-        rows = np.searchsorted(self._hashes[:-1], hashes)[places]
+        rows = self._rows[np.searchsorted(self._hashes[:-1], hashes)][places]
         found = pc.equal(self._chunks.take(rows), distinct.dictionary).to_numpy(False)
         return np.where(found, rows, _NOT_COMMON).astype(_ROW_TYPE)[distinct.indices.to_numpy()]
 
