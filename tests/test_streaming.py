@@ -148,7 +148,8 @@ def test_a_batch_touches_the_closes_of_its_own_symbols_only(spark, folder, lake,
     assert column(found, "close_5min_ago") == [100, 101]
 
     state = spark.read.format("statestore").options(operatorId=0, stateVarName="closes")
-    changes = state.load(f"{run.checkpoint}/price_alerts", readChangeFeed=True, changeStartBatchId=0)
+    feed = state.options(readChangeFeed=True, changeStartBatchId=0)
+    changes = feed.load(f"{run.checkpoint}/price_alerts")
     writes = changes.selectExpr("key.symbol", "batch_id").distinct().groupBy("symbol").count()
     assert dict(writes.collect()) == {"S0": 3, "S1": 1, "S2": 1, "S3": 1}
 
