@@ -43,8 +43,19 @@ class Reach:
         return {(date_text(day), str(hour)) for day, hour in hours}
 
     def by_key(self) -> str:
-        """Literal ranges of ``bar_key`` around the bars, with which a scan skips most pages."""
-        return " OR ".join(f"bar_key >= {a} AND bar_key <= {b}" for a, b in _covering(self.keys))
+        """Literal ranges of ``bar_key`` around the bars, with which a scan skips most pages.
+
+        A batch's few late bars share a page that spans hours. Naming a range's minute as well lets
+        the scan skip such a file by its dictionary of times.
+        """
+
+        def within(low: int, high: int) -> str:
+            keys, minute = f"bar_key >= {low} AND bar_key <= {high}", low >> SYMBOL_BITS
+            if minute != high >> SYMBOL_BITS:
+                return keys
+            return f"{keys} AND bar_time = timestamp_seconds({minute * MINUTE})"
+
+        return " OR ".join(within(*keys) for keys in _covering(self.keys))
 
     def by_time(self) -> str:
         """The same for ``bar_time``, and so for whole minutes."""
