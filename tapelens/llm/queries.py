@@ -1,4 +1,4 @@
-"""Each corpus operator over all documents of a data folder, with its output summed up per row."""
+"""Each corpus operator over a whole table of a data folder, with its output summed up per row."""
 
 from hashlib import sha256
 
