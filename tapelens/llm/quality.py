@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 _END_OF_TEXT = 0
 # Contradicting labels on very short texts would otherwise drive the weights to infinity.
 _LARGEST_STEP = 32.0
-_WINDOW_CHARACTERS = 1 << 18
+_WINDOW_CHARACTERS = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -181,8 +181,8 @@ def _word_features(
 ) -> np.ndarray:
     """Hand ``take`` the hashes of the n-grams of `` word `` and of the words, each with its word.
 
-    They come a window at a time, so their memory is bounded however long a text or a word is. The
-    hashes of the words are also returned.
+    They come a window at a time and in order of their words, so their memory is bounded however
+    long a text or a word is. The hashes of the words are also returned.
     """
     data, offsets = batches.flat(words)
     spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace")
@@ -195,7 +195,9 @@ def _word_features(
         word = np.searchsorted(blanks, start) - 1 + np.cumsum(own == ord(" "))
         place = np.arange(start, end) - blanks[word]
         remaining = blanks[word + 1] - np.arange(start, end) + 1
-        np.add.at(of_words, word, _mix(_mix(own | place.astype(np.uint64) << np.uint64(32))))
+        runs = np.flatnonzero(batches.changes(word))
+        placed = _mix(_mix(own | place.astype(np.uint64) << np.uint64(32)))
+        of_words[word[runs]] += np.add.reduceat(placed, runs)
         grams = np.zeros(len(own), np.uint64)
         for size in range(1, longest + 1):
             grams = _mix(grams + np.roll(window, 1 - size)[: len(own)])
@@ -246,8 +248,9 @@ def _scores(log_odds: np.ndarray, gram_sizes: tuple[int, ...], texts: pa.Array)
     of_words, features = np.zeros((2, len(distinct.dictionary)))
 
     def add(hashes: np.ndarray, word: np.ndarray) -> None:
-        np.add.at(of_words, word, log_odds[_bucket(hashes, len(log_odds))])
-        np.add.at(features, word, 1.0)
+        runs = np.flatnonzero(batches.changes(word))
+        of_words[word[runs]] += np.add.reduceat(log_odds[_bucket(hashes, len(log_odds))], runs)
+        features[word[runs]] += np.diff(runs, append=len(word))
 
     hashes = _word_features(distinct.dictionary, gram_sizes, add)
     of_pairs = log_odds[_bucket(_pair_features(hashes[used], firsts), len(log_odds))]
