@@ -107,6 +107,23 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, in buckets, so that a join or cogroup on ``key`` moves only the other side.
+
+    Nothing is shuffled to get there. A task writes a file for each bucket that it has rows of, so
+    it should have few keys. There are as many buckets as a shuffle would have partitions.
+    """
+    spark, table = rows.sparkSession, f"tapelens_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(table, "parquet", path=new_workspace(spark, name), compression="zstd")
+    try:
+        return spark.table(table)
+    finally:
+        # Only a catalog can tell Spark of buckets. The files and the plan outlive the entry.
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lost partitions are recomputed from their lineage."""

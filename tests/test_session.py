@@ -2,7 +2,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tapelens.session import CHECKPOINT_DIR, default_settings, shared_folder, side_by_side
+from tapelens.session import (
+    CHECKPOINT_DIR,
+    default_settings,
+    shared_folder,
+    side_by_side,
+    stored_by,
+)
 
 SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
@@ -46,3 +52,12 @@ def test_default_settings_yield_to_the_session_and_may_overlap_in_threads(spark)
         assert spark.conf.get(SETTING) == "7"
         assert spark.conf.get("spark.sql.shuffle.partitions") != "999"
     assert spark.conf.get(SETTING, None) is None
+
+
+def test_rows_stored_by_a_key_are_joined_in_place_and_leave_no_catalog_entry(spark, capsys):
+    rows = stored_by(spark.range(40).selectExpr("id DIV 10 AS tens", "id"), "tens", "numbers")
+    joined = rows.join(spark.range(2).toDF("tens").hint("merge"), "tens")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(row.id for row in joined.collect()) == list(range(20))
+    assert not spark.catalog.listTables(pattern="tapelens_*")
