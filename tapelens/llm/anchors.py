@@ -21,13 +21,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Runs:
     """Runs that cover all windows of some texts, in order.
 
-    ``number`` counts the runs of a text from 0, and ``start`` is the offset of the first window.
-    ``occurrences`` is 1 if the windows all owe their anchor to one substring and no other run
-    does, and else 2: then two of them may be equal.
+    ``start`` is the offset of the first window. ``occurrences`` is 1 if the windows all owe their
+    anchor to one substring and no other run does, and else 2: then two of them may be equal.
     """
 
     text: np.ndarray
-    number: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
@@ -57,8 +55,7 @@ def find_runs(texts: pa.Array, width: int, anchor_width: int) -> Runs:
 
     is_last = np.roll(batches.changes(text), -1)
     end = np.where(is_last, np.diff(offsets)[text] - width + 1, np.roll(start, -1))
-    number = batches.expand(np.bincount(text, minlength=len(texts)))[1]
-    return Runs(text, number, start, end - start, anchor, occurrences)
+    return Runs(text, start, end - start, anchor, occurrences)
 
 
 def _anchor_moves(

@@ -13,7 +13,8 @@ Equal windows always share a bucket, and no bucket outgrows a task:
    of ``width`` form a repeated interval, of which the earliest window is the original.
 5. Each document keeps what no window but an original covers.
 
-Hashes only route and never decide, so the result is exact.
+Hashes only route and never decide, so the result is exact. No text is shuffled whole or hashed
+twice: texts rest in blocks with their runs, and what steps 1 and 4 find is sent to those blocks.
 """
 
 from collections.abc import Iterator
@@ -25,34 +26,42 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from tapelens.llm import batches, bwt
-from tapelens.llm.anchors import Runs, find_runs
+from tapelens.llm.anchors import find_runs
 from tapelens.llm.corpus import KEY, id_and_text, key_columns
-from tapelens.session import stored
+from tapelens.operators.joins import lookup
+from tapelens.session import stored, stored_by
 
 _PLACE = (*KEY, "start")
+_BLOCKS = """block long, row int, doc_id long, id_key long, text_key long, text binary,
+    first_run int, windows array<int>, anchor array<long>, occurrences array<byte>"""
 _STRINGS = "id_key long, text_key long, start long, anchor long, string binary"
 _SHARD = """bucket long, symbols binary, id_key array<long>, text_key array<long>,
     start array<long>, length array<long>"""
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
+# What a row takes up besides its text, so that a block of empty texts ends too.
+_ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Passages:
     """The least length of a repeat in bytes, and sizes that change the cost but not the result.
 
     A merge handles about ``bucket_bytes`` from ``shards`` transforms. An anchor is crowded if more
-    than ``crowd`` distinct strings have it.
+    than ``crowd`` distinct strings have it. A task holds ``block_bytes`` of texts, plus one text.
     """
 
     width: int = 100
-    bucket_bytes: int = 1 << 18
-    shards: int = 2
+    bucket_bytes: int = 1 << 19
+    shards: int = 4
     crowd: int = 1024
+    block_bytes: int = 8 * batches.MIB
 
     def __post_init__(self) -> None:
-        if min(self.width, self.bucket_bytes, self.shards, self.crowd) < 1:
+        if min(self.width, self.bucket_bytes, self.shards, self.crowd, self.block_bytes) < 1:
             raise ValueError("all sizes must be positive")
 
     def anchor_widths(self) -> list[int]:
@@ -70,32 +79,51 @@ def remove_repeated_passages(
     different texts under one id are ordered by their hash. Repeated rows are one document, and
     each of them gets its result. Other columns are never read, and an empty table gives no rows.
     """
+    blocks = _in_blocks(id_and_text(docs, id_col, text_col), rules)
+    unique = _unique_runs(blocks)
+
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        return _cut_shared_runs(_in_order(texts), marks, rules.width)
+
+    def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        return _remove_repeats(_in_order(texts), marks, rules.width)
+
+    texts = blocks.select("block", "row", *KEY, "text", "windows", "anchor").groupBy("block")
+    shared = texts.cogroup(unique.groupBy("block")).applyInArrow(cut, _STRINGS)
+    shards = _shard_transforms(_distinct_strings(shared, rules), rules)
+    originals = _original_windows(shards, rules.width)
+    placed = lookup(blocks.select("block", "row", *KEY), originals, KEY, "inner").drop(*KEY)
+    marks = stored(placed, "original-windows").unionByName(unique, allowMissingColumns=True)
+    texts = blocks.select("block", "row", "doc_id", "text", "windows").groupBy("block")
+    return texts.cogroup(marks.groupBy("block")).applyInArrow(remove, _RESULT)
+
+
+def _in_blocks(docs: DataFrame, rules: Passages) -> DataFrame:
+    """The texts with their runs, stored by ``block``. A block numbers its rows and runs from 0."""
     batches.limit_batches(docs.sparkSession)
-    texts = id_and_text(docs, id_col, text_col).select(
-        "doc_id", *key_columns(), F.col("text").cast("binary")
-    )
-    marked = texts.join(_unique_runs(texts, rules), [*KEY], "left")
-    shared = marked.mapInArrow(partial(_cut_shared_runs, rules), _STRINGS)
-    strings = _distinct_strings(shared, rules)
-    originals = _original_windows(strings, rules).groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "end")).alias("originals")
+    texts = docs.select(
+        "doc_id", *key_columns(), F.col("text").cast("binary"), F.spark_partition_id().alias("task")
     )
-    judged = marked.join(stored(originals, "original-windows"), [*KEY], "left")
-    return judged.mapInArrow(partial(_remove_repeats, rules), _RESULT)
+    return stored_by(texts.mapInArrow(partial(_fill_blocks, rules), _BLOCKS), "block", "texts")
 
 
-def _unique_runs(texts: DataFrame, rules: Passages) -> DataFrame:
-    """Per document, a bitmap in 64-bit words of the runs whose anchor occurs nowhere else."""
-    columns = "id_key long, text_key long, number int, anchor long, occurrences byte"
-    runs = texts.mapInArrow(partial(_list_anchors, rules), columns)
-    anchors = runs.groupBy("anchor").agg(
-        F.sum("occurrences").alias("occurrences"),
-        *(F.min(name).alias(name) for name in (*KEY, "number")),
+def _unique_runs(blocks: DataFrame) -> DataFrame:
+    """Per block, a bitmap of the runs whose anchor occurs nowhere else."""
+
+    def bitmaps(lists: pa.Array) -> pa.Array:
+        flags = (np.bincount(numbers.values.to_numpy()) > 0 for numbers in lists)
+        return pa.array([np.packbits(bits).tobytes() for bits in flags], pa.binary())
+
+    runs = blocks.selectExpr("block", "first_run", "posexplode(arrays_zip(anchor, occurrences))")
+    anchors = runs.groupBy("col.anchor").agg(
+        F.sum("col.occurrences").alias("occurrences"),
+        F.min("block").alias("block"),
+        F.min(F.expr("first_run + pos")).alias("run"),
     )
-    words = anchors.where("occurrences = 1").groupBy(*KEY, F.expr("number DIV 64 AS word"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, number % 64)) AS bits"))
-    bitmaps = words.groupBy(*KEY).agg(F.collect_list(F.struct("word", "bits")).alias("unique"))
-    return stored(bitmaps, "unique-runs")
+    unique = anchors.where("occurrences = 1").groupBy("block")
+    unique = unique.agg(F.collect_list("run").alias("runs"))
+    bitmap = F.arrow_udf(bitmaps, "binary")("runs").alias("unique")
+    return stored(unique.select("block", bitmap), "unique-runs")
 
 
 def _distinct_strings(strings: DataFrame, rules: Passages) -> DataFrame:
@@ -116,22 +144,29 @@ def _distinct_strings(strings: DataFrame, rules: Passages) -> DataFrame:
     return reduce(DataFrame.unionByName, levels, strings)
 
 
-def _original_windows(strings: DataFrame, rules: Passages) -> DataFrame:
-    """Ranges of the starts of those windows in ``strings`` that no equal one precedes."""
+def _shard_transforms(strings: DataFrame, rules: Passages) -> DataFrame:
+    """One row for each shard of each bucket. Strings are dealt by hash, whatever their ids."""
     total = strings.agg(F.sum(F.length("string"))).first()[0] or 0
     dealt = strings.selectExpr(
         "* EXCEPT (anchor)",
         f"pmod(xxhash64(anchor), {total // rules.bucket_bytes + 1}L) AS bucket",
-        f"pmod(id_key, {rules.shards}) AS shard",
+        f"pmod(xxhash64({', '.join(_PLACE)}), {rules.shards}) AS shard",
     )
+    return dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARD)
+
 
-    def merge_bucket(shards: pa.Table) -> pa.Table:
-        return _merge_bucket(shards, rules.width)
+def _original_windows(shards: DataFrame, width: int) -> DataFrame:
+    """Per document, ranges of the starts of the shards' windows that no equal one precedes."""
 
-    shards = dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARD)
-    return shards.groupBy("bucket").applyInArrow(
+    def merge_bucket(bucket: pa.Table) -> pa.Table:
+        return _merge_bucket(bucket, width)
+
+    ranges = shards.groupBy("bucket").applyInArrow(
         merge_bucket, "id_key long, text_key long, start long, end long"
     )
+    originals = F.collect_list(F.struct("start", "end")).alias("originals")
+    # A document's ranges are scattered over all buckets, so there is little to combine beforehand.
+    return ranges.repartition(*KEY).groupBy(*KEY).agg(originals)
 
 
 def _transform_shard(strings: pa.Table) -> pa.Table:
@@ -139,7 +174,7 @@ def _transform_shard(strings: pa.Table) -> pa.Table:
     data, offsets = batches.flat(strings["string"].combine_chunks())
     lists = {name: strings[name].combine_chunks() for name in _PLACE} | {"length": np.diff(offsets)}
     return pa.table(
-        {"bucket": strings["bucket"][:1], "symbols": [bwt.transform(data, offsets).tobytes()]}
+        {"bucket": strings["bucket"][:1], "symbols": [compress(bwt.transform(data, offsets), 1)]}
         | {name: batches.list_array(items, [0, len(strings)]) for name, items in lists.items()}
     )
 
@@ -149,7 +184,8 @@ def _merge_bucket(shards: pa.Table, width: int) -> pa.Table:
     id_key, text_key, start, length = (
         pc.list_flatten(shards[name]).to_numpy() for name in (*_PLACE, "length")
     )
-    merged = bwt.merge([np.frombuffer(s, np.uint8) for s in shards["symbols"].to_pylist()], width)
+    transforms = map(decompress, shards["symbols"].to_pylist())
+    merged = bwt.merge([np.frombuffer(symbols, np.uint8) for symbols in transforms], width)
     string, offset = merged.locate(length)
     windows = np.flatnonzero(offset + width <= length[string])
     string, offset = string[windows], offset[windows]
@@ -181,59 +217,65 @@ def _joined(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start[begins], end[np.roll(begins, -1)]
 
 
-def _list_anchors(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in docs:
-        runs = find_runs(batch["text"], rules.width, rules.anchor_widths()[0])
-        yield pa.record_batch(
-            {name: batch[name].take(runs.text) for name in KEY}
-            | {
-                "number": runs.number.astype(np.int32),
-                "anchor": runs.anchor,
-                "occurrences": runs.occurrences.astype(np.int8),
-            }
-        )
-
-
-def _items(lists: pa.Array) -> list[np.ndarray]:
-    """For the structs in an array of lists: the row that each is in, then their fields."""
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return [row, *(field.to_numpy() for field in lists.flatten().flatten())]
-
-
-def _shared_runs(batch: pa.RecordBatch, rules: Passages) -> tuple[Runs, np.ndarray]:
-    """The runs of a batch of documents, and which of them are not in the bitmaps."""
-    runs = find_runs(batch["text"], rules.width, rules.anchor_widths()[0])
-    row, word, bits = _items(batch["unique"])
-    item, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
-    shared = np.ones(len(runs.text), bool)
-    shared[(np.searchsorted(runs.text, row) + 64 * word)[item] + bit] = False
-    return runs, np.flatnonzero(shared)
-
-
-def _strings_of(
-    batch: pa.RecordBatch, column: str, runs: Runs, chosen: np.ndarray, width: int
-) -> Iterator[pa.RecordBatch]:
-    """The bytes under the chosen runs of a column, whose values begin at ``start``."""
-    (data, offsets), starts = batches.flat(batch[column]), batch["start"].to_numpy()
-    raw = data.tobytes()
-    for part in np.array_split(chosen, len(chosen) * width // batches.MIB + 1):
-        text, start = runs.text[part], runs.start[part]
-        first = offsets[text] + start
-        bounds = zip(first.tolist(), (first + runs.windows[part] + width - 1).tolist())
-        yield pa.record_batch(
-            {name: batch[name].take(text) for name in KEY}
-            | {
-                "start": starts[text] + start,
-                "anchor": runs.anchor[part],
-                "string": pa.array([raw[low:high] for low, high in bounds], pa.binary()),
-            }
-        )
-
-
-def _cut_shared_runs(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in docs:
-        whole = batch.append_column("start", pa.repeat(0, len(batch)))
-        yield from _strings_of(whole, "text", *_shared_runs(batch, rules), rules.width)
+def _fill_blocks(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each text of a task to the block in which its first byte falls, and find its runs."""
+    seen_bytes, block, rows_before, runs_before = 0, 0, 0, 0
+    for batch in filter(len, docs):
+        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
+        starts = seen_bytes + batches.offsets_of(sizes)
+        seen_bytes = starts[-1]
+        parts = np.unique(starts[:-1] // rules.block_bytes, return_index=True, return_counts=True)
+        for number, first, size in np.transpose(parts).tolist():
+            if number != block:
+                block, rows_before, runs_before = number, 0, 0
+            texts = batch.slice(first, size)
+            runs = find_runs(texts["text"], rules.width, rules.anchor_widths()[0])
+            firsts = np.searchsorted(runs.text, np.arange(size + 1))
+            yield pa.record_batch(
+                {
+                    "block": np.full(size, texts["task"][0].as_py() << 32 | block),
+                    "row": np.arange(rows_before, rows_before + size, dtype=np.int32),
+                    **{name: texts[name] for name in ("doc_id", *KEY, "text")},
+                    "first_run": (runs_before + firsts[:-1]).astype(np.int32),
+                    "windows": batches.list_array(runs.windows.astype(np.int32), firsts),
+                    "anchor": batches.list_array(runs.anchor, firsts),
+                    "occurrences": batches.list_array(runs.occurrences.astype(np.int8), firsts),
+                }
+            )
+            rows_before, runs_before = rows_before + size, runs_before + len(runs.text)
+
+
+def _in_order(block: pa.Table) -> pa.RecordBatch:
+    return pa.concat_batches(block.sort_by("row").to_batches())
+
+
+def _shared_runs(block: pa.RecordBatch, marks: pa.Table) -> tuple[np.ndarray, ...]:
+    """Of a block's runs that are not in its bitmap: their numbers, rows, starts and windows."""
+    windows = block["windows"].flatten().to_numpy()
+    row, number = batches.expand(block["windows"].value_lengths().to_numpy())
+    before = batches.offsets_of(windows)
+    bitmap = np.frombuffer(b"".join(marks["unique"].drop_null().to_pylist()), np.uint8)
+    shared = np.delete(np.arange(len(windows)), np.flatnonzero(np.unpackbits(bitmap)))
+    return shared, row[shared], before[shared] - before[shared - number[shared]], windows[shared]
+
+
+def _stretches(texts: pa.Array, row: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    data, offsets = batches.flat(texts)
+    raw, first = data.tobytes(), offsets[row] + start
+    bounds = zip(first.tolist(), (first + size).tolist())
+    return pa.array((raw[low:high] for low, high in bounds), pa.binary())
+
+
+def _cut_shared_runs(block: pa.RecordBatch, marks: pa.Table, width: int) -> pa.Table:
+    shared, row, start, windows = _shared_runs(block, marks)
+    return pa.table(
+        {name: block[name].take(row) for name in KEY}
+        | {
+            "start": start,
+            "anchor": block["anchor"].flatten().take(shared),
+            "string": _stretches(block["text"], row, start, windows + width - 1),
+        }
+    )
 
 
 def _cut_again(
@@ -241,33 +283,44 @@ def _cut_again(
 ) -> Iterator[pa.RecordBatch]:
     for batch in strings:
         runs = find_runs(batch["string"], width, anchor_width)
-        yield from _strings_of(batch, "string", runs, np.arange(len(runs.text)), width)
-
-
-def _remove_repeats(rules: Passages, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in docs:
-        runs, shared = _shared_runs(batch, rules)
-        run_starts = (runs.text << 32 | runs.start)[shared]
-        row, first, end = _items(batch["originals"])
-        # The originals lie inside the shared runs, so the repeats begin where a run does or an
-        # original ends, and end where a run does or an original begins.
-        opens = np.sort(np.concatenate([run_starts, row << 32 | end]))
-        closes = np.sort(np.concatenate([run_starts + runs.windows[shared], row << 32 | first]))
-        first, end = _joined(opens[opens < closes], closes[opens < closes] + rules.width - 1)
-        row, first, end = first >> 32, first & 0xFFFFFFFF, end & 0xFFFFFFFF
-
-        data, offsets = batches.flat(batch["text"])
-        edges = (np.stack([first, end], axis=1) + offsets[row, None]).ravel()
-        stretches = np.diff(edges, prepend=0, append=len(data))
-        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        by_row = np.searchsorted(row, np.arange(len(batch) + 1))
-        spans = pa.StructArray.from_arrays([first, end], ["start", "end"])
-        kept_offsets = offsets - batches.offsets_of(end - first)[by_row]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "removed": batches.list_array(spans, by_row),
-                "kept": batches.binary_array(data[stays], kept_offsets),
-            }
-        )
+        count = len(runs.text)
+        for part in np.array_split(np.arange(count), count * width // batches.MIB + 1):
+            row, start, windows = runs.text[part], runs.start[part], runs.windows[part]
+            yield pa.record_batch(
+                {name: batch[name].take(row) for name in KEY}
+                | {
+                    "start": batch["start"].to_numpy()[row] + start,
+                    "anchor": runs.anchor[part],
+                    "string": _stretches(batch["string"], row, start, windows + width - 1),
+                }
+            )
+
+
+def _remove_repeats(block: pa.RecordBatch, marks: pa.Table, width: int) -> pa.Table:
+    _, row, start, windows = _shared_runs(block, marks)
+    run_starts = row << 32 | start
+    originals = marks["originals"].combine_chunks()
+    row = marks["row"].take(pc.list_parent_indices(originals)).to_numpy().astype(np.int64)
+    first, end = (field.to_numpy() for field in originals.flatten().flatten())
+    # The originals lie inside the shared runs, so the repeats begin where a run does or an
+    # original ends, and end where a run does or an original begins.
+    opens = np.sort(np.concatenate([run_starts, row << 32 | end]))
+    closes = np.sort(np.concatenate([run_starts + windows, row << 32 | first]))
+    first, end = _joined(opens[opens < closes], closes[opens < closes] + width - 1)
+    row, first, end = first >> 32, first & 0xFFFFFFFF, end & 0xFFFFFFFF
+
+    data, offsets = batches.flat(block["text"])
+    edges = (np.stack([first, end], axis=1) + offsets[row, None]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(data))
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    by_row = np.searchsorted(row, np.arange(len(block) + 1))
+    spans = pa.StructArray.from_arrays([first, end], ["start", "end"])
+    kept_offsets = offsets - batches.offsets_of(end - first)[by_row]
+    return pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "removed": batches.list_array(spans, by_row),
+            "kept": batches.binary_array(data[stays], kept_offsets),
+        }
+    )

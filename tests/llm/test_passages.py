@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tapelens.llm import anchors, batches, bwt, passages, queries
+from tapelens.session import default_settings
 from tests.llm.corpora import corpus, nulls_last, odd_rows, prose, sample_rows
 
 
@@ -92,10 +93,31 @@ def test_small_buckets_and_crowded_anchors_change_nothing(spark, width):
         (n, phrase.join("".join(rng.choices("ab", k=rng.randint(0, 40))) for _ in range(3)))
         for n in rng.sample(range(-100, 100), 150)
     ]
-    rules = passages.Passages(width, bucket_bytes=4000, shards=3, crowd=3)
+    rules = passages.Passages(width, bucket_bytes=4000, shards=3, crowd=3, block_bytes=3000)
     assert_matches_brute_force(corpus(spark, rows), rows, rules)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, None)]])
 def test_a_table_without_any_window_loses_nothing(spark, rows):
     assert_matches_brute_force(corpus(spark, rows), rows, passages.Passages())
+
+
+def test_blocks_may_span_batches_and_part_repeated_rows(spark):
+    rows = [(n % 25, prose(n % 25, 40) + prose(n % 5, 60)) for n in range(60)] + [(None, None)] * 90
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_matches_brute_force(corpus(spark, rows), rows, passages.Passages(block_bytes=2500))
+
+
+def test_a_bucket_merges_all_its_shards_whatever_the_ids(spark):
+    strings = [(64 * n, 0, 0, 7, prose(n, 30).encode()) for n in range(60)]
+    rules = passages.Passages()
+    shards = passages._shard_transforms(spark.createDataFrame(strings, passages._STRINGS), rules)
+    assert shards.groupBy("bucket").count().collect() == [(0, rules.shards)]
+
+
+def test_texts_are_not_shuffled_to_their_marks(spark, capsys):
+    docs = corpus(spark, [(n, prose(0, 50)) for n in range(3)])
+    passages.remove_repeated_passages(docs).explain()
+    plan = capsys.readouterr().out
+    above_texts = plan[: plan.index("Bucketed: true")]
+    assert "text#" in above_texts and "Exchange" not in above_texts
