@@ -17,15 +17,14 @@ from tapelens.ingest import silver
 from tapelens.ingest.batch_log import Arrivals, BatchLog
 from tapelens.ingest.compaction import compact_appended
 from tapelens.ingest.partials import SYMBOL_BITS, bar_key, partial_bars
-from tapelens.ingest.quotes import decode, rejected_messages, valid_quotes
+from tapelens.ingest.quotes import rejected_messages, valid_quotes
 from tapelens.operators.merge import as_sources, digest, outdated
 from tapelens.session import cached, side_by_side
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
-from tapelens.streaming.admission import each_topic_batch
-from tapelens.streaming.metrics import metered
-from tapelens.streaming.runner import StreamRun, run_streams
+from tapelens.streaming.admission import run_batches
+from tapelens.streaming.runner import StreamRun
 
 # Room in a batch's number for the parts into which it may be cut by time.
 _PARTS = 1 << 32
@@ -35,16 +34,15 @@ def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool
     """Append the topic's quotes to the Bronze table and its other messages to the quarantine."""
 
     def store(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
-            side_by_side(
-                lake.spark,
-                lambda: _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch),
-                lambda: _append_once(lake.quarantine(), rejected_messages(decoded), batch),
-            )
+        side_by_side(
+            lake.spark,
+            lambda: _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch),
+            lambda: _append_once(lake.quarantine(), rejected_messages(decoded), batch),
+        )
         if run.upkeep_after(batch.number):
             compact_appended(lake.bronze(), lake.quarantine())
 
-    run_streams(lake, run, bronze=each_topic_batch(lake.spark, topic, run, _decoded, store))
+    run_batches("bronze", topic, lake, run, store)
 
 
 def consume(
@@ -80,17 +78,16 @@ def consume(
     def work_off(decoded: DataFrame, batch: Batch) -> None:
         span = f"unix_micros({floor_time('received_at', batch_seconds)})" if batch_seconds else None
         started = time.monotonic()
-        with cached(decoded):
-            for place, arrivals in enumerate(_arrivals(decoded, span)):
-                part = Batch(f"{batch.stream}/{batch_seconds}", batch.number * _PARTS + place)
-                within = f"{span} = {arrivals.start_micros}" if span else "true"
-                store(decoded.where(within), arrivals, part)
-                log.finish(arrivals, time.monotonic() - started)
-                if run.upkeep_after(batch.number + place):
-                    tidy_up(lake)
-                started = time.monotonic()
+        for place, arrivals in enumerate(_arrivals(decoded, span)):
+            part = Batch(f"{batch.stream}/{batch_seconds}", batch.number * _PARTS + place)
+            within = f"{span} = {arrivals.start_micros}" if span else "true"
+            store(decoded.where(within), arrivals, part)
+            log.finish(arrivals, time.monotonic() - started)
+            if run.upkeep_after(batch.number + place):
+                tidy_up(lake)
+            started = time.monotonic()
 
-    run_streams(lake, run, silver=each_topic_batch(lake.spark, topic, run, _decoded, work_off))
+    run_batches("silver", topic, lake, run, work_off)
 
 
 def tidy_up(lake: Lake) -> None:
@@ -100,10 +97,6 @@ def tidy_up(lake: Lake) -> None:
     compact_appended(*map(lake.named, appended))
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
-    return metered(decode(messages))
-
-
 def _arrivals(decoded: DataFrame, span: str | None) -> list[Arrivals]:
     """Sum up each span of arrivals. Only one row per span and minute of quotes is collected."""
     keyed = decoded.selectExpr("*", f"IF(reason IS NULL, {bar_key('fetched_at')}, NULL) AS key")

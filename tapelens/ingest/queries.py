@@ -1,5 +1,7 @@
 """Named queries over the polls and quote messages of a data folder."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.functions.clock import HOUR
@@ -14,6 +16,7 @@ __all__ = [
     "bronze_ingest",
     "consume_quotes",
     "consumer_batch_log",
+    "consumer_metrics",
     "ingest_counters",
     "minute_bars",
     "poll_cycle_stats",
@@ -65,6 +68,16 @@ def consumer_batch_log(spark: SparkSession, data_dir: str, batch_seconds: int =
     return log.read().drop("batch_date", "first_message_id")
 
 
+def consumer_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Consume the topic in batches of equal size, and return the counts that each one stored."""
+    lake, topic = Lake.scratch(spark, "consumer_metrics"), input_topic(data_dir)
+    batch_size = max(1, ceil(topic.read(spark).count() / batches))
+    consumer.consume(topic, lake, StreamRun(lake.path("checkpoints"), batch_size=batch_size))
+    counts = "message_count", "reject_count", "late_count"
+    metrics = lake.stream_metrics().where("message_count IS NOT NULL")
+    return metrics.select("batch_id", *counts, "arrived_through")
+
+
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute open, high, low, close and volume bars of all quotes."""
     return bars.minute_bars(quotes.quotes_in(input_topic(data_dir).read(spark), quotes.TICK))

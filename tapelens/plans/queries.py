@@ -1,5 +1,7 @@
 """Named queries that run several jobs over a data folder and return what they stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelens.config import (
@@ -25,6 +27,7 @@ from tapelens.sources.topics import FolderTopic, input_topic
 from tapelens.streaming.runner import StreamRun
 
 __all__ = [
+    "gold_changes",
     "gold_refresh",
     "investigate_live",
     "monitor_cycles",
@@ -44,6 +47,18 @@ def gold_refresh(spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_
     return refresh.describe_gold(lake)
 
 
+def gold_changes(spark: SparkSession, data_dir: str, rules: Detection = DEFAULT_RULES) -> DataFrame:
+    """Carry Gold over from five minutes ago, and return the symbols and hours that were rescored.
+
+    The first refresh of a date scores everything anew, and lists none.
+    """
+    lake = Lake.scratch(spark, "gold_changes")
+    load_bars(lake, read_input(spark, data_dir, "silver_bars"))
+    refresh.refresh_lake(lake, replace(rules, now=rules.now - REFRESH_INTERVAL), replay=True)
+    refresh.refresh_lake(lake, rules)
+    return refresh.describe_rescored(lake, rules.now)
+
+
 def quotes_to_feed(
     spark: SparkSession, data_dir: str, rules: Detection = AT_TOPIC_END
 ) -> DataFrame:

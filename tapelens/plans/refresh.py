@@ -24,6 +24,7 @@ from tapelens.detection.feed import anomaly_feed, flagged
 from tapelens.detection.price import price_anomalies
 from tapelens.detection.sectors import FRESH_FOR, sector_summary
 from tapelens.detection.volume import volume_anomalies
+from tapelens.functions import exprs
 from tapelens.functions.clock import instant, utc_hour
 from tapelens.ingest.compaction import compact_appended
 from tapelens.investigation.index import Anomalies, ReportIndex
@@ -66,8 +67,9 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
     """Do what ``refresh_gold`` would with the lake's own Silver bars and reports.
 
     Only the slots whose Silver folders have changed are read and written again, and only the
-    symbols and hours whose bars differ are rescored. The baseline is summed from totals that are
-    kept per slot. A ``replay`` sees only the bars and reports from before ``rules.now``.
+    symbols and hours whose bars differ are rescored; ``lake.rescored_hours`` lists them. The
+    baseline is summed from totals that are kept per slot. A ``replay`` sees only the bars and
+    reports from before ``rules.now``.
     """
 
     def seen(time_col: str) -> str:
@@ -84,6 +86,12 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
         renew(totals, sources, lambda slots: daily_moments(bars.read(slots), *bars.partition_by))
         return totals.read()
 
+    def changed() -> DataFrame:
+        hours = changes.changed_hours(before.read(renewed), bars.read(renewed))
+        listed = lake.rescored_hours()
+        listed.replace(hours.selectExpr("*", f"{instant(rules.now)} AS as_of"), rebalance=False)
+        return listed.read().drop("as_of")
+
     def reports_on(anomalies: DataFrame) -> DataFrame:
         index = ReportIndex(lake)
         dates = index.dates_of(Anomalies(anomalies))
@@ -98,8 +106,7 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
         if then is None:
             gold.score_all(lambda: baseline_from_days(moments(), rules))
         else:
-            hours = changes.changed_hours(before.read(renewed), bars.read(renewed))
-            gold.rescore(*side_by_side(lake.spark, lambda: checkpointed(hours), moments), then)
+            gold.rescore(*side_by_side(lake.spark, changed, moments), then)
         gold.store_feed(reports_on)
 
 
@@ -244,3 +251,30 @@ def describe_gold(lake: Lake) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(describe, GOLD_TABLES))
+
+
+def describe_rescored(lake: Lake, now: datetime) -> DataFrame:
+    """One row per symbol and hour that the refresh at ``now`` rescored, with its stored figures.
+
+    They are its baseline, and its scored bars and flags over the lookback. There are no rows if
+    that refresh scored everything, or if a later one has listed its own hours.
+    """
+    hours = lake.read("rescored_hours").where(f"as_of = {instant(now)}")
+    figures = {
+        "volume_baseline": ["avg_volume_20d", "stddev_volume_20d"],
+        "volume_anomalies": ["is_anomaly AS is_spike"],
+        "price_anomalies": ["is_anomaly AS is_move"],
+    }
+    rows = hours
+    for name, columns in figures.items():
+        scores = lake.read(name).selectExpr("symbol", "bar_hour", *columns)
+        rows = rows.unionByName(changes.in_hours(scores, hours), allowMissingColumns=True)
+    return rows.groupBy("symbol", "bar_hour").agg(
+        *exprs(
+            "min(since) AS changed_since",
+            *(f"max({name}) AS {name}" for name in figures["volume_baseline"]),
+            "count(is_spike) AS scored_bars",
+            "count_if(is_spike) AS volume_spikes",
+            "count_if(is_move) AS price_moves",
+        )
+    )

@@ -33,6 +33,7 @@ TABLE_NAMES = (
     "feed_marks",
     "daily_moments",
     "refresh_runs",
+    "rescored_hours",
     "anomaly_history",
     "volume_moments",
     "baselines",
@@ -250,6 +251,10 @@ class Lake:
         """The outcome and duration of every Gold refresh."""
         return self._table("gold/refresh_runs")
 
+    def rescored_hours(self) -> Table:
+        """The symbols and hours whose bars had changed at the last incremental Gold refresh."""
+        return self._table("gold/rescored_hours", schema=schemas.RESCORED_HOURS)
+
     def anomaly_history(self) -> Table:
         """The anomalies of all past days."""
         return self._table("history/anomalies", {"anomaly_date": "anomaly_date"})
@@ -339,7 +344,11 @@ class Lake:
         return self._table("live/progress_log", by_date, schema=schemas.PROGRESS_LOG)
 
     def stream_metrics(self) -> DataFrame:
-        """A row for each micro-batch of every stream; a figure that a stream lacks is null."""
+        """A row for each micro-batch of every stream; a figure that a stream lacks is null.
+
+        A job without windows that keeps to a batch size has its ``input_rows`` in a row for each
+        backlog, and its counts in a row for each batch.
+        """
         folder = Folder(self.spark, self.path(STREAM_METRICS))
         reader = self.spark.read.schema(schemas.STREAM_METRICS)
         return reader.json([folder.path] if folder.exists() else [])

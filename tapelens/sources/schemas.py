@@ -126,6 +126,8 @@ PROGRESS_LOG = """
     arrived_through TIMESTAMP, waiting_messages BIGINT, closed_bars BIGINT, open_bars BIGINT,
     duration_seconds DOUBLE"""
 
+RESCORED_HOURS = "symbol STRING, bar_hour SMALLINT, since TIMESTAMP, as_of TIMESTAMP"
+
 STREAM_METRICS = """
     job STRING, stream_id STRING, batch_id BIGINT, started_at TIMESTAMP, duration_seconds DOUBLE,
     input_rows BIGINT, message_count BIGINT, reject_count BIGINT, late_count BIGINT,

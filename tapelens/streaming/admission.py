@@ -6,20 +6,23 @@ its own from the files or partitions that hold it. The cuts are stored before th
 each finished batch leaves a mark, so a restart goes on in the middle of a backlog.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapelens.functions import exprs
+from tapelens.ingest.quotes import COLUMNS, decode
 from tapelens.operators.ranking import numbered
 from tapelens.session import cached
 from tapelens.sources.arrivals import OrderedSource, Span
 from tapelens.sources.files import Folder
+from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
-from tapelens.streaming.runner import StreamRun, each_batch
+from tapelens.streaming.metrics import metered, recorded_batch
+from tapelens.streaming.runner import StreamRun, each_batch, run_streams
 
 _CUTS_READ_AT_ONCE = 256
 
@@ -69,17 +72,34 @@ def each_admission(
     return each_batch(source.places(spark), work_off)
 
 
-def each_topic_batch(
-    spark: SparkSession,
+def run_batches(
+    job: str,
     topic: Topic,
+    lake: Lake,
     run: StreamRun,
-    prepare: Callable[[DataFrame], DataFrame],
     handle: Callable[[DataFrame, Batch], None],
-) -> DataStreamWriter:
-    """For jobs that need no order: admit the messages only if there is a batch size to keep."""
+    wanted: Collection[str] = tuple(COLUMNS),
+) -> None:
+    """Run a job that needs no order on batches of decoded, cached messages, with their metrics.
+
+    The messages go through admission only if there is a batch size to keep.
+    """
+
+    def as_read(messages: DataFrame, batch: Batch) -> None:
+        with cached(messages):
+            handle(messages, batch)
+
+    def as_admitted(taken: Admission) -> None:
+        decoded = decode(taken.rows, wanted)
+        with recorded_batch(lake, job, taken.batch, decoded, taken.size) as messages:
+            handle(messages, taken.batch)
+
     if run.batch_size is None:
-        return each_batch(prepare(topic.stream(spark, run.read_size)), handle)
-    return each_admission(spark, topic, run, lambda taken: handle(prepare(taken.rows), taken.batch))
+        stream = decode(topic.stream(lake.spark, run.read_size), wanted)
+        writer = each_batch(metered(stream), as_read)
+    else:
+        writer = each_admission(lake.spark, topic, run, as_admitted)
+    run_streams(lake, run, **{job: writer})
 
 
 def cut(places: DataFrame, batch_size: int | None, first_number: int = 0) -> DataFrame:

@@ -1,7 +1,8 @@
 """What every stream did in each micro-batch, stored while it runs and at the cost of no job.
 
 ``metered`` has Spark count a stream's messages as they pass. A listener adds what Spark reports of
-the batch anyway, and writes one line of JSON, which ``Lake.stream_metrics`` reads.
+the batch anyway, and writes one line of JSON, which ``Lake.stream_metrics`` reads. Batches of an
+exact size are cut within a micro-batch, where no listener sees them, so each writes its own line.
 """
 
 import json
@@ -9,17 +10,20 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tapelens.functions import exprs
 from tapelens.functions.clock import iso_text
 from tapelens.ingest.bars import CLOSING_TIME
+from tapelens.session import cached
 from tapelens.sources.files import Folder
 from tapelens.sources.lake import STREAM_METRICS, Lake
+from tapelens.sources.table import Batch
 
 # What a decoded message is to a job without windows. It takes late quotes too, but they tell of
 # trouble upstream.
@@ -34,9 +38,34 @@ _LAST_EVENT_SECONDS = 60
 
 def metered(messages: DataFrame, fate: str = QUOTE_FATE) -> DataFrame:
     """Count the messages, and those whose ``fate`` is reject, late or straggler."""
-    counts = (f"count_if({fate} = '{f}') AS {f}_count" for f in ("reject", "late", "straggler"))
-    newest = f"{iso_text('max(received_at)')} AS arrived_through"
-    return messages.observe(_OBSERVATION, *exprs("count(*) AS message_count", *counts, newest))
+    return messages.observe(_OBSERVATION, *_counters(fate))
+
+
+@contextmanager
+def recorded_batch(
+    lake: Lake, job: str, batch: Batch, messages: DataFrame, size: int
+) -> Iterator[DataFrame]:
+    """Keep a batch of ``size`` decoded messages cached for the block, then store its metrics once.
+
+    They are counted as the block's own jobs fill the cache. A job is spent on counting only if that
+    does not add up to ``size``, as after a replay that had nothing to write or a lost executor.
+    """
+    started = datetime.now(UTC)
+    with cached(metered(messages)) as counted:
+        yield counted
+        counts = _observed(counted)
+        if counts.get("message_count") != size:
+            counts = counted.agg(*_counters(QUOTE_FATE)).first().asDict()
+    figures = {
+        "job": job,
+        "stream_id": batch.stream,
+        "batch_id": batch.number,
+        "started_at": started.isoformat(),
+        "duration_seconds": (datetime.now(UTC) - started).total_seconds(),
+    }
+    # Dated by its arrivals, the file has the same name whenever the batch is replayed.
+    name = f"{counts['arrived_through'][:10]}-{batch.stream.replace('/', '-')}-{batch.number}.json"
+    Folder(lake.spark, lake.path(STREAM_METRICS)).create_text(name, json.dumps(figures | counts))
 
 
 @contextmanager
@@ -90,6 +119,18 @@ def _recorder_of(spark: SparkSession) -> _Recorder:
     return recorder
 
 
+def _counters(fate: str) -> list[Column]:
+    counts = (f"count_if({fate} = '{f}') AS {f}_count" for f in ("reject", "late", "straggler"))
+    newest = f"{iso_text('max(received_at)')} AS arrived_through"
+    return exprs("count(*) AS message_count", *counts, newest)
+
+
+def _observed(cached_messages: DataFrame) -> dict:
+    """The counts so far. An ``Observation`` would wait for ever if no job has read the rows."""
+    counts = cached_messages.select("*")._jdf.queryExecution().observedMetrics().get(_OBSERVATION)
+    return json.loads(counts.get().json()) if counts.isDefined() else {}
+
+
 def _figures(progress: StreamingQueryProgress) -> dict:
     observed, operators = progress.observedMetrics.get(_OBSERVATION), progress.stateOperators
     return {

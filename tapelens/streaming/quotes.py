@@ -14,7 +14,7 @@ from tapelens.operators.sequences import join_spells, spells
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch
 from tapelens.sources.topics import Topic
-from tapelens.streaming.admission import each_topic_batch
+from tapelens.streaming.admission import run_batches
 from tapelens.streaming.metrics import metered
 from tapelens.streaming.runner import StreamRun, appending, each_batch, run_streams
 from tapelens.streaming.windows import WindowJob, run_windows
@@ -43,13 +43,13 @@ def keep_unique_quotes(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
     copy that is read after its repeat takes that one's place, so the order of files is immaterial.
     """
 
-    def store(quotes: DataFrame, batch: Batch) -> None:
-        keep_least(lake.unique_quotes(), first_copies(quotes), POLL_KEY, "message_id")
+    def store(messages: DataFrame, batch: Batch) -> None:
+        firsts = first_copies(valid_quotes(messages))
+        keep_least(lake.unique_quotes(), firsts, POLL_KEY, "message_id")
         if run.upkeep_after(batch.number):
             compact_appended(lake.unique_quotes())
 
-    writer = each_topic_batch(lake.spark, topic, run, _metered_quotes, store)
-    run_streams(lake, run, unique_quotes=writer)
+    run_batches("unique_quotes", topic, lake, run, store, TICK)
     return lake.unique_quotes().read().drop("quote_date", "quote_hour")
 
 

@@ -159,6 +159,9 @@ def test_only_the_symbols_and_hours_of_changed_bars_are_rescored(
         refresh_lake(lake, rules)
     assert {tuple(row.values()) for row in volumes} == {("AAA", 16), ("AAA", None)}
     assert [row["symbol"] for row in prices] == ["AAA"] * (5 + 2)
+    listed = by_key(refresh.describe_rescored(lake, rules.now), "bar_hour", "changed_since")
+    assert set(listed) == {(16, at("16:30")), (None, at("16:40"))}
+    assert sum(row["scored_bars"] for row in listed.values()) == len(volumes)
     assert [lake.gold(name).folders({("15",)}) for name in GOLD_TABLES[2:4]] == untouched
     assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
 

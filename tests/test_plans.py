@@ -23,6 +23,7 @@ REPEATS = {
 
 # Two batches or cycles show every plan that more would.
 SHORTENED = {
+    "consumer_metrics": {"batches": 2},
     "stream_progress_log": {"batches": 2},
     "monitor_cycles": {"cycles": Cycles(NOW - minutes(5), NOW)},
 }

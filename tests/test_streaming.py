@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tapelens.config import DEFAULT_RULES
 from tapelens.detection.queries import volume_baseline
-from tapelens.ingest.consumer import consume
+from tapelens.ingest.consumer import consume, ingest_bronze
 from tapelens.sources import schemas
 from tapelens.sources.inputs import read_input, stream_parquet
 from tapelens.sources.topics import FolderTopic
 from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates
+from tapelens.streaming.metrics import _observed
 from tapelens.streaming.runner import StreamRun
 from tests import odd_data
 from tests.compare import assert_matches_sql, rows_of
@@ -139,6 +140,36 @@ def test_streams_without_windows_store_their_counts_too(folder, lake, run):
     ]
 
 
+def test_batches_of_an_exact_size_store_their_counts_once_across_a_stop(
+    folder, lake, run, monkeypatch
+):
+    counted_in_passing = []
+
+    def stop_at_first(messages) -> dict:
+        counts = _observed(messages)
+        counted_in_passing.append(counts.get("message_count", 0))
+        if len(counted_in_passing) == 1:
+            raise RuntimeError("stopped on purpose")
+        return counts
+
+    monkeypatch.setattr("tapelens.streaming.metrics._observed", stop_at_first)
+    late = quote(3, at("16:00"), received=at("17:01"))
+    deliver(folder, "quote_messages", [quote(1, NOW), message(2, "no quote"), late])
+    topic, run = FolderTopic(str(folder)), replace(run, batch_size=2)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        ingest_bronze(topic, lake, run)
+    ingest_bronze(topic, lake, run)
+
+    # The replay has nothing left to write, so it alone needs a job to count.
+    assert counted_in_passing == [2, 0, 1]
+    figures = "job", "batch_id", "message_count", "reject_count", "late_count", "arrived_through"
+    batches = lake.stream_metrics().where("input_rows IS NULL AND started_at IS NOT NULL")
+    assert sorted(tuple(row.values()) for row in rows_of(batches.select(*figures))) == [
+        ("bronze", 0, 2, 1, 0, NOW),
+        ("bronze", 1, 1, 0, 1, at("17:01")),
+    ]
+
+
 def test_a_batch_touches_the_closes_of_its_own_symbols_only(spark, folder, lake, run):
     first = [quote(n, NOW, symbol=f"S{n}") for n in range(4)]
     rising = [quote(10 + n, NOW + minutes(2 * n), 100 + n, symbol="S0") for n in range(1, 7)]
