@@ -178,7 +178,8 @@ class Lake:
             _BY_BAR_HOUR,
             sort_by=["bar_key"],
             schema=schemas.PARTIAL_BARS,
-            parquet={"parquet.page.row.count.limit": 32},
+            # Unless checked earlier, the first page takes 100 rows, and the late bars lie in it.
+            parquet={"parquet.page.row.count.limit": 32, "parquet.page.size.row.check.min": 32},
         )
 
     def bar_revisions(self) -> Table:

@@ -238,6 +238,16 @@ def test_a_late_quote_reads_no_other_quote_and_a_page_of_partial_bars(
     assert scan.metrics().apply("numOutputRows").value() <= 33
 
 
+def test_the_first_page_of_partial_bars_is_as_small_as_the_others(spark, lake):
+    crowd = [quote(n, NOW + minutes(n > 0), symbol=f"S{n}") for n in range(300)]
+    lake.partial_bars().append(partial_bars(quotes_in(frame(spark, "quote_messages", crowd))))
+    key = column(lake.read("partial_bars"), "bar_key")[0]
+    late = lake.read("partial_bars").where(Reach([(key, key)]).by_key())
+    assert [row.symbol for row in late.collect()] == ["S0"]
+    scan = late._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 33
+
+
 def test_bars_are_whole_where_another_job_has_filled_bronze_first(topic, lake, run, tmp_path):
     ingest_bronze(topic, lake, replace(run, read_size=None), symbol_folders=False)
     consume(topic, lake, replace(run, batch_size=40))
