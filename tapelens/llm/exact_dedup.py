@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelens.llm.corpus import first_of_each, key_columns, text_or_empty, whole_row
+from tapelens.llm.corpus import first_of_each, key_columns, split_off, text_or_empty, whole_row
 from tapelens.operators.joins import lookup
 from tapelens.session import stored
 
@@ -55,14 +55,22 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, counters: int = COUNTERS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one row of each text, with all its columns."""
-    winners = verified_winners(_stored_digests(docs, id_col, text_col), counters)
-    rows = docs.select(
-        text_digest(text_col).alias("digest"), key_columns(id_col, text_col)[0], whole_row()
-    )
-    rows = rows.join(F.broadcast(winners), "digest", "left")
-    rest = rows.where("winner IS NULL OR id_key = winner.id_key").select("digest", "id_key", "row")
-    return first_of_each(rest, ["digest"], ["id_key"]).select("row.*")
+    """Keep one row of each text, with all its columns.
+
+    Digests show which texts have no copy. Those rows stay where they are and are not hashed again.
+    """
+    digests = _stored_digests(docs, id_col, text_col)
+    winners = F.broadcast(verified_winners(digests, counters))
+    rest = digests.join(winners, "digest", "left_anti")
+    repeated = rest.groupBy("digest").count().where("count > 1").select("digest")
+    copies = lookup(rest, repeated, ["digest"], "inner")
+    copies = stored(copies.unionByName(digests.join(winners, "digest", "left_semi")), "copies")
+
+    rows, alone = split_off(docs.select(*key_columns(id_col, text_col), whole_row()), copies)
+    rows = rows.select(text_digest(F.col("row")[text_col]).alias("digest"), "id_key", "row")
+    rows = rows.join(winners, "digest", "left").where("winner IS NULL OR id_key = winner.id_key")
+    kept = first_of_each(rows.select("digest", "id_key", "row"), ["digest"], ["id_key"])
+    return kept.select("row").union(alone.select("row")).select("row.*")
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -91,7 +99,7 @@ def _stored_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Once stored, ``serial`` tells repeated rows apart in the same way for every reader."""
     digests = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        key_columns(id_col, text_col)[0],
+        *key_columns(id_col, text_col),
         text_digest(text_col).alias("digest"),
         F.monotonically_increasing_id().alias("serial"),
     )

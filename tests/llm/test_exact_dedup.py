@@ -56,5 +56,21 @@ def test_the_summary_is_bounded_and_misses_no_frequent_digest(spark):
     assert 10_000 - 60_000 / 16 <= found[b"-2"] <= 10_000
 
 
+def test_only_texts_with_copies_are_compared(spark, monkeypatch):
+    compared, first_of_each = [], exact_dedup.first_of_each
+
+    def noting(rows, *order):
+        compared.extend(row.row.doc_id for row in rows.collect())
+        return first_of_each(rows, *order)
+
+    monkeypatch.setattr(exact_dedup, "first_of_each", noting)
+    hot, single = [(n, "hot") for n in range(90)], [(n, f"text {n}") for n in range(100, 110)]
+    docs = corpus(spark, [*hot, *single, (200, "a pair"), (201, "a\tpair")])
+    kept = exact_dedup.drop_exact_duplicates(docs, counters=1)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(100, 110), 200]
+    assert sorted(compared) == [0, 200, 201]
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert exact_dedup.exact_duplicates(corpus(spark, [])).collect() == []
+    assert exact_dedup.drop_exact_duplicates(corpus(spark, [])).collect() == []
