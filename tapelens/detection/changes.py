@@ -29,6 +29,19 @@ def in_hours(rows: DataFrame, hours: DataFrame, how: str = "left_semi") -> DataF
     return rows.join(keys, F.expr("symbol = _symbol AND bar_hour <=> _hour"), how)
 
 
+def edge_bars(bars: DataFrame, *parts: str) -> DataFrame:
+    """Each symbol's first and last five bars for each value of the ``parts``, which name a date.
+
+    A move that begins before a span of time or ends after it touches no other bar of the span. So
+    in ``move_limits`` and ``changed_moves``, its edges can stand in for a span that lies wholly
+    after the start of the lookback and before every change.
+    """
+    span = f"(PARTITION BY symbol, {', '.join(parts)} ORDER BY bar_time)"
+    at_an_end = (f"{way}(bar_time, {MOVE_BARS}) OVER {span} IS NULL" for way in ("lag", "lead"))
+    marked = bars.selectExpr("*", f"{' OR '.join(at_an_end)} AS _is_edge")
+    return marked.where("_is_edge").drop("_is_edge")
+
+
 def move_limits(bars: DataFrame, hours: DataFrame, then: Detection, now: Detection) -> DataFrame:
     """Per affected symbol: its moves are void ``through`` one time, and changed ``since`` another.
 
@@ -43,7 +56,7 @@ def move_limits(bars: DataFrame, hours: DataFrame, then: Detection, now: Detecti
 
 
 def with_standing(moves: DataFrame, limits: DataFrame, rules: Detection) -> DataFrame:
-    """Add to stored price anomalies whether each still ``stands``, by the ``move_limits``."""
+    """Add to price anomalies or their bars whether each move ``stands``, by the ``move_limits``."""
     void = f"bar_time < {instant(rules.tested_from)} OR bar_time <= through OR bar_time >= since"
     limited = lookup(moves, limits, ["symbol"])
     return limited.selectExpr(*moves.columns, f"({void}) IS NOT TRUE AS stands")

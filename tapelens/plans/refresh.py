@@ -4,6 +4,10 @@ Every table of scores records the version of the Gold bars and the rules that it
 all of them are current for the bars as a refresh finds them, it rescores only what the changed bars
 reach. After a stop half-way, under other rules, or on a new date, which moves every baseline, it
 scores everything. The tables come out the same either way.
+
+Rescoring does not read the whole lookback either. Volumes need the slots of the changed hours of
+the day. Prices need the slots at the start of the lookback and those from the earliest change on;
+of the slots in between, each symbol's first and last five bars do, and these are kept apart.
 """
 
 import logging
@@ -29,7 +33,8 @@ from tapelens.functions.clock import instant, utc_hour
 from tapelens.ingest.compaction import compact_appended
 from tapelens.investigation.index import Anomalies, ReportIndex
 from tapelens.operators.merge import digest, folder_digests, renew
-from tapelens.session import cached, checkpointed, side_by_side
+from tapelens.plans.slots import slots_at, slots_before, slots_from, slots_inside
+from tapelens.session import checkpointed, side_by_side
 from tapelens.sources.lake import GOLD_TABLES, LOADED_SLOT, Lake
 from tapelens.sources.table import Partition, Table
 
@@ -81,10 +86,19 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
         built = new.selectExpr("*", f"string({utc_hour('bar_time')}) AS slot")
         return old.selectExpr("*", _LOADED).union(built).where(seen("bar_time"))
 
-    def moments() -> DataFrame:
+    def moments() -> Table:
         totals = lake.daily_moments()
         renew(totals, sources, lambda slots: daily_moments(bars.read(slots), *bars.partition_by))
-        return totals.read()
+        return totals
+
+    def thinned(start: datetime) -> DataFrame:
+        recent = slots_from(bars.partitions, start)
+        inner = slots_inside(recent, rules.tested_from, rules.now)
+        if not (settled := slots_before(inner, renewed)):
+            return bars.read(recent)
+        edges, theirs = lake.edge_bars(), {slot: sources[slot] for slot in inner}
+        renew(edges, theirs, lambda slots: changes.edge_bars(bars.read(slots), *bars.partition_by))
+        return bars.read(recent - settled).unionByName(edges.read(settled))
 
     def changed() -> DataFrame:
         hours = changes.changed_hours(before.read(renewed), bars.read(renewed))
@@ -104,9 +118,10 @@ def refresh_lake(lake: Lake, rules: Detection, replay: bool = False) -> None:
         renewed = renew(bars, sources, bars_of)
         gold = _Refresh(lake, bars, rules)
         if then is None:
-            gold.score_all(lambda: baseline_from_days(moments(), rules))
+            gold.score_all(lambda: baseline_from_days(moments().read(), rules))
         else:
-            gold.rescore(*side_by_side(lake.spark, changed, moments), then)
+            inputs = side_by_side(lake.spark, changed, moments, lambda: thinned(then.tested_from))
+            gold.rescore(*inputs, then)
         gold.store_feed(reports_on)
 
 
@@ -158,12 +173,15 @@ class _Refresh:
 
         side_by_side(self._lake.spark, volumes, prices, self._sum_up_sectors)
 
-    def rescore(self, hours: DataFrame, moments: DataFrame, then: Detection) -> None:
-        """Carry the scores over from ``then``, given the ``changed_hours`` since."""
+    def rescore(self, hours: DataFrame, moments: Table, bars: DataFrame, then: Detection) -> None:
+        """Carry the scores over from ``then``, given the ``changed_hours`` since.
+
+        ``bars`` are those of the lookback at that time, thinned to ``edge_bars`` where these do.
+        """
         side_by_side(
             self._lake.spark,
             lambda: self._rescore_volumes(hours, moments),
-            lambda: self._rescore_prices(hours, then),
+            lambda: self._rescore_prices(hours, bars, then),
             self._sum_up_sectors,
         )
 
@@ -171,38 +189,39 @@ class _Refresh:
         anomalies = flagged(self._lake.read("volume_anomalies"), self._lake.read("price_anomalies"))
         self._store("anomaly_feed", anomaly_feed(anomalies, reports_on(anomalies), self._rules.now))
 
-    def _rescore_volumes(self, hours: DataFrame, moments: DataFrame) -> None:
+    def _rescore_volumes(self, hours: DataFrame, moments: Table) -> None:
         table, rules = self._lake.gold("volume_anomalies"), self._rules
+        hours_of_day = table.partitions_of(hours)
+        totals = moments.read(slots_at(moments.partitions, hours_of_day))
         others = changes.in_hours(self._lake.read("volume_baseline"), hours, "left_anti")
-        moved = baseline_from_days(changes.in_hours(moments, hours), rules)
+        moved = baseline_from_days(changes.in_hours(totals, hours), rules)
         usual = self._store("volume_baseline", others.union(moved)).read()
 
         is_recent = f"bar_time >= {instant(rules.tested_from)}"
-        aged = table.read().where(f"NOT {is_recent}")
-        slots = table.partitions_of(aged.select("bar_hour").union(hours.select("bar_hour")))
+        slots = hours_of_day | table.partitions_of(table.read().where(f"NOT {is_recent}"))
         kept = changes.in_hours(table.read(slots).where(is_recent), hours, "left_anti")
-        reached = changes.in_hours(self._bars_from(rules.tested_from), hours)
+        recent = slots_from(self._bars.partitions, rules.tested_from)
+        reached = changes.in_hours(self._bars.read(slots_at(recent, hours_of_day)), hours)
         rows = kept.drop("slot").union(volume_anomalies(reached, usual, rules))
         self._store("volume_anomalies", rows, slots)
 
-    def _rescore_prices(self, hours: DataFrame, then: Detection) -> None:
+    def _rescore_prices(self, hours: DataFrame, bars: DataFrame, then: Detection) -> None:
         table, rules = self._lake.gold("price_anomalies"), self._rules
-        bars = self._bars_from(then.tested_from)
+        bars = bars.where(f"bar_time >= {instant(then.tested_from)}")
         limits = checkpointed(changes.move_limits(bars, hours, then, rules))
-        with cached(changes.changed_moves(bars, limits, rules)) as moves:
-            void = changes.with_standing(table.read(), limits, rules).where("NOT stands")
-            slots = table.partitions_of(void.select("bar_hour").union(moves.select("bar_hour")))
-            kept = changes.with_standing(table.read(slots), limits, rules).where("stands")
-            self._store("price_anomalies", kept.select(moves.columns).union(moves), slots)
+        # A move that no longer stands is that of such a bar, or of one that has left its hour.
+        void = changes.with_standing(bars, limits, rules).where("NOT stands")
+        slots = table.partitions_of(void.select("bar_hour").union(hours.select("bar_hour")))
+        kept = changes.with_standing(table.read(slots), limits, rules).where("stands")
+        moves = changes.changed_moves(bars, limits, rules)
+        self._store("price_anomalies", kept.select(moves.columns).union(moves), slots)
 
     def _sum_up_sectors(self) -> None:
         now = as_utc(self._rules.now)
         self._store("sector_summary", sector_summary(self._bars_from(now - FRESH_FOR), now))
 
     def _bars_from(self, start: datetime) -> DataFrame:
-        earlier = self._bars.partitions_between(None, start.date())
-        over = {slot for slot in earlier if slot[0] < str(start.date())}
-        return self._bars.read(self._bars.partitions - over)
+        return self._bars.read(slots_from(self._bars.partitions, start))
 
     def _store(self, name: str, rows: DataFrame, slots: set[Partition] | None = None) -> Table:
         # A whole table comes out of a shuffle. Kept and new rows would add up to ever more files.

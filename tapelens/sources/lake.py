@@ -32,6 +32,7 @@ TABLE_NAMES = (
     "batch_log",
     "feed_marks",
     "daily_moments",
+    "edge_bars",
     "refresh_runs",
     "rescored_hours",
     "anomaly_history",
@@ -248,6 +249,10 @@ class Lake:
         """The volume totals of each slot of the Gold bars, from which the baseline is summed."""
         return self._table("gold/daily_moments", {"trade_date": "trade_date", "slot": "slot"})
 
+    def edge_bars(self) -> Table:
+        """Each symbol's first and last five bars in the recent slots of the Gold bars."""
+        return self._table("gold/edge_bars", {"trade_date": "trade_date", "slot": "slot"})
+
     def refresh_runs(self) -> Table:
         """The outcome and duration of every Gold refresh."""
         return self._table("gold/refresh_runs")

@@ -19,6 +19,7 @@ from tapelens.plans.monitor import Cycles, run_cycles
 from tapelens.plans.refresh import refresh_gold, refresh_lake
 from tapelens.sources.inputs import read_input
 from tapelens.sources.lake import GOLD_TABLES, Lake
+from tapelens.sources.table import Table
 from tapelens.sources.topics import FolderTopic
 from tapelens.streaming.runner import StreamRun
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -173,6 +174,53 @@ def test_only_the_symbols_and_hours_of_changed_bars_are_rescored(
     assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
 
 
+def test_a_refresh_opens_no_slot_between_the_oldest_hour_and_the_first_change(
+    spark, lake, monkeypatch
+):
+    def store(symbol: str, length: int, *starts: str, is_new: bool = True) -> None:
+        rows = []
+        for place, start in enumerate(starts):
+            closes = [100 + (7 * n + 3 * place + length) % 11 for n in range(length)]
+            rows += bar_series(symbol, at(start), closes, closes)
+        lake.silver().append(frame(spark, "silver_bars", rows).selectExpr("*", f"{is_new} is_new"))
+
+    def slots_read_at(minute: int) -> set[tuple]:
+        opened, read = set(), Table.read
+
+        def noted(table, partitions=None):
+            if table.path.endswith("gold_bars"):
+                opened.update(table.partitions if partitions is None else partitions)
+            return read(table, partitions)
+
+        rules = replace(DEFAULT_RULES, now=NOW + minutes(minute))
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "read", noted)
+            patch.delattr(refresh._Refresh, "score_all")
+            refresh_lake(lake, rules)
+        assert_as_if_rebuilt(lake, lake.silver_bars(), rules)
+        return opened
+
+    # The five bars before or after any of RARE's lie in several slots.
+    spells = "2025-03-11 17:06", "2025-03-12 09:00", "2025-03-12 14:00", "09:00", "12:00"
+    store("BUSY", 30, *spells)
+    store("RARE", 2, *spells)
+    store("OLD", 30, "2025-03-12 13:45", is_new=False)
+    refresh_lake(lake, DEFAULT_RULES)
+    refresh_lake(lake, replace(DEFAULT_RULES, now=NOW + minutes(5)))
+    assert lake.edge_bars().read().count() == 4 * (10 + 2) + 10
+
+    for symbol in ("BUSY", "RARE", "OLD"):
+        store(symbol, 3, "17:06")
+    both_ends = {("2025-03-11", "17"), ("2025-03-13", "17")}
+    assert slots_read_at(10) == both_ends | {("2025-03-12", "loaded")}
+
+    # A late bar moves the edges of its slot, and the next bars are compared with the new ones.
+    store("RARE", 1, "12:30")
+    assert ("2025-03-12", "14") not in slots_read_at(15)
+    store("RARE", 1, "17:16")
+    assert slots_read_at(20) == both_ends | {("2025-03-12", "loaded")}
+
+
 def test_a_cycle_that_is_run_twice_keeps_every_task_and_logs_every_call(spark, odd_dir, lake):
     load_bars(lake, read_input(spark, odd_dir, "silver_bars"))
     refresh_lake(lake, DEFAULT_RULES)
