@@ -87,13 +87,13 @@ def group_variants(
 
     both_ways = near_pairs(vocabulary, scheme).selectExpr("stack(2, a, b, b, a) AS (variant, word)")
     neighbours = (
-        lookup(both_ways, vocabulary, ["word"], "inner")
+        lookup(both_ways, _shuffled(vocabulary), ["word"], "inner")
         .groupBy("variant")
         .agg(*exprs("count(*) AS n_near", "min(struct(-n AS rarity, word)) AS best"))
         .withColumnRenamed("variant", "word")
     )
     dominant = f"-best.rarity >= {dominance} * n"
-    judged = vocabulary.join(neighbours, "word", "left").selectExpr(
+    judged = vocabulary.join(_shuffled(neighbours), "word", "left").selectExpr(
         "word",
         f"IF({dominant}, best.word, NULL) AS form",
         "n",
@@ -101,7 +101,7 @@ def group_variants(
         f"IF({dominant}, -best.rarity, NULL) AS form_n",
     )
     judged = stored(judged, "word-forms")
-    return judged.join(_roots(judged), "word", "left").selectExpr(
+    return judged.join(_shuffled(_roots(judged)), "word", "left").selectExpr(
         "word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n"
     )
 
@@ -127,7 +127,7 @@ def candidate_pairs(vocabulary: DataFrame, scheme: PartEnum = PartEnum()) -> Dat
     others = blocked.selectExpr(
         "bucket", f"{every} AS a_block", f"{own} AS b_block", "word AS b", "is_longer"
     )
-    pairs = shorter.join(others, ["bucket", "a_block", "b_block"])
+    pairs = shorter.join(_shuffled(others), ["bucket", "a_block", "b_block"])
     return pairs.where("is_longer OR a < b").select("a", "b")
 
 
@@ -153,6 +153,15 @@ def signatures(vocabulary: DataFrame, scheme: PartEnum = PartEnum()) -> DataFram
     return projected.selectExpr("word", f"array({', '.join(hashes)}) AS signatures")
 
 
+def _shuffled(words: DataFrame) -> DataFrame:
+    """Keep both sides of a join with ``words`` off the driver.
+
+    Spark judges them by the compressed files that they come from, even after each word has been
+    multiplied by its signatures, and would broadcast millions of rows as if they were few.
+    """
+    return words.hint("merge")
+
+
 def _bucketed(signed: DataFrame) -> DataFrame:
     """Split each signature by the length of a pair's shorter word and by the half left intact.
 
@@ -177,7 +186,8 @@ def _roots(forms: DataFrame) -> DataFrame:
     """
     links = forms.where("form IS NOT NULL").selectExpr("word", "form AS root")
     while True:
-        onward = lookup(links, links.selectExpr("word AS root", "root AS next"), ["root"])
+        steps = links.selectExpr("word AS root", "root AS next")
+        onward = lookup(links, _shuffled(steps), ["root"])
         jumped = stored(onward, "word-roots")
         links = jumped.selectExpr("word", "coalesce(next, root) AS root")
         if jumped.where("next IS NOT NULL").isEmpty():

@@ -96,3 +96,18 @@ def test_an_empty_table_has_no_words(spark):
 def test_a_layout_that_would_lose_pairs_is_refused():
     with pytest.raises(ValueError, match="more parts"):
         PartEnum(groups=1, parts=2)
+
+
+def test_words_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    joins = []
+
+    def note(rows) -> None:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.extend(line for line in plan.splitlines() if "Join " in line)
+
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: note(rows) or write(rows)))
+    note(group_variants(words_table(spark, ["house"] * 6 + ["mouse"] * 3)))
+    of_words = [join for join in joins if any(key in join for key in ("a_block", "word", "root"))]
+    assert len(of_words) >= 5 and not [join for join in of_words if "Broadcast" in join]
