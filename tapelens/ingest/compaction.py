@@ -1,6 +1,7 @@
 """Merge the small files that batch-wise appends leave behind."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -37,12 +38,11 @@ def compact(
         crowded = table.partitions_named_in(plan)
         if not crowded:
             return
-        rows = table.read(crowded)
         tasks = _tasks_for(table, plan)
         # A large folder is dealt out to several tasks, one for each file that it is to have.
-        wishes = plan.select("folder", "wanted")
-        planned = lookup(rows.selectExpr("*", folder), wishes, ["folder"], "inner")
-        file_number = f"pmod(xxhash64({', '.join(rows.columns)}), wanted)"
+        planned = table.sweep(crowded, partial(_planned, plan, folder))
+        columns = planned.drop("folder", "wanted").columns
+        file_number = f"pmod(xxhash64({', '.join(columns)}), wanted)"
         arranged = planned.repartition(tasks, *exprs("folder", file_number))
         table.replace_folders(arranged.drop("folder", "wanted"), crowded)
         # Merged files compress better, so a folder that kept several may now fit in fewer.
@@ -55,6 +55,12 @@ def compact_appended(*tables: Table) -> None:
         compact(table, table.appended_partitions)
 
 
+def _planned(plan: DataFrame, folder: str, rows: DataFrame) -> DataFrame:
+    """The rows of the folders that are to be merged, with the number of files ``wanted``."""
+    wishes = plan.select("folder", "wanted")
+    return lookup(rows.selectExpr("*", folder), wishes, ["folder"], "inner")
+
+
 def _tasks_for(table: Table, plan: DataFrame) -> int:
     """A task per full file to be written, and at least one per core if there are files enough."""
     size, files = plan.selectExpr("sum(bytes)", "sum(wanted)").first()
@@ -73,4 +79,6 @@ def compact_bronze(bronze: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFr
         "min(message_id) AS first_message_id",
         "max(message_id) AS last_message_id",
     )
-    return bronze.read().groupBy(*keys).agg(*figures).join(before, keys).join(after, keys)
+    folders = bronze.sweep().groupBy(*keys).agg(*figures)
+    # The planner cannot tell how many folders a listing will find, so none is broadcast.
+    return folders.join(before.hint("merge"), keys).join(after.hint("merge"), keys)

@@ -19,7 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -31,6 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tapelens.functions.text import quoted_list
 from tapelens.session import default_settings
 from tapelens.sources.files import Folder
+from tapelens.sources.small_files import list_files, read_files, write_files
 
 # The values of a table's partition columns, as they are written in folder names.
 Partition = tuple[str, ...]
@@ -143,9 +144,28 @@ class Table:
         schema = self._schema()
         return self._live(partial(self._scan, "parquet", schema), partitions).drop("write")
 
+    def sweep(
+        self,
+        partitions: Collection[Partition] | None = None,
+        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """What ``pick`` leaves of ``read``, for jobs that go through very many subfolders.
+
+        On a disk, tasks list and open the subfolders, so the driver never holds their names.
+        ``pick`` may filter by the folder columns and add others; a folder that it drops is not
+        opened. No other filter reaches the files, and the planner cannot tell the result's size.
+        """
+        if not self._disk_root:
+            return pick(self.read(partitions))
+        schema = self._schema().toNullable()
+        files = pick(self._live(self._list, partitions).drop("write", "length"))
+        contents = StructType([field for field in schema if field.name not in self.folder_columns])
+        added = files.drop("path", *self.folder_columns).columns
+        return read_files(files, self._disk_root, contents).select(*schema.names, *added)
+
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per data file, with its folder columns and ``length``; no file is opened."""
-        return self._live(self._list, partitions).drop("write")
+        return self._live(self._list, partitions).drop("write", "path")
 
     def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows. A ``batch`` that the table has taken before is skipped."""
@@ -216,6 +236,14 @@ class Table:
         older = [f"_manifests/{name}" for name in self._manifests.glob("*.json") if name < current]
         return [f"{self.path}/{name}" for name in folders + older]
 
+    @cached_property
+    def _disk_root(self) -> str | None:
+        """Where tasks find the table, if it has subfolders and lies on a mounted disk."""
+        if len(self.folder_columns) == len(self.partition_by):
+            return None
+        scheme, _, path = Folder(self.spark, self.path).location()
+        return path if scheme == "file" else None
+
     def _newest_manifest(self) -> dict:
         version = self._recent_version()
         while self._manifests.has(_manifest_name(version + 1)):
@@ -300,10 +328,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4()}"
-        if self._sort_by:
+        if self._sort_by or self._disk_root:
             rows = rows.sortWithinPartitions(*self.folder_columns, *self._sort_by)
-        writer = rows.write.options(**self._parquet).partitionBy(*self.folder_columns)
-        writer.parquet(f"{self.path}/{write}")
+        if self._disk_root and not self._parquet:
+            write_files(rows, f"{self._disk_root}/{write}", self.folder_columns)
+        else:
+            writer = rows.write.options(**self._parquet).partitionBy(*self.folder_columns)
+            writer.parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -337,9 +368,12 @@ class Table:
     def _list(self, folders: list[str]) -> DataFrame:
         stored = self._schema()
         layout = [stored[name] for name in self.folder_columns]
+        if self._disk_root and folders:
+            levels = StructType([StructField("write", StringType()), *layout])
+            return list_files(self.spark, self._disk_root, folders, levels)
         schema = StructType([*StructType.fromDDL(_BINARY_FILE), *layout])
         files = self._scan("binaryFile", schema, folders)
-        return files.selectExpr("write", *self.folder_columns, "length")
+        return files.selectExpr("write", *self.folder_columns, "path", "length")
 
     def _scan(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
         """The contents of the folders, with the ``write`` that they came from."""
