@@ -34,11 +34,9 @@ def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool
     """Append the topic's quotes to the Bronze table and its other messages to the quarantine."""
 
     def store(decoded: DataFrame, batch: Batch) -> None:
-        side_by_side(
-            lake.spark,
-            lambda: _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch),
-            lambda: _append_once(lake.quarantine(), rejected_messages(decoded), batch),
-        )
+        # Side by side, both writes would find the cache empty and decode every message.
+        _append_once(lake.bronze(symbol_folders), valid_quotes(decoded), batch)
+        _append_once(lake.quarantine(), rejected_messages(decoded), batch)
         if run.upkeep_after(batch.number):
             compact_appended(lake.bronze(), lake.quarantine())
 

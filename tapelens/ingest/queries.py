@@ -41,7 +41,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Bronze folders by date, hour and symbol, and return the table."""
     lake = Lake.scratch(spark, "bronze_ingest")
     consumer.ingest_bronze(input_topic(data_dir), lake, StreamRun(lake.path("checkpoints")))
-    return lake.bronze().read().drop("quote_date", "quote_hour")
+    return lake.bronze().sweep().drop("quote_date", "quote_hour")
 
 
 def _consumed(spark: SparkSession, data_dir: str, batch_seconds: int | None = None) -> Lake:

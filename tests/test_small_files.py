@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tapelens.ingest.compaction import compact_bronze
+from tapelens.ingest.queries import bronze_ingest
 from tapelens.ingest.quotes import quotes_in
 from tapelens.sources.small_files import write_files
 from tapelens.sources.table import Table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import NOW, at, column, frame, quote
 
 SYMBOLS = ["AAA", "aaa", "007", " ", "É/X", "{C} *%", "%41", "a=b+c", "..", "_x", "\t#'?\\^"]
@@ -45,6 +46,12 @@ def test_a_folder_of_many_batches_is_one_file_even_if_its_task_is_repeated(spark
     assert dict(counts.collect()) == {"a": 3, "b": 199_997}
 
 
+def test_ingested_symbol_folders_are_not_listed_by_the_driver(spark, odd_dir):
+    ingested = bronze_ingest(spark, str(odd_dir))
+    assert ingested.inputFiles() == []
+    assert_matches_sql("bronze_ingest", ingested, odd_dir)
+
+
 def test_compaction_lists_and_reads_symbol_folders_in_tasks(lake, quotes, monkeypatch):
     lake.bronze(symbol_folders=True).append(quotes)
     lake.bronze().append(quotes.where("message_id < 6"))
