@@ -11,12 +11,15 @@ from tapelens.detection.baseline import (
 from tapelens.functions import exprs
 from tapelens.functions.clock import utc_date
 from tapelens.functions.text import quoted_list
-from tapelens.session import cached
+from tapelens.session import cached, tasks_for
 from tapelens.sources.lake import Lake
 
 # A bar belongs to the load of the day on which it was written, which may be days after its own.
 LOAD_DATE = utc_date("coalesce(processed_at, bar_time)")
 
+# A total counts once for every baseline that it may enter.
+TOTALS_PER_TASK = 4_000_000
+
 
 def apply_loads(lake: Lake, bars: DataFrame, rules: Detection) -> None:
     """Take in the Gold bars of one or more whole loads, and store the baseline after each.
@@ -36,15 +39,22 @@ def apply_loads(lake: Lake, bars: DataFrame, rules: Detection) -> None:
         loads = moments.partitions_of(totals)
         moments.replace(totals, loads)
     due = {load for load in moments.partitions if loads and load >= min(loads)}
-    baselines.replace(_baselines_after(moments.read(), [day for (day,) in due], rules), due)
+    summed = _baselines_after(moments.read(), [day for (day,) in due], rules)
+    baselines.replace(summed, due, rebalance=False)
 
 
 def _baselines_after(totals: DataFrame, load_dates: list[str], rules: Detection) -> DataFrame:
+    """Totals are dealt out by symbol and hour before they are repeated for each date.
+
+    A task thus sums whole baselines, of a bounded share of the symbols, and no repeat is shuffled.
+    """
     dates = f"CAST(array({quoted_list(sorted(load_dates))}) AS ARRAY<DATE>)"
     counts_for = f"day -> loaded_on <= day AND bar_date >= date_sub(day, {rules.baseline_days})"
     keys = ["load_date", "symbol", "bar_hour"]
+    current = totals.where(f"bar_date >= date_sub(array_min({dates}), {rules.baseline_days})")
+    tasks = tasks_for(totals.sparkSession, current.count() * len(load_dates), TOTALS_PER_TASK)
     groups = (
-        totals.where(f"bar_date >= date_sub(array_min({dates}), {rules.baseline_days})")
+        current.repartition(tasks, "symbol", "bar_hour")
         .selectExpr("*", f"explode(filter({dates}, {counts_for})) AS load_date")
         .groupBy(*keys)
         .agg(*exprs(*(f"{total} AS {name}" for name, total in MERGED_VOLUME_MOMENTS.items())))

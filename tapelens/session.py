@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -124,6 +125,12 @@ def stored_by(rows: DataFrame, key: str, name: str) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks that none gets more than about ``per_task``, and as many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(amount / (cores * per_task)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lost partitions are recomputed from their lineage."""

@@ -1,11 +1,14 @@
 import random
 import statistics
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapelens.config import DEFAULT_RULES, Detection
 from tapelens.detection.bars import gold_bars
+from tapelens.history import incremental
 from tapelens.history.backfill import backfill
 from tapelens.history.incidents import incidents
 from tapelens.history.incremental import LOAD_DATE, apply_loads
@@ -103,3 +106,15 @@ def test_incidents_run_on_through_several_midnights(spark):
     assert len(found) == 1152
     sizes = {row["incident_id"]: row["incident_size"] for row in found}
     assert sizes == {"0000": 864, "0864": 288}
+
+
+def test_more_totals_are_summed_by_more_tasks_each_with_its_own_symbols(spark, lake, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    symbols = [f"S{n}" for n in range(20 * cores)]
+    rows = [bar for name in symbols for bar in bar_series(name, at("15:00"), volumes=[7] * 5)]
+    monkeypatch.setattr(incremental, "TOTALS_PER_TASK", 5)
+    apply_loads(lake, gold_bars(frame(spark, "silver_bars", rows)), DEFAULT_RULES)
+    files = Path(lake.baselines().path).rglob("*.parquet")
+    by_task = [pq.read_metadata(file).num_rows for file in files]
+    assert len(by_task) > 3 * cores and max(by_task) < 20
+    assert column(lake.baselines().read(), "avg_volume_20d") == [7] * len(symbols)
