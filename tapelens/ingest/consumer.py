@@ -12,14 +12,14 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame
 
 from tapelens.functions import exprs
-from tapelens.functions.clock import floor_time
+from tapelens.functions.clock import MICROS, floor_time
 from tapelens.ingest import silver
 from tapelens.ingest.batch_log import Arrivals, BatchLog
 from tapelens.ingest.compaction import compact_appended
 from tapelens.ingest.partials import SYMBOL_BITS, bar_key, partial_bars
 from tapelens.ingest.quotes import rejected_messages, valid_quotes
 from tapelens.operators.merge import as_sources, digest, outdated
-from tapelens.session import cached, side_by_side
+from tapelens.session import cached, side_by_side, tasks_for
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
@@ -29,6 +29,9 @@ from tapelens.streaming.runner import StreamRun
 # Room in a batch's number for the parts into which it may be cut by time.
 _PARTS = 1 << 32
 
+# The fewest quotes that are worth a writer of their own, and the most that one should get.
+QUOTES_PER_WRITER = 40_000, 1_000_000
+
 
 def ingest_bronze(topic: Topic, lake: Lake, run: StreamRun, symbol_folders: bool = True) -> None:
     """Append the topic's quotes to the Bronze table and its other messages to the quarantine."""
@@ -78,7 +81,7 @@ def consume(
         started = time.monotonic()
         for place, arrivals in enumerate(_arrivals(decoded, span)):
             part = Batch(f"{batch.stream}/{batch_seconds}", batch.number * _PARTS + place)
-            within = f"{span} = {arrivals.start_micros}" if span else "true"
+            within = _arrived_within(arrivals.start_micros, batch_seconds) if span else "true"
             store(decoded.where(within), arrivals, part)
             log.finish(arrivals, time.monotonic() - started)
             if run.upkeep_after(batch.number + place):
@@ -95,6 +98,12 @@ def tidy_up(lake: Lake) -> None:
     compact_appended(*map(lake.named, appended))
 
 
+def _arrived_within(start_micros: int, seconds: int) -> str:
+    """A range on the bare column, by which a scan of the cached backlog skips the other spans."""
+    start, end = (f"timestamp_micros({start_micros + n * seconds * MICROS})" for n in (0, 1))
+    return f"received_at >= {start} AND received_at < {end}"
+
+
 def _arrivals(decoded: DataFrame, span: str | None) -> list[Arrivals]:
     """Sum up each span of arrivals. Only one row per span and minute of quotes is collected."""
     keyed = decoded.selectExpr("*", f"IF(reason IS NULL, {bar_key('fetched_at')}, NULL) AS key")
@@ -137,24 +146,31 @@ def _store_quotes(
         unless_taken = None if partials.has_batch(batch) else batch
         partials.replace(partial_bars(bronze.read(hours)), hours, unless_taken, sources=sources)
 
+    writers = _writers(lake, arrivals.messages - arrivals.rejects)
     judge = silver.judge_again if partials.has_batch(batch) else silver.judge_additions
     with cached(partial_bars(quotes)) as added, cached(judge(lake, added, arrivals.reach)) as bars:
         tally, *_ = side_by_side(
             lake.spark,
             bars.groupBy("effect", "revises").count().dropna().collect,
-            lambda: bronze.append(quotes, batch),
-            lambda: partials.replace(added, (), batch, sources=sources),
+            lambda: bronze.append(quotes, batch, writers=writers),
+            lambda: partials.replace(added, (), batch, sources=sources, writers=writers),
         )
         effects = sum((Counter({effect: count}) for effect, _, count in tally), Counter())
         log.expect(arrivals, effects["added"], effects["changed"], effects["removed"])
         writes = [lambda: silver.set_bars_aside(lake, bars, hours)]
         if not all(row.revises for row in tally):
-            writes.append(lambda: silver.add_bars(lake, bars))
+            writes.append(lambda: silver.add_bars(lake, bars, writers))
         if any(row.revises for row in tally):
             writes.append(lambda: silver.revise_bars(lake, bars))
         side_by_side(lake.spark, *writes)
 
 
+def _writers(lake: Lake, quotes: int) -> int:
+    """Nearly all of a batch lies in one hour, whose folder would be left to a task or two."""
+    fewest, most = QUOTES_PER_WRITER
+    return max(1, min(quotes // fewest, tasks_for(lake.spark, quotes, most)))
+
+
 def _has_any(bronze: Table, quotes: DataFrame, arrivals: Arrivals) -> bool:
     """Once a stream is past all that others have stored, the scan skips every file."""
     newer = bronze.read(arrivals.reach.hours).where(f"message_id >= {arrivals.first_message_id}")

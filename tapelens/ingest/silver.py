@@ -141,8 +141,9 @@ def admit(built: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def add_bars(lake: Lake, judged: DataFrame) -> None:
-    lake.silver().append(_silver_rows(judged.where("effect IS NOT NULL AND NOT revises")))
+def add_bars(lake: Lake, judged: DataFrame, writers: int = 1) -> None:
+    rows = _silver_rows(judged.where("effect IS NOT NULL AND NOT revises"))
+    lake.silver().append(rows, writers=writers)
 
 
 def revise_bars(lake: Lake, judged: DataFrame) -> None:

@@ -167,9 +167,11 @@ class Table:
         """One row per data file, with its folder columns and ``length``; no file is opened."""
         return self._live(self._list, partitions).drop("write", "path")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True, writers: int = 1
+    ) -> None:
         """Add rows. A ``batch`` that the table has taken before is skipped."""
-        self.replace(rows, (), batch, rebalance)
+        self.replace(rows, (), batch, rebalance, writers=writers)
 
     def replace(
         self,
@@ -178,12 +180,16 @@ class Table:
         batch: Batch | None = None,
         rebalance: bool = True,
         sources: Mapping[str, str] | None = None,
+        writers: int = 1,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given partitions.
 
         ``rows`` may be computed from the table itself. With ``rebalance``, each folder's rows are
         brought together in few files, and a hot folder is split over several tasks; turn it off
         for rows that are arranged already. ``sources`` are committed in the same step.
+
+        Several ``writers`` share the rows evenly instead, each taking a range of the folders and of
+        their order. That reads the rows twice, so they should be cached.
         """
         if batch and self.has_batch(batch):
             return
@@ -192,7 +198,11 @@ class Table:
             rows = self._in_table_schema(rows)
         if partitions is None:
             sources = sources or {}
-        written = self._write(rows.hint("rebalance", *self.folder_columns) if rebalance else rows)
+        if writers > 1:
+            rows = rows.repartitionByRange(writers, *self.folder_columns, *self._sort_by)
+        elif rebalance:
+            rows = rows.hint("rebalance", *self.folder_columns)
+        written = self._write(rows)
         self._commit(written, rows.schema, partitions, batch, sources, {})
 
     def replace_folders(self, rows: DataFrame, partitions: Collection[Partition]) -> None:

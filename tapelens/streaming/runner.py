@@ -29,6 +29,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A micro-batch has few bytes but may write many files, which should not queue in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A batch is cached only until it is written. Compressing it adds a quarter to its decoding.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On a mounted disk Hadoop keeps checksums itself, and the default manager starts several processes

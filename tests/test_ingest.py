@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapelens.ingest import consumer
 from tapelens.ingest.bars import minute_bars
 from tapelens.ingest.compaction import compact, compact_bronze, folder_sizes
 from tapelens.ingest.consumer import consume, ingest_bronze
@@ -193,6 +194,18 @@ def test_the_log_shows_what_each_hour_did_to_silver(spark, data_root, lake, run,
         before = after
 
 
+def test_a_large_hour_is_written_by_several_tasks_in_ranges(lake, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(consumer, "QUOTES_PER_WRITER", (20, 20))
+    messages = [quote(n, NOW + minutes(n), symbol=f"S{n}") for n in range(61)]
+    data = write_data(tmp_path / "data", quote_messages=messages)
+    consume(FolderTopic(str(data / "quote_messages.parquet")), lake, run, batch_seconds=3600)
+    for table in (lake.bronze(), lake.partial_bars(), lake.silver()):
+        files = Path(table.path).rglob("*.parquet")
+        assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 20, 20, 20]
+    assert column(lake.read("batch_log"), "message_count", "batch_at") == [60, 1]
+    assert_matches_sql("consume_quotes", lake.silver_bars(), data)
+
+
 def test_ranges_cover_any_number_of_scattered_minutes(spark):
     scattered = [n * n for n in range(200)]
     reach = Reach([(minute << SYMBOL_BITS, (minute << SYMBOL_BITS) + 9) for minute in scattered])
