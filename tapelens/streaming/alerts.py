@@ -15,6 +15,7 @@ from tapelens.config import Detection
 from tapelens.detection.price import MOVE_BARS, MOVE_DIRECTION, MOVE_SEVERITY, is_move, move_pct
 from tapelens.detection.volume import score_volume
 from tapelens.functions.clock import utc_hour
+from tapelens.functions.json import as_json
 from tapelens.sources.files import Folder
 from tapelens.sources.lake import Lake
 from tapelens.sources.topics import Topic
@@ -22,12 +23,17 @@ from tapelens.streaming.bars import THE_BARS, Outputs, bar_job
 from tapelens.streaming.runner import StreamRun
 from tapelens.streaming.windows import WindowJob, run_windows
 
+_LAGGED = "symbol STRING, bar STRING, close_5min_ago DOUBLE"
+
 
 class EarlierCloses(StatefulProcessor):
     """Keeps the closes of a symbol's last five traded bars as a list in the state store.
 
     Only symbols with a closed bar in a batch are read and written. A symbol has a bar a minute at
     most, however many quotes it has, and its bars close in order of time.
+
+    Each field costs time on its way to Python, so a bar comes as one text: its time, its close if
+    it has volume, and the JSON of all its figures, which is passed on, with spaces between.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -35,12 +41,14 @@ class EarlierCloses(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], _: TimerValues) -> Iterator[Row]:
         closes = deque((close for (close,) in self._closes.get()), MOVE_BARS)
-        for bar in sorted(rows, key=lambda row: row.bar_time):
+        lagged = Row("symbol", "bar", "close_5min_ago")
+        bars = (text.split(" ", 2) for _, text in rows)
+        for _, close, bar in sorted(bars, key=lambda parts: int(parts[0])):
             earlier = None
-            if (bar.volume or 0) > 0:
+            if close:
                 earlier = closes[0] if len(closes) == MOVE_BARS else None
-                closes.append(bar.close_price)
-            yield Row(**bar.asDict(), close_5min_ago=earlier)
+                closes.append(float(close))
+            yield lagged(key[0], bar, earlier)
         if closes:
             self._closes.put([(close,) for close in closes])
 
@@ -50,9 +58,15 @@ def with_earlier_close(bars: DataFrame) -> DataFrame:
     times = [name for name, kind in bars.dtypes if kind == "timestamp"]
     # As numbers, times pass through Python whatever their year and the session's zone.
     plain = bars.withColumns({name: F.unix_micros(name) for name in times})
-    schema = plain.withColumn("close_5min_ago", F.lit(None).cast("double")).schema
-    lagged = plain.groupBy("symbol").transformWithState(EarlierCloses(), schema, "Append", "None")
-    return lagged.withColumns({name: F.timestamp_micros(name) for name in times})
+    figures = plain.drop("symbol").schema
+    traded_close = "IF(volume > 0, string(close_price), '')"
+    whole = as_json(f"struct({', '.join(figures.names)})")
+    text = f"concat_ws(' ', string(bar_time), {traded_close}, {whole})"
+    packed = plain.selectExpr("symbol", f"{text} AS bar")
+    lagged = packed.groupBy("symbol").transformWithState(EarlierCloses(), _LAGGED, "Append", "None")
+    bar = F.inline(F.array(F.from_json("bar", figures)))
+    unpacked = lagged.select("symbol", bar, "close_5min_ago")
+    return unpacked.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 def price_alerts(bars: DataFrame, threshold: float) -> DataFrame:

@@ -185,6 +185,32 @@ def test_a_batch_touches_the_closes_of_its_own_symbols_only(spark, folder, lake,
     assert dict(writes.collect()) == {"S0": 3, "S1": 1, "S2": 1, "S3": 1}
 
 
+def test_a_bar_goes_to_python_as_one_field_and_comes_back_unchanged(spark, folder, lake, run):
+    closes = [1e-4, 123.4567, 1e22, 5.0, 7.0, 8.0, 9.0, 10.0]
+    large = {"sector": 'a "b" é', "volume": 2**63 - 1}
+    messages = [quote(n, NOW + minutes(n), close, **large) for n, close in enumerate(closes)]
+    deliver(folder, "quote_messages", messages)
+    plans, seen = [], []
+
+    def extend(closed):
+        lagged = alerts.with_earlier_close(closed)
+        plans.append(lagged._jdf.queryExecution().analyzed().toString())
+        return lagged
+
+    def keep(lagged):
+        seen.extend(rows_of(lagged.orderBy("bar_time")))
+        return bars.THE_BARS["closed_bars"](lagged)
+
+    run = replace(run, drain=True)
+    job = bars.bar_job("lagged", lake, run, {"closed_bars": keep}, extend)
+    bars.run_windows(job, FolderTopic(str(folder)), lake, run)
+    [step] = [line for line in plans[0].splitlines() if "TransformWithState" in line]
+    assert "open_price" not in step and "bar#" in step
+    assert [bar["close_price"] for bar in seen] == closes
+    assert [bar["close_5min_ago"] for bar in seen] == [None] * 5 + closes[:3]
+    assert all(large.items() <= bar.items() for bar in seen)
+
+
 def test_the_least_id_of_a_poll_is_kept_whichever_copy_is_read_first(folder, lake, run):
     deliver(folder, "quote_messages", [quote(1, at("16:00")), quote(9, NOW, 9)])
     deliver(folder, "quote_messages", [quote(2, NOW, None), quote(8, at("16:00"), 8)])
