@@ -100,7 +100,7 @@ def volume_alerts(bars: DataFrame, baseline: DataFrame, threshold: float) -> Dat
 
 def raise_price_alerts(topic: Topic, lake: Lake, run: StreamRun, rules: Detection) -> DataFrame:
     """Append price alerts to the lake, and return those stored so far."""
-    job = bar_job("price_alerts", lake, run, _price_output(rules), with_earlier_close)
+    job = bar_job("price_alerts", lake, run, _price_output(rules), _lagged_closes)
     run_windows(job, topic, lake, run)
     return lake.price_alerts().read().drop("trade_date")
 
@@ -137,6 +137,10 @@ def live_results(lake: Lake) -> DataFrame:
     return with_alerts(*map(lake.read, ("closed_bars", "price_alerts", "volume_alerts")))
 
 
+def _lagged_closes(bars: DataFrame) -> DataFrame:
+    return with_earlier_close(bars.select("symbol", "bar_time", "close_price", "volume"))
+
+
 def _price_output(rules: Detection) -> Outputs:
     return {"price_alerts": lambda bars: price_alerts(bars, rules.price_threshold)}
 

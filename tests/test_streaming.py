@@ -170,6 +170,16 @@ def test_batches_of_an_exact_size_store_their_counts_once_across_a_stop(
     ]
 
 
+def test_price_alerts_send_only_closes_and_volumes_to_python(folder, lake, run, monkeypatch):
+    sent, lag = [], alerts.with_earlier_close
+    monkeypatch.setattr(alerts, "with_earlier_close", lambda rows: sent.append(rows) or lag(rows))
+    deliver(folder, "quote_messages", [quote(n, NOW + minutes(n), 100 + n) for n in range(7)])
+    run = replace(run, drain=True)
+    found = alerts.raise_price_alerts(FolderTopic(str(folder)), lake, run, DEFAULT_RULES)
+    assert sent[0].columns == ["symbol", "bar_time", "close_price", "volume"]
+    assert column(found, "close_5min_ago") == [100, 101]
+
+
 def test_a_batch_touches_the_closes_of_its_own_symbols_only(spark, folder, lake, run):
     first = [quote(n, NOW, symbol=f"S{n}") for n in range(4)]
     rising = [quote(10 + n, NOW + minutes(2 * n), 100 + n, symbol="S0") for n in range(1, 7)]
