@@ -15,7 +15,7 @@ from tapelens.functions.text import quoted
 from tapelens.investigation.models import LanguageModel, Request, RuleModel
 from tapelens.investigation.traces import IS_DECISION, IS_SYNTHESIS
 from tapelens.investigation.verdicts import ACTIONS, SEVERITIES, UNPARSABLE, with_verdict
-from tapelens.session import cached, checkpointed
+from tapelens.session import cached, checkpointed, tasks_for
 
 # For each kind of call: the standing instruction, the temperature and the longest reply.
 CALL_KINDS = {
@@ -42,6 +42,10 @@ CALL_KINDS = {
     ),
 }
 
+# Left to size themselves, tasks make as many calls as fit into this time, within these bounds.
+TASK_SECONDS = 60
+FEWEST_CALLS, MOST_CALLS = 100, 10_000
+
 REPLY_SCHEMA = (
     "response STRING, input_tokens INT, output_tokens INT, latency_ms INT, error_message STRING"
 )
@@ -62,14 +66,15 @@ class Inference:
     """A model and how hard to drive it.
 
     Attributes:
-        calls_per_task: About how many calls one task makes, and so repeats if it is lost.
+        calls_per_task: About how many calls one task makes, and so repeats if it is lost. By
+            default the model's pace decides: ``FEWEST_CALLS`` for a slow one, more for a fast one.
         calls_in_flight: How many of them it keeps going at once.
         retries: How often a failing call is tried again before its failure is recorded.
         retry_seconds: The pause before the first retry; it doubles each time.
     """
 
     model: LanguageModel = RuleModel()
-    calls_per_task: int = 100
+    calls_per_task: int | None = None
     calls_in_flight: int = 2
     retries: int = 3
     retry_seconds: float = 1.0
@@ -103,6 +108,9 @@ def with_reply(rows: DataFrame, key: str, kind: str, inference: Inference) -> Da
     The rows are dealt out by their unique ``key``, since time here goes by calls and not by
     bytes. The replies are checkpointed: asking again would cost as much and might answer
     differently. Rows for which the expression ``kind`` is null are not sent.
+
+    Starting a task can cost more than a fast model's replies. Unless their size is given, one
+    small task per core therefore goes first, and the time that those take sizes the others.
     """
 
     def replies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -112,10 +120,28 @@ def with_reply(rows: DataFrame, key: str, kind: str, inference: Inference) -> Da
                 yield pa.array(list(answers), _REPLY_TYPE)
 
     call = F.arrow_udf(replies, REPLY_SCHEMA).asNondeterministic()
-    with cached(rows):
-        dealt = rows.repartition(rows.count() // inference.calls_per_task + 1, key)
+
+    def answered(some: DataFrame, tasks: int) -> DataFrame:
+        dealt = some.repartition(tasks, key)
         return checkpointed(dealt.withColumn("reply", call(F.expr(kind), "prompt")))
 
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with cached(rows):
+        count = rows.count()
+        shares = count // (inference.calls_per_task or FEWEST_CALLS) + 1
+        if inference.calls_per_task or shares <= 2 * cores:
+            return answered(rows, shares)
+        goes_first, started = F.pmod(F.xxhash64(key), F.lit(shares)) < cores, time.monotonic()
+        first = answered(rows.where(goes_first), cores)
+        tasks = tasks_for(spark, count, _calls_that_fit(time.monotonic() - started))
+        return first.union(answered(rows.where(~goes_first), tasks))
+
+
+def _calls_that_fit(seconds_for_fewest: float) -> int:
+    fitting = int(FEWEST_CALLS * TASK_SECONDS / seconds_for_fewest)
+    return max(FEWEST_CALLS, min(fitting, MOST_CALLS))
+
 
 def as_model_calls(answered: DataFrame, inference: Inference, now: datetime) -> DataFrame:
     """Prompts with their ``reply`` as rows of the call log; a verdict must be JSON to succeed."""

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES
 from tapelens.detection.queries import anomaly_feed
 from tapelens.evidence.queries import anomalies_and_evidence, evidence_triage
+from tapelens.investigation import inference
 from tapelens.investigation.cases import recorded_cases
 from tapelens.investigation.inference import Inference, ask_again
 from tapelens.investigation.models import ChatEndpoint, Reply
@@ -53,6 +54,19 @@ def test_the_calls_of_one_task_are_bounded(spark):
     assert max(column(by_task, "count")) <= 2 * 20
 
 
+def test_a_fast_model_gets_larger_tasks_and_a_slow_one_keeps_small_ones(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    ids = list(range(4 * cores * inference.FEWEST_CALLS))
+    calls = frame(spark, "model_calls", [call(i, "run", 0, "old") for i in ids])
+    tasks = []
+    for allowed_seconds in (3600, 0):
+        monkeypatch.setattr(inference, "TASK_SECONDS", allowed_seconds)
+        logged = ask_again(calls, Inference(Echo()), NOW)
+        tasks.append(logged.selectExpr("spark_partition_id()").distinct().count())
+        assert column(logged, "call_id") == ids
+    assert tasks[0] <= 2 * cores and tasks[1] == 5 * cores
+
+
 def test_a_failing_call_is_tried_again():
     outcomes = [ConnectionError(), ConnectionError(), Reply("at last")]
 
