@@ -11,7 +11,8 @@ from tapelens.config import DEFAULT_LIMITS, DEFAULT_RULES
 from tapelens.detection.queries import anomaly_feed
 from tapelens.evidence.queries import anomalies_and_evidence, evidence_triage
 from tapelens.investigation import inference
-from tapelens.investigation.cases import recorded_cases
+from tapelens.investigation.cases import open_cases, recorded_cases
+from tapelens.investigation.dialogue import hold_dialogues
 from tapelens.investigation.inference import Inference, ask_again
 from tapelens.investigation.models import ChatEndpoint, Reply
 from tapelens.investigation.prompts import decision_prompts
@@ -126,3 +127,18 @@ def test_replaying_a_live_investigation_gives_the_same_prompts_and_reports(spark
     by_rule = by_key(evidence_triage(spark, str(odd_dir)), "anomaly_id")
     for report in rows_of(live):
         assert report["severity"] == by_rule[report["anomaly_id"]]["triage_severity"]
+
+
+def test_dialogues_with_a_fast_model_take_few_tasks_and_the_same_turns(spark, odd_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(inference, "FEWEST_CALLS", 1)
+    monkeypatch.setattr(inference, "TASK_SECONDS", 3600)
+    feed = anomaly_feed(spark, str(odd_dir))
+    _, evidence = anomalies_and_evidence(spark, str(odd_dir), DEFAULT_RULES)
+    started = spark.range(6 * cores).selectExpr(
+        "id AS task_id", f"'{column(feed, 'anomaly_id')[0]}' AS anomaly_id", "string(id) trace_id"
+    )
+    talks = hold_dialogues(open_cases(started, feed, evidence), Inference(), DEFAULT_LIMITS)
+    assert talks.selectExpr("spark_partition_id()").distinct().count() <= 2 * cores
+    assert column(talks, "task_id") == list(range(6 * cores))
+    assert talks.select("turns.reply.response").distinct().count() == 1
