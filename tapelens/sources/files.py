@@ -38,6 +38,10 @@ class Folder:
     def is_on_disk(self) -> bool:
         return self.location()[0] == "file"
 
+    def size(self) -> int:
+        """The bytes of all files here and below, or 0 if nothing is here."""
+        return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 

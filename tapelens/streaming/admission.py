@@ -22,7 +22,7 @@ from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
 from tapelens.sources.topics import Topic
 from tapelens.streaming.metrics import metered, recorded_batch
-from tapelens.streaming.runner import StreamRun, each_batch, run_streams
+from tapelens.streaming.runner import StreamRun, each_batch, run_streams, sized_shuffles
 
 _CUTS_READ_AT_ONCE = 256
 
@@ -99,7 +99,8 @@ def run_batches(
         writer = each_batch(metered(stream), as_read)
     else:
         writer = each_admission(lake.spark, topic, run, as_admitted)
-    run_streams(lake, run, **{job: writer})
+    with sized_shuffles(lake.spark, topic, run):
+        run_streams(lake, run, **{job: writer})
 
 
 def cut(places: DataFrame, batch_size: int | None, first_number: int = 0) -> DataFrame:

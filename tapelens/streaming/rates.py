@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tapelens.detection.feed import SEVERITY_LABEL
 from tapelens.functions import exprs
 from tapelens.ingest.compaction import compact_appended
-from tapelens.session import cached
+from tapelens.session import cached, tasks_for
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Partition, Table
 from tapelens.sources.topics import Topic
 from tapelens.streaming.metrics import metered
-from tapelens.streaming.runner import StreamRun, each_batch, run_streams
+from tapelens.streaming.runner import StreamRun, each_batch, run_streams, sized_shuffles
 
 RATE_WINDOW_MINUTES = 5
+COUNTS_PER_TASK = 500_000
 
 _WINDOW = ("window.start AS window_start", "window.end AS window_end")
 
@@ -31,18 +32,27 @@ def count_messages(topic: Topic, lake: Lake, run: StreamRun) -> DataFrame:
         with cached(counts.selectExpr(*_WINDOW, "message_key", "count AS messages")) as named:
             dates = table.partitions_of(named)
             begun_anew = dates - _counted_by(batch, table)
-            table.replace(named, begun_anew, batch, sources=_claimed(batch, table, dates))
+            # Brought together by date, most of a backlog would be sorted in one task.
+            claimed = _claimed(batch, table, dates)
+            table.replace(named, begun_anew, batch, rebalance=False, sources=claimed)
         if run.upkeep_after(batch.number):
             compact_appended(table)
 
     arrivals = topic.stream(lake.spark, run.read_size).select("received_at", "message_key")
-    run_streams(lake, run, message_counts=each_batch(metered(arrivals, "NULL"), store))
+    with sized_shuffles(lake.spark, topic, run):
+        run_streams(lake, run, message_counts=each_batch(metered(arrivals, "NULL"), store))
     return publish_rate(lake.message_counts().read())
 
 
 def publish_rate(counts: DataFrame) -> DataFrame:
-    """Messages and distinct keys per minute, from the stored counts."""
-    return counts.groupBy("window_start", "window_end").agg(
+    """Messages and distinct keys per minute, from the stored counts.
+
+    Counts compress so well that one task reads millions. They are dealt out before any task
+    gathers their distinct keys.
+    """
+    tasks = tasks_for(counts.sparkSession, counts.count(), COUNTS_PER_TASK)
+    dealt = counts.repartition(tasks, "window_start", "message_key")
+    return dealt.groupBy("window_start", "window_end").agg(
         *exprs("sum(messages) AS quotes_per_minute", "count(DISTINCT message_key) AS active_keys")
     )
 

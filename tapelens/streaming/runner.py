@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapelens.ingest.compaction import compact_appended
-from tapelens.session import default_settings
+from tapelens.session import default_settings, tasks_for
 from tapelens.sources.files import Folder
 from tapelens.sources.lake import Lake
 from tapelens.sources.table import Batch, Table
+from tapelens.sources.topics import FolderTopic, Topic
 from tapelens.streaming.metrics import recorded
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -20,6 +21,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 STATE_PARTITIONS = 8
 
+# So much of a topic's files, some hundred thousand messages, makes one partition of a shuffle.
+TOPIC_BYTES_PER_TASK = 16 << 20
+
 STREAM_SETTINGS = {
     # State is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
@@ -123,6 +127,25 @@ def appending(rows: DataFrame, open_table: Callable[[], Table], run: StreamRun)
     return each_batch(rows, store)
 
 
+@contextmanager
+def sized_shuffles(spark: SparkSession, topic: Topic, run: StreamRun) -> Iterator[None]:
+    """Within the block, give the jobs on each batch partitions enough for all of the topic.
+
+    One batch may hold that much, and the partitions of a stream are few and fixed. Adaptive
+    execution merges the partitions again for a smaller batch. The state is not affected.
+    """
+    size = Folder(spark, topic.path).size() if isinstance(topic, FolderTopic) else 0
+    tasks = tasks_for(spark, size, TOPIC_BYTES_PER_TASK)
+    usual = int(run.state_partitions or spark.conf.get(PARTITIONS, None) or STATE_PARTITIONS)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TOPIC_BYTES_PER_TASK * 2,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with default_settings(spark, settings if size > usual * TOPIC_BYTES_PER_TASK else {}):
+        yield
+
+
 def run_streams(lake: Lake, run: StreamRun, **writers: DataStreamWriter) -> None:
     """Run the writers side by side until they have worked off their input, or for ever."""
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}

@@ -32,7 +32,7 @@ from tapelens.sources.schemas import TICKS
 from tapelens.sources.topics import Topic
 from tapelens.streaming.admission import Admission, each_admission
 from tapelens.streaming.metrics import metered
-from tapelens.streaming.runner import StreamRun, run_streams, running
+from tapelens.streaming.runner import StreamRun, run_streams, running, sized_shuffles
 
 # In microseconds, beyond any time with a four-digit year.
 END_OF_TIME = 10**18
@@ -140,7 +140,10 @@ def open_windows(
         run_streams(lake, run, **{f"{job.name}_admission": each_admission(spark, topic, run, take)})
 
     writer = job.writer(inbox.timely_quotes(job.event_time))
-    with running(lake, run, _INBOX_TRIGGER, **{job.name: writer}) as [windows]:
+    with (
+        sized_shuffles(spark, topic, run),
+        running(lake, run, _INBOX_TRIGGER, **{job.name: writer}) as [windows],
+    ):
         yield catch_up
         if run.drain:
             inbox.announce_end()

@@ -4,6 +4,7 @@ from dataclasses import replace
 from itertools import batched
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +14,7 @@ from tapelens.ingest.consumer import consume, ingest_bronze
 from tapelens.sources import schemas
 from tapelens.sources.inputs import read_input, stream_parquet
 from tapelens.sources.topics import FolderTopic
-from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates
+from tapelens.streaming import alerts, bars, corrections, outcomes, quotes, rates, runner
 from tapelens.streaming.metrics import _observed
 from tapelens.streaming.runner import StreamRun
 from tests import odd_data
@@ -242,6 +243,18 @@ def test_files_that_overlap_in_time_lose_no_quote(odd_dir, folder, lake, run, na
     assert {path.name for path in Path(run.checkpoint).glob("*/state/0/[0-9]*")} == {"0", "1", "2"}
 
 
+def test_a_large_backlog_is_counted_and_summed_in_many_tasks(spark, folder, lake, run, monkeypatch):
+    monkeypatch.setattr(runner, "TOPIC_BYTES_PER_TASK", 2000)
+    monkeypatch.setattr(rates, "COUNTS_PER_TASK", 100)
+    deliver(folder, "quote_messages", [message(n, None, key=f"S{n}") for n in range(4000)])
+    curve = rates.count_messages(FolderTopic(str(folder)), lake, run)
+    files = Path(lake.message_counts().path).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 1000
+    steps = curve._jdf.queryExecution().executedPlan().toString().strip().splitlines()
+    assert "Exchange" in [step for step in steps if "Exchange" in step or "Aggregate" in step][-1]
+    assert column(curve, "active_keys") == column(curve, "quotes_per_minute") == [4000]
+
+
 def test_a_straggler_extends_or_joins_the_sessions_that_were_emitted(folder, lake, run):
     def sessions_after(*messages: dict, drain: bool = False) -> list[int]:
         deliver(folder, "quote_messages", list(messages))
