@@ -8,8 +8,9 @@ batches are cut.
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapelens.functions import exprs
 from tapelens.functions.clock import MICROS, MINUTE, plus_seconds
@@ -47,9 +48,13 @@ _REFUSAL = f"""CASE
 END"""
 
 
-def poll_bars(quotes: DataFrame, window: Column | None = None) -> DataFrame:
-    """Each symbol's bars, with resent quotes counted once. A stream needs the ``window``."""
-    polls = first_copies(quotes) if window is None else first_copies(quotes, window)
+def poll_bars(quotes: DataFrame) -> DataFrame:
+    """Each symbol's bars, with resent quotes counted once."""
+    return _bars_of(first_copies(quotes))
+
+
+def _bars_of(polls: DataFrame) -> DataFrame:
+    """The bars of quotes without repeats. On a stream those must have their ``window``."""
     keys = exprs("symbol", f"{BAR_TIME} AS bar_time", *({"window"} & set(polls.columns)))
     extras = exprs("min(sector) AS sector", "max(received_at) AS last_received_at")
     bars = polls.groupBy(*keys).agg(*extras, *bar_figures())
@@ -69,7 +74,7 @@ def bar_job(
     lake: Lake,
     run: StreamRun,
     outputs: Outputs,
-    extend: Callable[[DataFrame], DataFrame] = lambda bars: bars,
+    extend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> WindowJob:
     """A job that closes bars, has ``extend`` add to their stream, and appends each output once.
 
@@ -88,14 +93,21 @@ def bar_job(
         if run.upkeep_after(batch.number):
             compact_appended(*map(lake.named, outputs))
 
-    window, keeps_bars = F.window("event_time", "1 minute"), "closed_bars" in outputs
+    def writer(quotes: DataFrame) -> DataStreamWriter:
+        polls = first_copies(quotes, F.window("event_time", "1 minute"))
+        if extend:
+            return each_batch(extend(_bars_of(polls)), store)
+        # A bar's polls leave the state together, so summing them up needs no state of its own.
+        return each_batch(polls, lambda due, batch: store(_bars_of(due.drop("window")), batch))
+
+    keeps_bars = "closed_bars" in outputs
     return WindowJob(
         name,
         event_time=plus_seconds("fetched_at", GRACE_SECONDS),
         needs_open=CLOSING_TIME,
         # Bars close on the minute, and each move of the watermark costs a micro-batch.
         watermark_at=lambda reached: reached - reached % (MINUTE * MICROS),
-        writer=lambda quotes: each_batch(extend(poll_bars(quotes, window)), store),
+        writer=writer,
         refusal=_REFUSAL,
         on_batch=partial(account_for, lake, run) if keeps_bars else WindowJob.on_batch,
     )

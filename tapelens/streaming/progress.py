@@ -48,10 +48,13 @@ def _tally(timely: Table, intake: Intake) -> Row:
     quotes = timely.read(_hours_from(timely, first_open))
     polls = (
         quotes.where(f"fetched_at >= timestamp_micros({first_open})")
-        .groupBy("symbol", "fetched_at")
+        .selectExpr("*", f"unix_micros({CLOSING_TIME}) AS closes_at")
+        # Nearly every poll has one quote, so one shuffle by bar serves both groupings.
+        .repartition("symbol", "closes_at")
+        .groupBy("symbol", "closes_at", "fetched_at")
         .agg(*exprs("min_by(close_price, message_id) AS close", "min(admission) AS admission"))
     )
-    bars = polls.groupBy(*exprs("symbol", f"unix_micros({CLOSING_TIME}) AS closes_at")).agg(
+    bars = polls.groupBy("symbol", "closes_at").agg(
         *exprs("count(close) > 0 AS priced", f"count_if(admission = {number}) AS accepted")
     )
     return bars.selectExpr(

@@ -129,6 +129,14 @@ def test_one_wrong_arrival_time_closes_nothing_and_a_straggler_is_folded_in(fold
     assert (metrics[-1]["watermark"], metrics[-1]["state_rows"]) == (at("17:02"), 1)
 
 
+def test_closing_bars_stores_the_polls_and_no_second_state(odd_dir, folder, lake, run):
+    deliver(folder, "quote_messages", odd_data.quote_messages())
+    run = replace(run, batch_size=None, drain=True)
+    closed = bars.keep_closed_bars(FolderTopic(str(folder)), lake, run)
+    assert [path.name for path in Path(run.checkpoint).glob("closed_bars/state/*")] == ["0"]
+    assert_matches_sql("stream_closed_bars", closed, odd_dir)
+
+
 def test_streams_without_windows_store_their_counts_too(folder, lake, run):
     deliver(folder, "quote_messages", [quote(1, NOW), message(2, "no quote")])
     deliver(folder, "quote_messages", [quote(3, at("16:00"), received=at("17:01"))])
