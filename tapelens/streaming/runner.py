@@ -28,7 +28,6 @@ STREAM_SETTINGS = {
     # State is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    PARTITIONS: STATE_PARTITIONS,
     # Sessions are merged within each task first, so a busy key is not shuffled row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A micro-batch has few bytes but may write many files, which should not queue in one task.
@@ -68,7 +67,8 @@ class StreamRun:
         state_partitions: Into how many parts the state and the shuffles are split. A checkpoint
             keeps the number that it began with, so choose it for the busiest day to come: about
             one for each million open windows. By default it is the session's
-            ``spark.sql.shuffle.partitions`` if that is set, and else ``STATE_PARTITIONS``.
+            ``spark.sql.shuffle.partitions`` if that is set, and else one per core, but at least
+            ``STATE_PARTITIONS``.
         upkeep_every: After so many batches, a job merges the small files that it has appended.
     """
 
@@ -161,6 +161,7 @@ def running(
     """Run the writers for the block, each with a checkpoint folder and metrics under its name."""
     on_disk = Folder(lake.spark, run.checkpoint).is_on_disk()
     settings = STREAM_SETTINGS | (DISK_SETTINGS if on_disk else {})
+    settings[PARTITIONS] = max(STATE_PARTITIONS, lake.spark.sparkContext.defaultParallelism)
     # The settings stay while the streams run: stored tables are read in the caller's session.
     with default_settings(lake.spark, settings), ExitStack() as streams:
 

@@ -327,3 +327,18 @@ def test_tasks_and_saves_find_each_other_whichever_comes_first(spark, odd_dir, t
     assert_matches_sql("stream_task_outcomes", result, odd_dir)
     answers = by_key(result, "task_id")
     assert (answers[11]["answer_seconds"], answers[0]["save_id"]) == (420, -2)
+
+
+def test_a_stream_has_a_partition_for_every_core_unless_told_otherwise(
+    spark, folder, lake, run, monkeypatch
+):
+    session, seen = spark.newSession(), []
+    session.conf.unset(runner.PARTITIONS)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    deliver(folder, "quote_messages", [quote(1, NOW)])
+    writer = runner.each_batch(
+        FolderTopic(str(folder)).stream(session),
+        lambda rows, _: seen.append(rows.sparkSession.conf.get(runner.PARTITIONS)),
+    )
+    runner.run_streams(replace(lake, spark=session), StreamRun(run.checkpoint), noting=writer)
+    assert seen == ["12"]
