@@ -3,6 +3,9 @@
 The cases advance in lockstep: one bulk call for all first decisions, one for all second
 decisions, and so on, and a last one for the verdicts. The number of Spark jobs thus depends on
 the step limit and not on the number of cases.
+
+A case carries all its evidence and turns, so moving it is dear. The cases are dealt out once for
+all decisions, and once more for the verdicts, which take a model longer.
 """
 
 from datetime import datetime
@@ -33,6 +36,7 @@ def hold_dialogues(cases: DataFrame, inference: Inference, limits: StepLimits) -
         talks = _take_turn(
             _with_steps_so_far(talks, limits, step),
             inference,
+            key=None if step else "task_id",
             kind=f"IF(array_size(steps) = {step}, 'decision', NULL)",
             call_type=f"concat('decide-step{step}:', anomaly_type)",
             prompt=decision_prompt(str(step), limits),
@@ -40,6 +44,7 @@ def hold_dialogues(cases: DataFrame, inference: Inference, limits: StepLimits) -
     talks = _take_turn(
         _with_steps_so_far(talks, limits, step_count(limits)),
         inference,
+        key="task_id",
         kind="'synthesis'",
         call_type="anomaly_type",
         prompt=synthesis_prompt(),
@@ -59,14 +64,15 @@ def calls_made(talks: DataFrame, inference: Inference, now: datetime) -> DataFra
 
 def _with_steps_so_far(talks: DataFrame, limits: StepLimits, decisions: int) -> DataFrame:
     replies = "transform(turns, t -> struct(t.call_id AS call_id, t.reply.response AS response))"
-    heard = talks.drop("steps").selectExpr("*", f"{replies} AS replies")
-    return with_steps(heard, limits, decisions)
+    heard = talks.selectExpr("*", f"{replies} AS replies")
+    return with_steps(heard, limits, decisions, since=max(decisions - 1, 0))
 
 
 def _take_turn(
-    talks: DataFrame, inference: Inference, kind: str, call_type: str, prompt: str
+    talks: DataFrame, inference: Inference, key: str | None, kind: str, call_type: str, prompt: str
 ) -> DataFrame:
-    answered = with_reply(talks.selectExpr("*", f"{prompt} AS prompt"), "task_id", kind, inference)
+    prompted = talks.selectExpr("*", f"IF({kind} IS NULL, NULL, {prompt}) AS prompt")
+    answered = with_reply(prompted, key, kind, inference)
     turn = f"""struct(task_id * {CALLS_PER_TASK} + array_size(turns) AS call_id,
         {call_type} AS call_type, prompt, reply)"""
     return answered.selectExpr(

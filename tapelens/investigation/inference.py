@@ -1,10 +1,12 @@
 """Send prompts to a language model in bulk, from the executors."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from queue import Empty, SimpleQueue
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,47 +100,77 @@ class Inference:
                 answer, error = ("", 0, 0), str(failure) or type(failure).__name__
         return *answer, int((time.monotonic() - started) * 1000), error
 
+    def ask_all(
+        self, kinds: Sequence[str | None], prompts: Sequence[str | None]
+    ) -> list[tuple | None]:
+        """What ``ask`` returns for each kind and prompt, with ``calls_in_flight`` going at once.
+
+        Each thread takes the next call when it is free. A future for every call would cost more
+        than a fast model's reply.
+        """
+        answers, waiting = [None] * len(kinds), SimpleQueue()
+        for place in range(len(kinds)):
+            waiting.put(place)
+
+        def keep_asking() -> None:
+            with suppress(Empty):
+                while True:
+                    place = waiting.get_nowait()
+                    answers[place] = self.ask(kinds[place], prompts[place])
+
+        with ThreadPoolExecutor(self.calls_in_flight) as pool:
+            for thread in [pool.submit(keep_asking) for _ in range(self.calls_in_flight)]:
+                thread.result()
+        return answers
+
 
 DEFAULT_INFERENCE = Inference()
 
 
-def with_reply(rows: DataFrame, key: str, kind: str, inference: Inference) -> DataFrame:
+def with_reply(rows: DataFrame, key: str | None, kind: str, inference: Inference) -> DataFrame:
     """Send each row's ``prompt`` to the model and add the struct ``reply``.
 
     The rows are dealt out by their unique ``key``, since time here goes by calls and not by
-    bytes. The replies are checkpointed: asking again would cost as much and might answer
-    differently. Rows for which the expression ``kind`` is null are not sent.
+    bytes. Without a key they stay in their tasks, which suits rows that were dealt out for the
+    same kind of call before. The replies are checkpointed: asking again would cost as much and
+    might answer differently. Rows for which the expression ``kind`` is null are not sent.
 
     Starting a task can cost more than a fast model's replies. Unless their size is given, one
-    small task per core therefore goes first, and the time that those take sizes the others.
+    small task per core therefore goes first, and the time that their calls take sizes the others.
+    The tasks measure it themselves, as the time to pick out their rows grows with the input.
     """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    seconds_in_calls = spark.sparkContext.accumulator(0.0)
 
     def replies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with ThreadPoolExecutor(inference.calls_in_flight) as pool:
-            for kinds, prompts in batches:
-                answers = pool.map(inference.ask, kinds.to_pylist(), prompts.to_pylist())
-                yield pa.array(list(answers), _REPLY_TYPE)
+        for kinds, prompts in batches:
+            started = time.monotonic()
+            answers = inference.ask_all(kinds.to_pylist(), prompts.to_pylist())
+            seconds_in_calls.add(time.monotonic() - started)
+            yield pa.array(answers, _REPLY_TYPE)
 
     call = F.arrow_udf(replies, REPLY_SCHEMA).asNondeterministic()
 
-    def answered(some: DataFrame, tasks: int) -> DataFrame:
-        dealt = some.repartition(tasks, key)
+    def answered(dealt: DataFrame) -> DataFrame:
         return checkpointed(dealt.withColumn("reply", call(F.expr(kind), "prompt")))
 
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if key is None:
+        return answered(rows)
     with cached(rows):
         count = rows.count()
         shares = count // (inference.calls_per_task or FEWEST_CALLS) + 1
         if inference.calls_per_task or shares <= 2 * cores:
-            return answered(rows, shares)
-        goes_first, started = F.pmod(F.xxhash64(key), F.lit(shares)) < cores, time.monotonic()
-        first = answered(rows.where(goes_first), cores)
-        tasks = tasks_for(spark, count, _calls_that_fit(time.monotonic() - started))
-        return first.union(answered(rows.where(~goes_first), tasks))
+            return answered(rows.repartition(shares, key))
+        goes_first = F.pmod(F.xxhash64(key), F.lit(shares)) < cores
+        first = answered(rows.where(goes_first).repartition(cores, key))
+        tasks = tasks_for(spark, count, _calls_that_fit(seconds_in_calls.value / cores))
+        return first.union(answered(rows.where(~goes_first).repartition(tasks, key)))
 
 
 def _calls_that_fit(seconds_for_fewest: float) -> int:
+    if not seconds_for_fewest:
+        return MOST_CALLS
     fitting = int(FEWEST_CALLS * TASK_SECONDS / seconds_for_fewest)
     return max(FEWEST_CALLS, min(fitting, MOST_CALLS))
 

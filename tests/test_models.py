@@ -3,6 +3,8 @@
 import io
 import json
 import sys
+import threading
+import time
 import urllib.request
 
 from pyspark import cloudpickle
@@ -12,6 +14,7 @@ from tapelens.detection.queries import anomaly_feed
 from tapelens.evidence.queries import anomalies_and_evidence, evidence_triage
 from tapelens.investigation import inference
 from tapelens.investigation.cases import open_cases, recorded_cases
+from tapelens.investigation.decisions import TOOLS, with_steps
 from tapelens.investigation.dialogue import hold_dialogues
 from tapelens.investigation.inference import Inference, ask_again
 from tapelens.investigation.models import ChatEndpoint, Reply
@@ -37,6 +40,16 @@ class Echo:
         return Reply(f" {request.prompt}\n", len(request.prompt), request.max_tokens)
 
 
+class SlowToLoad(Echo):
+    """Takes a second to arrive in a task, and then replies at once."""
+
+    def __getstate__(self):
+        return {"seconds": 1}
+
+    def __setstate__(self, state):
+        time.sleep(state["seconds"])
+
+
 def test_bulk_calls_record_replies_and_failures(spark):
     prompts = [(0, "one"), (0, "please fail"), (0, None), (None, "{}"), (None, "no JSON")]
     calls = [call(i, "run", step, "old", prompt=text) for i, (step, text) in enumerate(prompts)]
@@ -68,6 +81,34 @@ def test_a_fast_model_gets_larger_tasks_and_a_slow_one_keeps_small_ones(spark, m
     assert tasks[0] <= 2 * cores and tasks[1] == 5 * cores
 
 
+def test_the_pace_counts_pauses_between_retries_but_not_the_start_of_a_task(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    ids = range(4 * cores * inference.FEWEST_CALLS)
+    monkeypatch.setattr(inference, "TASK_SECONDS", 1)
+
+    def tasks(prompt: str, asked: Inference) -> int:
+        calls = frame(spark, "model_calls", [call(i, "run", 0, "old", prompt=prompt) for i in ids])
+        return ask_again(calls, asked, NOW).selectExpr("spark_partition_id()").distinct().count()
+
+    assert tasks("one", Inference(SlowToLoad())) <= 2 * cores
+    assert tasks("please fail", Inference(Echo(), retries=1, retry_seconds=0.03)) == 5 * cores
+
+
+def test_calls_in_flight_overlap_and_their_answers_keep_their_order():
+    together, threads = threading.Barrier(3, timeout=30), set()
+
+    def waits_for_others(request):
+        threads.add(threading.get_ident())
+        together.wait()
+        return Reply(request.prompt)
+
+    prompts = [str(n) for n in range(60)]
+    asked = Inference(waits_for_others, calls_in_flight=3, retries=0)
+    answers = asked.ask_all(["decision", None] * 30, prompts)
+    assert [response for response, *_ in answers[::2]] == prompts[::2]
+    assert answers[1::2] == [None] * 30 and len(threads) == 3
+
+
 def test_a_failing_call_is_tried_again():
     outcomes = [ConnectionError(), ConnectionError(), Reply("at last")]
 
@@ -142,3 +183,32 @@ def test_dialogues_with_a_fast_model_take_few_tasks_and_the_same_turns(spark, od
     assert talks.selectExpr("spark_partition_id()").distinct().count() <= 2 * cores
     assert column(talks, "task_id") == list(range(6 * cores))
     assert talks.select("turns.reply.response").distinct().count() == 1
+
+
+def test_cases_are_dealt_out_once_for_decisions_and_once_for_verdicts(spark, odd_dir, monkeypatch):
+    tasks = read_input(spark, odd_dir, "investigation_tasks")
+    cases = open_cases(tasks, *anomalies_and_evidence(spark, str(odd_dir), DEFAULT_RULES))
+    repartition, deals = type(cases).repartition, []
+    monkeypatch.setattr(
+        type(cases), "repartition", lambda rows, *by: deals.append(by) or repartition(rows, *by)
+    )
+    talks = hold_dialogues(cases.union(cases), Inference(), DEFAULT_LIMITS)
+    assert len(deals) == 2
+    assert column(talks, "task_id") == sorted(2 * column(cases, "task_id"))
+    assert {len(turns) for turns in column(talks, "turns", "task_id")} == {4, 5}
+
+
+def test_steps_go_on_from_those_taken_without_judging_earlier_replies_again(spark):
+    said = [["4", "nonsense", "", "2"], ["CONCLUDE", "peers", "CONCLUDE", TOOLS[3]]]
+    runs = spark.createDataFrame(
+        [(run, list(enumerate(replies))) for run, replies in enumerate(said)],
+        "run INT, replies ARRAY<STRUCT<call_id BIGINT, response STRING>>",
+    )
+    so_far = runs.withColumnRenamed("replies", "said")
+    for step in range(len(TOOLS)):
+        newest = f"transform(said, (reply, n) -> IF(n = {step}, reply, NULL)) AS replies"
+        heard = so_far.selectExpr("*", newest)
+        so_far = with_steps(heard, DEFAULT_LIMITS, step + 1, since=step).drop("replies")
+    at_once = column(with_steps(runs, DEFAULT_LIMITS), "steps", "run")
+    assert column(so_far, "steps", "run") == at_once
+    assert [len(steps) for steps in at_once] == [4, 2]
